@@ -2,12 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsentry.operators.frames import small_frame
@@ -23,12 +24,19 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def checks(query: Callable, *tables: str):
+    """Mark a test as a check of what a query returns, by default on the given tables alone."""
+    cases = [pytest.param(query, name, id=name) for name in tables or ["given"]]
+    return pytest.mark.parametrize(("query", "tables"), cases)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            if os.path.exists(f"{folder}/{table}.parquet"):
-                connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for name in TABLES:
+            path = f"{folder}/{name}.parquet"
+            if os.path.exists(path):
+                connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -53,9 +61,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert _is_close(list(got), list(wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, folder: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    actual, expected = df.toArrow(), run_sql(folder, statement)
+    expected = run_sql(folder, statement)
     assert [(field.name, field.type.id) for field in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
 

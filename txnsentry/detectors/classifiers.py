@@ -19,7 +19,7 @@ from txnsentry.operators.cleaning import keep_trainable
 from txnsentry.operators.evaluation import CONFUSION, confusion_matrix, scorecard
 from txnsentry.operators.frames import cached
 from txnsentry.operators.sampling import SIDE, TEST, TRAIN, keep_side, train_test_split
-from txnsentry.operators.scaling import Scaling, with_batch_scaled_features
+from txnsentry.operators.scaling import BATCH_SIZE, ScaledBatches, Scaling
 from txnsentry.operators.training import TrainingSet
 from txnsentry.schema import FRAUD, LABEL, SAMPLING_SEED, SCORE, VECTOR, VERDICT
 from txnsentry.session import run_together
@@ -96,7 +96,8 @@ class Classifier:
 
     def score_per_batch(self, df: DataFrame) -> DataFrame:
         """Like ``score``, but each batch is scaled by its own ranges, which hides any shift of a whole batch."""
-        return self.score(with_batch_scaled_features(df, self.scaling.features), F.col(VECTOR)).drop(VECTOR)
+        scaled = ScaledBatches.of(df, self.scaling.features).rows
+        return self.score(scaled, scaled[VECTOR]).drop(VECTOR, BATCH_SIZE)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store model and scaling in ``folder``, in place of any saved there before."""

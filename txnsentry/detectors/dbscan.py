@@ -24,7 +24,7 @@ from txnsentry.kernels.distances import pairs_within
 from txnsentry.kernels.linking import merge_labels
 from txnsentry.operators.cells import CELL, POINT, Cells, CellSizes, compare_in_tiles
 from txnsentry.operators.components import connected_components
-from txnsentry.operators.groups import attach_group_facts
+from txnsentry.operators.groups import GroupFacts
 from txnsentry.operators.scaling import Scaling
 from txnsentry.schema import ID, VECTOR, VERDICT
 from txnsentry.workspace import materialize
@@ -83,8 +83,8 @@ class Dbscan:
         judged = points.join(materialize(members), POINT, "left").fillna("noise", ["point_kind"])
         outcome = ["point_kind", "cluster_id"]
         unique = judged.where("weight = 1").select(F.col(POINT).alias(ID), *outcome)
-        repeated = attach_group_facts(rows, judged.where("weight > 1").select(VECTOR, "weight", *outcome), VECTOR, "weight")
-        return unique.union(repeated.select(ID, *outcome))
+        repeated = GroupFacts.of(judged.where("weight > 1").select(VECTOR, "weight", *outcome), VECTOR, "weight")
+        return unique.union(repeated.attach(rows).select(ID, *outcome))
 
     def _settle_crowds(self, points: DataFrame) -> DataFrame:
         """Add ``crowd``, a box of a coarse grid, and ``is_dense``, true for points already known to be core."""
@@ -137,9 +137,9 @@ class Dbscan:
         """``point`` and ``cluster_id`` of every core point."""
         radius, block_points = self.radius, self.sizes.cell_points
         placed = Cells.fit(cores, self.sizes, radius / 2, "crowd").place(cores.drop("crowd"), radius / 2)
-        sizes = placed.groupBy(CELL).agg(F.count("*").alias("n_points"))
-        is_crowded = f"n_points > {4 * block_points}"
-        placed = attach_group_facts(placed, sizes, CELL, "n_points")
+        counts = GroupFacts.of(placed.groupBy(CELL).agg(F.count("*").alias("n_points")), CELL, "n_points")
+        placed, most_linked_whole = counts.attach(placed), 4 * block_points
+        is_crowded = f"n_points > {most_linked_whole}"
 
         # An ordinary cell is linked whole. A crowded one is dealt into blocks twice over; the two deals overlap
         # everywhere, so its dense part comes out as one component for a linear amount of work.
@@ -148,7 +148,7 @@ class Dbscan:
         )
         by_block = blocks.repartition(CELL, "deal", "block").groupBy(CELL, "deal", "block")
         labels = connected_components(by_block.applyInArrow(lambda block: _links(block, block, radius), _LINK_SCHEMA))
-        if not sizes.where(is_crowded).isEmpty():
+        if counts.largest > most_linked_whole:
             missed = self._links_missed_by_blocks(placed.where(is_crowded).drop("n_points"), labels)
             labels = connected_components(labels.union(missed).toDF("node", "other"))
         return labels.toDF(POINT, "cluster_id")
@@ -163,7 +163,7 @@ class Dbscan:
             .groupBy(CELL)
             .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("sum(count) AS size"))
         )
-        roles = attach_group_facts(labelled, largest, CELL, "size").selectExpr(
+        roles = GroupFacts.of(largest, CELL, "size").attach(labelled).selectExpr(
             CELL, POINT, VECTOR, "component != largest AS is_query", "true AS is_candidate"
         )
         return compare_in_tiles(roles, lambda queries, others: _links(queries, others, radius), _LINK_SCHEMA, self.sizes)

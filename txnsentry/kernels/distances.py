@@ -31,7 +31,7 @@ def nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.nda
     for start, at_least, _ in _lower_bounds(queries, candidates):
         likely = np.argpartition(at_least, k - 1, axis=1)[:, :k]
         enough = distances(queries[start : start + len(at_least), None], candidates[likely]).max(axis=1)
-        rows, columns = np.nonzero(~(at_least > enough[:, None] ** 2))
+        rows, columns = np.divmod(np.flatnonzero(~(at_least > enough[:, None] ** 2)), len(candidates))
         found.append((start + rows, columns, distances(queries[start + rows], candidates[columns])))
     return tuple(np.concatenate(part) for part in zip(*found))
 

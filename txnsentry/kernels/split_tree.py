@@ -93,10 +93,11 @@ class SplitTree:
 
 def _best_cuts(points: np.ndarray, reach: float | None) -> tuple[np.ndarray, np.ndarray]:
     """Per dimension, the cut that leaves the fewest pairs, and the shares of the points that go below and above."""
-    trials = np.sort(points, axis=0)[(_TRIAL_SHARES * len(points)).astype(int)]
+    ordered = np.sort(points.T)
+    trials = ordered[:, (_TRIAL_SHARES * len(points)).astype(int)]
     if reach is None:
-        reach = 0.02 * (trials[-1] - trials[0]).max()
-    below = (points[None] <= trials[:, None] + reach).mean(axis=1)
-    above = (points[None] >= trials[:, None] - reach).mean(axis=1)
-    best = np.argmin(below**2 + above**2, axis=0), np.arange(points.shape[1])
-    return trials[best], np.column_stack([below[best], above[best]])
+        reach = 0.02 * (trials[:, -1] - trials[:, 0]).max()
+    n_below = np.array([values.searchsorted(ends, "right") for values, ends in zip(ordered, trials + reach)])
+    n_above = len(points) - np.array([values.searchsorted(starts) for values, starts in zip(ordered, trials - reach)])
+    best = np.arange(len(trials)), np.argmin(n_below**2 + n_above**2, axis=1)
+    return trials[best], np.column_stack([n_below[best], n_above[best]]) / len(points)

@@ -15,14 +15,14 @@ from txnsentry.functions.draws import uniform
 from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.kernels.split_tree import SplitTree
 from txnsentry.operators.frames import spread
-from txnsentry.operators.groups import attach_group_facts
+from txnsentry.operators.groups import GroupFacts
 from txnsentry.schema import MODEL_SEED, VECTOR
 from txnsentry.workspace import materialize
 
 POINT = "point"
 CELL = "cell"
 
-_SAMPLE_PER_CELL = 256
+_SAMPLE_PER_CELL = 128
 
 
 @dataclass(frozen=True)
@@ -33,8 +33,8 @@ class CellSizes:
     ``sample_points`` bounds the sample that the cuts are learned from.
     """
 
-    cell_points: int = 2048
-    tile_points: int = 32768
+    cell_points: int = 1024
+    tile_points: int = 16384
     sample_points: int = 131072
 
 
@@ -93,7 +93,7 @@ def compare_in_tiles(
         F.expr(f"ceil(count_if(is_query) / {sizes.tile_points}) AS n_across"),
         F.expr(f"ceil(count_if(is_candidate) / {sizes.tile_points}) AS n_down"),
     )
-    sized = attach_group_facts(placed, blocks.where("n_across > 0 AND n_down > 0"), CELL, "n_rows")
+    sized = GroupFacts.of(blocks.where("n_across > 0 AND n_down > 0"), CELL, "n_rows").attach(placed)
     across, down = f"pmod(xxhash64({POINT}), n_across)", f"pmod(xxhash64({POINT}), n_down)"
     as_query = f"if(is_query, sequence({across} * n_down, ({across} + 1) * n_down - 1), array())"
     as_candidate = f"if(is_candidate, sequence({down}, n_across * n_down - 1, n_down), array())"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.kernels.linking import merge_labels
-from txnsentry.operators.groups import attach_group_facts
+from txnsentry.operators.groups import GroupFacts
 from txnsentry.workspace import materialize
 
 # Once contraction has left no more links than this, one task finishes them.
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_P
     if len(contractions) == 1:
         return labels
     least = labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return attach_group_facts(labels, least, "component", "size").selectExpr("node", "least AS component")
+    return GroupFacts.of(least, "component", "size").attach(labels).selectExpr("node", "least AS component")
 
 
 def _contract(links: DataFrame, pick_leader: Column) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 """Per-group work that holds up when one group has a large share of all rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -18,23 +19,39 @@ MAX_BROADCAST_GROUPS = 50_000
 COPIES_PER_BLOCK = 50_000
 
 
-def attach_group_facts(
-    rows: DataFrame, facts: DataFrame, key: str, size: str, max_broadcast: int = MAX_BROADCAST_GROUPS
-) -> DataFrame:
-    """Join every row to the one row of ``facts`` about its group. ``size`` is the fact that counts the group's rows.
+@dataclass(frozen=True)
+class GroupFacts:
+    """One row of facts per group, ready to be joined to the groups' rows however uneven their sizes are.
 
-    Facts about few groups are broadcast. Beyond that, only the groups holding more than 1 / ``max_broadcast`` of
-    all rows are, of which there cannot be that many. The rest are shuffled, and none of them can swamp a task.
+    Facts about few groups are all broadcast. Beyond that, only those of the groups holding more than
+    1 / ``max_broadcast`` of all rows are, of which there cannot be that many. The rest are shuffled, and none of
+    them is large enough to swamp a task.
     """
-    few = facts.limit(max_broadcast + 1).toArrow()
-    if few.num_rows <= max_broadcast:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(few, facts.schema)), key)
-
-    facts = materialize(facts)
-    is_hot = F.col(size) > facts.agg(F.sum(size)).first()[0] / max_broadcast
-    hot = facts.where(is_hot)
-    ordinary_rows = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(hot), key).unionByName(ordinary_rows.join(facts.where(~is_hot), key))
+
+    key: str
+    to_broadcast: DataFrame
+    to_shuffle: DataFrame | None
+    largest: int
+
+    @classmethod
+    def of(cls, facts: DataFrame, key: str, size: str, max_broadcast: int = MAX_BROADCAST_GROUPS) -> "GroupFacts":
+        """Compute the facts. ``size`` names the one that counts a group's rows; ``largest`` is its maximum."""
+        few = facts.limit(max_broadcast + 1).toArrow()
+        if few.num_rows <= max_broadcast:
+            local = facts.sparkSession.createDataFrame(few, facts.schema)
+            return cls(key, local, None, max(few[size].to_pylist(), default=0))
+        facts = materialize(facts)
+        n_rows, largest = facts.agg(F.sum(size), F.max(size)).first()
+        is_hot = F.col(size) > n_rows / max_broadcast
+        return cls(key, facts.where(is_hot), facts.where(~is_hot), largest)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Each row with the facts about its group. Rows of groups without facts are left out."""
+        joined = rows.join(F.broadcast(self.to_broadcast), self.key)
+        if self.to_shuffle is None:
+            return joined
+        others = rows.join(F.broadcast(self.to_broadcast.select(self.key)), self.key, "left_anti")
+        return joined.unionByName(others.join(self.to_shuffle, self.key))
 
 
 def with_ordinal(df: DataFrame, order: Sequence[str], output: str = "ordinal") -> DataFrame:

@@ -12,7 +12,7 @@ from txnsentry.functions.numbers import CELL_KINDS, cell_kind
 from txnsentry.operators.cleaning import keep_class, keep_finite
 from txnsentry.operators.evaluation import tallies
 from txnsentry.operators.frames import small_frame, with_every_key
-from txnsentry.operators.groups import attach_group_facts
+from txnsentry.operators.groups import GroupFacts
 from txnsentry.operators.quantiles import finite_values, interpolated_quantiles
 from txnsentry.schema import COLUMNS, FRAUD, ID, LABEL, LEGIT
 
@@ -90,7 +90,8 @@ def histogram_by_group(df: DataFrame, column: str, by: str = LABEL, n_bins: int
     ranges = values.groupBy(by).agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), *tallies("n_rows"))
     bin_number = f"if(low = high, 1, int(least(floor({n_bins} * (value - low) / (high - low)) + 1, {n_bins})))"
     counts = (
-        attach_group_facts(values, ranges, by, "n_rows")
+        GroupFacts.of(ranges, by, "n_rows")
+        .attach(values)
         .groupBy(by, "low", "high", F.expr(bin_number).alias("bin_no"))
         .count()
         .groupBy(by, "low", "high")

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.functions import sql
-from txnsentry.operators.groups import attach_group_facts
+from txnsentry.operators.groups import GroupFacts
 from txnsentry.schema import BATCH, FEATURES, VECTOR
 from txnsentry.sources import files
 
 # Where min-max scaling puts a column whose values are all equal.
 MID_RANGE = 0.5
 
+BATCH_SIZE = "batch_size"
+
 _SCALING_FILE = "scaling.json"
 
 
@@ -69,15 +71,22 @@ class Scaling:
         return cls(tuple(saved["features"]), tuple(saved["low"]), tuple(saved["high"]), saved["if_constant"])
 
 
-def with_batch_scaled_features(df: DataFrame, features: Sequence[str] = FEATURES, batch: str = BATCH) -> DataFrame:
-    """Add ``features``, min-max scaled by the ranges of the row's own batch. Rows must be finite.
+@dataclass(frozen=True)
+class ScaledBatches:
+    """Rows with ``features``, min-max scaled by the ranges of their own batch, and with that ``batch_size``."""
+
+    rows: DataFrame
+    largest_batch: int
 
-    Ranges are aggregated and joined back rather than taken over a window, so a huge batch stays spread out.
-    """
-    ranges = df.groupBy(batch).agg(F.count("*").alias("_size"), *_extremes(features))
-    scaled = [_scaled(name, f"_low[{place}]", f"_high[{place}]", MID_RANGE) for place, name in enumerate(features)]
-    with_ranges = attach_group_facts(df, ranges, batch, "_size")
-    return with_ranges.select(*df.columns, F.expr(sql.array(scaled)).alias(VECTOR))
+    @classmethod
+    def of(cls, df: DataFrame, features: Sequence[str] = FEATURES) -> "ScaledBatches":
+        """Scale finite rows. Ranges are aggregated and joined back, so even a huge batch stays spread out."""
+        ranges = df.groupBy(BATCH).agg(F.expr(f"count(*) AS {BATCH_SIZE}"), *_extremes(features))
+        facts = GroupFacts.of(ranges, BATCH, BATCH_SIZE)
+        # Written out per feature, this would generate a method too long for the JVM to compile.
+        scaled = f"""zip_with({sql.array(map(sql.name, features))}, arrays_zip(_low, _high),
+            (value, own) -> {_scaled("value", "own._low", "own._high", MID_RANGE)}) AS {VECTOR}"""
+        return cls(facts.attach(df).selectExpr("* EXCEPT (_low, _high)", scaled), facts.largest)
 
 
 def _extremes(features: Sequence[str]) -> list[Column]:
@@ -88,4 +97,4 @@ def _extremes(features: Sequence[str]) -> list[Column]:
 
 
 def _scaled(feature: str, low: str, high: str, if_constant: float) -> str:
-    return f"coalesce(try_divide({sql.name(feature)} - {low}, {high} - {low}), if({high} = {low}, {sql.double(if_constant)}, NULL))"
+    return f"if({high} = {low}, {sql.double(if_constant)}, ({sql.name(feature)} - {low}) / ({high} - {low}))"

@@ -14,10 +14,10 @@ from txnsentry.operators.cleaning import keep_finite, keep_trainable
 from txnsentry.operators.evaluation import HITS, scorecard
 from txnsentry.operators.frames import stack
 from txnsentry.operators.quantiles import quantile_table
-from txnsentry.operators.scaling import Scaling, with_batch_scaled_features
+from txnsentry.operators.scaling import ScaledBatches, Scaling
 from txnsentry.operators.training import TrainingSet
 from txnsentry.plans import sql_parts as part
-from txnsentry.schema import BATCH, FEATURES, ID, LABEL, MEASURES, SCORE, VECTOR, VERDICT, WATCHED
+from txnsentry.schema import BATCH, FEATURES, ID, LABEL, MEASURES, SCORE, VERDICT, WATCHED
 from txnsentry.sources.tables import read_feed, read_history
 from txnsentry.workspace import scratch_folder
 
@@ -80,7 +80,8 @@ def iforest_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iforest_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed judged by a fresh isolation forest for every batch."""
-    return _judge_per_batch(keep_finite(read_feed(spark, data_dir))).drop("threshold")
+    batches = ScaledBatches.of(keep_finite(read_feed(spark, data_dir)))
+    return flag_per_batch(batches).select(ID, BATCH, LABEL, SCORE, VERDICT)
 
 
 def iforest_frozen_vs_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def iforest_frozen_vs_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = keep_finite(read_feed(spark, data_dir))
     startup = _startup_isolation_forest(spark, data_dir)
     frozen = startup.score(feed).select(BATCH, LABEL, SCORE, VERDICT, F.lit(startup.threshold).alias("threshold"))
-    judged = stack({"frozen": frozen, "adaptive": _judge_per_batch(feed)}, "strategy")
+    judged = stack({"frozen": frozen, "adaptive": flag_per_batch(ScaledBatches.of(feed))}, "strategy")
     card = scorecard(judged, ["strategy", BATCH, "threshold"], HITS)
     return card.select("strategy", BATCH, *HITS, "threshold", "auc")
 
@@ -97,10 +98,6 @@ def _startup_isolation_forest(spark: SparkSession, data_dir: str) -> IsolationFo
     return IsolationForest.fit(TrainingSet.prepare(keep_trainable(read_history(spark, data_dir))))
 
 
-def _judge_per_batch(feed: DataFrame) -> DataFrame:
-    return flag_per_batch(with_batch_scaled_features(feed).select(ID, BATCH, LABEL, VECTOR))
-
-
 def dbscan_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the past transactions that belong to no dense group in the space of all 29 features."""
     rows = keep_finite(read_history(spark, data_dir))

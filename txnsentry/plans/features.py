@@ -6,7 +6,7 @@ from txnsentry.operators import cleaning, sampling
 from txnsentry.operators.cleaning import keep_class, keep_finite, keep_trainable, unpack_features
 from txnsentry.operators.neighbours import nearest_neighbours
 from txnsentry.operators.sampling import COPY, SIDE
-from txnsentry.operators.scaling import Scaling, with_batch_scaled_features
+from txnsentry.operators.scaling import ScaledBatches, Scaling
 from txnsentry.operators.smote import smote
 from txnsentry.operators.training import TrainingSet
 from txnsentry.plans import sql_parts as part
@@ -81,7 +81,7 @@ SCALED_FEED_SQL = f"""
 
 def minmax_scale_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's features scaled to the range 0 to 1 within every batch, as the live forests see them."""
-    scaled = with_batch_scaled_features(keep_finite(read_feed(spark, data_dir)))
+    scaled = ScaledBatches.of(keep_finite(read_feed(spark, data_dir))).rows
     return unpack_features(scaled.select(ID, BATCH, VECTOR))
 
 

@@ -27,8 +27,8 @@ from txnsentry.operators.points import (
     to_points,
 )
 from txnsentry.operators.profiling import value_counts
-from txnsentry.operators.scaling import with_batch_scaled_features
-from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, SCORE, VECTOR, VERDICT
+from txnsentry.operators.scaling import ScaledBatches
+from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, SCORE, VERDICT
 from txnsentry.streaming.setup import StreamJob, StreamSetup
 from txnsentry.streaming.sinks import append_once, merge_once
 
@@ -70,8 +70,7 @@ def adaptive_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
     """Judge every batch with an isolation forest of its own, and store its verdict and label counts as well."""
 
     def process(batches: DataFrame, micro_batch: int) -> None:
-        scaled = with_batch_scaled_features(batches).select(ID, BATCH, LABEL, VECTOR)
-        with cached(_verdicts(flag_per_batch(scaled), ISOLATION_FOREST)) as verdicts:
+        with cached(_verdicts(flag_per_batch(ScaledBatches.of(batches)), ISOLATION_FOREST)) as verdicts:
             append_once(verdicts, setup.table(VERDICTS), micro_batch)
             append_once(value_counts(verdicts, [VERDICT, LABEL], [BATCH]), setup.table(BATCH_COUNTS), micro_batch)
 
