@@ -68,3 +68,24 @@ def result(pending_results, query, tables):
 def found(result):
     """The same in pandas."""
     return result.to_pandas()
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes a session setting for the length of one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Makes small tables behave as large ones do: shuffles stay spread out, and nothing is broadcast unasked."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

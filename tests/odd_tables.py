@@ -11,7 +11,8 @@ from txnsentry.schema import BATCH, COLUMNS, ID, LABEL, MEASURES
 
 ODD_CELLS = [
     *(None, "", "  ", " 2 ", "\t3", "+.5", "5.", "1.2E+01", "1e999", "0." + "3" * 60, "9" * 40),
-    *("NaN", "inf", "-Infinity", "N/A", "0x1F", "2.5d", "12,50", "1e", ".", "4\n", "€5", "1 ", "−1", "１２"),
+    *("NaN", "inf", "-Infinity", "N/A", "0x1F", "2.5d", "12,50", "1e", ".", "4\n"),
+    *("€5", "1\N{NO-BREAK SPACE}", "\N{MINUS SIGN}1", "\N{FULLWIDTH DIGIT ONE}"),
 ]
 
 ODD_VALUES = [

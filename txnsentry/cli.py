@@ -72,12 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--once", action="store_true", help="process what has arrived, report the latency and stop")
     watch.add_argument("--files-per-trigger", type=int, default=1, help="files per micro-batch (default: 1)")
     watch.add_argument("--anchor", type=datetime.fromisoformat, help="moment of offset zero (default: 3 days ago)")
-    watch.add_argument("--forest-scaling", choices=SCALINGS, default=BATCH_SCALING, help="ranges the forest's input uses")
+    watch.add_argument("--forest-scaling", choices=SCALINGS, default=BATCH_SCALING, help="ranges of the forest's input")
     watch.add_argument("--keep-unlabelled", action="store_true", help="also judge rows whose label is empty")
     watch.add_argument(
         "--no-feed-ids", dest="feed_layout", action="store_const", const=COLUMNS, help="files have just the 31 columns"
     )
-    watch.add_argument("--shift", type=_shift, metavar="BATCH:FACTOR", help="multiply the watched columns from BATCH on")
+    watch.add_argument("--shift", type=_shift, metavar="BATCH:FACTOR", help="multiply watched columns from BATCH on")
 
     export = command(
         "export",

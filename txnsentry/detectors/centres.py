@@ -64,13 +64,15 @@ class Centres:
             for number, point in enumerate(self.points)
         }
         nearest = f"int(array_position({sql.array(each)}, {DISTANCE}) - 1)"
-        return df.withColumns(each).withColumn(DISTANCE, F.array_min(F.array(*each))).withColumn(CLUSTER, F.expr(nearest))
+        measured = df.withColumns(each).withColumn(DISTANCE, F.array_min(F.array(*each)))
+        return measured.withColumn(CLUSTER, F.expr(nearest))
 
     def flag(self, df: DataFrame, quantile: float = FAR_QUANTILE, relative_error: float = 0.0) -> DataFrame:
         """``assign``, and ``is_anomaly`` for distances that reach ``threshold``, their quantile over ``df``."""
         assigned = self.assign(df)
         [threshold] = column_quantiles(assigned, [DISTANCE], [quantile], relative_error)[DISTANCE].values
-        return assigned.selectExpr("*", f"{sql.double(threshold)} AS threshold", f"int({DISTANCE} >= threshold) AS {VERDICT}")
+        with_threshold = assigned.withColumn("threshold", F.expr(sql.double(threshold)))
+        return with_threshold.withColumn(VERDICT, F.expr(f"int({DISTANCE} >= threshold)"))
 
     def describe(self, df: DataFrame) -> DataFrame:
         """Per non-empty cluster and feature, the centre's coordinate beside a summary of the cluster's rows."""

@@ -158,7 +158,8 @@ class Cascade:
     @classmethod
     def fit(cls, history: DataFrame) -> "Cascade":
         """Fences from all rows, and the start-up forest, which learns from outliers and other rows alike."""
-        return cls(*run_together(history.sparkSession, [partial(Fences.fit, history), partial(fit_startup_forest, history)]))
+        fits = [partial(Fences.fit, history), partial(fit_startup_forest, history)]
+        return cls(*run_together(history.sparkSession, fits))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Only the outliers, each scored as by the classifier alone. Works on a stream too."""

@@ -12,6 +12,7 @@ Listing all near pairs would be quadratic wherever rows crowd, so crowds are set
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from txnsentry.kernels.distances import pairs_within
 from txnsentry.kernels.linking import merge_labels
 from txnsentry.operators.cells import CELL, POINT, Cells, CellSizes, compare_in_tiles
 from txnsentry.operators.components import connected_components
-from txnsentry.operators.groups import GroupFacts
+from txnsentry.operators.groups import GroupFacts, group_apart
 from txnsentry.operators.scaling import Scaling
 from txnsentry.schema import ID, VECTOR, VERDICT
 from txnsentry.workspace import materialize
@@ -78,7 +79,7 @@ class Dbscan:
             cores.selectExpr(POINT, "cluster_id", "true AS is_core")
             .union(near_cores.selectExpr(POINT, "cluster_id", "false AS is_core"))
             .groupBy(POINT)
-            .agg(F.expr("if(bool_or(is_core), 'core', 'border') AS point_kind"), F.expr("min(cluster_id) AS cluster_id"))
+            .agg(F.expr("if(any(is_core), 'core', 'border') AS point_kind"), F.expr("min(cluster_id) AS cluster_id"))
         )
         judged = points.join(materialize(members), POINT, "left").fillna("noise", ["point_kind"])
         outcome = ["point_kind", "cluster_id"]
@@ -131,7 +132,8 @@ class Dbscan:
         cells = Cells.fit(points.where("NOT is_dense"), self.sizes, radius / 2)
         roles = points.selectExpr(POINT, VECTOR, "weight", "NOT is_dense AS is_query", "true AS is_candidate")
         schema = f"{POINT} bigint, weight bigint, neighbour bigint, neighbour_weight bigint"
-        return materialize(compare_in_tiles(cells.place(roles, radius / 2), neighbours_in_tile, schema, self.sizes).distinct())
+        pairs = compare_in_tiles(cells.place(roles, radius / 2), neighbours_in_tile, schema, self.sizes)
+        return materialize(pairs.distinct())
 
     def _link(self, cores: DataFrame) -> DataFrame:
         """``point`` and ``cluster_id`` of every core point."""
@@ -144,9 +146,9 @@ class Dbscan:
         # An ordinary cell is linked whole. A crowded one is dealt into blocks twice over; the two deals overlap
         # everywhere, so its dense part comes out as one component for a linear amount of work.
         blocks = placed.selectExpr("*", f"explode(if({is_crowded}, array(1, 2), array(0))) AS deal").selectExpr(
-            CELL, "deal", f"if(deal = 0, 0, pmod(xxhash64(deal, {POINT}), n_points DIV {block_points})) AS block", POINT, VECTOR
+            "*", f"if(deal = 0, 0, pmod(xxhash64(deal, {POINT}), n_points DIV {block_points})) AS block"
         )
-        by_block = blocks.repartition(CELL, "deal", "block").groupBy(CELL, "deal", "block")
+        by_block = group_apart(blocks, CELL, "deal", "block")
         labels = connected_components(by_block.applyInArrow(lambda block: _links(block, block, radius), _LINK_SCHEMA))
         if counts.largest > most_linked_whole:
             missed = self._links_missed_by_blocks(placed.where(is_crowded).drop("n_points"), labels)
@@ -155,7 +157,6 @@ class Dbscan:
 
     def _links_missed_by_blocks(self, crowded: DataFrame, labels: DataFrame) -> DataFrame:
         """Any missing link has an end outside its cell's largest component, so only those points look further."""
-        radius = self.radius
         labelled = materialize(crowded.join(labels.withColumnRenamed("node", POINT), POINT))
         largest = (
             labelled.groupBy(CELL, "component")
@@ -166,7 +167,7 @@ class Dbscan:
         roles = GroupFacts.of(largest, CELL, "size").attach(labelled).selectExpr(
             CELL, POINT, VECTOR, "component != largest AS is_query", "true AS is_candidate"
         )
-        return compare_in_tiles(roles, lambda queries, others: _links(queries, others, radius), _LINK_SCHEMA, self.sizes)
+        return compare_in_tiles(roles, partial(_links, radius=self.radius), _LINK_SCHEMA, self.sizes)
 
 
 def _links(queries: pa.Table, candidates: pa.Table, radius: float) -> pa.Table:

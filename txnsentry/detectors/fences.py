@@ -38,7 +38,8 @@ class Fence:
         if not self.n_values:
             return f"if({value} IS NULL, NULL, false)"
         # Naming NaN also keeps Parquet from skipping it, for NaN does not show in a row group's minimum or maximum.
-        return f"({value} < {sql.double(self.lower)} OR {value} > {sql.double(self.upper)} OR NOT {sql.is_finite(self.feature)})"
+        beyond = f"{value} < {sql.double(self.lower)} OR {value} > {sql.double(self.upper)}"
+        return f"({beyond} OR NOT {sql.is_finite(self.feature)})"
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,9 @@ class GridSearch:
     areas: dict[ForestSettings, tuple[float | None, ...]]
 
     @classmethod
-    def run(cls, rows: DataFrame, grid: Grid = Grid(), n_folds: int = N_FOLDS, seed: int = SAMPLING_SEED) -> "GridSearch":
+    def run(
+        cls, rows: DataFrame, grid: Grid = Grid(), n_folds: int = N_FOLDS, seed: int = SAMPLING_SEED
+    ) -> "GridSearch":
         """Cross-validate on finite labelled rows with distinct ids.
 
         Folds are dealt by feature values and rebalanced afterwards, so no copy of a judged row is trained on.
@@ -64,8 +66,8 @@ class GridSearch:
             return sides == set(product((True, False), (LEGIT, FRAUD)))
 
         trials = list(product(filter(is_usable, range(n_folds)), sorted(grid.max_bins, reverse=True)))
-        results = run_together(rows.sparkSession, [partial(_try, dealt, fold, bins, grid, seed) for fold, bins in trials])
-        found = {(settings, fold): area for (fold, _), areas in zip(trials, results) for settings, area in areas.items()}
+        results = run_together(rows.sparkSession, [partial(_try, dealt, *trial, grid, seed) for trial in trials])
+        found = {(one, fold): area for (fold, _), areas in zip(trials, results) for one, area in areas.items()}
         candidates = [ForestSettings(*values) for values in product(*astuple(grid))]
         return cls({settings: tuple(found.get((settings, fold)) for fold in range(n_folds)) for settings in candidates})
 
@@ -122,7 +124,8 @@ def score_with_smaller_forests(
         df.withColumn("_input", array_to_vector(forest.scaling.vector())),
         {forest.model.getParam(param): column for param, column in names.items()},
     )
-    scored = landed.select(*df.columns, F.posexplode(part_scores(vector_to_array(F.col("_leaves")))).alias("part", SCORE))
+    scores = part_scores(vector_to_array(F.col("_leaves")))
+    scored = landed.select(*df.columns, F.posexplode(scores).alias("part", SCORE))
     num_trees, max_depth = (F.lit(list(values))[F.col("part")] for values in zip(*product(tree_counts, depths)))
     return scored.withColumns({"num_trees": num_trees, "max_depth": max_depth}).drop("part")
 
@@ -137,7 +140,8 @@ def _nodes(spark: SparkSession, forest: Classifier) -> pa.Table:
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
         "nodeData.prediction",
-        f"nodeData.impurityStats[{FRAUD}] / (nodeData.impurityStats[{LEGIT}] + nodeData.impurityStats[{FRAUD}]) AS chance",
+        "nodeData.impurityStats AS weights",
+        f"weights[{FRAUD}] / (weights[{LEGIT}] + weights[{FRAUD}]) AS chance",
     )
     return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
 

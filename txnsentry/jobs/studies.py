@@ -54,7 +54,9 @@ def outlier_study(spark: SparkSession, history: str | DataFrame, report_folder:
     return write_reports(spark, report_folder, reports)[COMPARISON]
 
 
-def classifier_study(spark: SparkSession, history: str | DataFrame, report_folder: str, grid: Grid = Grid()) -> DataFrame:
+def classifier_study(
+    spark: SparkSession, history: str | DataFrame, report_folder: str, grid: Grid = Grid()
+) -> DataFrame:
     """Train a logistic model, a shallow forest and a tuned forest on one 80%, and compare them and the cascade.
 
     ``comparison`` covers all trainable rows, so it flatters the models; ``hold_out`` covers only unseen ones.
@@ -70,8 +72,9 @@ def classifier_study(spark: SparkSession, history: str | DataFrame, report_folde
     ]
     (search, tuned), logistic, forest, fences = run_together(spark, fits, parallelism=2)
     models = {"logistic": logistic, "forest": forest, "tuned_forest": tuned, "cascade": Cascade(fences, tuned)}
-    scores = {name: model.score(hold_out.rows).select(ID, SIDE, LABEL, SCORE, VERDICT) for name, model in models.items()}
-    judged = write_reports(spark, report_folder, {"verdicts": stack(scores, "model")})["verdicts"]
+    scores = stack({name: model.score(hold_out.rows) for name, model in models.items()}, "model")
+    verdicts = scores.select("model", ID, SIDE, LABEL, SCORE, VERDICT)
+    judged = write_reports(spark, report_folder, {"verdicts": verdicts})["verdicts"]
 
     def compare(rows: DataFrame) -> DataFrame:
         return with_every_key(scorecard(rows, ["model"]), product(models), "model string")

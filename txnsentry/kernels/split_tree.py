@@ -48,8 +48,9 @@ class SplitTree:
             if useful and len(points) >= _FEW_POINTS:
                 axis = useful[0]
                 is_below, at_cut = points[:, axis] <= cuts[axis], np.arange(len(cuts)) == axis
-                below = divide(points[is_below], load * shares[axis, 0], floor, np.where(at_cut, cuts, ceiling), depth + 1)
-                above = divide(points[~is_below], load * shares[axis, 1], np.where(at_cut, cuts, floor), ceiling, depth + 1)
+                lowered, raised = np.where(at_cut, cuts, ceiling), np.where(at_cut, cuts, floor)
+                below = divide(points[is_below], load * shares[axis, 0], floor, lowered, depth + 1)
+                above = divide(points[~is_below], load * shares[axis, 1], raised, ceiling, depth + 1)
                 nodes.append((axis, cuts[axis], floor[axis], ceiling[axis], below, above))
                 return len(nodes) - 1
             # The sample has run out. Both sides of each further cut share the next one, which makes a grid, so a

@@ -15,7 +15,7 @@ from txnsentry.functions.draws import uniform
 from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.kernels.split_tree import SplitTree
 from txnsentry.operators.frames import spread
-from txnsentry.operators.groups import GroupFacts
+from txnsentry.operators.groups import GroupFacts, group_apart
 from txnsentry.schema import MODEL_SEED, VECTOR
 from txnsentry.workspace import materialize
 
@@ -108,6 +108,4 @@ def compare_in_tiles(
         queries, candidates = tile.filter(tile["is_query"]), tile.filter(tile["is_candidate"])
         return compare(queries, candidates) if len(queries) and len(candidates) else pa.table({})
 
-    # Partitioning explicitly: a join on the cell alone would satisfy the grouping and leave its tiles in one task.
-    by_tile = tiled.drop("n_rows", "n_across", "n_down").repartition(CELL, "tile")
-    return by_tile.groupBy(CELL, "tile").applyInArrow(compare_tile, schema)
+    return group_apart(tiled.drop("n_rows", "n_across", "n_down"), CELL, "tile").applyInArrow(compare_tile, schema)

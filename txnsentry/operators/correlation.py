@@ -69,7 +69,7 @@ def _moments_per_task(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     one_sided = ("mean", "squares", "low", "high")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.column_stack([cells.to_numpy(zero_copy_only=False) for cells in batch.columns]) for batch in batches)
+        blocks = (np.column_stack([cells.to_numpy(zero_copy_only=False) for cells in batch]) for batch in batches)
         moments = reduce(PairMoments.merge, map(PairMoments.of, blocks), PairMoments.of(np.empty((0, len(used)))))
         figures = {"column_a": names_a, "column_b": names_b, "n": moments.n[a, b], "products": moments.products[a, b]}
         figures |= {f"{name}_a": getattr(moments, name)[a, b] for name in one_sided}

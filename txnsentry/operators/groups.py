@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from txnsentry.functions import sql
@@ -54,6 +54,14 @@ class GroupFacts:
         return joined.unionByName(others.join(self.to_shuffle, self.key))
 
 
+def group_apart(df: DataFrame, *keys: str) -> GroupedData:
+    """Group by a key and the part it was split into, making sure that the parts go to different tasks.
+
+    Rows that an earlier join has partitioned by the key alone would satisfy a plain ``groupBy`` as they lie.
+    """
+    return df.repartition(*keys).groupBy(*keys)
+
+
 def with_ordinal(df: DataFrame, order: Sequence[str], output: str = "ordinal") -> DataFrame:
     """Number all rows from 0 in the given order, without gaps and without passing them through one task.
 
@@ -61,7 +69,8 @@ def with_ordinal(df: DataFrame, order: Sequence[str], output: str = "ordinal") -
     sizes of the earlier ranges.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    positions = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranged.withColumns(positions))
     shifts, n_earlier = [], 0
     for number, first_place, size in sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()):
         shifts.append((number, n_earlier - first_place))

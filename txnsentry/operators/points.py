@@ -45,7 +45,7 @@ def to_points(judged: DataFrame, anchor: datetime) -> DataFrame:
 def point_line() -> Column:
     """A point in line protocol, with its time in nanoseconds. A null field is left out."""
     tag = F.regexp_replace(APPROACH, "[, =]", r"\\$0")
-    fields = F.concat_ws(",", *[F.concat(F.lit(f"{field}="), plain_decimal(column)) for column, field in FIELDS.items()])
+    fields = F.concat_ws(",", *[F.concat(F.lit(f"{name}="), plain_decimal(column)) for column, name in FIELDS.items()])
     nanoseconds = unix_microseconds(POINT_TIME) * 1000 + F.pmod(ID, F.lit(_TIE_BREAK_NANOSECONDS))
     return F.concat_ws(" ", F.concat("measurement", F.lit(f",{APPROACH}="), tag), fields, nanoseconds.cast("string"))
 

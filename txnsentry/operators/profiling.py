@@ -109,7 +109,8 @@ def histogram_by_group(df: DataFrame, column: str, by: str = LABEL, n_bins: int
 def infer_column_types(df: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """The narrowest type that holds every cell of each text column, with the number of cells of each kind."""
     cells = df.unpivot([], list(columns), "column_name", "cell").select("column_name", cell_kind("cell").alias("kind"))
-    counts = cells.groupBy("column_name").agg(*[F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in CELL_KINDS])
+    per_kind = [F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in CELL_KINDS]
+    counts = cells.groupBy("column_name").agg(*per_kind)
     return with_every_key(counts, product(columns), "column_name string").selectExpr(
         "column_name",
         """CASE WHEN n_other > 0 OR n_integer + n_decimal = 0 THEN 'string'

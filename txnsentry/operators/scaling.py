@@ -39,7 +39,8 @@ class Scaling:
         """Divide by each feature's sample standard deviation, without centring. A constant feature becomes 0."""
         cells = df.unpivot([], list(features), "feature", "value")
         deviations = dict(cells.groupBy("feature").agg(F.expr(sql.deviation("value"))).collect())
-        return cls(tuple(features), (0.0,) * len(features), tuple(deviations.get(name) or 0.0 for name in features), 0.0)
+        high = tuple(deviations.get(name) or 0.0 for name in features)
+        return cls(tuple(features), (0.0,) * len(features), high, 0.0)
 
     @classmethod
     def identity(cls, features: Sequence[str] = FEATURES) -> "Scaling":

@@ -107,8 +107,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     hold_out = HoldOut.of(history)
     training, folder = hold_out.training(), scratch_folder(spark, "models")
-    fits = [partial(Fences.fit, history), partial(Classifier.fit_forest, training), partial(IsolationForest.fit, training)]
-    fitted = fit.FittedDetectors(*run_together(spark, fits))
+    forest_fits = [partial(fit_on, training) for fit_on in (Classifier.fit_forest, IsolationForest.fit)]
+    fitted = fit.FittedDetectors(*run_together(spark, [partial(Fences.fit, history), *forest_fits]))
     fitted.save(spark, folder)
     loaded = fit.FittedDetectors.load(spark, folder)
 

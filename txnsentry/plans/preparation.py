@@ -87,13 +87,15 @@ def rescale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return MILD_SHIFT.apply(read_feed(spark, data_dir))
 
 
-RESCALED_FEED_SQL = f"SELECT * REPLACE ({part.each('if(batch_id >= 20, {c} * 1.25, {c}) AS {c}', WATCHED)}) FROM txn_feed"
+RESCALED_FEED_SQL = f"""
+    SELECT * REPLACE ({part.each("if(batch_id >= 20, {c} * 1.25, {c}) AS {c}", WATCHED)}) FROM txn_feed"""
 
 
 def hour_and_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past transaction's hour and period of the day."""
     hour = clock.hour_of_day()
-    return read_history(spark, data_dir).select(ID, hour.alias("hour_of_day"), clock.day_period(hour).alias("day_period"))
+    period = clock.day_period(hour)
+    return read_history(spark, data_dir).select(ID, hour.alias("hour_of_day"), period.alias("day_period"))
 
 
 HOUR_AND_PERIOD_SQL = f"SELECT txn_id, {part.HOUR} AS hour_of_day, {part.PERIOD} AS day_period FROM txn_history"

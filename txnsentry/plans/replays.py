@@ -49,7 +49,8 @@ def stream_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_VERDICTS_SQL = f"""
-    SELECT txn_id, batch_id, 'IQR' AS approach, amount, class_label, is_anomaly FROM {part.judged(part.COMPLETE_FEED)}"""
+    SELECT txn_id, batch_id, 'IQR' AS approach, amount, class_label, is_anomaly
+    FROM {part.judged(part.COMPLETE_FEED)}"""
 
 
 def stream_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,8 @@ def score_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on the feed, delivered as headed CSV files, and return the points it stored."""
     folder = scratch_folder(spark, "replay")
     replay = FeedReplay(read_feed(spark, data_dir), folder, as_csv=True)
-    return replay.run(partial(_live_job, spark, data_dir, replay.landing, folder, None)).drop("measurement")
+    points = replay.run(partial(_live_job, spark, data_dir, replay.landing, folder, files_per_trigger=None))
+    return points.drop("measurement")
 
 
 def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +152,6 @@ def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency_report(spark, time_micro_batches(job.start_bounded()))
 
 
-def _live_job(spark: SparkSession, data_dir: str, watched: str, folder: str, files_per_trigger: int | None) -> StreamJob:
+def _live_job(spark: SparkSession, data_dir: str, watched: str, folder: str, **options) -> StreamJob:
     history, output, state = read_history(spark, data_dir), f"{folder}/output", f"{folder}/state"
-    return score.score_live_feed(spark, history, watched, output, state, files_per_trigger=files_per_trigger, anchor=ANCHOR)
+    return score.score_live_feed(spark, history, watched, output, state, anchor=ANCHOR, **options)

@@ -21,7 +21,7 @@ def finite_cells(source: str, columns: Sequence[str]) -> str:
 
 
 def ranked_cells(source: str, columns: Sequence[str]) -> str:
-    """The finite cells with their ``place`` among the ``n`` of their column. A column without any has a row of nulls."""
+    """The finite cells with their ``place`` among the ``n`` of their column, or one row of nulls if it has none."""
     return f"""(
         SELECT column_name, x, row_number() OVER (PARTITION BY column_name ORDER BY x) AS place,
                count(x) OVER (PARTITION BY column_name) AS n
@@ -81,7 +81,8 @@ def names(columns: Sequence[str]) -> str:
 
 def number(cell: str) -> str:
     """The double that a text cell spells in digits, or null."""
-    return f"CASE WHEN regexp_full_match({trimmed(cell)}, '{NUMBER_PATTERN}') THEN try_cast({trimmed(cell)} AS DOUBLE) END"
+    text = trimmed(cell)
+    return f"CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN}') THEN try_cast({text} AS DOUBLE) END"
 
 
 def trimmed(cell: str) -> str:

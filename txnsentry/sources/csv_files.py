@@ -89,7 +89,7 @@ def parse_lines(lines: DataFrame, layout: Sequence[str] = COLUMNS) -> DataFrame:
         number = f"get(_numbers, {position})"
         return sql.whole_or_null(number) if column == LABEL else number
 
-    wanted = [f"{typed_cell(position, column)} AS {column}" for position, column in enumerate(layout) if column in (ID, *COLUMNS)]
+    wanted = [f"{typed_cell(place, name)} AS {name}" for place, name in enumerate(layout) if name in (ID, *COLUMNS)]
     return parsed.selectExpr(*lines.columns, *wanted)
 
 

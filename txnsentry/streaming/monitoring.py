@@ -46,7 +46,10 @@ def intake_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
         sizes = batches.groupBy(BATCH).agg(*tallies("n_rows"), F.expr(f"count_if({is_complete()}) AS n_kept"))
         first = first_epoch(micro_batch)
         entries = with_ordinal(sizes, [BATCH]).selectExpr(
-            BATCH, f"ordinal + {first} AS epoch_no", "n_rows", "n_kept", "n_rows - n_kept AS n_dropped", "n_kept = 0 AS skipped"
+            "* EXCEPT (ordinal)",
+            f"ordinal + {first} AS epoch_no",
+            "n_rows - n_kept AS n_dropped",
+            "n_kept = 0 AS skipped",
         )
         append_once(entries, setup.table(BATCH_LOG), micro_batch)
         position = {"micro_batch": micro_batch, "first_epoch": first, "next_epoch": first + entries.count()}

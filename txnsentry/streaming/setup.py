@@ -59,7 +59,7 @@ class StreamSetup:
             files.write_json(spark, claim, {"state": state})
         elif not files.exists(spark, self._progress):
             owner = files.read_json(spark, claim)["state"]
-            raise InputError(f"{output} belongs to the stream whose state is in {owner}; resume that one or write elsewhere")
+            raise InputError(f"{output} belongs to the stream with its state in {owner}; resume it or write elsewhere")
 
     @property
     def _progress(self) -> str:
@@ -85,7 +85,8 @@ class StreamSetup:
             return Classifier.load(self.spark, folder)
         hold_out = HoldOut.of(self._history)
         forest = Classifier.fit_forest(hold_out.training())
-        quality, _ = run_together(self.spark, [partial(hold_out.test, forest), partial(forest.save, self.spark, folder)])
+        steps = [partial(hold_out.test, forest), partial(forest.save, self.spark, folder)]
+        quality, _ = run_together(self.spark, steps)
         files.write_json(self.spark, f"{folder}/hold_out.json", quality)
         return forest
 
