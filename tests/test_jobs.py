@@ -24,12 +24,12 @@ def run(*arguments):
 
 
 def sizes(folder):
-    return {table.name: len(pd.read_parquet(table)) for table in folder.iterdir()}
+    return {table.name: len(pd.read_parquet(table)) for table in folder.glob("[!_.]*")}
 
 
 def test_saved_detectors_score_unlabelled_rows_in_a_later_job(history, tmp_path):
     new = [row | {"class_label": None} for row in transactions(50, 5, seed=3)]
-    (tmp_path / "new.csv").write_text(csv_text(new, with_ids=True))
+    (tmp_path / "new.csv").write_text(csv_text(new, with_ids=True).replace(",Class", ""))
     assert run("fit", history, tmp_path / "models") == 0
     assert run("score", tmp_path / "models", tmp_path / "new.csv", tmp_path / "output") == 0
     verdicts = pd.read_parquet(tmp_path / "output/verdicts").set_index("txn_id").sort_index()
@@ -45,6 +45,18 @@ def test_unusable_history_gives_a_clear_error(spark, tmp_path, capsys):
         assert complaint in capsys.readouterr().err
 
 
+def test_wrong_folders_and_settings_give_clear_errors(history, tmp_path, capsys):
+    stream_folders = (tmp_path / "output", tmp_path / "state")
+    complaints = {
+        ("score", tmp_path, history, tmp_path): "holds no saved fences",
+        ("watch", history, tmp_path / "absent", *stream_folders): "no folder named",
+        ("watch", history, tmp_path, *stream_folders, "--files-per-trigger", 0): "at least one file",
+    }
+    for arguments, complaint in complaints.items():
+        assert run(*arguments) == 2
+        assert complaint in capsys.readouterr().err
+
+
 def test_exported_chunks_can_be_watched(history, tmp_path):
     assert run("export", history, tmp_path, "--chunk-rows", 200, "--first-rescaled-chunk", 1, "--factor", 2) == 0
     chunks = [pd.read_csv(path) for path in sorted(tmp_path.glob("chunks/*/*.csv"))]

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import data_dir, physical_plan
 from txnsentry.errors import InputError
+from txnsentry.operators.frames import with_costly_columns
 from txnsentry.plans import anomalies, features, outliers, preparation, profiles, time_series
 from txnsentry.workspace import fallback_folder, materialize, scratch_folder, shared_folder
 
@@ -48,6 +50,11 @@ def test_filters_and_projections_reach_the_scan(spark):
     assert "EqualTo(class_label,1)" in plan and "ReadSchema: struct<time_s:double,class_label:int>" in plan
 
 
+def test_a_filter_does_not_repeat_a_costly_expression(spark):
+    digests = with_costly_columns(spark.range(3), {"id": F.sha1(F.col("id").cast("string"))})
+    assert physical_plan(digests.where("id > 'a' AND id < 'c'")).count("sha1") == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     pinned = materialize(spark.range(5))
     stored_at = pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()

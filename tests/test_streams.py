@@ -110,6 +110,13 @@ def test_numbering_continues_after_a_restart_and_counts_skipped_batches(spark, s
     assert rows(spark.read.parquet(site.setup().table("transactions")), "batch_id") == [(4,), (4,), (4,), (9,)]
 
 
+def test_the_adaptive_stream_reports_counts_per_batch(site):
+    site.deliver(transactions(150, 4, batch_id=1))
+    site.job(scoring.adaptive_stream).catch_up()
+    counts = site.setup().reader(scoring.BATCH_COUNTS, monitoring.BATCH_COUNTS_SCHEMA)()
+    assert rows(counts.where("column_value = 1")) == [(1, "class_label", 1, 4, 2), (1, "is_anomaly", 1, 2, 2)]
+
+
 def test_a_late_row_corrects_its_hour(site):
     job = site.job(STREAMS["timeline"])
     for batch, times in enumerate([(10.0, 900_000.0), (-0.5, 3599.0)]):

@@ -2,11 +2,16 @@
 
 import argparse
 import logging
+import signal
 import sys
-from collections.abc import Callable, Sequence
+import threading
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from txnsentry.detectors.live import BATCH_SCALING, SCALINGS
 from txnsentry.errors import InputError
@@ -23,6 +28,8 @@ from txnsentry.streaming.latency import latency_report, time_micro_batches
 
 _SOURCE_HELP = "headed CSV file or folder, Parquet table, or name of a catalog table"
 
+_GRACE_SECONDS = 20
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, show the summary it returns, and give the exit status."""
@@ -107,10 +114,37 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _shift(text: str) -> Shift:
-    start, factor = text.split(":")
-    return Shift(int(start), float(factor))
+    try:
+        start, factor = text.split(":")
+        return Shift(int(start), float(factor))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected a batch and a factor, as in 21:1.7, not {text!r}") from None
 
 
 def _watch(spark: SparkSession, once: bool, **options) -> DataFrame:
     job = score_live_feed(spark, **options)
-    return latency_report(spark, time_micro_batches(job.start_bounded() if once else job.start()))
+    query = job.start_bounded() if once else job.start()
+    with _stopping_on_signal(query):
+        return latency_report(spark, time_micro_batches(query))
+
+
+@contextmanager
+def _stopping_on_signal(query: StreamingQuery) -> Iterator[None]:
+    """Let an interrupt stop the query, if possible between micro-batches. One that is cut short is repeated later."""
+
+    def stop_when_idle() -> None:
+        deadline = time.monotonic() + _GRACE_SECONDS
+        while query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.1)
+        query.stop()
+
+    # A handler runs in the main thread, which may be in the middle of a call into the JVM and cannot make another.
+    def on_signal(*_) -> None:
+        threading.Thread(target=stop_when_idle).start()
+
+    earlier = {number: signal.signal(number, on_signal) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)

@@ -12,7 +12,7 @@ from txnsentry.errors import InputError
 from txnsentry.functions import sql
 from txnsentry.functions.vectors import squared_distance, vector
 from txnsentry.operators.cleaning import keep_labelled
-from txnsentry.operators.frames import cached, small_frame, task_count
+from txnsentry.operators.frames import cached, small_frame, task_count, with_costly_columns
 from txnsentry.operators.profiling import describe_by_group, histogram_by_group
 from txnsentry.operators.quantiles import column_quantiles
 from txnsentry.schema import FRAUD, ID, LABEL, LEGIT, MEASURES, MODEL_SEED, VERDICT
@@ -64,7 +64,7 @@ class Centres:
             for number, point in enumerate(self.points)
         }
         nearest = f"int(array_position({sql.array(each)}, {DISTANCE}) - 1)"
-        measured = df.withColumns(each).withColumn(DISTANCE, F.array_min(F.array(*each)))
+        measured = with_costly_columns(df, each).withColumn(DISTANCE, F.array_min(F.array(*each)))
         return measured.withColumn(CLUSTER, F.expr(nearest))
 
     def flag(self, df: DataFrame, quantile: float = FAR_QUANTILE, relative_error: float = 0.0) -> DataFrame:

@@ -1,24 +1,23 @@
-"""Supervised detectors: logistic regression, random forest, and the fence-then-forest cascade."""
+"""Supervised detectors: logistic regression, random forest, and the fence-then-forest cascade.
+
+Each adds the fraud probability as ``score``, and ``is_anomaly``, to the finite rows of a table or a stream.
+"""
 
 import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.detectors.fences import Fences
+from txnsentry.functions import sql
 from txnsentry.operators.cleaning import keep_trainable
 from txnsentry.operators.evaluation import CONFUSION, confusion_matrix, scorecard
-from txnsentry.operators.frames import cached
-from txnsentry.operators.sampling import SIDE, TEST, TRAIN, keep_side, train_test_split
+from txnsentry.operators.frames import cached, with_costly_columns
+from txnsentry.operators.sampling import TEST, TRAIN, keep_side, train_test_split
 from txnsentry.operators.scaling import BATCH_SIZE, ScaledBatches, Scaling
 from txnsentry.operators.training import TrainingSet
 from txnsentry.schema import FRAUD, LABEL, SAMPLING_SEED, SCORE, VECTOR, VERDICT
@@ -31,7 +30,38 @@ log = logging.getLogger(__name__)
 # A row is judged a fraud if its probability is strictly above this.
 FRAUD_PROBABILITY = 0.5
 
-_MODEL_TYPES = {model.__name__: model for model in (LogisticRegressionModel, RandomForestClassificationModel)}
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """A weight per feature and an intercept. Scoring is plain arithmetic that stays inside generated code."""
+
+    scaling: Scaling
+    weights: tuple[float, ...]
+    intercept: float
+
+    @classmethod
+    def fit(cls, training: TrainingSet, max_iterations: int = 100) -> "LogisticModel":
+        """Fit with MLlib, without a penalty."""
+        with cached(training.examples()) as examples:
+            model = LogisticRegression(weightCol="weight", maxIter=max_iterations, family="binomial").fit(examples)
+        return cls(training.scaling, tuple(model.coefficients.toArray().tolist()), model.intercept)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Judge every row."""
+        terms = [f"{sql.double(weight)} * ({value})" for weight, value in zip(self.weights, self.scaling.expressions())]
+        log_odds = " + ".join([sql.double(self.intercept), *terms])
+        return _with_verdict(df, F.expr(f"1 / (1 + exp(-({log_odds})))"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store weights and scaling in ``folder``, in place of any saved there before."""
+        self.scaling.save(spark, folder)
+        files.write_json(spark, f"{folder}/{files.MODEL_FILE}", {"weights": self.weights, "intercept": self.intercept})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
+        """The model saved in ``folder``."""
+        saved = files.read_json(spark, f"{folder}/{files.MODEL_FILE}")
+        return cls(Scaling.load(spark, folder), tuple(saved["weights"]), saved["intercept"])
 
 
 @dataclass(frozen=True, order=True)
@@ -48,24 +78,21 @@ SHALLOW_FOREST = ForestSettings(max_depth=5)
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """An MLlib model together with the feature order and scaling it was trained under."""
+class RandomForest:
+    """An MLlib forest together with the feature order and scaling it was trained under."""
 
     scaling: Scaling
-    model: LogisticRegressionModel | RandomForestClassificationModel
-
-    @classmethod
-    def fit_logistic(cls, training: TrainingSet, max_iterations: int = 100) -> "Classifier":
-        """A logistic model with an intercept and no penalty."""
-        with cached(training.examples()) as examples:
-            estimator = LogisticRegression(weightCol="weight", maxIter=max_iterations, family="binomial")
-            return cls(training.scaling, estimator.fit(examples))
+    model: RandomForestClassificationModel
 
     @classmethod
-    def fit_forest(
-        cls, training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = SAMPLING_SEED
-    ) -> "Classifier":
-        """A random forest."""
+    def fit(
+        cls,
+        training: TrainingSet,
+        settings: ForestSettings = ForestSettings(),
+        seed: int = SAMPLING_SEED,
+        n_fits_at_once: int = 1,
+    ) -> "RandomForest":
+        """Grow the trees. Every task shuffles figures about every node, so fits that run together use fewer tasks."""
         # Remembering each row's node saves sending ever deeper trees to the tasks at every level. That memory is
         # checkpointed to the shared folder whenever a fit takes more passes than the trees have levels.
         shared_folder(training.balanced.weighted.sparkSession)
@@ -78,45 +105,52 @@ class Classifier:
             cacheNodeIds=True,
             checkpointInterval=settings.max_depth + 2,
         )
-        with cached(training.examples()) as examples:
+        with cached(training.examples(n_fits_at_once)) as examples:
             return cls(training.scaling, estimator.fit(examples))
 
     def score(self, df: DataFrame, scaled: Column | None = None) -> DataFrame:
-        """Add the fraud probability as ``score``, and ``is_anomaly``, to finite rows of a table or a stream.
-
-        Features are scaled as in training, unless ``scaled`` gives them as an array that is scaled already.
-        """
-        names = {"featuresCol": "_input", "probabilityCol": "_chances", "rawPredictionCol": "", "predictionCol": ""}
-        judged = self.model.transform(
-            df.withColumn("_input", array_to_vector(self.scaling.vector() if scaled is None else scaled)),
-            {self.model.getParam(param): column for param, column in names.items()},
-        )
-        scored = judged.withColumn(SCORE, vector_to_array(F.col("_chances"))[FRAUD]).drop("_input", "_chances")
-        return scored.withColumn(VERDICT, F.expr(f"int({SCORE} > {FRAUD_PROBABILITY})"))
+        """Judge every row. Features are scaled as in training, unless ``scaled`` gives them as a ready array."""
+        return _with_verdict(self._apply(df, "probabilityCol", scaled), F.col("_output")[FRAUD]).drop("_output")
 
     def score_per_batch(self, df: DataFrame) -> DataFrame:
         """Like ``score``, but each batch is scaled by its own ranges, which hides any shift of a whole batch."""
         scaled = ScaledBatches.of(df, self.scaling.features).rows
         return self.score(scaled, scaled[VECTOR]).drop(VECTOR, BATCH_SIZE)
 
+    def with_leaves(self, df: DataFrame) -> DataFrame:
+        """Add ``leaves``: per tree, the number in pre-order of the leaf that the row lands in."""
+        return self._apply(df, "leafCol").withColumnRenamed("_output", "leaves")
+
+    def _apply(self, df: DataFrame, wanted: str, scaled: Column | None = None) -> DataFrame:
+        """Add just one of the model's outputs, as the array ``_output``."""
+        names = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "")
+        names |= {"featuresCol": "_input", wanted: "_output"}
+        prepared = df.withColumn("_input", array_to_vector(self.scaling.vector() if scaled is None else scaled))
+        applied = self.model.transform(prepared, {self.model.getParam(param): name for param, name in names.items()})
+        return applied.withColumn("_output", vector_to_array(F.col("_output"))).drop("_input")
+
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store model and scaling in ``folder``, in place of any saved there before."""
-        self.model.write().overwrite().save(f"{folder}/mllib")
+        """Store trees and scaling in ``folder``, in place of any saved there before."""
+        self.model.write().overwrite().save(files.own_subfolder(spark, folder, "trees"))
         self.scaling.save(spark, folder)
-        files.write_json(spark, f"{folder}/{files.MODEL_FILE}", {"type": type(self.model).__name__})
+        files.write_json(spark, f"{folder}/{files.MODEL_FILE}", {"n_nodes": self.model.totalNumNodes})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
-        """The classifier saved in ``folder``."""
-        model_type = _MODEL_TYPES[files.read_json(spark, f"{folder}/{files.MODEL_FILE}")["type"]]
-        return cls(Scaling.load(spark, folder), model_type.load(f"{folder}/mllib"))
+    def load(cls, spark: SparkSession, folder: str) -> "RandomForest":
+        """The forest saved in ``folder``."""
+        return cls(Scaling.load(spark, folder), RandomForestClassificationModel.load(f"{folder}/trees"))
+
+
+def _with_verdict(df: DataFrame, probability: Column) -> DataFrame:
+    scored = with_costly_columns(df, {SCORE: probability})
+    return scored.withColumn(VERDICT, F.expr(f"int({SCORE} > {FRAUD_PROBABILITY})"))
 
 
 @dataclass(frozen=True)
 class HoldOut:
     """A history's trainable rows, each with its ``side``.
 
-    The split comes before oversampling and scaling, so no test row, nor a copy of one, has a hand in the model.
+    The split comes before oversampling and scaling, so no test row has a hand in the model.
     """
 
     rows: DataFrame
@@ -130,14 +164,14 @@ class HoldOut:
         """The training side, rebalanced."""
         return TrainingSet.prepare(keep_side(self.rows, TRAIN), scaled=scaled)
 
-    def test(self, classifier: Classifier) -> dict:
+    def test(self, model: LogisticModel | RandomForest) -> dict:
         """Log and return the confusion counts and ROC area on the test side."""
-        return report_quality("hold-out", classifier.score(keep_side(self.rows, TEST).drop(SIDE)))
+        return report_quality("hold-out", model.score(keep_side(self.rows, TEST)))
 
 
-def fit_startup_forest(history: DataFrame) -> Classifier:
+def fit_startup_forest(history: DataFrame) -> RandomForest:
     """The forest that judges the feed: trained on four fifths of the history, rebalanced and min-max scaled."""
-    return Classifier.fit_forest(HoldOut.of(history).training())
+    return RandomForest.fit(HoldOut.of(history).training())
 
 
 def report_quality(title: str, judged: DataFrame) -> dict:
@@ -150,10 +184,10 @@ def report_quality(title: str, judged: DataFrame) -> dict:
 
 @dataclass(frozen=True)
 class Cascade:
-    """Cheap fences pick the candidates, and the classifier is spent on those alone."""
+    """Cheap fences pick the candidates, and the forest is spent on those alone."""
 
     fences: Fences
-    classifier: Classifier
+    forest: RandomForest
 
     @classmethod
     def fit(cls, history: DataFrame) -> "Cascade":
@@ -162,8 +196,8 @@ class Cascade:
         return cls(*run_together(history.sparkSession, fits))
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Only the outliers, each scored as by the classifier alone. Works on a stream too."""
-        return self.classifier.score(self.fences.outliers(df))
+        """Only the outliers, each scored as by the forest alone."""
+        return self.forest.score(self.fences.outliers(df))
 
     def confusion(self, df: DataFrame) -> DataFrame:
         """Labelled rows counted by ``iqr_flag`` and final ``prediction``, to show which stage loses what."""

@@ -6,6 +6,7 @@ all smaller settings, and the standard grid takes 9 fits instead of 81.
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -14,15 +15,14 @@ from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.detectors.classifiers import Classifier, ForestSettings
+from txnsentry.detectors.classifiers import ForestSettings, RandomForest
 from txnsentry.functions.draws import one_of
 from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.operators.evaluation import scorecard
-from txnsentry.operators.frames import small_frame
+from txnsentry.operators.frames import jobs_at_once, small_frame
 from txnsentry.operators.training import TrainingSet
 from txnsentry.schema import FEATURES, FRAUD, LABEL, LEGIT, SAMPLING_SEED, SCORE, typed
 from txnsentry.session import run_together
@@ -59,15 +59,23 @@ class GridSearch:
         Folds are dealt by feature values and rebalanced afterwards, so no copy of a judged row is trained on.
         """
         dealt = rows.withColumn("fold", one_of(n_folds, *FEATURES, seed=seed, purpose="fold"))
-        present = {tuple(row) for row in dealt.select("fold", LABEL).distinct().collect()}
+        sizes = {(fold, label): size for fold, label, size in dealt.groupBy("fold", LABEL).count().collect()}
 
         def is_usable(fold: int) -> bool:
-            sides = {(other == fold, label) for other, label in present}
-            return sides == set(product((True, False), (LEGIT, FRAUD)))
+            return {(other == fold, label) for other, label in sizes} == set(product((True, False), (LEGIT, FRAUD)))
 
-        trials = list(product(filter(is_usable, range(n_folds)), sorted(grid.max_bins, reverse=True)))
-        results = run_together(rows.sparkSession, [partial(_try, dealt, *trial, grid, seed) for trial in trials])
-        found = {(one, fold): area for (fold, _), areas in zip(trials, results) for one, area in areas.items()}
+        trials = list(product(filter(is_usable, range(n_folds)), grid.max_bins))
+        n_at_once = min(len(trials), jobs_at_once(rows.sparkSession, sum(sizes.values()))) or 1
+
+        def areas_on(fold: int, max_bins: int) -> dict[tuple[ForestSettings, int], float]:
+            training = TrainingSet.prepare(dealt.where(f"fold != {fold}"), scaled=False)
+            largest = ForestSettings(max(grid.num_trees), max(grid.max_depth), max_bins)
+            forest = RandomForest.fit(training, largest, seed, n_at_once)
+            scored = score_with_smaller_forests(forest, dealt.where(f"fold = {fold}"), grid.num_trees, grid.max_depth)
+            card = scorecard(scored, ["num_trees", "max_depth"], figures=())
+            return {(ForestSettings(trees, depth, max_bins), fold): area for trees, depth, area in card.collect()}
+
+        found = ChainMap(*run_together(rows.sparkSession, [partial(areas_on, *trial) for trial in trials], n_at_once))
         candidates = [ForestSettings(*values) for values in product(*astuple(grid))]
         return cls({settings: tuple(found.get((settings, fold)) for fold in range(n_folds)) for settings in candidates})
 
@@ -89,25 +97,16 @@ class GridSearch:
         return small_frame(spark, rows, f"{SETTINGS_SCHEMA}, {folds}, mean_auc double, is_best boolean")
 
 
-def tune_forest(rows: DataFrame, grid: Grid = Grid()) -> tuple[GridSearch, Classifier]:
+def tune_forest(rows: DataFrame, grid: Grid = Grid()) -> tuple[GridSearch, RandomForest]:
     """Search the grid, then fit the winner on all folds. Features stay unscaled, which trees do not mind."""
     training = TrainingSet.prepare(rows, scaled=False)
     search = GridSearch.run(rows, grid)
     log.info("best forest: %s with a mean ROC area of %s", search.best, search.mean_area(search.best))
-    return search, Classifier.fit_forest(training, search.best)
-
-
-def _try(dealt: DataFrame, fold: int, max_bins: int, grid: Grid, seed: int) -> dict[ForestSettings, float]:
-    """The areas on one fold of all candidates with this number of bins."""
-    largest = ForestSettings(max(grid.num_trees), max(grid.max_depth), max_bins)
-    forest = Classifier.fit_forest(TrainingSet.prepare(dealt.where(f"fold != {fold}"), scaled=False), largest, seed)
-    scored = score_with_smaller_forests(forest, dealt.where(f"fold = {fold}"), grid.num_trees, grid.max_depth)
-    card = scorecard(scored, ["num_trees", "max_depth"], figures=())
-    return {ForestSettings(num_trees, max_depth, max_bins): area for num_trees, max_depth, area in card.collect()}
+    return search, RandomForest.fit(training, search.best)
 
 
 def score_with_smaller_forests(
-    forest: Classifier, df: DataFrame, tree_counts: Sequence[int], depths: Sequence[int]
+    forest: RandomForest, df: DataFrame, tree_counts: Sequence[int], depths: Sequence[int]
 ) -> DataFrame:
     """Each row once per ``num_trees`` and ``max_depth``, with the ``score`` that this part of the forest gives it."""
     first_leaf, chances = _leaf_chances(_nodes(df.sparkSession, forest), depths)
@@ -119,18 +118,12 @@ def score_with_smaller_forests(
         scores = votes[:, counts - 1] / counts[:, None]
         return as_lists(scores.ravel(), np.full(len(scores), scores[0].size))
 
-    names = {"featuresCol": "_input", "leafCol": "_leaves", "probabilityCol": "", "rawPredictionCol": ""}
-    landed = forest.model.transform(
-        df.withColumn("_input", array_to_vector(forest.scaling.vector())),
-        {forest.model.getParam(param): column for param, column in names.items()},
-    )
-    scores = part_scores(vector_to_array(F.col("_leaves")))
-    scored = landed.select(*df.columns, F.posexplode(scores).alias("part", SCORE))
+    scored = forest.with_leaves(df).select(*df.columns, F.posexplode(part_scores("leaves")).alias("part", SCORE))
     num_trees, max_depth = (F.lit(list(values))[F.col("part")] for values in zip(*product(tree_counts, depths)))
     return scored.withColumns({"num_trees": num_trees, "max_depth": max_depth}).drop("part")
 
 
-def _nodes(spark: SparkSession, forest: Classifier) -> pa.Table:
+def _nodes(spark: SparkSession, forest: RandomForest) -> pa.Table:
     """All nodes, tree after tree in pre-order. Only a saved model shows the class counts of inner nodes."""
     folder = scratch_folder(spark, "forest")
     forest.model.save(folder)

@@ -15,5 +15,5 @@ def vector(columns: Sequence[str]) -> Column:
 
 def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column:
     """Squared Euclidean distance to a fixed point, as plain arithmetic that stays inside generated code."""
-    gaps = [f"({sql.name(column)} - {sql.double(value)})" for column, value in zip(columns, centre, strict=True)]
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    gaps = [f"{sql.name(column)} - {sql.double(value)}" for column, value in zip(columns, centre, strict=True)]
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.operators.cleaning import is_complete
+from txnsentry.operators.cleaning import IS_TRAINABLE
 from txnsentry.operators.evaluation import tallies
 from txnsentry.operators.frames import cached, stack
 from txnsentry.schema import AMOUNT, COLUMNS, LABEL, TRANSACTION_SCHEMA
-from txnsentry.sources.csv_files import FILE, LINE, file_name, parse_lines, read_lines, readable_cells
+from txnsentry.sources.csv_files import FILE, LINE, file_name, watch_lines
 from txnsentry.streaming.setup import StreamSetup
 from txnsentry.streaming.sinks import append_once
 
@@ -28,8 +28,8 @@ def load_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     Files are known by name, so loading one again doubles nothing.
     """
     setup = StreamSetup(spark, output, f"{output}/_state")
-    reader = spark.readStream.options(fileNameOnly=True, maxFileAge="36500d", maxBytesPerTrigger=_BYTES_PER_STEP)
-    lines = readable_cells(parse_lines(read_lines(reader, folder))).withColumn("is_complete", F.expr(is_complete()))
+    lines = watch_lines(spark, folder, COLUMNS, None, fileNameOnly=True, maxBytesPerTrigger=_BYTES_PER_STEP)
+    lines = lines.withColumn("is_complete", F.expr(f"({IS_TRAINABLE}) IS TRUE"))
 
     def sort_out(new_lines: DataFrame, step: int) -> None:
         with cached(new_lines):

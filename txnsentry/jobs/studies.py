@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsentry.detectors.centres import Centres
-from txnsentry.detectors.classifiers import SHALLOW_FOREST, Cascade, Classifier, HoldOut
+from txnsentry.detectors.classifiers import SHALLOW_FOREST, Cascade, HoldOut, LogisticModel, RandomForest
 from txnsentry.detectors.dbscan import Dbscan
 from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.isolation import IsolationForest
@@ -66,8 +66,8 @@ def classifier_study(
     training = hold_out.training(scaled=False)
     fits = [
         partial(tune_forest, keep_side(hold_out.rows, TRAIN), grid),
-        partial(Classifier.fit_logistic, training),
-        partial(Classifier.fit_forest, training, SHALLOW_FOREST),
+        partial(LogisticModel.fit, training),
+        partial(RandomForest.fit, training, SHALLOW_FOREST),
         partial(Fences.fit, transactions),
     ]
     (search, tuned), logistic, forest, fences = run_together(spark, fits, parallelism=2)

@@ -9,7 +9,10 @@ from txnsentry.functions import sql
 from txnsentry.functions.clock import MAX_OFFSET_SECONDS
 from txnsentry.functions.numbers import INFINITY, number_in
 from txnsentry.functions.vectors import vector
-from txnsentry.schema import BATCH, COLUMNS, FEATURES, FRAUD, ID, LABEL, LEGIT, TIME, VECTOR
+from txnsentry.schema import BATCH, COLUMNS, FEATURES, FRAUD, ID, LABEL, LEGIT, MEASURES, TIME, VECTOR
+
+IS_LABELLED = f"{LABEL} IN ({LEGIT}, {FRAUD})"
+IS_TRAINABLE = " AND ".join([*map(sql.is_finite, MEASURES), IS_LABELLED])
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -34,7 +37,7 @@ def keep_finite(df: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
 
 def keep_labelled(df: DataFrame) -> DataFrame:
     """Rows known to be legitimate or fraudulent."""
-    return df.where(F.col(LABEL).isin(LEGIT, FRAUD))
+    return df.where(IS_LABELLED)
 
 
 def keep_class(df: DataFrame, value: int, column: str = LABEL) -> DataFrame:
@@ -44,7 +47,7 @@ def keep_class(df: DataFrame, value: int, column: str = LABEL) -> DataFrame:
 
 def keep_trainable(df: DataFrame) -> DataFrame:
     """Rows to learn from: finite throughout, and labelled."""
-    return keep_labelled(keep_finite(df))
+    return df.where(IS_TRAINABLE)
 
 
 def keep_datable(df: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small general DataFrame steps that the other operators share."""
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-# A table with fewer rows than this per core may arrive in fewer splits than there are cores.
+# About what one input split holds, and the fewest rows that are worth a task of their own.
 _ROWS_PER_SPLIT = 500_000
 _MIN_ROWS_PER_TASK = 2_500
 
@@ -48,19 +49,36 @@ def side_by_side(df: DataFrame, values: Mapping[str, Column], name_column: str,
     return df.select(*kept, F.inline(F.array(*choices)))
 
 
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each expression is evaluated once per row whatever follows.
+
+    Catalyst pushes a filter through a projection by copying the expressions into it, once per mention. It does not
+    push one through a generator, here a generator of a single row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    generated = df.withColumn("_values", F.explode(F.array(values))).drop(*columns)
+    return generated.selectExpr("* EXCEPT (_values)", "_values.*")
+
+
 def with_every_key(summary: DataFrame, keys: Iterable[Sequence], key_schema: str) -> DataFrame:
-    """Exactly one row of ``summary`` per listed key. Keys without data get counts of zero and null otherwise."""
+    """Complete a summary that has at most one row per listed key. Absent keys get zero counts, and nulls otherwise."""
     wanted = small_frame(summary.sparkSession, keys, key_schema)
     counts = [field.name for field in summary.schema if field.dataType == LongType()]
-    return wanted.join(summary, wanted.columns, "left").fillna(0, counts)
+    return wanted.join(F.broadcast(summary), wanted.columns, "left").fillna(0, counts)
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks compute-heavy work on ``n_rows`` rows deserves."""
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, -(-n_rows // _MIN_ROWS_PER_TASK))
+def task_count(spark: SparkSession, n_rows: int, n_at_once: int = 1) -> int:
+    """How many tasks compute-heavy work on ``n_rows`` rows deserves, when ``n_at_once`` such jobs share the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_cores = min(cores, math.ceil(2 * cores / n_at_once), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
     return max(1, to_fill_cores, n_rows // _ROWS_PER_SPLIT)
 
 
+def jobs_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many jobs on ``n_rows`` rows each the cluster has room for. A large table fills it with one."""
+    return max(1, spark.sparkContext.defaultParallelism * _ROWS_PER_SPLIT // max(1, n_rows))
+
+
 def spread(df: DataFrame, n_rows: int) -> DataFrame:
     """Deal a small table out to all cores ahead of compute-heavy work. A large one is left as its splits lie."""
     spark = df.sparkSession

@@ -1,9 +1,10 @@
 """Exact and estimated quantiles of many columns at once.
 
-Spark's exact percentile aggregates gather every distinct value of a column in one task. Here an exact quantile is
-found by narrowing: a pass counts the values per bucket, the bucket that holds the wanted rank becomes the next
-pass's range, and the search ends when that range holds a single value. A pass is a scan with map-side counting,
-so nothing is sorted and only bucket counts move. Millions of rows take two passes and trillions three or four.
+Spark's percentile aggregates finish in a single task, which receives every distinct value of a column, or one
+sketch from every input partition. Here a quantile is found by narrowing: a pass counts the values per bucket, the
+bucket that holds the wanted rank becomes the next pass's range, and the search ends when that rank is close enough
+to an end of the range. A pass is a scan with map-side counting, so nothing is sorted and only bucket counts move.
+An estimate usually takes one pass; an exact answer takes two for millions of rows, and three or four for trillions.
 """
 
 import math
@@ -19,12 +20,13 @@ from txnsentry.errors import InputError
 from txnsentry.functions import sql
 from txnsentry.operators.frames import small_frame
 
-# A first pass knows no range yet. It cuts every power of two into 16 buckets, of which a column seldom fills a
-# thousand and can never fill more than 68,000. The offset keeps the logarithm of the smallest double positive.
-_FIRST_BUCKET = "if(value = 0, 0, signum(value) * floor(16 * (log2(abs(value)) + 1100)))"
+# A first pass knows no range yet, so it cuts every power of two into the same number of buckets. Doubles span 4,200
+# such powers and real columns a few dozen. Estimates use up to the second number, to need no further pass.
+_FEWEST_BUCKETS_PER_OCTAVE = 16
+_MOST_BUCKETS_PER_OCTAVE = 1024
 
 # Buckets in a later pass, over all open ranges together. This bounds what the pass collects.
-BUCKETS_PER_PASS = 2**20
+BUCKETS_PER_PASS = 2**19
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,13 @@ class _Range:
     n_below: int
     n_values: int
 
+    def value_near(self, rank: int, tolerance: float) -> float | None:
+        """The nearer end, if that occupies a rank within ``tolerance`` of the wanted one."""
+        from_low, from_high = rank - self.n_below - 1, self.n_below + self.n_values - rank
+        if self.low < self.high and min(from_low, from_high) > tolerance:
+            return None
+        return self.low if from_low <= from_high else self.high
+
 
 @dataclass(frozen=True)
 class _Histogram:
@@ -71,12 +80,19 @@ def finite_values(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFram
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float], relative_error: float = 0.0
 ) -> dict[str, Quantiles]:
-    """Per column, the finite values of rank ``ceil(share * n)``, give or take ``relative_error * n`` ranks."""
-    values = finite_values(df, columns)
-    if relative_error:
-        found = estimated_quantiles(values, len(columns), shares, relative_error)
-    else:
-        found = nearest_rank_quantiles(values, len(columns), shares)
+    """Per column, the finite values of rank ``ceil(share * n)``, give or take ``relative_error * n`` ranks.
+
+    They are always values of the column: for 1..8 the quartiles are 2 and 6.
+    """
+    if not 0 <= relative_error < 1:
+        raise InputError(f"the relative error must lie between 0 and 1, not {relative_error}")
+
+    def nearest_rank(share: Fraction, n_values: int) -> Fraction:
+        return Fraction(max(1, math.ceil(share * n_values)))
+
+    # Half the error is used. With all of it a 99th percentile could come out as the maximum, which is within
+    # bounds but useless as a threshold.
+    found = _quantiles_at(finite_values(df, columns), len(columns), shares, nearest_rank, error=relative_error / 2)
     return dict(zip(columns, found))
 
 
@@ -93,34 +109,14 @@ def quantile_table(
     return small_frame(df.sparkSession, rows, "column_name string, pct int, n_values bigint, quantile_value double")
 
 
-def estimated_quantiles(
-    values: DataFrame, n_series: int, shares: Sequence[float], relative_error: float
-) -> list[Quantiles]:
-    """Quantiles of each series from a mergeable sketch, in a single pass."""
-    if not 0 < relative_error < 1:
-        raise InputError(f"the relative error must lie between 0 and 1, not {relative_error}")
-    wanted = sql.array(sql.double(share) for share in _as_fractions(shares))
-    # The sketch is made finer than asked. At the error itself it answers any share that close to 1 with the
-    # maximum, which is within bounds but useless as a threshold.
-    estimate = F.expr(f"percentile_approx(value, {wanted}, {math.ceil(5 / relative_error)})")
-    rows = values.groupBy("series").agg(F.count("*"), estimate).collect()
-    found = {series: Quantiles(n_values, tuple(estimates)) for series, n_values, estimates in rows}
-    return [found.get(series, _no_quantiles(shares)) for series in range(n_series)]
-
-
-def nearest_rank_quantiles(values: DataFrame, n_series: int, shares: Sequence[float]) -> list[Quantiles]:
-    """Of each series, the values of ascending rank ``ceil(share * n)``: for 1..8 the quartiles are 2 and 6."""
-    return _quantiles_at(values, n_series, shares, lambda share, n: Fraction(max(1, math.ceil(share * n))))
-
-
 def interpolated_quantiles(
     values: DataFrame, n_series: int, shares: Sequence[float], weight: str | None = None
 ) -> list[Quantiles]:
-    """Quantiles interpolated between neighbouring ranks: for 1..8 the quartiles are 2.75 and 6.25.
+    """Exact quantiles of ``finite_values``, interpolated between ranks: for 1..8 the quartiles are 2.75 and 6.25.
 
-    ``weight`` names a column of whole numbers that says how often each value counts.
+    ``weight`` names a column of positive whole numbers that says how often each value counts.
     """
-    return _quantiles_at(values, n_series, shares, lambda share, n: 1 + share * (n - 1), weight)
+    return _quantiles_at(values, n_series, shares, lambda share, n_values: 1 + share * (n_values - 1), weight)
 
 
 def _quantiles_at(
@@ -129,13 +125,17 @@ def _quantiles_at(
     shares: Sequence[float],
     rank_of: Callable[[Fraction, int], Fraction],
     weight: str | None = None,
+    error: float = 0.0,
 ) -> list[Quantiles]:
-    fractions = _as_fractions(shares)
+    if not all(0 <= share <= 1 for share in shares):
+        raise InputError(f"quantiles must lie between 0 and 1: {list(shares)}")
+    # Shares are taken as written, so that 0.07 of 100 values is rank 7 and not the 8 that doubles would give.
+    fractions = [Fraction(str(share)) for share in shares]
 
     def ranks_needed(n_values: int) -> set[int]:
         return {whole(rank_of(share, n_values)) for share in fractions for whole in (math.floor, math.ceil)}
 
-    sizes, found = order_statistics(values, ranks_needed, weight)
+    sizes, found = order_statistics(values, ranks_needed, weight, error)
 
     def value_at(series: int, rank: Fraction) -> float:
         below, above = found[series, math.floor(rank)], found[series, math.ceil(rank)]
@@ -144,7 +144,7 @@ def _quantiles_at(
     return [
         Quantiles(sizes[series], tuple(value_at(series, rank_of(share, sizes[series])) for share in fractions))
         if series in sizes
-        else _no_quantiles(shares)
+        else Quantiles(0, (None,) * len(shares))
         for series in range(n_series)
     ]
 
@@ -153,41 +153,45 @@ def order_statistics(
     values: DataFrame,
     ranks_needed: Callable[[int], Iterable[int]],
     weight: str | None = None,
+    error: float = 0.0,
     buckets_per_pass: int = BUCKETS_PER_PASS,
 ) -> tuple[dict[int, int], dict[tuple[int, int], float]]:
     """The size of each series, and its values at the ranks (from 1) that ``ranks_needed`` picks for that size."""
     values = values.selectExpr("series", "value", f"bigint({sql.name(weight) if weight else 1}) AS weight")
-    first = _histograms(values.selectExpr("*", f"{_FIRST_BUCKET} AS bucket"), "series")
+    per_octave = int(np.clip(1.5 / error if error else 0, _FEWEST_BUCKETS_PER_OCTAVE, _MOST_BUCKETS_PER_OCTAVE))
+    # The offset keeps the logarithm of the smallest double positive.
+    bucket = f"if(value = 0, 0, signum(value) * floor({per_octave} * (log2(abs(value)) + 1100)))"
+    first = _histograms(values, "series", bucket)
     sizes = {series: int(histogram.n_through[-1]) for series, histogram in first.items()}
     ranges = {
         (series, rank): first[series].bucket_of(series, rank)
         for series, size in sizes.items()
         for rank in ranks_needed(size)
     }
-    while still_open := list({span for span in ranges.values() if span.low < span.high}):
-        finer = _narrow(values, still_open, max(4, buckets_per_pass // len(still_open)))
-        ranges = {
-            (series, rank): finer[span].bucket_of(series, rank, span.n_below) if span in finer else span
-            for (series, rank), span in ranges.items()
-        }
-    return sizes, {target: span.low for target, span in ranges.items()}
+    while True:
+        found = {target: span.value_near(target[1], error * sizes[span.series]) for target, span in ranges.items()}
+        still_open = {target: ranges[target] for target, value in found.items() if value is None}
+        if not still_open:
+            return sizes, found
+        finer = _narrow(values, list(set(still_open.values())), buckets_per_pass)
+        ranges |= {target: finer[span].bucket_of(*target, span.n_below) for target, span in still_open.items()}
 
 
-def _narrow(values: DataFrame, spans: Sequence[_Range], n_buckets: int) -> dict[_Range, _Histogram]:
+def _narrow(values: DataFrame, spans: Sequence[_Range], buckets_per_pass: int) -> dict[_Range, _Histogram]:
     """Histograms within each range. A range with no more values than buckets gets one bucket per value."""
+    n_buckets = max(4, buckets_per_pass // len(spans))
     limits = small_frame(
         values.sparkSession,
         [(number, span.series, span.low, span.high, span.n_values <= n_buckets) for number, span in enumerate(spans)],
         "span int, series int, low double, high double, by_value boolean",
     )
     inside = values.join(F.broadcast(limits), "series").where("value >= low AND value <= high")
-    bucket = f"if(by_value, value, floor((value - low) / (high - low) * {n_buckets}))"
-    histograms = _histograms(inside.selectExpr("*", f"{bucket} AS bucket"), "span")
+    histograms = _histograms(inside, "span", f"if(by_value, value, floor((value - low) / (high - low) * {n_buckets}))")
     return {span: histograms[number] for number, span in enumerate(spans)}
 
 
-def _histograms(bucketed: DataFrame, key: str) -> dict[int, _Histogram]:
-    buckets = bucketed.groupBy(key, "bucket").agg(
+def _histograms(values: DataFrame, key: str, bucket: str) -> dict[int, _Histogram]:
+    buckets = values.groupBy(key, F.expr(bucket)).agg(
         F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(weight) AS size")
     )
     table = buckets.toArrow().sort_by("low")
@@ -195,14 +199,3 @@ def _histograms(bucketed: DataFrame, key: str) -> dict[int, _Histogram]:
     return {
         int(one): _Histogram(low[keys == one], high[keys == one], size[keys == one].cumsum()) for one in np.unique(keys)
     }
-
-
-def _as_fractions(shares: Sequence[float]) -> list[Fraction]:
-    """Shares as they are written, so that 0.07 of 100 values is rank 7 and not the 8 that doubles would give."""
-    if not all(0 <= share <= 1 for share in shares):
-        raise InputError(f"quantiles must lie between 0 and 1: {list(shares)}")
-    return [Fraction(str(share)) for share in shares]
-
-
-def _no_quantiles(shares: Sequence[float]) -> Quantiles:
-    return Quantiles(0, (None,) * len(shares))

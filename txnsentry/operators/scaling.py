@@ -1,6 +1,6 @@
 """Bring features to a common scale, by figures learned once or by those of each batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnsentry.functions import sql
 from txnsentry.operators.groups import GroupFacts
+from txnsentry.operators.quantiles import finite_values
 from txnsentry.schema import BATCH, FEATURES, VECTOR
 from txnsentry.sources import files
 
@@ -31,15 +32,14 @@ class Scaling:
     @classmethod
     def min_max(cls, df: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
         """Learn each feature's range from finite rows. Without any row, every scaled value is null."""
-        low, high = df.agg(*_extremes(features)).first()
+        low, high = df.selectExpr(_per_feature("min({0})", features), _per_feature("max({0})", features)).first()
         return cls(tuple(features), tuple(low), tuple(high), MID_RANGE)
 
     @classmethod
     def unit_deviation(cls, df: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
         """Divide by each feature's sample standard deviation, without centring. A constant feature becomes 0."""
-        cells = df.unpivot([], list(features), "feature", "value")
-        deviations = dict(cells.groupBy("feature").agg(F.expr(sql.deviation("value"))).collect())
-        high = tuple(deviations.get(name) or 0.0 for name in features)
+        deviations = dict(finite_values(df, features).groupBy("series").agg(F.expr(sql.deviation("value"))).collect())
+        high = tuple(deviations.get(series) or 0.0 for series in range(len(features)))
         return cls(tuple(features), (0.0,) * len(features), high, 0.0)
 
     @classmethod
@@ -49,17 +49,21 @@ class Scaling:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace each feature column by its scaled value."""
-        return df.withColumns({name: F.expr(value) for name, value in zip(self.features, self._scaled_values())})
+        return df.withColumns({name: F.expr(value) for name, value in zip(self.features, self.expressions())})
 
     def vector(self) -> Column:
         """The scaled features, in order, as one array."""
-        return F.expr(sql.array(self._scaled_values()))
-
-    def _scaled_values(self) -> list[str]:
-        return [
-            _scaled(name, sql.double(low), sql.double(high), self.if_constant)
-            for name, low, high in zip(self.features, self.low, self.high)
-        ]
+        return F.expr(sql.array(self.expressions()))
+
+    def expressions(self) -> Iterator[str]:
+        """SQL for each scaled feature, in order."""
+        for name, low, high in zip(self.features, self.low, self.high):
+            if low is None:
+                yield sql.NULL_DOUBLE
+            elif low == high:
+                yield sql.double(self.if_constant)
+            else:
+                yield f"({sql.name(name)} - {sql.double(low)}) / {sql.double(high - low)}"
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the feature order and the ranges in ``folder``."""
@@ -82,20 +86,17 @@ class ScaledBatches:
     @classmethod
     def of(cls, df: DataFrame, features: Sequence[str] = FEATURES) -> "ScaledBatches":
         """Scale finite rows. Ranges are aggregated and joined back, so even a huge batch stays spread out."""
-        ranges = df.groupBy(BATCH).agg(F.expr(f"count(*) AS {BATCH_SIZE}"), *_extremes(features))
+        ranges = df.groupBy(BATCH).agg(
+            F.expr(f"count(*) AS {BATCH_SIZE}"),
+            F.expr(f"{_per_feature('min({0})', features)} AS _low"),
+            F.expr(f"{_per_feature('max({0}) - min({0})', features)} AS _span"),
+        )
         facts = GroupFacts.of(ranges, BATCH, BATCH_SIZE)
         # Written out per feature, this would generate a method too long for the JVM to compile.
-        scaled = f"""zip_with({sql.array(map(sql.name, features))}, arrays_zip(_low, _high),
-            (value, own) -> {_scaled("value", "own._low", "own._high", MID_RANGE)}) AS {VECTOR}"""
-        return cls(facts.attach(df).selectExpr("* EXCEPT (_low, _high)", scaled), facts.largest)
-
-
-def _extremes(features: Sequence[str]) -> list[Column]:
-    return [
-        F.expr(sql.array(f"{extreme}({sql.name(name)})" for name in features)).alias(alias)
-        for extreme, alias in (("min", "_low"), ("max", "_high"))
-    ]
+        offsets = f"zip_with({_per_feature('{0}', features)}, _low, (value, low) -> value - low)"
+        scaled = f"zip_with({offsets}, _span, (above, span) -> if(span = 0, {sql.double(MID_RANGE)}, above / span))"
+        return cls(facts.attach(df).selectExpr("* EXCEPT (_low, _span)", f"{scaled} AS {VECTOR}"), facts.largest)
 
 
-def _scaled(feature: str, low: str, high: str, if_constant: float) -> str:
-    return f"if({high} = {low}, {sql.double(if_constant)}, ({sql.name(feature)} - {low}) / ({high} - {low}))"
+def _per_feature(template: str, features: Sequence[str]) -> str:
+    return sql.array(template.format(sql.name(feature)) for feature in features)

@@ -34,14 +34,14 @@ class TrainingSet:
         """One scaled row per copy."""
         return self.scaling.apply(self.balanced.rows())
 
-    def examples(self) -> DataFrame:
+    def examples(self, n_fits_at_once: int = 1) -> DataFrame:
         """``features``, ``label`` and ``weight`` for MLlib.
 
         MLlib draws by position within a partition. Placing and sorting rows by key makes those draws the same on
         every run, and again when a lost partition is rebuilt in the middle of a fit.
         """
         weighted, key = self.balanced.weighted, self.balanced.key
-        n_tasks = task_count(weighted.sparkSession, self.balanced.before.n_rows)
+        n_tasks = task_count(weighted.sparkSession, self.balanced.before.n_rows, n_fits_at_once)
         return (
             weighted.select(key, LABEL, COPIES, self.scaling.vector().alias(VECTOR))
             .repartition(n_tasks, key)

@@ -6,7 +6,14 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.detectors.classifiers import Cascade, Classifier, HoldOut, fit_startup_forest, report_quality
+from txnsentry.detectors.classifiers import (
+    Cascade,
+    HoldOut,
+    LogisticModel,
+    RandomForest,
+    fit_startup_forest,
+    report_quality,
+)
 from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.isolation import IsolationForest
 from txnsentry.detectors.live import BATCH_SCALING, TRAINED_SCALING
@@ -15,12 +22,13 @@ from txnsentry.jobs import fit, studies
 from txnsentry.operators.batches import hold_back_latest
 from txnsentry.operators.cleaning import keep_finite, keep_trainable
 from txnsentry.operators.evaluation import detector_hits, scorecard
-from txnsentry.operators.frames import stack, with_every_key
+from txnsentry.operators.frames import side_by_side, stack, with_every_key
 from txnsentry.operators.groups import with_row_ids
 from txnsentry.operators.sampling import SIDE, TRAIN, keep_side
+from txnsentry.operators.scaling import ScaledBatches
 from txnsentry.operators.shifts import NO_SHIFT, STRONG_SHIFT
 from txnsentry.operators.training import TrainingSet
-from txnsentry.schema import BATCH, COLUMNS, ID, LABEL, SCORE, VERDICT
+from txnsentry.schema import BATCH, COLUMNS, ID, LABEL, SCORE, VECTOR, VERDICT
 from txnsentry.session import run_together
 from txnsentry.sources.tables import read_feed, read_history
 from txnsentry.workspace import scratch_folder
@@ -29,7 +37,7 @@ from txnsentry.workspace import scratch_folder
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trainable past transaction scored by a logistic model that learned from the training side."""
     hold_out = HoldOut.of(read_history(spark, data_dir))
-    judged = Classifier.fit_logistic(hold_out.training(scaled=False)).score(hold_out.rows)
+    judged = LogisticModel.fit(hold_out.training(scaled=False)).score(hold_out.rows)
     report_quality("logistic model on all rows", judged)
     return judged.select(ID, LABEL, SIDE, SCORE, VERDICT)
 
@@ -37,7 +45,7 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trainable past transaction scored by the start-up forest, which never saw the test side."""
     hold_out = HoldOut.of(read_history(spark, data_dir))
-    forest = Classifier.fit_forest(hold_out.training())
+    forest = RandomForest.fit(hold_out.training())
     hold_out.test(forest)
     return forest.score(hold_out.rows).select(ID, LABEL, SIDE, SCORE, VERDICT)
 
@@ -79,13 +87,12 @@ def forest_shift_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start-up forest's alarms with and without a strong shift, under trained and under per-batch scaling."""
     forest = fit_startup_forest(read_history(spark, data_dir))
     feed = keep_finite(read_feed(spark, data_dir))
-    scenarios = {"none": NO_SHIFT.apply(feed), "strong": STRONG_SHIFT.apply(feed)}
-    scalings = {TRAINED_SCALING: forest.score, BATCH_SCALING: forest.score_per_batch}
-    per_scenario = {
-        scenario: stack({scaling: detector_hits(score(rows)) for scaling, score in scalings.items()}, "scaling")
-        for scenario, rows in scenarios.items()
-    }
-    return stack(per_scenario, "scenario")
+    scenarios = {"none": NO_SHIFT, "strong": STRONG_SHIFT}
+    scalings = {TRAINED_SCALING: forest.scaling.vector(), BATCH_SCALING: F.col(VECTOR)}
+    shifted = stack({name: ScaledBatches.of(shift.apply(feed)).rows for name, shift in scenarios.items()}, "scenario")
+    judged = forest.score(side_by_side(shifted, scalings, "scaling", VECTOR), F.col(VECTOR))
+    hits = detector_hits(judged, ["scenario", "scaling"])
+    return with_every_key(hits, product(scenarios, scalings), "scenario string, scaling string")
 
 
 def forest_retrain_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +103,7 @@ def forest_retrain_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lessons = {"startup": history, "retrained": with_row_ids(history.select(*COLUMNS).union(earlier.select(*COLUMNS)))}
 
     def judge_latest(rows: DataFrame) -> DataFrame:
-        return Classifier.fit_forest(TrainingSet.prepare(rows)).score(latest).select(LABEL, SCORE, VERDICT)
+        return RandomForest.fit(TrainingSet.prepare(rows)).score(latest).select(LABEL, SCORE, VERDICT)
 
     judged = dict(zip(lessons, run_together(spark, [partial(judge_latest, rows) for rows in lessons.values()])))
     return with_every_key(scorecard(stack(judged, "model"), ["model"]), product(lessons), "model string")
@@ -107,7 +114,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     hold_out = HoldOut.of(history)
     training, folder = hold_out.training(), scratch_folder(spark, "models")
-    forest_fits = [partial(fit_on, training) for fit_on in (Classifier.fit_forest, IsolationForest.fit)]
+    forest_fits = [partial(fit_on, training) for fit_on in (RandomForest.fit, IsolationForest.fit)]
     fitted = fit.FittedDetectors(*run_together(spark, [partial(Fences.fit, history), *forest_fits]))
     fitted.save(spark, folder)
     loaded = fit.FittedDetectors.load(spark, folder)

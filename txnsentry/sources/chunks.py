@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from txnsentry.errors import InputError
 from txnsentry.operators.groups import with_ordinal
 from txnsentry.schema import CSV_HEADERS, ID
+from txnsentry.sources import files
 
 CHUNK = "chunk_id"
 CHUNK_ROWS = 1000
 
 _ORDINAL = "ordinal"
+_SUBFOLDER = "chunks"
 
 
 def number_chunks(df: DataFrame, order: Sequence[str] = (ID,), chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -23,8 +25,8 @@ def number_chunks(df: DataFrame, order: Sequence[str] = (ID,), chunk_rows: int =
 
 
 def chunk_folder(folder: str) -> str:
-    """Where an export to ``folder`` keeps its chunks. Nothing else in ``folder`` is ever touched."""
-    return f"{folder}/chunks"
+    """Where an export to ``folder`` keeps its chunks."""
+    return f"{folder}/{_SUBFOLDER}"
 
 
 def with_csv_headers(df: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def write_chunks(numbered: DataFrame, folder: str, columns: Sequence[str]) -> No
     in_order = numbered.repartition(CHUNK).sortWithinPartitions(CHUNK, _ORDINAL)
     headed = with_csv_headers(in_order.select(CHUNK, *columns))
     writer = headed.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy(CHUNK).csv(chunk_folder(folder), header=True)
+    writer.partitionBy(CHUNK).csv(files.own_subfolder(numbered.sparkSession, folder, _SUBFOLDER), header=True)
 
 
 def read_chunks(spark: SparkSession, folder: str, schema: str) -> DataFrame:

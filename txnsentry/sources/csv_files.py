@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from txnsentry.errors import require_columns
+from txnsentry.errors import InputError, require_columns
 from txnsentry.functions import sql
 from txnsentry.functions.numbers import INFINITY, NOT_A_NUMBER, number_in
-from txnsentry.operators.cleaning import drop_incomplete
-from txnsentry.schema import BATCH, COLUMNS, FRAUD, ID, LABEL, LEGIT, MEASURES
+from txnsentry.operators.cleaning import IS_LABELLED, keep_trainable
+from txnsentry.schema import BATCH, COLUMNS, CSV_HEADERS, ID, LABEL, MEASURES
+from txnsentry.sources import files
 
 FILE = "file_name"
 PATH = "file_path"
 LINE = "line_text"
 
-# With no quoting, and a separator that text does not contain, the reader hands over each line as one cell.
-_WHOLE_LINES = {"header": True, "quote": "", "sep": "\x1f\x1e\x1f", "recursiveFileLookup": True}
+# With no quoting, and a separator that Unicode bars from text, the reader hands over each line as one cell.
+_WHOLE_LINES = {"header": True, "quote": "", "sep": "￿", "recursiveFileLookup": True}
 
 # Where a path may state its batch: as a folder such as 'chunk_id=12', or at the end of a name such as 'feed_12.csv'.
 _BATCH_IN_FOLDER = r"/(?:batch|chunk)_id=(-?[0-9]+)/[^/]*$"
@@ -31,13 +32,14 @@ _BATCH_IN_NAME = r"[/_](0|[1-9][0-9]*)\.csv[^/]*$"
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and the 31 columns of every data line. Whatever is no finite number, or no label, is null."""
-    return readable_cells(parse_lines(read_lines(spark.read, folder))).select(FILE, *COLUMNS)
+    values = [f"{sql.finite_or_null(column)} AS {column}" for column in MEASURES]
+    label = f"if({IS_LABELLED}, {LABEL}, NULL) AS {LABEL}"
+    return read_csv(spark.read, folder).selectExpr(FILE, *values, label)
 
 
 def watch_csv(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
     """A stream of the complete rows of the files that arrive in ``folder``, in the layout of ``scan_csv``."""
-    lines = read_lines(stream_reader(spark, files_per_trigger), folder)
-    return drop_incomplete(readable_cells(parse_lines(lines))).select(FILE, *COLUMNS)
+    return keep_trainable(watch_lines(spark, folder, COLUMNS, files_per_trigger)).select(FILE, *COLUMNS)
 
 
 def watch_feed(spark: SparkSession, folder: str, layout: Sequence[str], files_per_trigger: int | None = 1) -> DataFrame:
@@ -47,23 +49,38 @@ def watch_feed(spark: SparkSession, folder: str, layout: Sequence[str], files_pe
     hash of their path and text. Both come out the same when a file is read again after a restart.
     """
     require_columns(layout, COLUMNS)
-    rows = parse_lines(read_lines(stream_reader(spark, files_per_trigger), folder), layout)
+    rows = watch_lines(spark, folder, layout, files_per_trigger)
     stated = [F.regexp_extract(PATH, pattern, 1).try_cast("bigint") for pattern in (_BATCH_IN_FOLDER, _BATCH_IN_NAME)]
     line_hash = F.xxhash64(PATH, LINE)
     txn_id = F.coalesce(ID, line_hash) if ID in layout else line_hash
     return rows.select(txn_id.alias(ID), F.coalesce(*stated, F.xxhash64(PATH)).alias(BATCH), *COLUMNS)
 
 
-def stream_reader(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
-    """A reader that takes this many new files per micro-batch, or all of them for ``None``."""
-    reader = spark.readStream
-    return reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)
+def watch_lines(
+    spark: SparkSession, folder: str, layout: Sequence[str], files_per_trigger: int | None, **options
+) -> DataFrame:
+    """``read_csv`` as a stream that takes this many new files per micro-batch, or all of them for ``None``."""
+    if not files.matches_anything(spark, folder):
+        raise InputError(f"there is no folder named {folder}")
+    if files_per_trigger is not None:
+        if files_per_trigger < 1:
+            raise InputError(f"a micro-batch needs at least one file, not {files_per_trigger}")
+        options["maxFilesPerTrigger"] = files_per_trigger
+    # By default Spark passes over a file that was last changed a week before the newest one, even if it is new here.
+    return read_csv(spark.readStream.options(maxFileAge="36500d", **options), folder, layout)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_name``, ``file_path`` and ``line_text`` of every line that is neither a file's header nor blank."""
-    lines = reader.schema(f"{LINE} string").options(**_WHOLE_LINES).csv(folder)
-    return lines.select(file_name().alias(FILE), F.col("_metadata.file_path").alias(PATH), LINE)
+def read_csv(reader: DataFrameReader | DataStreamReader, folder: str, layout: Sequence[str] = COLUMNS) -> DataFrame:
+    """Every line that is neither a file's header nor blank, for files whose columns ``layout`` lists.
+
+    Beside ``file_name``, ``file_path`` and ``line_text`` come the transaction columns, typed as in a table. NaN and
+    infinities are kept, missing and unreadable cells are null, and extra cells are ignored.
+    """
+    # Naming the one column after the expected header makes Spark warn about just the files that have another.
+    header = ",".join(CSV_HEADERS.get(column, column) for column in layout)
+    lines = reader.schema(f"{sql.name(header)} string").options(**_WHOLE_LINES).csv(folder)
+    text, path = F.col(sql.name(header)), F.col("_metadata.file_path")
+    return _with_cells(lines.select(file_name().alias(FILE), path.alias(PATH), text.alias(LINE)), layout)
 
 
 def file_name() -> Column:
@@ -71,17 +88,12 @@ def file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
 
 
-def parse_lines(lines: DataFrame, layout: Sequence[str] = COLUMNS) -> DataFrame:
-    """Add the transaction columns among ``layout``, typed as in a table. NaN and infinities are kept.
-
-    Missing and unreadable cells are null, and extra cells are ignored.
-    """
+def _with_cells(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     # A wholly quoted cell loses its quotes. If it holds a comma or a quote it is no number, and is emptied.
     unquote = rf"""regexp_replace({LINE}, r'(?<=^|,)"(?:([^",]*+)|(?:[^"]++|"")*+)"(?=,|\z)', '$1')"""
     cells = f"""split(if(contains({LINE}, '"'), {unquote}, {LINE}), ',', {len(layout) + 1})"""
     numbers = f"transform(_cells, cell -> {number_in('cell', INFINITY, NOT_A_NUMBER)})"
-    # Filters are not pushed through a generator. Without one, each test of a column would parse the line again.
-    parsed = lines.selectExpr("*", f"{cells} AS _cells").selectExpr("*", f"explode(array({numbers})) AS _numbers")
+    parsed = lines.selectExpr("*", f"{cells} AS _cells", f"{numbers} AS _numbers")
 
     def typed_cell(position: int, column: str) -> str:
         if column == ID:
@@ -90,10 +102,5 @@ def parse_lines(lines: DataFrame, layout: Sequence[str] = COLUMNS) -> DataFrame:
         return sql.whole_or_null(number) if column == LABEL else number
 
     wanted = [f"{typed_cell(place, name)} AS {name}" for place, name in enumerate(layout) if name in (ID, *COLUMNS)]
-    return parsed.selectExpr(*lines.columns, *wanted)
-
-
-def readable_cells(parsed: DataFrame) -> DataFrame:
-    """Turn values that are not finite, and labels other than legitimate or fraud, into null."""
-    values = {column: F.expr(sql.finite_or_null(column)) for column in MEASURES}
-    return parsed.withColumns({**values, LABEL: F.expr(f"if({LABEL} IN ({LEGIT}, {FRAUD}), {LABEL}, NULL)")})
+    # Filters are not pushed through a generator. Without one, each test of a column would parse the line again.
+    return parsed.selectExpr(*lines.columns, f"inline(array(struct({', '.join(wanted)})))")

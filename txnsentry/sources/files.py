@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from txnsentry.errors import InputError
+
 # Every saved model has this document in its folder. It is written last, so it marks the save as complete.
 MODEL_FILE = "model.json"
 
@@ -33,6 +35,20 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def own_subfolder(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``<folder>/<name>``, for an output that a rerun writes over.
+
+    The first use leaves a marker beside it. Something that is there without one belongs to somebody else, and is
+    refused instead of being written over.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/_{name}.txnsentry"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise InputError(f"{path} exists and was not written by txnsentry; choose another folder")
+        write_json(spark, marker, {"output": name})
+    return path
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
     file_system, path = _locate(spark, source)

@@ -41,6 +41,10 @@ def read_stored(spark: SparkSession, table: str, schema: str | StructType) -> Da
 
 def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store each report as the table ``<folder>/<name>``, in place of its earlier edition, and return the tables."""
-    writes = [partial(report.write.mode("overwrite").parquet, f"{folder}/{name}") for name, report in reports.items()]
-    run_together(spark, writes)
-    return {name: spark.read.schema(report.schema).parquet(f"{folder}/{name}") for name, report in reports.items()}
+
+    def store(name: str, report: DataFrame) -> DataFrame:
+        table = files.own_subfolder(spark, folder, name)
+        report.write.mode("overwrite").parquet(table)
+        return spark.read.schema(report.schema).parquet(table)
+
+    return dict(zip(reports, run_together(spark, [partial(store, *named) for named in reports.items()])))

@@ -1,5 +1,7 @@
 """Open the transactions that a job is pointed at, whatever form they come in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,43 +9,47 @@ from txnsentry.errors import InputError, require_columns
 from txnsentry.functions import sql
 from txnsentry.functions.numbers import INFINITY, NOT_A_NUMBER, number_in
 from txnsentry.operators.groups import with_row_ids
-from txnsentry.schema import COLUMNS, CSV_HEADERS, ID, LABEL
+from txnsentry.schema import COLUMNS, CSV_HEADERS, ID, LABEL, MEASURES
 from txnsentry.sources import files
-from txnsentry.sources.csv_files import parse_lines, read_lines
+from txnsentry.sources.csv_files import read_csv
 from txnsentry.workspace import materialize
 
 _COLUMN_BY_HEADER = {header.lower(): column for column, header in CSV_HEADERS.items()}
 
 
-def load_transactions(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+def load_transactions(spark: SparkSession, source: str | DataFrame, labelled: bool = True) -> DataFrame:
     """``txn_id`` and the 31 typed columns of headed CSV files, a Parquet table, a catalog table or a DataFrame.
 
-    Columns are found by name, spelled as in a table or as in a CSV header. Text is parsed once and kept, since
-    jobs scan their input many times. Rows get ids if they have none; ids that they do have must be distinct.
+    Columns are found by name, spelled as in a table or as in a CSV header; the label may be absent if ``labelled``
+    is false. Text is parsed once and kept, since jobs scan their input many times. Rows get ids if they have none;
+    ids that they do have must be distinct.
     """
-    df, is_csv = _open(spark, source)
+    df, is_csv = _open(spark, source, COLUMNS if labelled else MEASURES)
     if is_csv:
-        df = parse_lines(read_lines(spark.read, source), df.columns)
-    text = {column for column, data_type in df.dtypes if column in COLUMNS and data_type == "string"}
+        df = read_csv(spark.read, source, df.columns)
+    types = dict(df.dtypes)
+    columns = [f"{_typed(column, types.get(column))} AS {column}" for column in COLUMNS]
+    if ID not in types:
+        return with_row_ids(df.selectExpr(*columns)).select(ID, *COLUMNS)
+    transactions = df.selectExpr(f"bigint({ID}) AS {ID}", *columns)
+    return materialize(transactions) if is_csv or "string" in map(types.get, COLUMNS) else transactions
 
-    def typed(column: str) -> str:
-        number = number_in(column, INFINITY, NOT_A_NUMBER) if column in text else f"double({column})"
-        if column == LABEL:
-            number = LABEL if (LABEL, "int") in df.dtypes else sql.whole_or_null(number)
-        return f"{number} AS {column}"
 
-    if ID not in df.columns:
-        return with_row_ids(df.selectExpr(*map(typed, COLUMNS))).select(ID, *COLUMNS)
-    transactions = df.selectExpr(f"bigint({ID}) AS {ID}", *map(typed, COLUMNS))
-    return materialize(transactions) if is_csv or text else transactions
+def _typed(column: str, stored_as: str | None) -> str:
+    if stored_as is None:
+        return "int(NULL)"
+    number = number_in(column, INFINITY, NOT_A_NUMBER) if stored_as == "string" else f"double({column})"
+    if column != LABEL:
+        return number
+    return LABEL if stored_as == "int" else sql.whole_or_null(number)
 
 
 def layout_of(spark: SparkSession, source: str | DataFrame) -> list[str]:
     """The columns that the source itself has, in its order."""
-    return _open(spark, source)[0].columns
+    return _open(spark, source, COLUMNS)[0].columns
 
 
-def _open(spark: SparkSession, source: str | DataFrame) -> tuple[DataFrame, bool]:
+def _open(spark: SparkSession, source: str | DataFrame, needed: Sequence[str]) -> tuple[DataFrame, bool]:
     """The source under the table's column names, and whether it consists of CSV files."""
     is_csv = False
     if isinstance(source, DataFrame):
@@ -56,7 +62,7 @@ def _open(spark: SparkSession, source: str | DataFrame) -> tuple[DataFrame, bool
     else:
         raise InputError(f"there is no file, folder or table named {source}")
     names = [_COLUMN_BY_HEADER.get(name, name) for name in (column.strip().lower() for column in df.columns)]
-    require_columns(names, COLUMNS)
+    require_columns(names, needed)
     return df.toDF(*names), is_csv
 
 

@@ -10,7 +10,7 @@ from txnsentry.detectors.live import APPROACHES, LiveDetectors
 from txnsentry.functions.clock import hour_start
 from txnsentry.operators.cleaning import drop_incomplete, is_complete, keep_datable, keep_finite, keep_labelled
 from txnsentry.operators.evaluation import CONFUSION, HITS, detector_hits, tallies, with_rates
-from txnsentry.operators.frames import cached, with_every_key
+from txnsentry.operators.frames import with_every_key
 from txnsentry.operators.groups import with_ordinal
 from txnsentry.operators.profiling import value_counts
 from txnsentry.schema import AMOUNT, APPROACH, BATCH, LABEL, VERDICT, typed
@@ -77,9 +77,10 @@ def timeline_stream(feed: DataFrame, setup: StreamSetup, anchor: datetime) -> St
     hours = judged.groupBy(hour_start(setup.anchor(anchor)).alias("hour_start")).agg(
         *tallies(*HITS), F.expr(f"sum(if({VERDICT} = 1, {AMOUNT}, 0)) AS flagged_amount")
     )
+    table = files.own_subfolder(setup.spark, setup.output, HOURS)
 
     def publish(all_hours: DataFrame, _micro_batch: int) -> None:
-        all_hours.hint("rebalance").write.mode("overwrite").parquet(setup.table(HOURS))
+        all_hours.hint("rebalance").write.mode("overwrite").parquet(table)
 
     return setup.for_each(hours, publish, setup.reader(HOURS, hours.schema), mode="complete")
 
@@ -93,8 +94,10 @@ def comparison_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
         return counts.groupBy(APPROACH).agg(*[F.sum(figure).alias(figure) for figure in CONFUSION])
 
     def process(batches: DataFrame, micro_batch: int) -> None:
-        with cached(detector_hits(keep_labelled(detectors.judge(batches)), [APPROACH], CONFUSION)) as counts:
-            merge_once(counts, setup.table(TOTALS), APPROACH, add_up, f"{setup.state}/journal", micro_batch)
+        counts = detector_hits(keep_labelled(detectors.judge(batches)), [APPROACH], CONFUSION)
+        # The merge reads its input twice, and these three rows should not cost two passes of the detectors.
+        updates = batches.sparkSession.createDataFrame(counts.toArrow())
+        merge_once(updates, setup.table(TOTALS), APPROACH, add_up, f"{setup.state}/journal", micro_batch)
 
     def result() -> DataFrame:
         return with_rates(with_every_key(read_totals(), product(APPROACHES), f"{APPROACH} string"))

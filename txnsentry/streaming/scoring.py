@@ -16,7 +16,6 @@ from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.live import BATCH_SCALING, LiveDetectors
 from txnsentry.functions.clock import SECONDS_PER_HOUR, unix_microseconds
 from txnsentry.operators.cleaning import drop_incomplete, keep_datable, keep_finite
-from txnsentry.operators.frames import cached
 from txnsentry.operators.points import (
     IQR,
     ISOLATION_FOREST,
@@ -30,7 +29,7 @@ from txnsentry.operators.profiling import value_counts
 from txnsentry.operators.scaling import ScaledBatches
 from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, SCORE, VERDICT
 from txnsentry.streaming.setup import StreamJob, StreamSetup
-from txnsentry.streaming.sinks import append_once, merge_once
+from txnsentry.streaming.sinks import append_once, merge_once, read_appended
 
 VERDICTS = "verdicts"
 POINTS = "points"
@@ -70,9 +69,10 @@ def adaptive_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
     """Judge every batch with an isolation forest of its own, and store its verdict and label counts as well."""
 
     def process(batches: DataFrame, micro_batch: int) -> None:
-        with cached(_verdicts(flag_per_batch(ScaledBatches.of(batches)), ISOLATION_FOREST)) as verdicts:
-            append_once(verdicts, setup.table(VERDICTS), micro_batch)
-            append_once(value_counts(verdicts, [VERDICT, LABEL], [BATCH]), setup.table(BATCH_COUNTS), micro_batch)
+        judged = flag_per_batch(ScaledBatches.of(batches))
+        append_once(_verdicts(judged, ISOLATION_FOREST), setup.table(VERDICTS), micro_batch)
+        stored = read_appended(batches.sparkSession, setup.table(VERDICTS), micro_batch, _SCORED_SCHEMA)
+        append_once(value_counts(stored, [VERDICT, LABEL], [BATCH]), setup.table(BATCH_COUNTS), micro_batch)
 
     return setup.for_each(keep_finite(feed), process, setup.reader(VERDICTS, _SCORED_SCHEMA))
 

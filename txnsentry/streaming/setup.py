@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from txnsentry.detectors.classifiers import Classifier, HoldOut
+from txnsentry.detectors.classifiers import HoldOut, RandomForest
 from txnsentry.detectors.fences import Fences
 from txnsentry.errors import InputError
 from txnsentry.functions.clock import naive_utc
@@ -78,13 +78,13 @@ class StreamSetup:
             Fences.fit(self._history).save(self.spark, folder)
         return Fences.load(self.spark, folder)
 
-    def forest(self) -> Classifier:
+    def forest(self) -> RandomForest:
         """The random forest of this stream. Its first start trains it and reports how it does on held-out rows."""
         folder = f"{self.state}/random_forest"
         if self._is_saved(folder):
-            return Classifier.load(self.spark, folder)
+            return RandomForest.load(self.spark, folder)
         hold_out = HoldOut.of(self._history)
-        forest = Classifier.fit_forest(hold_out.training())
+        forest = RandomForest.fit(hold_out.training())
         steps = [partial(hold_out.test, forest), partial(forest.save, self.spark, folder)]
         quality, _ = run_together(self.spark, steps)
         files.write_json(self.spark, f"{folder}/hold_out.json", quality)
