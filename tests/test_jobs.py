@@ -19,6 +19,15 @@ def history(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def inbox(tmp_path_factory):
+    """Four batches of 50 rows, five of them frauds."""
+    folder = tmp_path_factory.mktemp("inbox")
+    for batch in range(19, 23):
+        (folder / f"feed_{batch}.csv").write_text(csv_text(transactions(50, 5, seed=batch)))
+    return folder
+
+
 def run(*arguments):
     return main([str(argument) for argument in arguments])
 
@@ -75,6 +84,22 @@ def test_exported_chunks_can_be_watched(history, tmp_path):
     assert json.loads((tmp_path / "state/random_forest/hold_out.json").read_text())["auc"] > 0.9
 
 
+def test_points_of_a_small_stream_can_be_exported(history, inbox, tmp_path):
+    folders = (tmp_path / "output", tmp_path / "state")
+    assert run("stream", "fence-points", history, inbox, *folders, "--once", "--files-per-trigger", 4) == 0
+    assert run("export-points", tmp_path / "output/points", tmp_path) == 0
+    lines = {path.parent.name: path.read_text().splitlines() for path in tmp_path.glob("lines/*/*.txt")}
+    assert {name: len(own) for name, own in lines.items()} == {f"batch_id={batch}": 50 for batch in range(19, 23)}
+
+
+def test_drift_study_writes_its_reports(history, inbox, tmp_path):
+    assert run("drift-study", history, inbox, tmp_path) == 0
+    expected = {"fence_response": 12, "forest_response": 4, "frozen_versus_adaptive": 8, "retraining_gain": 2}
+    assert sizes(tmp_path) == expected
+    alarms = pd.read_parquet(tmp_path / "fence_response").groupby("scenario").n_flagged.sum()
+    assert alarms["none"] < alarms["mild"] < alarms["strong"]
+
+
 def test_outlier_study_writes_its_reports(history, tmp_path):
     assert run("outlier-study", history, tmp_path) == 0
     assert sizes(tmp_path) == {

@@ -276,13 +276,14 @@ def test_running_totals_show_every_live_detector_beating_chance(found, folder):
     assert [fences.tn, fences.fp, fences.fn, fences.tp] == list(feed.groupby([LABEL, "outlier"]).size())
 
 
-@checks(replays.stream_drift_rehearsal)
-def test_a_shift_floods_the_fences_but_not_the_adaptive_forest(found, folder):
-    assert (found.groupby("approach").n_rows.sum() == len(table(folder, "txn_feed"))).all()
-    totals = found.groupby(["approach", found[BATCH] >= 21])[["n_flagged", "n_rows"]].sum()
-    rates = totals.n_flagged / totals.n_rows
-    assert rates["IQR", True] > 2 * rates["IQR", False]
-    assert rates["IsolationForest", True] == pytest.approx(rates["IsolationForest", False], abs=0.005)
+@checks(replays.stream_alarms_per_batch)
+def test_alarms_of_all_live_detectors_are_counted_per_batch(found, folder):
+    batches = with_outliers(folder, "txn_feed").query("abs(time_s) <= 1e9").groupby(BATCH)
+    fences, isolation, forest = (counts.set_index(BATCH) for _, counts in found.groupby("approach"))
+    assert all(counts.n_rows.to_dict() == batches.size().to_dict() for counts in (fences, isolation, forest))
+    assert fences.n_flagged.to_dict() == batches.outlier.sum().to_dict()
+    assert (isolation.n_flagged <= np.ceil((isolation.n_rows - 1) / 100)).all() and isolation.n_caught.sum() > 0
+    assert forest.n_caught.sum() > forest.n_flagged.sum() / 2
 
 
 @checks(replays.score_live_feed, "given", "odd")

@@ -9,22 +9,26 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnsentry.detectors.live import BATCH_SCALING, SCALINGS
 from txnsentry.errors import InputError
-from txnsentry.jobs.export import export_balanced_chunks
+from txnsentry.jobs.drift import drift_study
+from txnsentry.jobs.export import export_balanced_chunks, export_points
 from txnsentry.jobs.fit import fit_detectors
 from txnsentry.jobs.load_csv import load_csv
 from txnsentry.jobs.score import score_live_feed, score_table
+from txnsentry.jobs.streams import STREAM_KINDS, open_stream
 from txnsentry.jobs.studies import anomaly_study, classifier_study, outlier_study
 from txnsentry.operators.shifts import MILD_SHIFT, Shift
 from txnsentry.schema import COLUMNS
 from txnsentry.session import open_session
 from txnsentry.sources.chunks import CHUNK_ROWS
 from txnsentry.streaming.latency import latency_report, time_micro_batches
+from txnsentry.streaming.setup import StreamJob
 
 _SOURCE_HELP = "headed CSV file or folder, Parquet table, or name of a catalog table"
 
@@ -67,25 +71,16 @@ def _parser() -> argparse.ArgumentParser:
         output="folder for the table of verdicts",
     )
 
-    watch = command(
-        "watch",
-        _watch,
-        "judge every CSV file that arrives and store the verdicts as time-series points",
-        history=_SOURCE_HELP,
-        feed_folder="folder to watch; move each file in whole",
-        output="folder for the table of points",
-        state="folder for progress, models and time anchor; reuse it to resume",
-    )
-    watch.add_argument("--once", action="store_true", help="process what has arrived, report the latency and stop")
-    watch.add_argument("--files-per-trigger", type=int, default=1, help="files per micro-batch (default: 1)")
-    watch.add_argument("--anchor", type=datetime.fromisoformat, help="moment of offset zero (default: 3 days ago)")
+    watch = command("watch", partial(_follow, score_live_feed), "judge every arriving CSV file with three detectors")
+    _add_stream_arguments(watch)
     watch.add_argument("--forest-scaling", choices=SCALINGS, default=BATCH_SCALING, help="ranges of the forest's input")
     watch.add_argument("--keep-unlabelled", action="store_true", help="also judge rows whose label is empty")
-    watch.add_argument(
-        "--no-feed-ids", dest="feed_layout", action="store_const", const=COLUMNS, help="files have just the 31 columns"
-    )
     watch.add_argument("--shift", type=_shift, metavar="BATCH:FACTOR", help="multiply watched columns from BATCH on")
 
+    stream = command("stream", partial(_follow, open_stream), "run one detector or monitor on arriving CSV files")
+    stream.add_argument("kind", choices=STREAM_KINDS)
+    _add_stream_arguments(stream)
+
     export = command(
         "export",
         export_balanced_chunks,
@@ -97,6 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--first-rescaled-chunk", type=int, default=MILD_SHIFT.start, help="(default: %(default)s)")
     export.add_argument("--factor", type=float, default=MILD_SHIFT.factor, help="(default: %(default)s)")
 
+    command(
+        "export-points",
+        export_points,
+        "write stored points as line-protocol files for a time-series store",
+        points_table="table of points that a stream wrote",
+        output="folder for the files",
+    )
     command(
         "load",
         load_csv,
@@ -110,9 +112,30 @@ def _parser() -> argparse.ArgumentParser:
         ("anomaly-study", anomaly_study, "compare k-means distance, isolation forest and DBSCAN"),
     ):
         command(name, study, summary, history=_SOURCE_HELP, report_folder="folder for the report tables")
+    command(
+        "drift-study",
+        drift_study,
+        "show how detectors fitted on the history hold up on a later feed",
+        history=_SOURCE_HELP,
+        feed="folder with one headed CSV file per batch, or table with txn_id and batch_id",
+        report_folder="folder for the report tables",
+    )
     return parser
 
 
+def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("history", help=_SOURCE_HELP)
+    parser.add_argument("feed_folder", help="folder to watch; move each file in whole")
+    parser.add_argument("output", help="folder for the stream's tables")
+    parser.add_argument("state", help="folder for progress, models and time anchor; reuse it to resume")
+    parser.add_argument("--once", action="store_true", help="process what has arrived, report the latency and stop")
+    parser.add_argument("--files-per-trigger", type=int, default=1, help="files per micro-batch (default: 1)")
+    parser.add_argument("--anchor", type=datetime.fromisoformat, help="moment of offset zero (default: 3 days ago)")
+    parser.add_argument(
+        "--no-feed-ids", dest="feed_layout", action="store_const", const=COLUMNS, help="files have just the 31 columns"
+    )
+
+
 def _shift(text: str) -> Shift:
     try:
         start, factor = text.split(":")
@@ -121,8 +144,8 @@ def _shift(text: str) -> Shift:
         raise argparse.ArgumentTypeError(f"expected a batch and a factor, as in 21:1.7, not {text!r}") from None
 
 
-def _watch(spark: SparkSession, once: bool, **options) -> DataFrame:
-    job = score_live_feed(spark, **options)
+def _follow(open_job: Callable[..., StreamJob], spark: SparkSession, once: bool, **options) -> DataFrame:
+    job = open_job(spark, **options)
     query = job.start_bounded() if once else job.start()
     with _stopping_on_signal(query):
         return latency_report(spark, time_micro_batches(query))

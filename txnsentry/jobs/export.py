@@ -1,13 +1,16 @@
-"""The preparation job: turn a raw export into balanced, numbered CSV chunks that a stream can pick up."""
+"""Jobs that write files for other systems: balanced CSV chunks for a stream, and points for a time-series store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsentry.errors import InputError
 from txnsentry.operators.evaluation import tallies
 from txnsentry.operators.shifts import MILD_SHIFT, Shift
 from txnsentry.operators.smote import SYNTHETIC, smote
-from txnsentry.schema import AMOUNT, COLUMNS, ID
+from txnsentry.schema import AMOUNT, BATCH, COLUMNS, ID
+from txnsentry.sources import files
 from txnsentry.sources.chunks import CHUNK, CHUNK_ROWS, number_chunks, write_chunks
+from txnsentry.sources.point_store import read_line_protocol, read_points, write_line_protocol
 from txnsentry.sources.transactions import load_transactions
 
 
@@ -32,3 +35,12 @@ def export_balanced_chunks(
         F.expr(f"count_if({SYNTHETIC}) AS n_synthetic"),
         F.expr(f"sum({AMOUNT}) FILTER (WHERE NOT {SYNTHETIC}) AS real_amount"),
     )
+
+
+def export_points(spark: SparkSession, points_table: str, output: str) -> DataFrame:
+    """Write a stored table of points to ``<output>/lines`` in line protocol, and return the lines per batch."""
+    if not files.exists(spark, points_table):
+        raise InputError(f"there is no table at {points_table}")
+    folder = files.own_subfolder(spark, output, "lines")
+    write_line_protocol(read_points(spark, points_table), folder)
+    return read_line_protocol(spark, folder).groupBy(BATCH).agg(F.count("*").alias("n_lines"))

@@ -61,4 +61,4 @@ def _least(block: np.ndarray, finite: np.ndarray) -> np.ndarray:
     complete = finite.all(axis=1)
     gappy, known = np.where(finite[~complete], block[~complete], np.inf), finite[~complete]
     per_partner = np.column_stack([gappy[partner].min(axis=0, initial=np.inf) for partner in known.T])
-    return np.minimum(block[complete].min(axis=0, initial=np.inf)[:, None], per_partner)
+    return np.minimum(block.min(axis=0, initial=np.inf, where=complete[:, None])[:, None], per_partner)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from txnsentry.functions.draws import uniform
 from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.kernels.split_tree import SplitTree
-from txnsentry.operators.frames import spread
 from txnsentry.operators.groups import GroupFacts, group_apart
 from txnsentry.schema import MODEL_SEED, VECTOR
 from txnsentry.workspace import materialize
@@ -43,7 +42,6 @@ class Cells:
     """A division of space for a table of ``point`` and ``features``. Without a tree, all of space is one cell."""
 
     tree: SplitTree | None
-    n_points: int
 
     @classmethod
     def fit(cls, points: DataFrame, sizes: CellSizes, reach: float | None = None, crowd: str | None = None) -> "Cells":
@@ -54,7 +52,7 @@ class Cells:
         """
         n_points = points.count()
         if n_points <= sizes.cell_points:
-            return cls(None, n_points)
+            return cls(None)
         share = min(1.0, _SAMPLE_PER_CELL / sizes.cell_points, sizes.sample_points / n_points)
         drawn = points.withColumn("draw", uniform(POINT, seed=MODEL_SEED, purpose="cells")).where(F.col("draw") < share)
         if crowd:
@@ -62,8 +60,8 @@ class Cells:
             drawn = drawn.withColumn("place", place).where(F.col("place") <= max(1, int(share * sizes.cell_points / 4)))
         sample = drawn.select("draw", VECTOR).toArrow().sort_by("draw")
         if not sample.num_rows:
-            return cls(None, n_points)
-        return cls(SplitTree.grow(as_matrix(sample[VECTOR]), len(sample) / share, sizes.cell_points, reach), n_points)
+            return cls(None)
+        return cls(SplitTree.grow(as_matrix(sample[VECTOR]), len(sample) / share, sizes.cell_points, reach))
 
     def place(self, points: DataFrame, reach: Column | float | None = None) -> DataFrame:
         """Each row once per ``cell`` within its reach, or without a reach just for the cell it lies in."""
@@ -76,7 +74,7 @@ class Cells:
             return as_lists(*tree.cells(as_matrix(vectors), reaches.to_numpy()))
 
         cells = cells_within(VECTOR, F.lit(-1 if reach is None else reach).cast("double"))
-        placed = materialize(spread(points, self.n_points).withColumn(CELL, cells))
+        placed = materialize(points.withColumn(CELL, cells))
         return placed.withColumn(CELL, F.explode(CELL))
 
 

@@ -46,7 +46,8 @@ def correlation_matrix(
             F.expr(f"try_divide(sum(products + n * shift_a * shift_b), {spread_a} * {spread_b}) AS r"),
         )
     )
-    defined = "if(both_vary AND abs(r) < double('inf'), greatest(least(r, 1), -1), NULL) AS r"
+    in_range = "if(column_a = column_b, 1, greatest(least(r, 1), -1))"
+    defined = f"if(both_vary AND {sql.is_finite('r')}, {in_range}, NULL) AS r"
     matrix = merged.selectExpr("column_a", "column_b", "n_pairs", defined)
     return with_every_key(matrix, pairs, "column_a string, column_b string")
 
@@ -57,7 +58,8 @@ def top_correlated(
     """Per target, the features that rise most with it. Ties go to the feature listed first."""
     matrix = correlation_matrix(df, targets, features).where("r IS NOT NULL")
     listed = F.array_position(F.lit(list(features)), F.col("column_b"))
-    place = F.row_number().over(Window.partitionBy("column_a").orderBy(F.desc("r"), listed))
+    # The last digits depend on the order of summing, and must not decide a tie.
+    place = F.row_number().over(Window.partitionBy("column_a").orderBy(F.round("r", 12).desc(), listed))
     ranked = matrix.withColumn("place", place).where(F.col("place") <= n_places)
     return ranked.selectExpr("column_a AS target", "place", "column_b AS feature", "r")
 
@@ -69,7 +71,7 @@ def _moments_per_task(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     one_sided = ("mean", "squares", "low", "high")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.column_stack([cells.to_numpy(zero_copy_only=False) for cells in batch]) for batch in batches)
+        blocks = (np.array([cells.to_numpy(zero_copy_only=False) for cells in batch]).T for batch in batches)
         moments = reduce(PairMoments.merge, map(PairMoments.of, blocks), PairMoments.of(np.empty((0, len(used)))))
         figures = {"column_a": names_a, "column_b": names_b, "n": moments.n[a, b], "products": moments.products[a, b]}
         figures |= {f"{name}_a": getattr(moments, name)[a, b] for name in one_sided}

@@ -77,11 +77,3 @@ def task_count(spark: SparkSession, n_rows: int, n_at_once: int = 1) -> int:
 def jobs_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many jobs on ``n_rows`` rows each the cluster has room for. A large table fills it with one."""
     return max(1, spark.sparkContext.defaultParallelism * _ROWS_PER_SPLIT // max(1, n_rows))
-
-
-def spread(df: DataFrame, n_rows: int) -> DataFrame:
-    """Deal a small table out to all cores ahead of compute-heavy work. A large one is left as its splits lie."""
-    spark = df.sparkSession
-    if n_rows > spark.sparkContext.defaultParallelism * _ROWS_PER_SPLIT:
-        return df
-    return df.repartition(task_count(spark, n_rows))

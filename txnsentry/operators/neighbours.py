@@ -36,15 +36,19 @@ def nearest_neighbours(
     Ties go to the smaller id. The result is exact unless ``slack`` is given: fewer cells are then visited, and the
     distance at each place is at most ``1 + slack`` times the true one (Arya and Mount, 1993).
     """
-    points = df.select(F.col(ID).alias(POINT), vector(columns).alias(VECTOR))
+    points = as_points(df, columns)
     return neighbour_pairs(points, k, slack, sizes).select(F.col(POINT).alias(ID), "place", "neighbour_id", "distance")
 
 
+def as_points(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row's id as ``point`` and its columns as ``features``, materialized because a search reads them often."""
+    return materialize(df.select(F.col(ID).alias(POINT), vector(columns).alias(VECTOR)))
+
+
 def neighbour_pairs(points: DataFrame, k: int, slack: float = 0.0, sizes: CellSizes = CellSizes()) -> DataFrame:
-    """``nearest_neighbours`` of a table of ``point`` and ``features``, with ``neighbour_features`` as well."""
+    """``nearest_neighbours`` of rows that went through ``as_points``, with ``neighbour_features`` as well."""
     if k < 1 or slack < 0:
         raise InputError(f"k must be positive and the slack not negative: k={k}, slack={slack}")
-    points = materialize(points.select(POINT, VECTOR))
     # Ties go to the smaller id, so of any number of identical rows only the first k + 1 can be anyone's neighbour.
     among_copies = F.row_number().over(Window.partitionBy(VECTOR).orderBy(POINT))
     eligible = materialize(points.withColumn("place", among_copies).where(F.col("place") <= k + 1).drop("place"))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from txnsentry.functions import sql
 from txnsentry.functions.draws import one_of, uniform
-from txnsentry.functions.vectors import vector
 from txnsentry.operators.cells import POINT
 from txnsentry.operators.cleaning import keep_class, keep_finite, keep_labelled
 from txnsentry.operators.frames import task_count
 from txnsentry.operators.groups import MAX_BROADCAST_GROUPS, with_ordinal
-from txnsentry.operators.neighbours import N_NEIGHBOURS, neighbour_pairs
+from txnsentry.operators.neighbours import N_NEIGHBOURS, as_points, neighbour_pairs
 from txnsentry.operators.sampling import ClassCounts
 from txnsentry.schema import FRAUD, ID, LABEL, MEASURES, SAMPLING_SEED, VECTOR
 
@@ -46,9 +45,8 @@ def smote(
     if counts.n_fraud < 2 or not counts.deficit:
         return real
 
-    frauds = keep_class(rows, FRAUD).select(F.col(ID).alias(POINT), vector(columns).alias(VECTOR))
-    frauds = with_ordinal(frauds, [POINT], "base_no")
-    segments = neighbour_pairs(frauds, k, slack).join(frauds, POINT)
+    frauds = as_points(keep_class(rows, FRAUD), columns)
+    segments = neighbour_pairs(frauds, k, slack).join(with_ordinal(frauds, [POINT], "base_no"), POINT)
     if counts.n_fraud * k <= MAX_BROADCAST_GROUPS:
         segments = F.broadcast(segments)
 

@@ -9,10 +9,8 @@ from txnsentry.detectors.adaptive import flag_per_batch
 from txnsentry.detectors.centres import CLUSTER, DISTANCE, Centres
 from txnsentry.detectors.dbscan import Dbscan
 from txnsentry.detectors.isolation import IsolationForest
-from txnsentry.jobs import studies
+from txnsentry.jobs import drift, studies
 from txnsentry.operators.cleaning import keep_finite, keep_trainable
-from txnsentry.operators.evaluation import HITS, scorecard
-from txnsentry.operators.frames import stack
 from txnsentry.operators.quantiles import quantile_table
 from txnsentry.operators.scaling import ScaledBatches, Scaling
 from txnsentry.operators.training import TrainingSet
@@ -67,7 +65,7 @@ def kmeans_distance_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iforest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the start-up isolation forest, save it with its ranges and threshold, and return its trees."""
-    forest = _startup_isolation_forest(spark, data_dir)
+    forest = IsolationForest.fit(TrainingSet.prepare(keep_trainable(read_history(spark, data_dir))))
     forest.save(spark, scratch_folder(spark, "models"))
     return forest.to_frame(spark)
 
@@ -86,16 +84,7 @@ def iforest_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iforest_frozen_vs_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch by batch, an isolation forest fitted once on the past against one refitted on that batch."""
-    feed = keep_finite(read_feed(spark, data_dir))
-    startup = _startup_isolation_forest(spark, data_dir)
-    frozen = startup.score(feed).select(BATCH, LABEL, SCORE, VERDICT, F.lit(startup.threshold).alias("threshold"))
-    judged = stack({"frozen": frozen, "adaptive": flag_per_batch(ScaledBatches.of(feed))}, "strategy")
-    card = scorecard(judged, ["strategy", BATCH, "threshold"], HITS)
-    return card.select("strategy", BATCH, *HITS, "threshold", "auc")
-
-
-def _startup_isolation_forest(spark: SparkSession, data_dir: str) -> IsolationForest:
-    return IsolationForest.fit(TrainingSet.prepare(keep_trainable(read_history(spark, data_dir))))
+    return drift.frozen_versus_adaptive(read_history(spark, data_dir), read_feed(spark, data_dir))
 
 
 def dbscan_noise(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries that train, tune, apply and stress the supervised detectors."""
 
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +15,12 @@ from txnsentry.detectors.classifiers import (
 )
 from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.isolation import IsolationForest
-from txnsentry.detectors.live import BATCH_SCALING, TRAINED_SCALING
 from txnsentry.detectors.tuning import tune_forest
-from txnsentry.jobs import fit, studies
-from txnsentry.operators.batches import hold_back_latest
+from txnsentry.jobs import drift, fit, studies
 from txnsentry.operators.cleaning import keep_finite, keep_trainable
-from txnsentry.operators.evaluation import detector_hits, scorecard
-from txnsentry.operators.frames import side_by_side, stack, with_every_key
-from txnsentry.operators.groups import with_row_ids
+from txnsentry.operators.frames import stack
 from txnsentry.operators.sampling import SIDE, TRAIN, keep_side
-from txnsentry.operators.scaling import ScaledBatches
-from txnsentry.operators.shifts import NO_SHIFT, STRONG_SHIFT
-from txnsentry.operators.training import TrainingSet
-from txnsentry.schema import BATCH, COLUMNS, ID, LABEL, SCORE, VECTOR, VERDICT
+from txnsentry.schema import BATCH, ID, LABEL, SCORE, VERDICT
 from txnsentry.session import run_together
 from txnsentry.sources.tables import read_feed, read_history
 from txnsentry.workspace import scratch_folder
@@ -85,28 +77,12 @@ def cascade_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_shift_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start-up forest's alarms with and without a strong shift, under trained and under per-batch scaling."""
-    forest = fit_startup_forest(read_history(spark, data_dir))
-    feed = keep_finite(read_feed(spark, data_dir))
-    scenarios = {"none": NO_SHIFT, "strong": STRONG_SHIFT}
-    scalings = {TRAINED_SCALING: forest.scaling.vector(), BATCH_SCALING: F.col(VECTOR)}
-    shifted = stack({name: ScaledBatches.of(shift.apply(feed)).rows for name, shift in scenarios.items()}, "scenario")
-    judged = forest.score(side_by_side(shifted, scalings, "scaling", VECTOR), F.col(VECTOR))
-    hits = detector_hits(judged, ["scenario", "scaling"])
-    return with_every_key(hits, product(scenarios, scalings), "scenario string, scaling string")
+    return drift.forest_response(read_history(spark, data_dir), read_feed(spark, data_dir))
 
 
 def forest_retrain_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """On the latest quarter of the batches, the start-up forest against one that also learned from the earlier ones."""
-    history = keep_trainable(read_history(spark, data_dir))
-    earlier, latest = map(keep_trainable, hold_back_latest(read_feed(spark, data_dir), share=0.25))
-    # Ids repeat in the feed and between the tables, while each row needs draws of its own.
-    lessons = {"startup": history, "retrained": with_row_ids(history.select(*COLUMNS).union(earlier.select(*COLUMNS)))}
-
-    def judge_latest(rows: DataFrame) -> DataFrame:
-        return RandomForest.fit(TrainingSet.prepare(rows)).score(latest).select(LABEL, SCORE, VERDICT)
-
-    judged = dict(zip(lessons, run_together(spark, [partial(judge_latest, rows) for rows in lessons.values()])))
-    return with_every_key(scorecard(stack(judged, "model"), ["model"]), product(lessons), "model string")
+    return drift.retraining_gain(read_history(spark, data_dir), read_feed(spark, data_dir))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.zscore import LOOSE, ZScore
-from txnsentry.jobs import studies
+from txnsentry.jobs import drift, studies
 from txnsentry.operators import evaluation, profiling
 from txnsentry.operators.cleaning import drop_incomplete, keep_finite, keep_labelled
 from txnsentry.operators.frames import side_by_side, with_every_key
-from txnsentry.operators.shifts import MILD_SHIFT, NO_SHIFT, STRONG_SHIFT, under_scenarios
 from txnsentry.plans import sql_parts as part
-from txnsentry.schema import AMOUNT, BATCH, ID, LABEL, SCORE, VERDICT, WATCHED
+from txnsentry.schema import AMOUNT, ID, LABEL, SCORE, VERDICT, WATCHED
 from txnsentry.sources.tables import read_feed, read_history
 from txnsentry.workspace import scratch_folder
 
@@ -131,10 +130,7 @@ FEATURE_SUBSETS_SQL = f"""
 
 def iqr_shift_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch by batch, how the alarms of fences fitted on the past respond when the watched columns grow."""
-    fences = Fences.fit(read_history(spark, data_dir))
-    scenarios = {"none": NO_SHIFT, "mild": MILD_SHIFT, "strong": STRONG_SHIFT}
-    shifted = under_scenarios(drop_incomplete(read_feed(spark, data_dir)), scenarios)
-    return evaluation.detector_hits(fences.flag(shifted), ["scenario", BATCH])
+    return drift.fence_response(read_history(spark, data_dir), read_feed(spark, data_dir))
 
 
 _SHIFTED_FEED = f"""(

@@ -12,7 +12,6 @@ from txnsentry.jobs import score
 from txnsentry.operators.batches import boundary_batch
 from txnsentry.operators.evaluation import detector_hits
 from txnsentry.operators.points import POINT_TIME, summarise_points
-from txnsentry.operators.shifts import STRONG_SHIFT
 from txnsentry.plans import sql_parts as part
 from txnsentry.plans.time_series import ANCHOR, FENCE_POINTS_SQL
 from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, VERDICT
@@ -92,13 +91,10 @@ def stream_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, monitoring.comparison_stream)
 
 
-def stream_drift_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alarms per batch of all three live detectors while the feed shifts strongly, the forest keeping its scaling."""
-
-    def shifted_live_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
-        return scoring.live_stream(STRONG_SHIFT.apply(feed), setup, ANCHOR, TRAINED_SCALING)
-
-    return detector_hits(_replay(spark, data_dir, shifted_live_stream), [APPROACH, BATCH])
+def stream_alarms_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the three live detectors flags and catches per batch, the forest keeping its trained scaling."""
+    points = _replay(spark, data_dir, partial(scoring.live_stream, anchor=ANCHOR, forest_scaling=TRAINED_SCALING))
+    return detector_hits(points, [APPROACH, BATCH])
 
 
 def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

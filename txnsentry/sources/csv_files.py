@@ -32,9 +32,8 @@ _BATCH_IN_NAME = r"[/_](0|[1-9][0-9]*)\.csv[^/]*$"
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and the 31 columns of every data line. Whatever is no finite number, or no label, is null."""
-    values = [f"{sql.finite_or_null(column)} AS {column}" for column in MEASURES]
     label = f"if({IS_LABELLED}, {LABEL}, NULL) AS {LABEL}"
-    return read_csv(spark.read, folder).selectExpr(FILE, *values, label)
+    return read_csv(spark.read, folder, finite_only=True).selectExpr(FILE, *MEASURES, label)
 
 
 def watch_csv(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
@@ -43,17 +42,21 @@ def watch_csv(spark: SparkSession, folder: str, files_per_trigger: int | None =
 
 
 def watch_feed(spark: SparkSession, folder: str, layout: Sequence[str], files_per_trigger: int | None = 1) -> DataFrame:
-    """A stream of all data lines as feed rows, each file being one batch. ``layout`` lists a file's columns.
+    """A stream of all data lines as feed rows. ``layout`` lists a file's columns."""
+    require_columns(layout, COLUMNS)
+    return as_feed(watch_lines(spark, folder, layout, files_per_trigger))
+
+
+def as_feed(lines: DataFrame) -> DataFrame:
+    """The result of ``read_csv`` as feed rows. Each file is one batch, unless it has a ``batch_id`` column.
 
-    A batch is numbered as its path says, or else by a hash of the path. Lines without a ``txn_id`` column get a
-    hash of their path and text. Both come out the same when a file is read again after a restart.
+    A batch is numbered as its path says, or else by a hash of the path. Lines without a ``txn_id`` get a hash of
+    their path and text. Both come out the same when a file is read again after a restart.
     """
-    require_columns(layout, COLUMNS)
-    rows = watch_lines(spark, folder, layout, files_per_trigger)
+    own_id, own_batch = ([column] if column in lines.columns else [] for column in (ID, BATCH))
     stated = [F.regexp_extract(PATH, pattern, 1).try_cast("bigint") for pattern in (_BATCH_IN_FOLDER, _BATCH_IN_NAME)]
-    line_hash = F.xxhash64(PATH, LINE)
-    txn_id = F.coalesce(ID, line_hash) if ID in layout else line_hash
-    return rows.select(txn_id.alias(ID), F.coalesce(*stated, F.xxhash64(PATH)).alias(BATCH), *COLUMNS)
+    txn_id, batch_id = F.coalesce(*own_id, F.xxhash64(PATH, LINE)), F.coalesce(*own_batch, *stated, F.xxhash64(PATH))
+    return lines.select(txn_id.alias(ID), batch_id.alias(BATCH), *COLUMNS)
 
 
 def watch_lines(
@@ -70,17 +73,19 @@ def watch_lines(
     return read_csv(spark.readStream.options(maxFileAge="36500d", **options), folder, layout)
 
 
-def read_csv(reader: DataFrameReader | DataStreamReader, folder: str, layout: Sequence[str] = COLUMNS) -> DataFrame:
+def read_csv(
+    reader: DataFrameReader | DataStreamReader, folder: str, layout: Sequence[str] = COLUMNS, finite_only: bool = False
+) -> DataFrame:
     """Every line that is neither a file's header nor blank, for files whose columns ``layout`` lists.
 
     Beside ``file_name``, ``file_path`` and ``line_text`` come the transaction columns, typed as in a table. NaN and
-    infinities are kept, missing and unreadable cells are null, and extra cells are ignored.
+    infinities are kept unless ``finite_only`` is set. Missing and unreadable cells are null; extra ones are ignored.
     """
     # Naming the one column after the expected header makes Spark warn about just the files that have another.
     header = ",".join(CSV_HEADERS.get(column, column) for column in layout)
     lines = reader.schema(f"{sql.name(header)} string").options(**_WHOLE_LINES).csv(folder)
     text, path = F.col(sql.name(header)), F.col("_metadata.file_path")
-    return _with_cells(lines.select(file_name().alias(FILE), path.alias(PATH), text.alias(LINE)), layout)
+    return _with_cells(lines.select(file_name().alias(FILE), path.alias(PATH), text.alias(LINE)), layout, finite_only)
 
 
 def file_name() -> Column:
@@ -88,19 +93,22 @@ def file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
 
 
-def _with_cells(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
+def _with_cells(lines: DataFrame, layout: Sequence[str], finite_only: bool) -> DataFrame:
     # A wholly quoted cell loses its quotes. If it holds a comma or a quote it is no number, and is emptied.
     unquote = rf"""regexp_replace({LINE}, r'(?<=^|,)"(?:([^",]*+)|(?:[^"]++|"")*+)"(?=,|\z)', '$1')"""
     cells = f"""split(if(contains({LINE}, '"'), {unquote}, {LINE}), ',', {len(layout) + 1})"""
     numbers = f"transform(_cells, cell -> {number_in('cell', INFINITY, NOT_A_NUMBER)})"
+    if finite_only:
+        numbers = f"transform({numbers}, number -> {sql.finite_or_null('number')})"
     parsed = lines.selectExpr("*", f"{cells} AS _cells", f"{numbers} AS _numbers")
 
     def typed_cell(position: int, column: str) -> str:
-        if column == ID:
+        if column in (ID, BATCH):
             return f"try_cast(get(_cells, {position}) AS bigint)"
         number = f"get(_numbers, {position})"
         return sql.whole_or_null(number) if column == LABEL else number
 
-    wanted = [f"{typed_cell(place, name)} AS {name}" for place, name in enumerate(layout) if name in (ID, *COLUMNS)]
+    known = (ID, BATCH, *COLUMNS)
+    wanted = [f"{typed_cell(position, name)} AS {name}" for position, name in enumerate(layout) if name in known]
     # Filters are not pushed through a generator. Without one, each test of a column would parse the line again.
     return parsed.selectExpr(*lines.columns, f"inline(array(struct({', '.join(wanted)})))")

@@ -9,9 +9,9 @@ from txnsentry.errors import InputError, require_columns
 from txnsentry.functions import sql
 from txnsentry.functions.numbers import INFINITY, NOT_A_NUMBER, number_in
 from txnsentry.operators.groups import with_row_ids
-from txnsentry.schema import COLUMNS, CSV_HEADERS, ID, LABEL, MEASURES
+from txnsentry.schema import BATCH, COLUMNS, CSV_HEADERS, ID, LABEL, MEASURES
 from txnsentry.sources import files
-from txnsentry.sources.csv_files import read_csv
+from txnsentry.sources.csv_files import as_feed, read_csv
 from txnsentry.workspace import materialize
 
 _COLUMN_BY_HEADER = {header.lower(): column for column, header in CSV_HEADERS.items()}
@@ -35,6 +35,17 @@ def load_transactions(spark: SparkSession, source: str | DataFrame, labelled: bo
     return materialize(transactions) if is_csv or "string" in map(types.get, COLUMNS) else transactions
 
 
+def load_feed(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """A stored feed: a folder of headed CSV files that are one batch each, or a table with ids and batch numbers."""
+    df, is_csv = _open(spark, source, COLUMNS)
+    if is_csv:
+        return materialize(as_feed(read_csv(spark.read, source, df.columns)))
+    require_columns(df.columns, (ID, BATCH))
+    types = dict(df.dtypes)
+    keys = [f"bigint({key}) AS {key}" for key in (ID, BATCH)]
+    return df.selectExpr(*keys, *[f"{_typed(column, types[column])} AS {column}" for column in COLUMNS])
+
+
 def _typed(column: str, stored_as: str | None) -> str:
     if stored_as is None:
         return "int(NULL)"

@@ -18,7 +18,7 @@ from txnsentry.functions.clock import naive_utc
 from txnsentry.session import run_together
 from txnsentry.sources import files
 from txnsentry.sources.tables import read_stored
-from txnsentry.sources.transactions import load_transactions
+from txnsentry.sources.transactions import layout_of, load_transactions
 
 log = logging.getLogger(__name__)
 
@@ -92,10 +92,13 @@ class StreamSetup:
 
     def anchor(self, offered: datetime) -> datetime:
         """The moment of offset zero. The first one offered is kept, so a restart shifts no point."""
-        return datetime.fromisoformat(self.decide_once("anchor", naive_utc(offered).isoformat))
+        return datetime.fromisoformat(self._decide_once("anchor", naive_utc(offered).isoformat))
 
-    def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
-        """The value that ``decide`` gave on this stream's first start."""
+    def history_layout(self) -> list[str]:
+        """The columns that the history itself has, in order, which by default the files of the feed have too."""
+        return self._decide_once("layout", partial(layout_of, self.spark, self._history_source))
+
+    def _decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
         path = f"{self.state}/{name}.json"
         if not files.exists(self.spark, path):
             files.write_json(self.spark, path, decide())
