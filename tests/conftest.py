@@ -19,6 +19,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -4,19 +4,24 @@ import numpy as np
 import pytest
 
 from tests.helpers import INF, NAN, assert_same_rows, frame, roc_area, rows, transactions
+from txnsentry.detectors.fences import Fences
+from txnsentry.jobs.studies import outlier_study
 from txnsentry.operators import profiling
 from txnsentry.operators.correlation import correlation_matrix, top_correlated
 from txnsentry.operators.evaluation import confusion_matrix, detector_hits, roc_curve, scorecard, verdict_auc
 from txnsentry.operators.frames import small_frame
 
 
-def test_an_empty_table_still_gets_whole_reports(spark):
+def test_an_empty_table_still_gets_whole_reports(spark, tmp_path):
     empty = frame(spark, [])
     assert rows(profiling.class_balance(empty)) == [(0, 0, 0, 0, 0, None)]
     assert rows(profiling.describe(empty, ["amount"])) == [("amount", 0, None, None, None, None)]
     assert rows(profiling.describe_by_group(empty, ["v1"], quartiles=True), "n_values", "p50") == [(0, None)] * 2
     assert rows(profiling.fraud_by_period(empty), "n_fraud") == [(0,)] * 4
     assert rows(correlation_matrix(empty, ["v1", "v2"]), "n_pairs", "r") == [(0, None)] * 4
+    assert rows(profiling.infer_column_types(empty, ["v1"])) == [("v1", "string", 0, 0, 0, 0)]
+    assert rows(Fences.fit(empty).compare_subsets(empty), "n_flagged", "recall") == [(0, None)] * 15
+    assert rows(outlier_study(spark, empty, str(tmp_path))) == [("iqr", 0, 0, 0, 0, 0), ("zscore", 0, 0, 0, 0, 0)]
     assert profiling.histogram_by_group(empty, "amount").isEmpty() and profiling.head(empty).isEmpty()
 
 

@@ -23,7 +23,7 @@ PATH = "file_path"
 LINE = "line_text"
 
 # With no quoting, and a separator that Unicode bars from text, the reader hands over each line as one cell.
-_WHOLE_LINES = {"header": True, "quote": "", "sep": "￿", "recursiveFileLookup": True}
+_WHOLE_LINES = {"header": True, "quote": "", "sep": chr(0xFFFF), "recursiveFileLookup": True}
 
 # Where a path may state its batch: as a folder such as 'chunk_id=12', or at the end of a name such as 'feed_12.csv'.
 _BATCH_IN_FOLDER = r"/(?:batch|chunk)_id=(-?[0-9]+)/[^/]*$"

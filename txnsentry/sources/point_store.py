@@ -6,8 +6,10 @@ lets a backlog be written by many tasks.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnsentry.operators.frames import small_frame
 from txnsentry.operators.points import POINT_SCHEMA, point_line
 from txnsentry.schema import APPROACH, BATCH
+from txnsentry.sources import files
 from txnsentry.sources.tables import read_stored, replace_partitions
 
 
@@ -29,4 +31,7 @@ def write_line_protocol(points: DataFrame, folder: str) -> None:
 
 def read_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
     """``batch_id`` and ``point_line`` of every written line."""
-    return spark.read.schema(f"point_line string, {BATCH} bigint").text(folder).select(BATCH, "point_line")
+    schema = f"{BATCH} bigint, point_line string"
+    if not files.matches_anything(spark, f"{folder}/{BATCH}=*"):
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).text(folder).select(BATCH, "point_line")
