@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_dir, physical_plan
 from txnsentry.errors import InputError
+from txnsentry.operators.cells import Cells, CellSizes, compare_in_tiles
 from txnsentry.operators.frames import with_costly_columns
 from txnsentry.plans import anomalies, features, outliers, preparation, profiles, time_series
 from txnsentry.workspace import fallback_folder, materialize, scratch_folder, shared_folder
@@ -45,6 +46,12 @@ def test_no_table_goes_through_a_single_partition(spark, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", physical_plan(query(spark, data_dir("sf0.001"))))
 
 
+def test_a_table_that_fits_one_cell_is_still_joined_by_key(spark):
+    points = spark.range(3).selectExpr("id AS point", "true AS is_query", "true AS is_candidate")
+    pairs = compare_in_tiles(Cells(None).place(points), lambda queries, _: queries, "point bigint", CellSizes())
+    assert "NestedLoop" not in physical_plan(pairs)
+
+
 def test_filters_and_projections_reach_the_scan(spark):
     plan = physical_plan(profiles.fraud_by_period(spark, data_dir("sf0.001")))
     assert "EqualTo(class_label,1)" in plan and "ReadSchema: struct<time_s:double,class_label:int>" in plan

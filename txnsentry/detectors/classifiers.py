@@ -16,7 +16,7 @@ from txnsentry.detectors.fences import Fences
 from txnsentry.functions import sql
 from txnsentry.operators.cleaning import keep_trainable
 from txnsentry.operators.evaluation import CONFUSION, confusion_matrix, scorecard
-from txnsentry.operators.frames import cached, with_costly_columns
+from txnsentry.operators.frames import cached, side_by_side, with_costly_columns
 from txnsentry.operators.sampling import TEST, TRAIN, keep_side, train_test_split
 from txnsentry.operators.scaling import BATCH_SIZE, ScaledBatches, Scaling
 from txnsentry.operators.training import TrainingSet
@@ -176,7 +176,7 @@ def fit_startup_forest(history: DataFrame) -> RandomForest:
 
 def report_quality(title: str, judged: DataFrame) -> dict:
     """Log and return the confusion counts and ROC area of labelled, scored rows."""
-    card = scorecard(judged.withColumn("title", F.lit(title)), ["title"]).drop("title").collect()
+    card = scorecard(side_by_side(judged, {title: F.col(SCORE)}, "title", SCORE), ["title"]).drop("title").collect()
     figures = card[0].asDict() if card else {**dict.fromkeys(CONFUSION, 0), "auc": None}
     log.info("%s: %s", title, figures)
     return figures

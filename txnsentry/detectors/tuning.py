@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from txnsentry.detectors.classifiers import ForestSettings, RandomForest
 from txnsentry.functions.draws import one_of
+from txnsentry.functions.vectors import vector
 from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.operators.evaluation import scorecard
 from txnsentry.operators.frames import jobs_at_once, small_frame
@@ -58,7 +59,7 @@ class GridSearch:
 
         Folds are dealt by feature values and rebalanced afterwards, so no copy of a judged row is trained on.
         """
-        dealt = rows.withColumn("fold", one_of(n_folds, *FEATURES, seed=seed, purpose="fold"))
+        dealt = rows.withColumn("fold", one_of(n_folds, vector(FEATURES), seed=seed, purpose="fold"))
         sizes = {(fold, label): size for fold, label, size in dealt.groupBy("fold", LABEL).count().collect()}
 
         def is_usable(fold: int) -> bool:

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 _DOUBLE_BITS = 53
 
 
-def uniform(*keys: str, seed: int, purpose: str) -> Column:
+def uniform(*keys: str | Column, seed: int, purpose: str) -> Column:
     """A draw from [0, 1). Draws with different purposes are independent."""
     return F.shiftrightunsigned(_random_bits(keys, seed, purpose), 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
 
 
-def one_of(n_choices: int | Column, *keys: str, seed: int, purpose: str) -> Column:
+def one_of(n_choices: int, *keys: str | Column, seed: int, purpose: str) -> Column:
     """A whole number from 0 up to but excluding ``n_choices``."""
     return F.pmod(_random_bits(keys, seed, purpose), F.lit(n_choices))
 
 
-def _random_bits(keys: tuple[str, ...], seed: int, purpose: str) -> Column:
+def _random_bits(keys: tuple[str | Column, ...], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)

@@ -67,7 +67,8 @@ class Cells:
         """Each row once per ``cell`` within its reach, or without a reach just for the cell it lies in."""
         tree = self.tree
         if tree is None:
-            return points.withColumn(CELL, F.lit(1).cast("bigint"))
+            # A plain literal would be folded into the joins on the cell, and leave them without a key.
+            return points.withColumn(CELL, F.expr("explode(array(1L))"))
 
         @F.arrow_udf("array<bigint>")
         def cells_within(vectors: pa.Array, reaches: pa.Array) -> pa.Array:

@@ -71,7 +71,7 @@ def task_count(spark: SparkSession, n_rows: int, n_at_once: int = 1) -> int:
     """How many tasks compute-heavy work on ``n_rows`` rows deserves, when ``n_at_once`` such jobs share the cores."""
     cores = spark.sparkContext.defaultParallelism
     to_fill_cores = min(cores, math.ceil(2 * cores / n_at_once), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(1, to_fill_cores, n_rows // _ROWS_PER_SPLIT)
+    return max(2, to_fill_cores, n_rows // _ROWS_PER_SPLIT)
 
 
 def jobs_at_once(spark: SparkSession, n_rows: int) -> int:

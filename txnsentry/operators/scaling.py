@@ -62,6 +62,8 @@ class Scaling:
                 yield sql.NULL_DOUBLE
             elif low == high:
                 yield sql.double(self.if_constant)
+            elif (low, high) == (0, 1):
+                yield f"double({sql.name(name)})"
             else:
                 yield f"({sql.name(name)} - {sql.double(low)}) / {sql.double(high - low)}"
 

@@ -100,15 +100,15 @@ def _with_cells(lines: DataFrame, layout: Sequence[str], finite_only: bool) -> D
     numbers = f"transform(_cells, cell -> {number_in('cell', INFINITY, NOT_A_NUMBER)})"
     if finite_only:
         numbers = f"transform({numbers}, number -> {sql.finite_or_null('number')})"
-    parsed = lines.selectExpr("*", f"{cells} AS _cells", f"{numbers} AS _numbers")
 
     def typed_cell(position: int, column: str) -> str:
         if column in (ID, BATCH):
             return f"try_cast(get(_cells, {position}) AS bigint)"
-        number = f"get(_numbers, {position})"
+        number = f"get(numbers, {position})"
         return sql.whole_or_null(number) if column == LABEL else number
 
     known = (ID, BATCH, *COLUMNS)
     wanted = [f"{typed_cell(position, name)} AS {name}" for position, name in enumerate(layout) if name in known]
     # Filters are not pushed through a generator. Without one, each test of a column would parse the line again.
-    return parsed.selectExpr(*lines.columns, f"inline(array(struct({', '.join(wanted)})))")
+    row = f"inline(transform(array({numbers}), numbers -> struct({', '.join(wanted)})))"
+    return lines.selectExpr("*", f"{cells} AS _cells").selectExpr(*lines.columns, row)

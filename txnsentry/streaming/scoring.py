@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnsentry.detectors.adaptive import flag_per_batch
+from txnsentry.detectors.adaptive import flag_per_batch, warm_up
 from txnsentry.detectors.classifiers import Cascade
 from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.live import BATCH_SCALING, LiveDetectors
@@ -28,6 +28,7 @@ from txnsentry.operators.points import (
 from txnsentry.operators.profiling import value_counts
 from txnsentry.operators.scaling import ScaledBatches
 from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, SCORE, VERDICT
+from txnsentry.session import run_together
 from txnsentry.streaming.setup import StreamJob, StreamSetup
 from txnsentry.streaming.sinks import append_once, merge_once, read_appended
 
@@ -88,7 +89,8 @@ def live_stream(
 
     Rows must be finite in the ``required`` columns. Leave the label out of them for a feed that has none yet.
     """
-    detectors = LiveDetectors(setup.fences(), setup.forest(), forest_scaling)
+    start_up = [lambda: LiveDetectors(setup.fences(), setup.forest(), forest_scaling), lambda: warm_up(setup.spark)]
+    detectors, _ = run_together(setup.spark, start_up)
     return _point_stream(keep_datable(feed, required), setup, anchor, detectors.judge)
 
 
