@@ -144,9 +144,11 @@ def test_a_stop_in_the_middle_of_a_merge_loses_no_point(site, monkeypatch):
     assert caught_up(site.job(STREAMS["latest points"]), "txn_id") == [(0,), (2,), (3,), (10,)]
 
 
-def test_a_new_stream_cannot_take_over_the_output_of_another(spark, site):
-    with pytest.raises(InputError, match="belongs to the stream"):
-        StreamSetup(spark, site.setup().output, str(site.folder / "other-state"))
+def test_a_stream_cannot_take_over_the_output_of_another(spark, site):
+    other = StreamSetup(spark, str(site.folder / "other-output"), str(site.folder / "other-state"))
+    for state in (other.state, str(site.folder / "new-state")):
+        with pytest.raises(InputError, match="belongs to the stream"):
+            StreamSetup(spark, site.setup().output, state)
 
 
 def test_csv_files_are_taken_one_at_a_time_and_only_once(spark, site):

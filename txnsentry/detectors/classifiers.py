@@ -18,9 +18,9 @@ from txnsentry.operators.cleaning import keep_trainable
 from txnsentry.operators.evaluation import CONFUSION, confusion_matrix, scorecard
 from txnsentry.operators.frames import cached, side_by_side, with_costly_columns
 from txnsentry.operators.sampling import TEST, TRAIN, keep_side, train_test_split
-from txnsentry.operators.scaling import BATCH_SIZE, ScaledBatches, Scaling
+from txnsentry.operators.scaling import Scaling
 from txnsentry.operators.training import TrainingSet
-from txnsentry.schema import FRAUD, LABEL, SAMPLING_SEED, SCORE, VECTOR, VERDICT
+from txnsentry.schema import FRAUD, LABEL, SAMPLING_SEED, SCORE, VERDICT
 from txnsentry.session import run_together
 from txnsentry.sources import files
 from txnsentry.workspace import shared_folder
@@ -112,11 +112,6 @@ class RandomForest:
         """Judge every row. Features are scaled as in training, unless ``scaled`` gives them as a ready array."""
         return _with_verdict(self._apply(df, "probabilityCol", scaled), F.col("_output")[FRAUD]).drop("_output")
 
-    def score_per_batch(self, df: DataFrame) -> DataFrame:
-        """Like ``score``, but each batch is scaled by its own ranges, which hides any shift of a whole batch."""
-        scaled = ScaledBatches.of(df, self.scaling.features).rows
-        return self.score(scaled, scaled[VECTOR]).drop(VECTOR, BATCH_SIZE)
-
     def with_leaves(self, df: DataFrame) -> DataFrame:
         """Add ``leaves``: per tree, the number in pre-order of the leaf that the row lands in."""
         return self._apply(df, "leafCol").withColumnRenamed("_output", "leaves")

@@ -1,6 +1,6 @@
 """Bring points that are close to each other into the same task, which is what distance joins need.
 
-Space is cut into cells of a few thousand points. A point is shuffled to every cell within its reach, and compared
+Space is cut into cells of about a thousand points. A point is shuffled to every cell within its reach, and compared
 only there. A cell that cannot be cut small enough is shared out over tiles, so no task's input is unbounded.
 """
 

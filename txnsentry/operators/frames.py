@@ -15,9 +15,14 @@ _ROWS_PER_SPLIT = 500_000
 _MIN_ROWS_PER_TASK = 2_500
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema that may be given as DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A model-sized list of rows as a DataFrame. Going through Arrow keeps Python workers out of its plan."""
-    struct = StructType.fromDDL(schema)
+    struct = as_struct(schema)
     rows = list(rows)
     columns = {name: pa.array([row[position] for row in rows]) for position, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)

@@ -34,13 +34,19 @@ class GroupFacts:
     largest: int
 
     @classmethod
-    def of(cls, facts: DataFrame, key: str, size: str, max_broadcast: int = MAX_BROADCAST_GROUPS) -> "GroupFacts":
-        """Compute the facts. ``size`` names the one that counts a group's rows; ``largest`` is its maximum."""
+    def of(
+        cls, facts: DataFrame, key: str, size: str, expect_few: bool = False, max_broadcast: int = MAX_BROADCAST_GROUPS
+    ) -> "GroupFacts":
+        """Compute the facts. ``size`` names the one that counts a group's rows; ``largest`` is its maximum.
+
+        ``expect_few`` saves a checkpoint, at the price of computing the facts twice should they be many after all.
+        """
+        facts = facts if expect_few else materialize(facts)
         few = facts.limit(max_broadcast + 1).toArrow()
         if few.num_rows <= max_broadcast:
             local = facts.sparkSession.createDataFrame(few, facts.schema)
             return cls(key, local, None, max(few[size].to_pylist(), default=0))
-        facts = materialize(facts)
+        facts = materialize(facts) if expect_few else facts
         n_rows, largest = facts.agg(F.sum(size), F.max(size)).first()
         is_hot = F.col(size) > n_rows / max_broadcast
         return cls(key, facts.where(is_hot), facts.where(~is_hot), largest)
@@ -106,9 +112,9 @@ def repeat_rows(
 
 
 def in_value_ranges(distinct_values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``value_range``, a number that rises with the value within each group and that no more than a task's
-    worth of rows share. Running totals can then be taken range by range, even over an enormous group.
+    """Add ``value_range``, a number that rises with the value within each group.
 
+    No more than a task's worth of rows share one, so running totals can be taken range by range in any group.
     Ranges are drawn afresh whenever the frame is computed, so use it once or materialize it.
     """
     return distinct_values.repartitionByRange(*by, value).withColumn("value_range", F.spark_partition_id())

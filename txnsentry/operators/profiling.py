@@ -90,7 +90,7 @@ def histogram_by_group(df: DataFrame, column: str, by: str = LABEL, n_bins: int
     ranges = values.groupBy(by).agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), *tallies("n_rows"))
     bin_number = f"if(low = high, 1, int(least(floor({n_bins} * (value - low) / (high - low)) + 1, {n_bins})))"
     counts = (
-        GroupFacts.of(ranges, by, "n_rows")
+        GroupFacts.of(ranges, by, "n_rows", expect_few=True)
         .attach(values)
         .groupBy(by, "low", "high", F.expr(bin_number).alias("bin_no"))
         .count()

@@ -86,14 +86,17 @@ class ScaledBatches:
     largest_batch: int
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str] = FEATURES) -> "ScaledBatches":
-        """Scale finite rows. Ranges are aggregated and joined back, so even a huge batch stays spread out."""
+    def of(cls, df: DataFrame, features: Sequence[str] = FEATURES, expect_few: bool = False) -> "ScaledBatches":
+        """Scale finite rows. Ranges are aggregated and joined back, so even a huge batch stays spread out.
+
+        ``expect_few`` is quicker for a handful of batches, as in a micro-batch, and leaves no checkpoint behind.
+        """
         ranges = df.groupBy(BATCH).agg(
             F.expr(f"count(*) AS {BATCH_SIZE}"),
             F.expr(f"{_per_feature('min({0})', features)} AS _low"),
             F.expr(f"{_per_feature('max({0}) - min({0})', features)} AS _span"),
         )
-        facts = GroupFacts.of(ranges, BATCH, BATCH_SIZE)
+        facts = GroupFacts.of(ranges, BATCH, BATCH_SIZE, expect_few)
         # Written out per feature, this would generate a method too long for the JVM to compile.
         offsets = f"zip_with({_per_feature('{0}', features)}, _low, (value, low) -> value - low)"
         scaled = f"zip_with({offsets}, _span, (above, span) -> if(span = 0, {sql.double(MID_RANGE)}, above / span))"

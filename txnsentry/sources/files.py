@@ -57,7 +57,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
-    """Store a small document. It appears whole or not at all, wherever the application stops."""
+    """Store a small document. Wherever the application stops, no half-written one is left at ``location``."""
     file_system, path = _locate(spark, location)
     _, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from txnsentry.operators.frames import as_struct, small_frame
 from txnsentry.schema import FEED_SCHEMA, HISTORY_SCHEMA, RAW_SCHEMA
 from txnsentry.session import run_together
 from txnsentry.sources import files
@@ -34,9 +35,10 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], f
 
 def read_stored(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
     """The declared columns of a result table, which is empty until its first write."""
-    reader = spark.read.schema(schema)
-    nothing = reader.parquet()
-    return reader.parquet(table).select(*nothing.columns) if files.exists(spark, table) else nothing
+    struct = as_struct(schema)
+    if not files.exists(spark, table):
+        return small_frame(spark, [], struct)
+    return spark.read.schema(struct).parquet(table).select(*struct.names)
 
 
 def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

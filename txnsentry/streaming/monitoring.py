@@ -33,18 +33,13 @@ def intake_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
 
     A batch with no complete row is logged as skipped and stores nothing.
     """
-    counter = f"{setup.state}/epochs.json"
-
-    def first_epoch(micro_batch: int) -> int:
-        if not files.exists(setup.spark, counter):
-            return 0
-        last = files.read_json(setup.spark, counter)
-        return last["first_epoch"] if last["micro_batch"] == micro_batch else last["next_epoch"]
+    # Each micro-batch leaves the next one its first number, and a repeated one finds its own still there.
+    first_numbers = f"{setup.state}/epochs"
 
     def process(batches: DataFrame, micro_batch: int) -> None:
         append_once(drop_incomplete(batches), setup.table(TRANSACTIONS), micro_batch)
         sizes = batches.groupBy(BATCH).agg(*tallies("n_rows"), F.expr(f"count_if({is_complete()}) AS n_kept"))
-        first = first_epoch(micro_batch)
+        first = files.read_json(setup.spark, f"{first_numbers}/{micro_batch}.json") if micro_batch else 0
         entries = with_ordinal(sizes, [BATCH]).selectExpr(
             "* EXCEPT (ordinal)",
             f"ordinal + {first} AS epoch_no",
@@ -52,8 +47,7 @@ def intake_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
             "n_kept = 0 AS skipped",
         )
         append_once(entries, setup.table(BATCH_LOG), micro_batch)
-        position = {"micro_batch": micro_batch, "first_epoch": first, "next_epoch": first + entries.count()}
-        files.write_json(setup.spark, counter, position)
+        files.write_json(setup.spark, f"{first_numbers}/{micro_batch + 1}.json", first + entries.count())
 
     return setup.for_each(feed, process, setup.reader(BATCH_LOG, _BATCH_LOG_SCHEMA))
 

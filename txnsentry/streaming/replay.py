@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnsentry.operators.quantiles import column_quantiles
 from txnsentry.schema import BATCH, COLUMNS, FEED_SCHEMA, ID
 from txnsentry.session import run_together
 from txnsentry.sources import files
@@ -55,6 +56,6 @@ class FeedReplay:
         return job.result()
 
     def _even_cuts(self, n_deliveries: int) -> list[int]:
-        shares = [number / n_deliveries for number in range(n_deliveries)]
-        cuts = self.feed.agg(F.percentile_approx(BATCH, shares, 100)).first()[0]
-        return (cuts or [])[1:]
+        shares = [number / n_deliveries for number in range(1, n_deliveries)]
+        cuts = column_quantiles(self.feed, [BATCH], shares, relative_error=0.1)[BATCH]
+        return [int(cut) for cut in cuts.values] if cuts.n_values else []

@@ -27,7 +27,7 @@ from txnsentry.operators.points import (
 )
 from txnsentry.operators.profiling import value_counts
 from txnsentry.operators.scaling import ScaledBatches
-from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, SCORE, VERDICT
+from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, SCORE, VECTOR, VERDICT
 from txnsentry.session import run_together
 from txnsentry.streaming.setup import StreamJob, StreamSetup
 from txnsentry.streaming.sinks import append_once, merge_once, read_appended
@@ -57,11 +57,12 @@ def cascade_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
 
 
 def forest_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
-    """Judge every batch with the start-up forest, after scaling it by its own ranges."""
+    """Judge every batch with the start-up forest, after scaling it by its own ranges, which hides any shift of it."""
     forest = setup.forest()
 
     def process(batches: DataFrame, micro_batch: int) -> None:
-        append_once(_verdicts(forest.score_per_batch(batches), RANDOM_FOREST), setup.table(VERDICTS), micro_batch)
+        scaled = ScaledBatches.of(batches, forest.scaling.features, expect_few=True).rows
+        append_once(_verdicts(forest.score(scaled, scaled[VECTOR]), RANDOM_FOREST), setup.table(VERDICTS), micro_batch)
 
     return setup.for_each(keep_finite(feed), process, setup.reader(VERDICTS, _SCORED_SCHEMA))
 
@@ -70,7 +71,7 @@ def adaptive_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
     """Judge every batch with an isolation forest of its own, and store its verdict and label counts as well."""
 
     def process(batches: DataFrame, micro_batch: int) -> None:
-        judged = flag_per_batch(ScaledBatches.of(batches))
+        judged = flag_per_batch(ScaledBatches.of(batches, expect_few=True))
         append_once(_verdicts(judged, ISOLATION_FOREST), setup.table(VERDICTS), micro_batch)
         stored = read_appended(batches.sparkSession, setup.table(VERDICTS), micro_batch, _SCORED_SCHEMA)
         append_once(value_counts(stored, [VERDICT, LABEL], [BATCH]), setup.table(BATCH_COUNTS), micro_batch)

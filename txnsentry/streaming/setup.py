@@ -1,6 +1,7 @@
 """What every stream needs: a place for its tables, and state that makes a restart continue where it stopped."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -53,13 +54,11 @@ class StreamSetup:
     def __init__(self, spark: SparkSession, output: str, state: str, history: str | DataFrame | None = None) -> None:
         self.spark, self.output, self.state, self._history_source = spark, output, state, history
         # Micro-batches are numbered from 0 for each new state, and would replace those of an earlier stream.
-        claim = f"{output}/_stream.json"
+        claim, identity = f"{output}/_stream.json", self._decide_once("identity", lambda: uuid.uuid4().hex)
         if not files.exists(spark, claim):
-            files.make_folder(spark, self._progress)
-            files.write_json(spark, claim, {"state": state})
-        elif not files.exists(spark, self._progress):
-            owner = files.read_json(spark, claim)["state"]
-            raise InputError(f"{output} belongs to the stream with its state in {owner}; resume it or write elsewhere")
+            files.write_json(spark, claim, {"identity": identity, "state": state})
+        elif (owner := files.read_json(spark, claim))["identity"] != identity:
+            raise InputError(f"{output} belongs to the stream with its state in {owner['state']}")
 
     @property
     def _progress(self) -> str:
