@@ -66,6 +66,7 @@ def timeline_stream(feed: DataFrame, setup: StreamSetup, anchor: datetime) -> St
     """Traffic, alarms and frauds per hour of transaction time, corrected whenever a late row arrives.
 
     There is no watermark, because no row is too late to count. State and table hold one small row per hour.
+    Spark keeps a state store per shuffle partition, so give this stream's first start only a few of those.
     """
     judged = judge_by_fences(keep_datable(feed), setup.fences())
     hours = judged.groupBy(hour_start(setup.anchor(anchor)).alias("hour_start")).agg(
