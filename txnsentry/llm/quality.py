@@ -24,16 +24,19 @@ THRESHOLD = 0.3
 
 # Sizes are transformed by log(1 + x) and shares by arcsin √x, which evens out their variances.
 SIZES = ("words", "characters_per_word")
-SHARES = ("capitals", "digits", "symbols", "stops", "distinct_words", "top_word", "doubled_words", "repeated_lines")
+SHARES = ("capitals", "digits", "symbols", "stops", "repeated_words", "top_word", "doubled_words", "repeated_lines")
 _N_STATISTICS = len(SIZES) + len(SHARES)
 
+# Every text is measured as if it had one more line of plain words, which keeps short ones from looking extreme.
+_PLAIN_WORDS, _PLAIN_LETTERS = 10, 50
+
 _LETTER, _CAPITAL, _DIGIT, _STOP, _SPACE, _SYMBOL = range(6)
 # The punctuation of running text; all other punctuation counts as symbols.
 _STOPS = ".,;:?'\"()-’“”«»。，、"
 
 
 def text_statistics(data: Column) -> Column:
-    """The transformed ``SIZES`` and ``SHARES`` of a whole text's bytes, as an array. All zero for an empty text."""
+    """The transformed ``SIZES`` and ``SHARES`` of a whole text's bytes, as an array."""
 
     @F.arrow_udf("array<double>")
     def statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -137,23 +140,19 @@ def _kind(character: str) -> int:
 
 
 def _measure(text: str, kinds: np.ndarray) -> list[float]:
-    words = text.lower().split()
-    if not words:
-        return [0.0] * _N_STATISTICS
-    codes = np.frombuffer(text.encode("utf-16-le"), "<u2")
-    n_of = np.bincount(kinds[codes], minlength=_SYMBOL + 1).tolist()
-    n_visible, frequencies = len(codes) - n_of[_SPACE], Counter(words)
+    words, codes = text.lower().split(), np.frombuffer(text.encode("utf-16-le"), "<u2")
     lines = [line for line in text.splitlines() if line.strip()]
-    # A first word always has a capital and is the top word; the allowance keeps short texts from looking extreme.
+    n_of, frequencies = np.bincount(kinds[codes], minlength=_SYMBOL + 1).tolist(), Counter(words)
+    n_words, n_visible = len(words) + _PLAIN_WORDS, len(codes) - n_of[_SPACE] + _PLAIN_LETTERS
     return [
-        len(words),
-        n_visible / len(words),
-        max(0, n_of[_CAPITAL] - 1) / max(1, n_of[_CAPITAL] + n_of[_LETTER]),
+        n_words,
+        n_visible / n_words,
+        n_of[_CAPITAL] / (n_of[_CAPITAL] + n_of[_LETTER] + _PLAIN_LETTERS),
         n_of[_DIGIT] / n_visible,
         n_of[_SYMBOL] / n_visible,
         n_of[_STOP] / n_visible,
-        len(frequencies) / len(words),
-        (max(frequencies.values()) - 1) / len(words),
-        sum(map(eq, words, words[1:])) / len(words),
-        1 - len(set(lines)) / len(lines),
+        (len(words) - len(frequencies)) / n_words,
+        (max(frequencies.values(), default=1) - 1) / n_words,
+        sum(map(eq, words, words[1:])) / n_words,
+        (len(lines) - len(set(lines))) / (len(lines) + 1),
     ]
