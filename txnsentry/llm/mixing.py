@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.errors import InputError, require_columns
+from txnsentry.functions import sql
 from txnsentry.functions.draws import uniform
 from txnsentry.llm.rows import KEY, document_key, look_up, select_named, settle, spare_name
 from txnsentry.operators.groups import group_apart, repeat_rows, with_ordinal
@@ -79,12 +80,10 @@ def words_taken(plan: DataFrame) -> DataFrame:
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs``, with all its columns and its id, as often as ``plan`` says."""
-    found, copy = spare_name(docs, "plan"), spare_name(docs, "copy")
-    wanted = plan.where("copies > 0").select(*KEY, "copies")
+    found, wanted = spare_name(docs, "plan"), plan.where("copies > 0").select(*KEY, "copies")
     chosen = look_up(docs, document_key("source"), wanted, found, one_per_fact=True)
-    row = F.struct(*[chosen[place] for place, name in enumerate(chosen.columns) if name != found])
-    repeated = repeat_rows(chosen.select(row.alias("row"), F.col(found)["copies"].alias("copies")), "copies", copy)
-    return repeated.select("row.*")
+    counted = chosen.select(F.struct(*map(sql.name, docs.columns)).alias("row"), f"{found}.copies")
+    return repeat_rows(counted, "copies", "copy").select("row.*")
 
 
 def pivotal_round(fractions: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:

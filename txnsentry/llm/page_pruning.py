@@ -14,6 +14,8 @@ _IN_PROSE, _BESIDE_ARTICLE, _IN_FURNITURE = 3.0, 0.3, 0.1
 _FULL_WEIGHT_CHARS = 250
 # The share of a branch's importance that comes from the variety of its layouts rather than from its text.
 _PRESENTATION_SHARE = 0.2
+# What text that never varies still counts when the core is chosen, so that a page with no other text can have one.
+_TRACE = 0.001
 
 
 class Importance(NamedTuple):
@@ -38,8 +40,8 @@ def main_text(page: Outline, nodes: list[Importance], threshold: float) -> str:
     in_furniture = _in_furniture(elements)
     content = [node.tempered(node.content) for node in nodes]
     mass = [
-        0.0 if is_furniture else value * (element.n_chars - element.n_link_chars)
-        for element, value, is_furniture in zip(elements, content, in_furniture)
+        0.0 if is_furniture else max(node.content, _TRACE) * (element.n_chars - element.n_link_chars)
+        for element, node, is_furniture in zip(elements, nodes, in_furniture)
     ]
     region, is_declared = _main_region(elements, mass)
     in_region = _inherited(elements, [place == region for place in range(len(elements))])
