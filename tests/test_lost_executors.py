@@ -26,6 +26,20 @@ def lose_executors(spark):
         environment.blockManager().master().removeRdd(rdd_id, False)
 
 
+def assert_survives_lost_executors(spark, query):
+    def run():
+        return rows(query(spark, data_dir("sf0.01")))
+
+    undisturbed, n_losses = run(), 0
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(run)
+        while n_losses < MAX_LOSSES and wait([disturbed], timeout=0.3).not_done:
+            lose_executors(spark)
+            n_losses += 1
+    assert n_losses > 0
+    assert_same_rows(disturbed.result(), undisturbed)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -38,14 +52,4 @@ def lose_executors(spark):
     ],
 )
 def test_query_survives_lost_executors(spark, many_partitions, query):
-    def run():
-        return rows(query(spark, data_dir("sf0.01")))
-
-    undisturbed, n_losses = run(), 0
-    with ThreadPoolExecutor(1) as pool:
-        disturbed = pool.submit(run)
-        while n_losses < MAX_LOSSES and wait([disturbed], timeout=0.3).not_done:
-            lose_executors(spark)
-            n_losses += 1
-    assert n_losses > 0
-    assert_same_rows(disturbed.result(), undisturbed)
+    assert_survives_lost_executors(spark, query)
