@@ -81,6 +81,15 @@ def test_clusters_are_exact(spark, many_partitions, points, gaps, sizes):
     assert rows(Dbscan(Scaling.identity(AXES), sizes=sizes).cluster(as_table(spark, points))) == expected
 
 
+def test_a_cloud_too_tight_to_cut_is_judged_exactly(spark):
+    cloud, axes = np.random.default_rng(0).normal(scale=0.085, size=(700, 29)), [f"x{axis}" for axis in range(29)]
+    df = spark.createDataFrame(pa.table({"txn_id": np.arange(700), **dict(zip(axes, cloud.T))}))
+    expected = true_clusters(np.sqrt(np.square(cloud[:, None] - cloud[None]).sum(axis=2)), 0.5, 10)
+    flags = Dbscan(Scaling.identity(axes), sizes=CellSizes(16, 120, 400)).flag(df)
+    assert {kind for _, kind, _ in expected} == {"core", "border", "noise"}
+    assert rows(flags, "txn_id", "point_kind") == [(point, kind) for point, kind, _ in expected]
+
+
 def test_a_row_exactly_at_the_radius_is_near(spark):
     df = as_table(spark, [(x, 0, 0) for x in (0, 0.25, 0.5, 1, 5)])
     flags = Dbscan(Scaling.identity(AXES), min_points=3).flag(df)

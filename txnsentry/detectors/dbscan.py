@@ -5,8 +5,8 @@ Listing all near pairs would be quadratic wherever rows crowd, so crowds are set
 
 1. Identical rows become one weighted point.
 2. Points are sorted so that close ones adjoin. Any with enough neighbours in its own short block is core.
-3. The undecided points, which lie in sparse regions, go through an exact distance join. Each needs no more
-   neighbours than would make it core; one that has fewer gets them all, which also tells border from noise.
+3. The undecided points, which lie in sparse regions, go through an exact distance join. Each stops looking once it
+   has enough neighbours to be core; one that has fewer gets them all, which also tells border from noise.
 4. For clusters, core points are linked within cells, and connected components join the cells up.
 """
 
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.errors import InputError
-from txnsentry.kernels.blocks import as_matrix, places_within_runs
-from txnsentry.kernels.distances import pairs_within
+from txnsentry.kernels.blocks import as_matrix
+from txnsentry.kernels.distances import pairs_within, some_within
 from txnsentry.kernels.linking import merge_labels
-from txnsentry.operators.cells import CELL, POINT, Cells, CellSizes, compare_in_tiles
+from txnsentry.operators.cells import CELL, POINT, Cells, CellSizes, compare_in_rounds, compare_in_tiles
 from txnsentry.operators.components import connected_components
 from txnsentry.operators.groups import GroupFacts, group_apart
 from txnsentry.operators.scaling import Scaling
@@ -66,9 +66,7 @@ class Dbscan:
         rows = df.select(ID, self.scaling.vector().alias(VECTOR))
         points = self._settle_crowds(rows.groupBy(VECTOR).agg(F.min(ID).alias(POINT), F.count("*").alias("weight")))
         pairs = self._neighbours_of_undecided(points)
-        counted = pairs.groupBy(POINT, "weight").agg(F.sum("neighbour_weight").alias("n_others"))
-        late_cores = counted.where(f"weight + n_others >= {self.min_points}").select(POINT)
-        cores = points.where("is_dense").select(POINT).union(late_cores)
+        cores = points.where("is_dense").select(POINT).union(self._cores_among(pairs))
         if with_clusters:
             cores = self._link(materialize(points.join(cores, POINT, "left_semi").select(POINT, VECTOR, "crowd")))
         else:
@@ -87,6 +85,10 @@ class Dbscan:
         repeated = GroupFacts.of(judged.where("weight > 1").select(VECTOR, "weight", *outcome), VECTOR, "weight")
         return unique.union(repeated.attach(rows).select(ID, *outcome))
 
+    def _cores_among(self, pairs: DataFrame) -> DataFrame:
+        counted = pairs.groupBy(POINT, "weight").agg(F.sum("neighbour_weight").alias("n_others"))
+        return counted.where(f"weight + n_others >= {self.min_points}").select(POINT)
+
     def _settle_crowds(self, points: DataFrame) -> DataFrame:
         """Add ``crowd``, a box of a coarse grid, and ``is_dense``, true for points already known to be core."""
         radius, min_points, block_points = self.radius, self.min_points, max(1, self.sizes.cell_points // 2)
@@ -109,16 +111,13 @@ class Dbscan:
 
     def _neighbours_of_undecided(self, points: DataFrame) -> DataFrame:
         """For each undecided point either all other near points, or enough of them to make it core."""
-        radius, enough = self.radius, self.min_points - 1
+        radius, enough = self.radius, self.min_points
 
         def neighbours_in_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             query_ids, candidate_ids = queries[POINT].to_numpy(), candidates[POINT].to_numpy()
-            found = []
-            for one, other in pairs_within(as_matrix(queries[VECTOR]), as_matrix(candidates[VECTOR]), radius):
-                distinct = np.flatnonzero(query_ids[one] != candidate_ids[other])
-                kept = distinct[places_within_runs(one[distinct]) < enough]
-                found.append((one[kept], other[kept]))
-            one, other = (np.concatenate(part) for part in zip(*found))
+            one, other = some_within(as_matrix(queries[VECTOR]), as_matrix(candidates[VECTOR]), radius, enough)
+            is_another = query_ids[one] != candidate_ids[other]
+            one, other = one[is_another], other[is_another]
             return pa.table(
                 {
                     POINT: query_ids[one],
@@ -132,8 +131,7 @@ class Dbscan:
         cells = Cells.fit(points.where("NOT is_dense"), self.sizes, radius / 2)
         roles = points.selectExpr(POINT, VECTOR, "weight", "NOT is_dense AS is_query", "true AS is_candidate")
         schema = f"{POINT} bigint, weight bigint, neighbour bigint, neighbour_weight bigint"
-        pairs = compare_in_tiles(cells.place(roles, radius / 2), neighbours_in_tile, schema, self.sizes)
-        return materialize(pairs.distinct())
+        return compare_in_rounds(cells.place(roles, radius / 2), neighbours_in_tile, schema, self.sizes, self._cores_among)
 
     def _link(self, cores: DataFrame) -> DataFrame:
         """``point`` and ``cluster_id`` of every core point."""

@@ -8,12 +8,17 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from txnsentry.kernels.blocks import places_within_runs
+
 # Far more than the relative error of a matrix product in double precision.
 _TOLERANCE = 1e-12
 
 # Distances computed at a time, few enough to stay in the processor's cache.
 _SLAB = 2**17
 
+# Candidates that a query meets before it is first asked whether it has enough.
+_FIRST_CANDIDATES = 512
+
 
 def pairs_within(queries: np.ndarray, candidates: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the pairs at most ``radius`` apart, a slab of queries at a time and in query order."""
@@ -24,6 +29,25 @@ def pairs_within(queries: np.ndarray, candidates: np.ndarray, radius: float) ->
         yield start + rows[near], columns[near]
 
 
+def some_within(queries: np.ndarray, candidates: np.ndarray, radius: float, enough: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs at most ``radius`` apart: per query ``enough`` of them, or all if it has fewer.
+
+    Candidates are met in growing blocks, the most central first, since in many dimensions those are near the most
+    points. A query that has enough meets no further block.
+    """
+    order = np.square(candidates - np.median(queries[:: len(queries) // 256 + 1], axis=0)).sum(axis=1).argsort()
+    blocks = np.split(order, _FIRST_CANDIDATES << np.arange(((len(order) - 1) // _FIRST_CANDIDATES).bit_length()))
+    n_missing, found = np.full(len(queries), enough), []
+    for block in blocks:
+        if not len(looking := np.flatnonzero(n_missing)):
+            break
+        for rows, columns in pairs_within(queries[looking], candidates[block], radius):
+            wanted = places_within_runs(rows) < n_missing[looking[rows]]
+            found.append((looking[rows[wanted]], block[columns[wanted]]))
+            np.subtract.at(n_missing, found[-1][0], 1)
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and distances of each query's ``k`` nearest candidates, and of any that tie with the last."""
     k = min(k, len(candidates))

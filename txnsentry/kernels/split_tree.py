@@ -19,6 +19,10 @@ _WORTHWHILE = 0.9
 _FEW_POINTS = 128
 _MANY_POINTS = 1024
 
+# How often a grid may halve one dimension, and the quantiles of the sample between which it places those cuts.
+_MAX_HALVINGS = 6
+_GRID_SHARES = np.linspace(0, 1, 17)
+
 
 @dataclass(frozen=True)
 class SplitTree:
@@ -53,15 +57,21 @@ class SplitTree:
                 above = divide(points[~is_below], load * shares[axis, 1], raised, ceiling, depth + 1)
                 nodes.append((axis, cuts[axis], floor[axis], ceiling[axis], below, above))
                 return len(nodes) - 1
-            # The sample has run out. Both sides of each further cut share the next one, which makes a grid, so a
-            # bounded sample can still describe as many cells as a table of any size needs.
+            # The sample has run out. All slabs of one dimension share the cuts of the next, which makes a grid, so a
+            # few hundred entries describe millions of cells.
             following = _LEAF
-            for axis in useful[: _MAX_DEPTH - depth]:
-                if load > cell_points:
-                    nodes.append((axis, cuts[axis], floor[axis], ceiling[axis], following, following))
-                    following, load = len(nodes) - 1, load * shares[axis].mean()
+            for axis, edges in _grid(points, load / cell_points, _MAX_DEPTH - depth, reach, cuts, shares).items():
+                following = add_slabs(axis, [floor[axis], *edges, ceiling[axis]], following)
             return following
 
+        def add_slabs(axis: int, edges: list[float], following: int) -> int:
+            if len(edges) == 2:
+                return following
+            middle = len(edges) // 2
+            below, above = add_slabs(axis, edges[: middle + 1], following), add_slabs(axis, edges[middle:], following)
+            nodes.append((axis, edges[middle], edges[0], edges[-1], below, above))
+            return len(nodes) - 1
+
         unbounded = np.full(sample.shape[1], np.inf)
         divide(sample, n_points, -unbounded, unbounded, 0)
         return SplitTree(*map(np.array, zip(*nodes))) if nodes else None
@@ -92,6 +102,38 @@ class SplitTree:
         return cells[np.argsort(rows, kind="stable")], np.bincount(rows)
 
 
+def _grid(
+    points: np.ndarray, excess: float, n_halvings: int, reach: float | None, cuts: np.ndarray, shares: np.ndarray
+) -> dict[int, np.ndarray]:
+    """Per dimension the cuts of a grid whose cells are ``excess`` times smaller, as far as cutting is worthwhile.
+
+    The dimension whose halving makes the fewest copies is halved, again and again. ``cuts`` and ``shares`` say what
+    a first halving does for a known reach; any other is judged by the width of the slabs.
+    """
+    quantiles = np.quantile(points, _GRID_SHARES, axis=0)
+    widths, halvings = 2 * np.diff(np.quantile(points, [0.25, 0.75], axis=0), axis=0)[0], np.zeros(len(cuts), int)
+    while excess > 1 and halvings.sum() < n_halvings:
+        is_open = (halvings < _MAX_HALVINGS) & (widths > 0)
+        margin = 0.02 * widths[is_open].max(initial=0) if reach is None else reach
+        sides = np.repeat(np.where(is_open, 0.5 + margin / np.where(is_open, widths, 1), 1)[:, None], 2, axis=1)
+        if reach is not None:
+            sides[halvings == 0] = shares[halvings == 0]
+        costs = np.square(np.minimum(sides, 1)).sum(axis=1)
+        axis = costs.argmin()
+        if costs[axis] >= _WORTHWHILE:
+            break
+        excess *= sides[axis].mean()
+        halvings[axis] += 1
+        widths[axis] /= 2
+
+    def edges(axis: int) -> np.ndarray:
+        if halvings[axis] == 1 and reach is not None:
+            return cuts[axis, None]
+        return np.unique(np.interp(np.linspace(0, 1, 2 ** halvings[axis] + 1)[1:-1], _GRID_SHARES, quantiles[:, axis]))
+
+    return {axis: edges(axis) for axis in np.flatnonzero(halvings)}
+
+
 def _best_cuts(points: np.ndarray, reach: float | None) -> tuple[np.ndarray, np.ndarray]:
     """Per dimension, the cut that leaves the fewest pairs, and the shares of the points that go below and above."""
     ordered = np.sort(points.T)

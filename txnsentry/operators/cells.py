@@ -87,14 +87,53 @@ def compare_in_tiles(
     Rows say with ``is_query`` and ``is_candidate`` which parts they play. Both sides of a cell are dealt into
     blocks of bounded size, and a tile is one block of each; an ordinary cell is a single tile.
     """
+    return _compare_blocks(_block_counts(placed, sizes).attach(placed), compare, schema)
+
+
+def compare_in_rounds(
+    placed: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    sizes: CellSizes,
+    answered: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The distinct results of ``compare_in_tiles``, materialized, for queries that may stop once they have enough.
+
+    A crowded cell's blocks of candidates are met in rounds of 1, 2, 4 and so on. ``answered`` picks from the results
+    so far each ``point`` that need not take part in the later ones. Without a crowded cell there is one round.
+    """
+    counts = _block_counts(placed, sizes)
+    rows, results, first = counts.attach(placed), None, 0
+    while True:
+        is_due = F.expr(f"is_candidate AND pmod(xxhash64({POINT}), n_down) BETWEEN {first} AND {2 * first}")
+        found = _compare_blocks(rows.withColumn("is_candidate", is_due), compare, schema, range(first, 2 * first + 1))
+        results, first = materialize((found if results is None else results.union(found)).distinct()), 2 * first + 1
+        if first * sizes.tile_points >= counts.largest:
+            return results
+        retired = answered(results).select(POINT, F.lit(True).alias("is_retired"))
+        crowded = counts.attach(placed).where(f"n_down > {first}").select(*placed.columns).join(retired, POINT, "left")
+        roles = crowded.withColumn("is_query", F.expr("is_query AND is_retired IS NULL")).drop("is_retired")
+        remaining = materialize(roles)
+        rows = _block_counts(remaining, sizes).attach(remaining)
+
+
+def _block_counts(placed: DataFrame, sizes: CellSizes) -> GroupFacts:
+    """For each cell with both queries and candidates, into how many blocks each side is dealt."""
     blocks = placed.groupBy(CELL).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"ceil(count_if(is_query) / {sizes.tile_points}) AS n_across"),
         F.expr(f"ceil(count_if(is_candidate) / {sizes.tile_points}) AS n_down"),
     )
-    sized = GroupFacts.of(blocks.where("n_across > 0 AND n_down > 0"), CELL, "n_rows").attach(placed)
+    return GroupFacts.of(blocks.where("n_across > 0 AND n_down > 0"), CELL, "n_rows")
+
+
+def _compare_blocks(
+    sized: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, met: range = range(2**31)
+) -> DataFrame:
+    """Compare all blocks of queries with those blocks of candidates whose numbers are ``met``."""
     across, down = f"pmod(xxhash64({POINT}), n_across)", f"pmod(xxhash64({POINT}), n_down)"
-    as_query = f"if(is_query, sequence({across} * n_down, ({across} + 1) * n_down - 1), array())"
+    first, last = f"{across} * n_down + {met.start}", f"{across} * n_down + least(n_down, {met.stop}) - 1"
+    as_query = f"if(is_query, sequence({first}, {last}), array())"
     as_candidate = f"if(is_candidate, sequence({down}, n_across * n_down - 1, n_down), array())"
     tiled = sized.withColumn("tile", F.expr(f"explode(array_union({as_query}, {as_candidate}))")).withColumns(
         {
