@@ -44,14 +44,15 @@ def test_query_gives_the_article_of_every_page(spark):
 
 def test_only_the_other_pages_of_its_host_expose_an_unmarked_template(spark, many_partitions):
     sources, articles = zip(*map(unmarked_page, range(7)))
-    made = [(number, f"http://{'lonely' if number == 6 else 'site'}.test/{number}", sources[number]) for number in range(7)]
+    made = [(n, f"http://{'lonely' if n == 6 else 'site'}.test/{n}", source) for n, source in enumerate(sources)]
     *on_site, (_, lonely) = rows(extract_main_text(spark.createDataFrame(made, SCHEMA)), "page_id", "text")
     assert on_site == list(enumerate(articles[:6]))
     assert prose(-1000, 120) in lonely
 
 
 def test_importances_are_entropies_over_the_distinct_pages(spark):
-    sources = [f"<div>same</div><section>own {n}<{tag}></{tag}></section>" for n, tag in enumerate(["p", "p", "ul", "ol"])]
+    tags = ["p", "p", "ul", "ol"]
+    sources = [f"<div>same</div><section>own {n}<{tag}></{tag}></section>" for n, tag in enumerate(tags)]
     pages = spark.createDataFrame([(0, "http://a.test/", source) for source in sources * 2], SCHEMA)
     three_layouts = -sum(share * math.log(share, 4) for share in (0.5, 0.25, 0.25))
     found = rows(site_style_tree(pages).where("n_pages = 4"), "presentation", "content")
@@ -75,6 +76,12 @@ def test_marked_furniture_goes_even_from_a_single_page():
     assert alone(page) == "Title First link. item Last."
 
 
+def test_an_undeclared_article_runs_on_in_its_twin_but_not_into_unmarked_comments():
+    page = f"""<div class="a"><h1>Title</h1><p>{prose(1, 60)}</p></div><div class="b">Buy {prose(2, 8)}</div>
+        <div class="a"><p>Short end.</p></div><div class="c"><div><p>{prose(3, 90)}</p></div></div>"""
+    assert alone(page) == f"Title {prose(1, 60)} Short end."
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [

@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 from txnsentry.llm.html_outline import HEADINGS, PROSE, Element, Outline
 
-# Weights of text by its place: running text of the article, text beside a declared article, and marked furniture.
-_IN_PROSE, _BESIDE_ARTICLE, _IN_FURNITURE = 3.0, 0.3, 0.1
-# Where no article is declared, text beside the likeliest one needs this length to weigh fully.
-_FULL_WEIGHT_CHARS = 250
+# Weights of text by its place: running text of the article, text away from the article, and marked furniture.
+_IN_PROSE, _ELSEWHERE, _IN_FURNITURE = 3.0, 0.3, 0.1
+# Where no article is declared, text right beside the likeliest one weighs fully from this length on, and a container
+# with the page's title counts this many times in the choice.
+_FULL_WEIGHT_CHARS, _TITLE_BONUS = 250, 4
 # The share of a branch's importance that comes from the variety of its layouts rather than from its text.
 _PRESENTATION_SHARE = 0.2
 # What text that never varies still counts when the core is chosen, so that a page with no other text can have one.
@@ -44,14 +45,15 @@ def main_text(page: Outline, nodes: list[Importance], threshold: float) -> str:
         for element, node, is_furniture in zip(elements, nodes, in_furniture)
     ]
     region, is_declared = _main_region(elements, mass)
-    in_region = _inherited(elements, [place == region for place in range(len(elements))])
+    in_region = _inherited(elements, [_continues(elements, place, region) for place in range(len(elements))])
     core = max(range(len(elements)), key=lambda place: mass[place] * in_region[place])
     if not mass[core] or not (is_declared or nodes[core].content):
         return ""
 
+    is_beside = [False] * len(elements) if is_declared else _beside(elements, region)
     own = [
-        value * (_IN_FURNITURE if is_furniture else _weight(element, is_inside, is_declared))
-        for element, value, is_furniture, is_inside in zip(elements, content, in_furniture, in_region)
+        value * (_IN_FURNITURE if is_furniture else _weight(element, *where))
+        for element, value, is_furniture, *where in zip(elements, content, in_furniture, in_region, is_beside)
     ]
     n_chars = _subtree_sums(elements, [element.n_chars for element in elements])
     worth = _subtree_sums(elements, [value * element.n_chars for element, value in zip(elements, own)])
@@ -68,17 +70,33 @@ def main_text(page: Outline, nodes: list[Importance], threshold: float) -> str:
     return " ".join(text for place, text in page.blocks if place == core or (not pruned[place] and own[place] >= cut))
 
 
-def _weight(element: Element, is_inside: bool, is_declared: bool) -> float:
+def _weight(element: Element, is_inside: bool, is_beside: bool) -> float:
     unlinked = 1 - element.n_link_chars / max(1, element.n_chars)
     if is_inside and element.tag in PROSE:
         return _IN_PROSE * (unlinked if element.tag == "li" else 1)
     if is_inside or element.tag == "h1":
         return unlinked
-    if is_declared:
-        return unlinked * _BESIDE_ARTICLE
+    if not is_beside:
+        return unlinked * _ELSEWHERE
     return unlinked * (1 if element.tag in HEADINGS else min(1, element.n_chars / _FULL_WEIGHT_CHARS))
 
 
+def _continues(elements: list[Element], place: int, region: int) -> bool:
+    """Whether an element is the main region, or a sibling of the same class into which the article runs on."""
+    one, main = elements[place], elements[region]
+    has_class = main.signature != main.tag and main.tag != "article"
+    return place == region or (has_class and (one.parent, one.signature) == (main.parent, main.signature))
+
+
+def _beside(elements: list[Element], region: int) -> list[bool]:
+    """Whether each element is the region's parent, one of its siblings, or running text directly in those."""
+    around = elements[region].parent
+    marks = [around in (place, element.parent) for place, element in enumerate(elements)]
+    for place, element in enumerate(elements):
+        marks[place] = marks[place] or (element.tag in PROSE and marks[element.parent])
+    return marks
+
+
 def _in_furniture(elements: list[Element]) -> list[bool]:
     """Whether each element lies in marked furniture. A mark on a wrapper of the article itself does not count."""
     in_article = _inherited(elements, [element.tag == "article" and not element.is_furniture for element in elements])
@@ -108,6 +126,8 @@ def _main_region(elements: list[Element], mass: list[float]) -> tuple[int, bool]
         element = elements[place]
         if element.tag in PROSE or (element.parent and not element.children):
             gathered[element.parent] += gathered[place]
+    for titled in {element.parent for element, value in zip(elements, mass) if element.tag == "h1" and value >= 1}:
+        gathered[titled] *= _TITLE_BONUS
     return gathered.index(max(gathered)), False
 
 

@@ -50,7 +50,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     found = spare_name(pages, "tree")
     informed = look_up(pages, key, settle(per_page), found)
-    return informed.withColumn("text", prune(key["site"], text_bytes("html"), F.col(found)["nodes"])).drop(found, "html")
+    text = prune(key["site"], text_bytes("html"), F.col(found)["nodes"])
+    return informed.withColumn("text", text).drop(found, "html")
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
