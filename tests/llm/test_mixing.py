@@ -67,7 +67,8 @@ def test_odd_rows_are_repeated_as_planned(spark):
     taken, mixed = words_taken(plan).collect(), apply_mix(docs, plan)
     assert_mixed(taken, made)
     assert mixed.columns == docs.columns
-    assert Counter(rows(mixed, "doc_id", "source")) == Counter((r.doc_id, r.source) for r in taken for _ in range(r.copies))
+    planned = Counter((row.doc_id, row.source) for row in taken for _ in range(row.copies))
+    assert Counter(rows(mixed, "doc_id", "source")) == planned
     assert_clashing_columns_stay(mixed)
 
 

@@ -57,8 +57,8 @@ def test_a_patchwork_of_passages_in_many_small_blocks(spark, many_partitions, le
     stock = [prose(0, 200), "".join(draw.choices("a\0", k=1000)), "abc" * 300, prose(1, 40) * 5]
 
     def patch() -> str:
-        start = draw.randrange(700)
-        return draw.choice(stock)[start : start + draw.randrange(2 * length)] + prose(draw.getrandbits(30), draw.randrange(9))
+        passage = draw.choice(stock)[draw.randrange(700) :][: draw.randrange(2 * length)]
+        return passage + prose(draw.getrandbits(30), draw.randrange(9))
 
     made = [(number, "".join(patch() for _ in range(draw.randrange(8)))) for number in range(60)]
     assert sorted(outcome(remove_repeats(documents(spark, made), length, block_bytes))) == plain_removal(made, length)

@@ -24,7 +24,8 @@ def test_held_out_documents_are_classified_well_without_their_labels(spark, tmp_
     assert (unseen.predicted == unseen.quality).mean() >= 0.97 and roc_area(unseen.quality, unseen.score) >= 0.99
 
     given("documents").assign(lang="x", source="y").to_parquet(tmp_path / "documents.parquet")
-    labels.assign(quality=labels.quality ^ labels.doc_id.isin(unseen.doc_id)).astype(int).to_parquet(tmp_path / "labels.parquet")
+    flipped = labels.assign(quality=labels.quality ^ labels.doc_id.isin(unseen.doc_id))
+    flipped.astype(int).to_parquet(tmp_path / "labels.parquet")
     assert_same_rows(rows(queries.quality_scores(spark, str(tmp_path))), rows(scored))
 
 

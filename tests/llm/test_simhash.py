@@ -39,7 +39,8 @@ def plain_groups(made: list[tuple]) -> list[tuple]:
 
 def test_query_equals_brute_force(spark):
     expected = plain_groups(list(given("documents")[["doc_id", "text"]].itertuples(index=False)))
-    assert rows(queries.simhash_groups(spark, data_dir("sf0.01"))) == [(a, f"{bits:016x}", b) for a, bits, b in expected]
+    found = rows(queries.simhash_groups(spark, data_dir("sf0.01")))
+    assert found == [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in expected]
 
 
 def test_chains_of_near_copies_and_a_hot_text_equal_brute_force(spark):

@@ -43,13 +43,14 @@ def test_anchors_follow_the_definition_on_odd_rows(spark, k, s, split_at):
 def test_likeness_falls_with_the_share_of_text_that_differs(spark):
     a, b, c = (prose(seed, 300) for seed in range(3))
     pairs = [(a, a), (None, ""), (f"{a} {b}", f"{b} {a}"), (f"{a} {b}", f"{a} {c}"), (a, b), (a, None)]
-    assert compared(spark, pairs, likeness) == [1, 1, pytest.approx(0.98, abs=0.019), pytest.approx(1 / 3, abs=0.04), 0, 0]
+    moved, half_replaced = pytest.approx(0.98, abs=0.019), pytest.approx(1 / 3, abs=0.04)
+    assert compared(spark, pairs, likeness) == [1, 1, moved, half_replaced, 0, 0]
 
 
 def test_a_passage_is_located_whatever_surrounds_it(spark):
     passage = prose(0, 60)
-    pairs = [(f"{prose(1, 10)} {passage} {prose(2, 30)}", f"{prose(3, 25)} {passage}"), (prose(1, 50), passage), ("", "")]
-    [found], unrelated, empty = compared(spark, pairs, shared_passages)
+    pairs = [(f"{prose(1, 10)} {passage} {prose(2, 30)}", f"{prose(3, 25)} {passage}"), (prose(1, 50), passage)]
+    [found], unrelated, empty = compared(spark, [*pairs, ("", "")], shared_passages)
     assert found.other_start - found.start == 15 and 10 <= found.start <= 12 and 68 <= found.start + found.length <= 70
     assert unrelated == empty == []
 

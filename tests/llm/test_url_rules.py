@@ -58,7 +58,8 @@ def test_colliding_prefixes_and_tied_rules_give_the_verdicts_of_a_plain_loop(spa
     urls = [place(5) for _ in range(400)]
 
     def judge(host: str, path: str) -> tuple:
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in listed if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in listed if f".{host}".endswith(f".{rule[1]}")]
+        fitting = [(len(h + p), len(h), verdict, h + p) for verdict, h, p in on_host if path.startswith(p)]
         return host, path, *max(fitting, default=(0, 0, "allow", None))[2:]
 
     pages = spark.createDataFrame([(f"http://{host}{path}",) for host, path in urls], "url string")

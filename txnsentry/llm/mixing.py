@@ -120,7 +120,8 @@ def _with_weights(sources: DataFrame, weights: Sequence[float] | DataFrame) -> D
 
 def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until what the full sources cannot take has been shared out."""
-    n_words, n_invalid = sources.selectExpr("sum(source_size)", "count_if(weight < 0 OR weight >= double('inf'))").first()
+    is_invalid = F.expr(f"weight < 0 OR NOT {sql.is_finite('weight')}")
+    n_words, n_invalid = sources.agg(F.sum("source_size"), F.count_if(is_invalid)).first()
     if n_invalid:
         raise InputError("weights must be finite and not negative")
     ceiling = F.when(F.col("weight") > 0, F.col("source_size") * max_repeats).otherwise(0)

@@ -41,7 +41,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     fits = f"length = {slot}.length AND {rank} >= {slot}.first_rank AND {rank} < {slot}.end_rank"
     placed = _with_rank(pieces, histogram, rank).join(F.broadcast(slots), F.expr(fits))
     # Neighbours in rank go to different sequences, which keeps the copies of a repeated document apart.
-    place, n_sequences = f"({rank} - {slot}.first_rank)", f"(({slot}.end_rank - {slot}.first_rank) DIV {slot}.per_sequence)"
+    place = f"({rank} - {slot}.first_rank)"
+    n_sequences = f"(({slot}.end_rank - {slot}.first_rank) DIV {slot}.per_sequence)"
     position = {
         "sequence_id": F.expr(f"{slot}.sequence + {place} % {n_sequences}"),
         "offset": F.expr(f"{slot}.offset + {place} DIV {n_sequences} * length"),

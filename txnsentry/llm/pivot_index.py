@@ -101,7 +101,9 @@ class PivotIndex:
         return described.select("node", "label", "width", F.inline(F.array(*entries)))
 
 
-def group_near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def group_near_vectors(
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Per row its ``vec_id``, ``n_links``, ``component_id`` (the least id reachable by links) and ``kept``.
 
     Rows are linked if their ``label`` is equal and the cosine of their ``embedding``, in double precision, is at
