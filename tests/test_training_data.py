@@ -64,10 +64,11 @@ def test_the_copies_of_a_lone_fraud_are_made_by_several_tasks(spark):
     assert n_copies == n_numbers == last == pytest.approx(400_000, rel=0.01) and n_tasks > 1
 
 
-def test_weighted_examples_stand_for_all_copies(spark):
+def test_examples_are_all_copies_written_out_or_weighted(spark):
     training = TrainingSet.prepare(frame(spark, transactions(200, 9)))
-    weights = training.examples().groupBy("label").sum("weight")
-    assert rows(weights) == rows(training.rows().groupBy("class_label").count())
+    n_copies = rows(training.rows().groupBy("class_label").count())
+    assert rows(training.examples().groupBy("label").count()) == n_copies
+    assert rows(training.weighted_examples().groupBy("label").sum("n_copies")) == n_copies
 
 
 @pytest.mark.parametrize(("n_fraud", "n_synthetic"), [(1, 0), (2, 22), (6, 14), (20, 0)])

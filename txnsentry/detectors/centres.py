@@ -12,7 +12,7 @@ from txnsentry.errors import InputError
 from txnsentry.functions import sql
 from txnsentry.functions.vectors import squared_distance, vector
 from txnsentry.operators.cleaning import keep_labelled
-from txnsentry.operators.frames import cached, small_frame, task_count, with_costly_columns
+from txnsentry.operators.frames import cached, placed_for_fit, small_frame, with_costly_columns
 from txnsentry.operators.profiling import describe_by_group, histogram_by_group
 from txnsentry.operators.quantiles import column_quantiles
 from txnsentry.schema import FRAUD, ID, LABEL, LEGIT, MEASURES, MODEL_SEED, VERDICT
@@ -44,8 +44,7 @@ class Centres:
         n_rows = df.count()
         if not n_rows:
             raise InputError("k-means needs at least one finite row")
-        # The first centres are drawn by position, so rows are placed by id to make the fit repeatable.
-        placed = df.repartition(task_count(df.sparkSession, n_rows), ID).sortWithinPartitions(ID)
+        placed = placed_for_fit(df, n_rows, ID)
         with cached(placed.select(array_to_vector(vector(features)).alias("features"))) as vectors:
             model = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(vectors)
         return cls(tuple(features), tuple(sorted(tuple(centre.tolist()) for centre in model.clusterCenters())))

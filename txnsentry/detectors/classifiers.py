@@ -4,6 +4,7 @@ Each adds the fraud probability as ``score``, and ``is_anomaly``, to the finite
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from txnsentry.detectors.fences import Fences
 from txnsentry.functions import sql
-from txnsentry.operators.cleaning import keep_trainable
+from txnsentry.operators.cleaning import feature_columns, keep_trainable
 from txnsentry.operators.evaluation import CONFUSION, confusion_matrix, scorecard
 from txnsentry.operators.frames import cached, side_by_side, with_costly_columns
-from txnsentry.operators.sampling import TEST, TRAIN, keep_side, train_test_split
+from txnsentry.operators.sampling import COPIES, TEST, TRAIN, keep_side, train_test_split
 from txnsentry.operators.scaling import Scaling
-from txnsentry.operators.training import TrainingSet
-from txnsentry.schema import FRAUD, LABEL, SAMPLING_SEED, SCORE, VERDICT
+from txnsentry.operators.training import MAX_TRAINING_ROWS, TrainingSet
+from txnsentry.schema import FEATURES, FRAUD, LABEL, SAMPLING_SEED, SCORE, VERDICT
 from txnsentry.session import run_together
 from txnsentry.sources import files
 from txnsentry.workspace import shared_folder
@@ -42,8 +43,8 @@ class LogisticModel:
     @classmethod
     def fit(cls, training: TrainingSet, max_iterations: int = 100) -> "LogisticModel":
         """Fit with MLlib, without a penalty."""
-        with cached(training.examples()) as examples:
-            model = LogisticRegression(weightCol="weight", maxIter=max_iterations, family="binomial").fit(examples)
+        with cached(training.weighted_examples()) as examples:
+            model = LogisticRegression(weightCol=COPIES, maxIter=max_iterations, family="binomial").fit(examples)
         return cls(training.scaling, tuple(model.coefficients.toArray().tolist()), model.intercept)
 
     def score(self, df: DataFrame) -> DataFrame:
@@ -90,14 +91,19 @@ class RandomForest:
         training: TrainingSet,
         settings: ForestSettings = ForestSettings(),
         seed: int = SAMPLING_SEED,
-        n_fits_at_once: int = 1,
+        max_training_rows: int = MAX_TRAINING_ROWS,
     ) -> "RandomForest":
-        """Grow the trees. Every task shuffles figures about every node, so fits that run together use fewer tasks."""
+        """Grow the trees on the training set's copies, or on about ``max_training_rows`` of them if there are more."""
+        with cached(training.examples(max_training_rows)) as examples:
+            return cls.grow(examples, training.scaling, settings, seed)
+
+    @classmethod
+    def grow(cls, examples: DataFrame, scaling: Scaling, settings: ForestSettings, seed: int) -> "RandomForest":
+        """``fit`` on ``TrainingSet.examples`` that the caller has cached, so that many fits can share them."""
         # Remembering each row's node saves sending ever deeper trees to the tasks at every level. That memory is
         # checkpointed to the shared folder whenever a fit takes more passes than the trees have levels.
-        shared_folder(training.balanced.weighted.sparkSession)
+        shared_folder(examples.sparkSession)
         estimator = RandomForestClassifier(
-            weightCol="weight",
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
@@ -105,24 +111,14 @@ class RandomForest:
             cacheNodeIds=True,
             checkpointInterval=settings.max_depth + 2,
         )
-        with cached(training.examples(n_fits_at_once)) as examples:
-            return cls(training.scaling, estimator.fit(examples))
+        return cls(scaling, estimator.fit(examples))
 
     def score(self, df: DataFrame, scaled: Column | None = None) -> DataFrame:
         """Judge every row. Features are scaled as in training, unless ``scaled`` gives them as a ready array."""
-        return _with_verdict(self._apply(df, "probabilityCol", scaled), F.col("_output")[FRAUD]).drop("_output")
-
-    def with_leaves(self, df: DataFrame) -> DataFrame:
-        """Add ``leaves``: per tree, the number in pre-order of the leaf that the row lands in."""
-        return self._apply(df, "leafCol").withColumnRenamed("_output", "leaves")
-
-    def _apply(self, df: DataFrame, wanted: str, scaled: Column | None = None) -> DataFrame:
-        """Add just one of the model's outputs, as the array ``_output``."""
-        names = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "")
-        names |= {"featuresCol": "_input", wanted: "_output"}
+        names = {"featuresCol": "_input", "probabilityCol": "_output", "rawPredictionCol": "", "predictionCol": ""}
         prepared = df.withColumn("_input", array_to_vector(self.scaling.vector() if scaled is None else scaled))
         applied = self.model.transform(prepared, {self.model.getParam(param): name for param, name in names.items()})
-        return applied.withColumn("_output", vector_to_array(F.col("_output"))).drop("_input")
+        return _with_verdict(applied.drop("_input"), vector_to_array(F.col("_output"))[FRAUD]).drop("_output")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store trees and scaling in ``folder``, in place of any saved there before."""
@@ -149,15 +145,16 @@ class HoldOut:
     """
 
     rows: DataFrame
+    features: tuple[str, ...] = FEATURES
 
     @classmethod
-    def of(cls, history: DataFrame) -> "HoldOut":
-        """Drop the rows that cannot be learned from and set a random fifth of the others aside."""
-        return cls(train_test_split(keep_trainable(history)))
+    def of(cls, history: DataFrame, features: Sequence[str] = FEATURES) -> "HoldOut":
+        """Drop the rows that are unlabelled or not finite throughout, and set a random fifth of the others aside."""
+        return cls(train_test_split(keep_trainable(history, feature_columns(history, [LABEL]))), tuple(features))
 
     def training(self, scaled: bool = True) -> TrainingSet:
         """The training side, rebalanced."""
-        return TrainingSet.prepare(keep_side(self.rows, TRAIN), scaled=scaled)
+        return TrainingSet.prepare(keep_side(self.rows, TRAIN), self.features, scaled)
 
     def test(self, model: LogisticModel | RandomForest) -> dict:
         """Log and return the confusion counts and ROC area on the test side."""

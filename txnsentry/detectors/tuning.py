@@ -1,37 +1,26 @@
-"""Choose the size of the random forest by cross-validation.
-
-Trees grow independently and from the top down. So the first 20 trees of a forest are a forest of 20, and its trees
-cut off at depth 10 are trees of depth 10. One fit with the most trees and the greatest depth therefore answers for
-all smaller settings, and the standard grid takes 9 fits instead of 81.
-"""
+"""Choose the size of the random forest by cross-validation. Every candidate is fitted on every fold."""
 
 import logging
-from collections import ChainMap
-from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import product
 from statistics import fmean
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnsentry.detectors.classifiers import ForestSettings, RandomForest
 from txnsentry.functions.draws import one_of
 from txnsentry.functions.vectors import vector
-from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.operators.evaluation import scorecard
-from txnsentry.operators.frames import jobs_at_once, small_frame
-from txnsentry.operators.training import TrainingSet
-from txnsentry.schema import FEATURES, FRAUD, LABEL, LEGIT, SAMPLING_SEED, SCORE, typed
+from txnsentry.operators.frames import cached, jobs_at_once, small_frame
+from txnsentry.operators.training import MAX_TRAINING_ROWS, TrainingSet
+from txnsentry.schema import FEATURES, FRAUD, LABEL, LEGIT, SAMPLING_SEED, VECTOR, typed
 from txnsentry.session import run_together
-from txnsentry.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 N_FOLDS = 3
+FOLD = "fold"
 
 SETTINGS_SCHEMA = "num_trees int, max_depth int, max_bins int"
 
@@ -53,32 +42,40 @@ class GridSearch:
 
     @classmethod
     def run(
-        cls, rows: DataFrame, grid: Grid = Grid(), n_folds: int = N_FOLDS, seed: int = SAMPLING_SEED
+        cls,
+        rows: DataFrame,
+        grid: Grid = Grid(),
+        n_folds: int = N_FOLDS,
+        seed: int = SAMPLING_SEED,
+        max_training_rows: int = MAX_TRAINING_ROWS,
     ) -> "GridSearch":
         """Cross-validate on finite labelled rows with distinct ids.
 
-        Folds are dealt by feature values and rebalanced afterwards, so no copy of a judged row is trained on.
+        Folds are rebalanced after they are dealt, so no copy of a judged row is trained on. Both sides of a fold are
+        cached once, and as many fits as the cluster has room for share them at a time.
         """
-        dealt = rows.withColumn("fold", one_of(n_folds, vector(FEATURES), seed=seed, purpose="fold"))
-        sizes = {(fold, label): size for fold, label, size in dealt.groupBy("fold", LABEL).count().collect()}
+        spark, dealt = rows.sparkSession, with_folds(rows, n_folds, seed)
+        sizes = {(fold, label): size for fold, label, size in dealt.groupBy(FOLD, LABEL).count().collect()}
+        n_at_once = jobs_at_once(spark, min(sum(sizes.values()), max_training_rows))
+        # The largest forests start first, so that small ones fill the gaps at the end.
+        candidates = sorted((ForestSettings(*values) for values in product(*astuple(grid))), reverse=True)
 
-        def is_usable(fold: int) -> bool:
-            return {(other == fold, label) for other, label in sizes} == set(product((True, False), (LEGIT, FRAUD)))
+        def areas_on(fold: int) -> list[float | None]:
+            if {(other == fold, label) for other, label in sizes} != set(product((True, False), (LEGIT, FRAUD))):
+                return [None] * len(candidates)
+            training = TrainingSet.prepare(dealt.where(f"{FOLD} != {fold}"), scaled=False)
+            examples = training.examples(max_training_rows)
+            unseen = dealt.where(f"{FOLD} = {fold}").select(FOLD, LABEL, training.scaling.vector().alias(VECTOR))
 
-        trials = list(product(filter(is_usable, range(n_folds)), grid.max_bins))
-        n_at_once = min(len(trials), jobs_at_once(rows.sparkSession, sum(sizes.values()))) or 1
+            def area(settings: ForestSettings) -> float:
+                forest = RandomForest.grow(examples, training.scaling, settings, seed)
+                [card] = scorecard(forest.score(unseen, unseen[VECTOR]), [FOLD], figures=()).collect()
+                return card["auc"]
 
-        def areas_on(fold: int, max_bins: int) -> dict[tuple[ForestSettings, int], float]:
-            training = TrainingSet.prepare(dealt.where(f"fold != {fold}"), scaled=False)
-            largest = ForestSettings(max(grid.num_trees), max(grid.max_depth), max_bins)
-            forest = RandomForest.fit(training, largest, seed, n_at_once)
-            scored = score_with_smaller_forests(forest, dealt.where(f"fold = {fold}"), grid.num_trees, grid.max_depth)
-            card = scorecard(scored, ["num_trees", "max_depth"], figures=())
-            return {(ForestSettings(trees, depth, max_bins), fold): area for trees, depth, area in card.collect()}
+            with cached(examples), cached(unseen):
+                return run_together(spark, [partial(area, settings) for settings in candidates], n_at_once)
 
-        found = ChainMap(*run_together(rows.sparkSession, [partial(areas_on, *trial) for trial in trials], n_at_once))
-        candidates = [ForestSettings(*values) for values in product(*astuple(grid))]
-        return cls({settings: tuple(found.get((settings, fold)) for fold in range(n_folds)) for settings in candidates})
+        return cls(dict(sorted(zip(candidates, zip(*map(areas_on, range(n_folds)))))))
 
     def mean_area(self, settings: ForestSettings) -> float | None:
         """The mean over the folds that have an area."""
@@ -98,69 +95,16 @@ class GridSearch:
         return small_frame(spark, rows, f"{SETTINGS_SCHEMA}, {folds}, mean_auc double, is_best boolean")
 
 
-def tune_forest(rows: DataFrame, grid: Grid = Grid()) -> tuple[GridSearch, RandomForest]:
+def with_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SAMPLING_SEED) -> DataFrame:
+    """Add ``fold``. It is dealt by feature values, so rows that repeat each other share one."""
+    return rows.withColumn(FOLD, one_of(n_folds, vector(FEATURES), seed=seed, purpose="fold"))
+
+
+def tune_forest(
+    rows: DataFrame, grid: Grid = Grid(), max_training_rows: int = MAX_TRAINING_ROWS
+) -> tuple[GridSearch, RandomForest]:
     """Search the grid, then fit the winner on all folds. Features stay unscaled, which trees do not mind."""
     training = TrainingSet.prepare(rows, scaled=False)
-    search = GridSearch.run(rows, grid)
+    search = GridSearch.run(rows, grid, max_training_rows=max_training_rows)
     log.info("best forest: %s with a mean ROC area of %s", search.best, search.mean_area(search.best))
-    return search, RandomForest.fit(training, search.best)
-
-
-def score_with_smaller_forests(
-    forest: RandomForest, df: DataFrame, tree_counts: Sequence[int], depths: Sequence[int]
-) -> DataFrame:
-    """Each row once per ``num_trees`` and ``max_depth``, with the ``score`` that this part of the forest gives it."""
-    first_leaf, chances = _leaf_chances(_nodes(df.sparkSession, forest), depths)
-    counts = np.array(tree_counts)
-
-    @F.arrow_udf("array<double>")
-    def part_scores(leaves: pa.Array) -> pa.Array:
-        votes = chances[as_matrix(leaves).astype(int) + first_leaf].cumsum(axis=1)
-        scores = votes[:, counts - 1] / counts[:, None]
-        return as_lists(scores.ravel(), np.full(len(scores), scores[0].size))
-
-    scored = forest.with_leaves(df).select(*df.columns, F.posexplode(part_scores("leaves")).alias("part", SCORE))
-    num_trees, max_depth = (F.lit(list(values))[F.col("part")] for values in zip(*product(tree_counts, depths)))
-    return scored.withColumns({"num_trees": num_trees, "max_depth": max_depth}).drop("part")
-
-
-def _nodes(spark: SparkSession, forest: RandomForest) -> pa.Table:
-    """All nodes, tree after tree in pre-order. Only a saved model shows the class counts of inner nodes."""
-    folder = scratch_folder(spark, "forest")
-    forest.model.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.prediction",
-        "nodeData.impurityStats AS weights",
-        f"weights[{FRAUD}] / (weights[{LEGIT}] + weights[{FRAUD}]) AS chance",
-    )
-    return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-
-
-def _leaf_chances(nodes: pa.Table, depths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each tree's first leaf, and per leaf the fraud probability its rows get at each depth limit."""
-    node_id, left, right, prediction, chance = (
-        nodes[name].to_numpy() for name in ("id", "left", "right", "prediction", "chance")
-    )
-    is_leaf, root = left < 0, np.arange(len(nodes)) - node_id
-    left, right = root + left, root + right
-    levels = [np.flatnonzero((node_id == 0) & ~is_leaf)]
-    while len(levels[-1]):
-        children = np.concatenate([left[levels[-1]], right[levels[-1]]])
-        levels.append(children[~is_leaf[children]])
-
-    columns = []
-    for limit in depths:
-        ends, value = is_leaf.copy(), chance.copy()
-        # MLlib also ends a branch where both children would predict the same class.
-        for depth, level in reversed(list(enumerate(levels))):
-            agree = ends[left[level]] & ends[right[level]] & (prediction[left[level]] == prediction[right[level]])
-            ends[level] = agree | (depth >= limit)
-        for level in levels:
-            ended = level[ends[level]]
-            value[left[ended]] = value[right[ended]] = value[ended]
-        columns.append(value[is_leaf])
-    return (np.cumsum(is_leaf) - is_leaf)[node_id == 0], np.column_stack(columns)
+    return search, RandomForest.fit(training, search.best, max_training_rows=max_training_rows)

@@ -45,9 +45,9 @@ def keep_class(df: DataFrame, value: int, column: str = LABEL) -> DataFrame:
     return df.where(F.col(column) == value)
 
 
-def keep_trainable(df: DataFrame) -> DataFrame:
-    """Rows to learn from: finite throughout, and labelled."""
-    return df.where(IS_TRAINABLE)
+def keep_trainable(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Rows to learn from: finite in all ``measures``, and labelled."""
+    return keep_labelled(keep_finite(df, measures))
 
 
 def keep_datable(df: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -61,6 +61,11 @@ def feature_columns(df: DataFrame, exclude: Iterable[str] = (TIME, LABEL)) -> li
     return [column for column in df.columns if column not in left_out]
 
 
+def required_columns(df: DataFrame, keep_unlabelled: bool = False) -> list[str]:
+    """The columns in which a row must have a value to be judged: all but its ids, and perhaps its label."""
+    return feature_columns(df, [LABEL] if keep_unlabelled else [])
+
+
 def assemble_features(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Add ``features``, the ordered vector that models read."""
     return df.withColumn(VECTOR, vector(columns))

@@ -14,6 +14,9 @@ from pyspark.sql.types import LongType, StructType
 _ROWS_PER_SPLIT = 500_000
 _MIN_ROWS_PER_TASK = 2_500
 
+# A fit gives each task this many rows until it has that many tasks; from then on tasks grow to the size of a split.
+_ROWS_PER_FIT_TASK, _SMALL_FIT_TASKS = 20_000, 128
+
 
 def as_struct(schema: str | StructType) -> StructType:
     """A schema that may be given as DDL."""
@@ -72,13 +75,23 @@ def with_every_key(summary: DataFrame, keys: Iterable[Sequence], key_schema: str
     return wanted.join(F.broadcast(summary), wanted.columns, "left").fillna(0, counts)
 
 
-def task_count(spark: SparkSession, n_rows: int, n_at_once: int = 1) -> int:
-    """How many tasks compute-heavy work on ``n_rows`` rows deserves, when ``n_at_once`` such jobs share the cores."""
-    cores = spark.sparkContext.defaultParallelism
-    to_fill_cores = min(cores, math.ceil(2 * cores / n_at_once), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks compute-heavy work on ``n_rows`` rows deserves. Only for work whose result cannot tell."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
     return max(2, to_fill_cores, n_rows // _ROWS_PER_SPLIT)
 
 
+def placed_for_fit(df: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """The rows in partitions and an order that follow from their keys and their number alone.
+
+    MLlib draws by position within a partition. Placed so, its draws are the same on any cluster and in any run, and
+    again when a lost partition is rebuilt in the middle of a fit.
+    """
+    n_tasks = max(1, min(_SMALL_FIT_TASKS, math.ceil(n_rows / _ROWS_PER_FIT_TASK)), n_rows // _ROWS_PER_SPLIT)
+    return df.repartition(n_tasks, key).sortWithinPartitions(key)
+
+
 def jobs_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many jobs on ``n_rows`` rows each the cluster has room for. A large table fills it with one."""
-    return max(1, spark.sparkContext.defaultParallelism * _ROWS_PER_SPLIT // max(1, n_rows))
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, cores * _ROWS_PER_SPLIT // max(1, n_rows)))

@@ -7,14 +7,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnsentry.operators.frames import task_count
-from txnsentry.operators.sampling import COPIES, Rebalanced, oversample_minority
+from txnsentry.errors import InputError
+from txnsentry.functions.draws import uniform
+from txnsentry.operators.frames import placed_for_fit
+from txnsentry.operators.groups import repeat_rows
+from txnsentry.operators.sampling import COPIES, COPY, Rebalanced, oversample_minority
 from txnsentry.operators.scaling import Scaling
-from txnsentry.schema import FEATURES, LABEL, VECTOR
+from txnsentry.schema import FEATURES, FRAUD, LABEL, SAMPLING_SEED, VECTOR, WATCHED
 
-# A fraud's copies reach MLlib as at most this many weighted rows. As a single row it would be missing from a
-# third of the trees' bootstrap samples; as five it is in more than 99% of them, much like its copies would be.
-_BUNDLES = 5
+# About the most rows, copies included, that a random forest learns from. Its size grows with them, and MLlib holds
+# it in one process. The bound touches training only: every row is still scaled, scored and counted.
+MAX_TRAINING_ROWS = 2_000_000
+
+
+@dataclass(frozen=True)
+class FitOptions:
+    """What a job's detectors learn from. Without ``features``, those are all columns but ids, time and label."""
+
+    features: Sequence[str] | None = None
+    fenced: Sequence[str] = WATCHED
+    max_training_rows: int = MAX_TRAINING_ROWS
 
 
 @dataclass(frozen=True)
@@ -34,22 +46,28 @@ class TrainingSet:
         """One scaled row per copy."""
         return self.scaling.apply(self.balanced.rows())
 
-    def examples(self, n_fits_at_once: int = 1) -> DataFrame:
-        """``features``, ``label`` and ``weight`` for MLlib.
+    def examples(self, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+        """``features`` and ``label`` for MLlib, one row per copy.
 
-        MLlib draws by position within a partition. Placing and sorting rows by key makes those draws the same on
-        every run, and again when a lost partition is rebuilt in the middle of a fit.
+        A class with more than half of ``max_rows`` is thinned to about that many, by a hash of each row's key.
         """
-        weighted, key = self.balanced.weighted, self.balanced.key
-        n_tasks = task_count(weighted.sparkSession, self.balanced.before.n_rows, n_fits_at_once)
-        return (
-            weighted.select(key, LABEL, COPIES, self.scaling.vector().alias(VECTOR))
-            .repartition(n_tasks, key)
-            .sortWithinPartitions(key)
-            .withColumn("bundle", F.expr(f"explode(sequence(0, least({COPIES}, {_BUNDLES}) - 1))"))
-            .select(
-                array_to_vector(F.col(VECTOR)).alias("features"),
-                F.expr(f"double({LABEL}) AS label"),
-                F.expr(f"double(({COPIES} + bundle) DIV least({COPIES}, {_BUNDLES})) AS weight"),
-            )
-        )
+        if max_rows < 2:
+            raise InputError(f"training needs at least two rows, not {max_rows}")
+        before, key = self.balanced.before, self.balanced.key
+        n_legit, n_fraud = max(1, before.n_legit), before.deficit or before.n_fraud
+        wanted_legit, wanted_fraud = min(n_legit, max_rows // 2), min(n_fraud, max_rows // 2)
+        share = F.when(F.col(LABEL) == FRAUD, wanted_fraud / n_fraud).otherwise(wanted_legit / n_legit)
+        due = F.col(COPIES) * share
+        n_kept = F.floor(due) + (uniform(key, seed=SAMPLING_SEED, purpose="training") < due % 1).cast("int")
+        thinned = self.balanced.weighted.withColumn(COPIES, n_kept).where(f"{COPIES} > 0")
+        return repeat_rows(self._for_mllib(thinned, wanted_legit + wanted_fraud), COPIES, COPY).drop(COPY)
+
+    def weighted_examples(self) -> DataFrame:
+        """``features``, ``label`` and ``n_copies`` of all rows, for models to which a weight is as good as copies."""
+        return self._for_mllib(self.balanced.weighted, self.balanced.before.n_rows)
+
+    def _for_mllib(self, weighted: DataFrame, n_rows: int) -> DataFrame:
+        narrow = weighted.select(self.balanced.key, LABEL, COPIES, self.scaling.vector().alias(VECTOR))
+        placed = placed_for_fit(narrow, n_rows, self.balanced.key)
+        features, label = array_to_vector(F.col(VECTOR)), F.col(LABEL).cast("double")
+        return placed.select(features.alias("features"), label.alias("label"), COPIES)
