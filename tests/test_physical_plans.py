@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import data_dir, physical_plan
+from tests.helpers import csv_text, data_dir, physical_plan, transactions
 from txnsentry.errors import InputError
 from txnsentry.operators.cells import Cells, CellSizes, compare_in_tiles
+from txnsentry.operators.cleaning import keep_datable
 from txnsentry.operators.frames import with_costly_columns
 from txnsentry.plans import anomalies, features, outliers, preparation, profiles, time_series
+from txnsentry.sources.csv_files import as_feed, read_csv, scan_csv
 from txnsentry.workspace import fallback_folder, materialize, scratch_folder, shared_folder
 
 # The JVM only interprets methods of more bytes than this.
@@ -32,13 +34,26 @@ ROW_BY_ROW = [
 ]
 
 
+def assert_compiled(df, capsys):
+    """No lambda, which Spark interprets, and no method so long that the JVM interprets it."""
+    assert "lambdafunction" not in df._jdf.queryExecution().optimizedPlan().toJSON().lower()
+    df.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LONGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("query", ROW_BY_ROW)
 def test_applying_a_fitted_step_is_compiled_code_without_shuffle_or_python(spark, configure, capsys, query):
     configure("spark.sql.adaptive.enabled", "false")
     df = query(spark, data_dir("sf0.001"))
     assert not re.search(r"\bExchange|Python|InArrow|Cartesian|NestedLoop", physical_plan(df))
-    df.explain("codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LONGEST_COMPILED_METHOD
+    assert_compiled(df, capsys)
+
+
+def test_lines_are_parsed_in_compiled_code(spark, configure, capsys, tmp_path):
+    configure("spark.sql.adaptive.enabled", "false")
+    (tmp_path / "feed.csv").write_text(csv_text(transactions(1)))
+    assert_compiled(scan_csv(spark, str(tmp_path)), capsys)
+    assert_compiled(keep_datable(as_feed(read_csv(spark.read, str(tmp_path)))), capsys)
 
 
 @pytest.mark.parametrize("query", [outliers.roc_auc, features.with_synthetic_frauds, anomalies.iforest_per_batch])

@@ -5,9 +5,12 @@ calls into the JVM, which is a large share of a micro-batch's time budget; the s
 """
 
 from collections.abc import Iterable
+from itertools import batched
 
 NULL_DOUBLE = "double(NULL)"
 
+_ELEMENTS_PER_METHOD = 10
+
 
 def name(column: str) -> str:
     """A column name, quoted."""
@@ -24,6 +27,16 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def long_array(elements: Iterable[str]) -> str:
+    """``array`` for elements whose generated code is together too long for the JVM to compile as one method.
+
+    Spark moves an expression that occurs twice into a method of its own and evaluates it once, so each part of the
+    array is mentioned twice.
+    """
+    parts = map(array, batched(elements, _ELEMENTS_PER_METHOD))
+    return f"concat({', '.join(f'greatest({part}, {part})' for part in parts)})"
+
+
 def is_finite(column: str) -> str:
     """False for NaN and both infinities, null for null."""
     return f"abs({name(column)}) < double('inf')"

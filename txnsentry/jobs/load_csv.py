@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsentry.errors import InputError
 from txnsentry.operators.cleaning import IS_TRAINABLE
 from txnsentry.operators.evaluation import tallies
-from txnsentry.operators.frames import cached, stack
+from txnsentry.operators.frames import cached, small_frame, stack
 from txnsentry.schema import AMOUNT, COLUMNS, LABEL, TRANSACTION_SCHEMA
+from txnsentry.sources import files
 from txnsentry.sources.csv_files import FILE, LINE, file_name, watch_lines
 from txnsentry.streaming.setup import StreamSetup
 from txnsentry.streaming.sinks import append_once
@@ -25,10 +27,14 @@ def load_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load the files of ``folder`` that no earlier run has loaded, and return one row of figures per file.
 
     Complete lines go to the table ``<output>/transactions`` and all others, as text, to ``<output>/rejected``.
-    Files are known by name, so loading one again doubles nothing.
+    Files are known by their path below ``folder``, so loading one again doubles nothing; an output therefore belongs
+    to one folder. A file that Spark hides, its name starting with '_' or '.', is not read and has null figures.
     """
     setup = StreamSetup(spark, output, f"{output}/_state")
-    lines = watch_lines(spark, folder, COLUMNS, None, fileNameOnly=True, maxBytesPerTrigger=_BYTES_PER_STEP)
+    lines = watch_lines(spark, folder, COLUMNS, None, maxBytesPerTrigger=_BYTES_PER_STEP)
+    source = files.full_path(spark, folder)
+    if (loaded_before := setup.decide_once("source", lambda: source)) != source:
+        raise InputError(f"{output} holds the files of {loaded_before}; choose another output for {folder}")
     lines = lines.withColumn("is_complete", F.expr(f"({IS_TRAINABLE}) IS TRUE"))
 
     def sort_out(new_lines: DataFrame, step: int) -> None:
@@ -39,16 +45,18 @@ def load_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     def account() -> DataFrame:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
         parts = {
-            "listed": listing.select(file_name().alias(FILE)),
+            "listed": listing.select(file_name(spark, folder).alias(FILE)),
             "loaded": setup.reader(LOADED, LOADED_SCHEMA)().select(FILE, AMOUNT, LABEL),
             "rejected": setup.reader(REJECTED, REJECTED_SCHEMA)().select(FILE),
         }
-        return stack(parts, "fate").groupBy(FILE).agg(
+        figures = stack(parts, "fate").groupBy(FILE).agg(
             F.expr("count_if(fate = 'loaded') AS n_loaded"),
             F.expr("count_if(fate = 'rejected') AS n_rejected"),
             *tallies("n_fraud"),
             F.sum(AMOUNT).alias("amount_sum"),
         )
+        unread = small_frame(spark, zip(files.hidden_files(spark, folder, ".csv")), f"{FILE} string")
+        return figures.unionByName(unread, allowMissingColumns=True)
 
     job = setup.for_each(lines.withColumn(LINE, F.expr(f"if(is_complete, NULL, {LINE})")), sort_out, account)
     job.catch_up()

@@ -97,9 +97,10 @@ class ScaledBatches:
             F.expr(f"{_per_feature('max({0}) - min({0})', features)} AS _span"),
         )
         facts = GroupFacts.of(ranges, BATCH, BATCH_SIZE, expect_few)
-        # Written out per feature, this would generate a method too long for the JVM to compile.
-        offsets = f"zip_with({_per_feature('{0}', features)}, _low, (value, low) -> value - low)"
-        scaled = f"zip_with({offsets}, _span, (above, span) -> if(span = 0, {sql.double(MID_RANGE)}, above / span))"
+        scaled = sql.long_array(
+            f"coalesce(try_divide({sql.name(name)} - get(_low, {place}), get(_span, {place})), {sql.double(MID_RANGE)})"
+            for place, name in enumerate(features)
+        )
         return cls(facts.attach(df).selectExpr("* EXCEPT (_low, _span)", f"{scaled} AS {VECTOR}"), facts.largest)
 
 

@@ -1,39 +1,43 @@
 """Headed CSV files of transactions, read as a table or watched as a stream.
 
-Spark's reader splits the files and skips headers and blank lines; the declared columns are then taken from each
-line by position. Left to itself the reader would accept '2d' as a number, fail on a line of very many cells, and
-not give up the text of a line that has to be set aside.
+Spark's text source splits the files into lines, and the declared columns are taken from each line by position. Its
+CSV reader would accept '2d' as a number, fail on a line of very many cells, pass over lines of control characters,
+take the first transaction for the header after a blank line, and not give up the text of a line that is set aside.
 """
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from txnsentry.errors import InputError, require_columns
+from txnsentry.errors import InputError
 from txnsentry.functions import sql
-from txnsentry.functions.numbers import INFINITY, NOT_A_NUMBER, number_in
-from txnsentry.operators.cleaning import IS_LABELLED, keep_trainable
-from txnsentry.schema import BATCH, COLUMNS, CSV_HEADERS, ID, LABEL, MEASURES
+from txnsentry.functions.numbers import INFINITY, NOT_A_NUMBER, NUMBER
+from txnsentry.operators.cleaning import IS_LABELLED, feature_columns, keep_trainable
+from txnsentry.schema import BATCH, COLUMNS, ID, LABEL, MEASURES
 from txnsentry.sources import files
 
+log = logging.getLogger(__name__)
+
 FILE = "file_name"
-PATH = "file_path"
 LINE = "line_text"
 
-# With no quoting, and a separator that Unicode bars from text, the reader hands over each line as one cell.
-_WHOLE_LINES = {"header": True, "quote": "", "sep": chr(0xFFFF), "recursiveFileLookup": True}
+# A file directly in the folder that is named by this prefix and a number, as in 'feed_12.csv', is that batch.
+BATCH_PREFIX = "feed_"
 
-# Where a path may state its batch: as a folder such as 'chunk_id=12', or at the end of a name such as 'feed_12.csv'.
-_BATCH_IN_FOLDER = r"/(?:batch|chunk)_id=(-?[0-9]+)/[^/]*$"
-_BATCH_IN_NAME = r"[/_](0|[1-9][0-9]*)\.csv[^/]*$"
+# All files in a folder such as 'chunk_id=12' are that batch together.
+_BATCH_IN_FOLDER = r"(?:^|/)(?:batch|chunk)_id=(-?[0-9]+)/[^/]*$"
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and the 31 columns of every data line. Whatever is no finite number, or no label, is null."""
-    label = f"if({IS_LABELLED}, {LABEL}, NULL) AS {LABEL}"
-    return read_csv(spark.read, folder, finite_only=True).selectExpr(FILE, *MEASURES, label)
+    measures = [f"{sql.finite_or_null(column)} AS {column}" for column in MEASURES]
+    return read_csv(spark.read, folder).selectExpr(FILE, *measures, f"if({IS_LABELLED}, {LABEL}, NULL) AS {LABEL}")
 
 
 def watch_csv(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
@@ -41,22 +45,33 @@ def watch_csv(spark: SparkSession, folder: str, files_per_trigger: int | None =
     return keep_trainable(watch_lines(spark, folder, COLUMNS, files_per_trigger)).select(FILE, *COLUMNS)
 
 
-def watch_feed(spark: SparkSession, folder: str, layout: Sequence[str], files_per_trigger: int | None = 1) -> DataFrame:
+def watch_feed(
+    spark: SparkSession,
+    folder: str,
+    layout: Sequence[str],
+    files_per_trigger: int | None = 1,
+    batch_prefix: str = BATCH_PREFIX,
+) -> DataFrame:
     """A stream of all data lines as feed rows. ``layout`` lists a file's columns."""
-    require_columns(layout, COLUMNS)
-    return as_feed(watch_lines(spark, folder, layout, files_per_trigger))
+    return as_feed(watch_lines(spark, folder, layout, files_per_trigger), batch_prefix)
 
 
-def as_feed(lines: DataFrame) -> DataFrame:
-    """The result of ``read_csv`` as feed rows. Each file is one batch, unless it has a ``batch_id`` column.
+def as_feed(lines: DataFrame, batch_prefix: str = BATCH_PREFIX) -> DataFrame:
+    """The result of ``read_csv`` as feed rows. Each file is one batch, unless a column or its folder says otherwise.
 
-    A batch is numbered as its path says, or else by a hash of the path. Lines without a ``txn_id`` get a hash of
-    their path and text. Both come out the same when a file is read again after a restart.
+    A file named by ``batch_prefix`` and a number is that batch. Any other is numbered by a hash of its path, so that
+    'eu_1.csv' and 'us_1.csv' stay apart. Lines without a ``txn_id`` get a hash of their path and text. Both come out
+    the same when a file is read again after a restart. Without a label column, all labels are null.
     """
     own_id, own_batch = ([column] if column in lines.columns else [] for column in (ID, BATCH))
-    stated = [F.regexp_extract(PATH, pattern, 1).try_cast("bigint") for pattern in (_BATCH_IN_FOLDER, _BATCH_IN_NAME)]
-    txn_id, batch_id = F.coalesce(*own_id, F.xxhash64(PATH, LINE)), F.coalesce(*own_batch, *stated, F.xxhash64(PATH))
-    return lines.select(txn_id.alias(ID), batch_id.alias(BATCH), *COLUMNS)
+    patterns = (_BATCH_IN_FOLDER, rf"\A{re.escape(batch_prefix)}(0|[1-9][0-9]*)\.csv\z")
+    stated = [F.regexp_extract(FILE, pattern, 1).try_cast("bigint") for pattern in patterns]
+    return lines.select(
+        F.coalesce(*own_id, F.xxhash64(FILE, LINE)).alias(ID),
+        F.coalesce(*own_batch, *stated, F.xxhash64(FILE)).alias(BATCH),
+        *map(sql.name, feature_columns(lines, [FILE, LINE, LABEL])),
+        F.col(LABEL) if LABEL in lines.columns else F.lit(None).cast("int").alias(LABEL),
+    )
 
 
 def watch_lines(
@@ -73,42 +88,55 @@ def watch_lines(
     return read_csv(spark.readStream.options(maxFileAge="36500d", **options), folder, layout)
 
 
-def read_csv(
-    reader: DataFrameReader | DataStreamReader, folder: str, layout: Sequence[str] = COLUMNS, finite_only: bool = False
-) -> DataFrame:
-    """Every line that is neither a file's header nor blank, for files whose columns ``layout`` lists.
+def read_csv(reader: DataFrameReader | DataStreamReader, folder: str, layout: Sequence[str] = COLUMNS) -> DataFrame:
+    """Every line that is neither a file's first nor empty or only spaces, for files whose columns ``layout`` lists.
 
-    Beside ``file_name``, ``file_path`` and ``line_text`` come the transaction columns, typed as in a table. NaN and
-    infinities are kept unless ``finite_only`` is set. Missing and unreadable cells are null; extra ones are ignored.
+    Beside ``file_name``, the path below ``folder``, and ``line_text`` come those columns, typed as in a table. NaN
+    and infinities are kept. Missing and unreadable cells are null; extra ones are ignored. Files that Spark hides
+    are named in a warning.
     """
-    # Naming the one column after the expected header makes Spark warn about just the files that have another.
-    header = ",".join(CSV_HEADERS.get(column, column) for column in layout)
-    lines = reader.schema(f"{sql.name(header)} string").options(**_WHOLE_LINES).csv(folder)
-    text, path = F.col(sql.name(header)), F.col("_metadata.file_path")
-    return _with_cells(lines.select(file_name().alias(FILE), path.alias(PATH), text.alias(LINE)), layout, finite_only)
-
-
-def file_name() -> Column:
-    """The name of the file a row was read from. Spark reports it as part of a URI, in which '+' stands for itself."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-
-
-def _with_cells(lines: DataFrame, layout: Sequence[str], finite_only: bool) -> DataFrame:
+    text = reader.text(folder, recursiveFileLookup=True)
+    spark = text.sparkSession
+    if hidden := files.hidden_files(spark, folder, ".csv"):
+        log.warning("these files in %s are not read while their names start with '_' or '.': %s", folder, hidden)
+    # Only a file's first split starts with its header.
+    headed = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS headed_file")
+    lines = _with_cells(text.select(file_name(spark, folder).alias(FILE), F.col("value").alias(LINE), headed), layout)
+    # Dropping headers last also keeps later filters from being merged into the parsing, which would repeat it.
+    return lines.mapInArrow(_without_headers, lines.drop("headed_file").schema).where(f"trim({LINE}) != ''")
+
+
+def file_name(spark: SparkSession, folder: str) -> Column:
+    """The path below ``folder`` of the file that a row was read from, or its name if ``folder`` is that very file."""
+    to_folder = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{0,{files.depth_of(spark, folder)}}}/"
+    # Spark reports the path as a URI, in which '+' stands for itself.
+    return F.expr(f"url_decode(replace(regexp_replace(_metadata.file_path, r'{to_folder}', ''), '+', '%2B'))")
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each headed split. A stream has no other way to tell where a row lies in its file."""
+    previous = 0
+    for batch in batches:
+        headed = batch["headed_file"].to_numpy()
+        yield batch.drop_columns("headed_file").filter((headed == 0) | (headed == np.append(previous, headed[:-1])))
+        previous = headed[-1]
+
+
+def _with_cells(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     # A wholly quoted cell loses its quotes. If it holds a comma or a quote it is no number, and is emptied.
-    unquote = rf"""regexp_replace({LINE}, r'(?<=^|,)"(?:([^",]*+)|(?:[^"]++|"")*+)"(?=,|\z)', '$1')"""
-    cells = f"""split(if(contains({LINE}, '"'), {unquote}, {LINE}), ',', {len(layout) + 1})"""
-    numbers = f"transform(_cells, cell -> {number_in('cell', INFINITY, NOT_A_NUMBER)})"
-    if finite_only:
-        numbers = f"transform({numbers}, number -> {sql.finite_or_null('number')})"
+    unquoted = rf"""regexp_replace({LINE}, r'(?<=^|,)"(?:([^",]*+)|(?:[^"]++|"")*+)"(?=,|\z)', '$1')"""
+    no_number = rf"(?<=^|,)(?![ \t]*+(?:{NUMBER}|{INFINITY}|{NOT_A_NUMBER})[ \t]*+(?:,|\z))[^,]++"
+    # In a line of just these characters, as nearly all are, a cast accepts exactly the numbers.
+    is_plain = rf"{LINE} RLIKE r'\A[-+.,0-9eE]*+\z'"
+    cells = f"split(if({is_plain}, {LINE}, regexp_replace({unquoted}, r'{no_number}', '')), ',', {len(layout) + 1})"
 
     def typed_cell(position: int, column: str) -> str:
         if column in (ID, BATCH):
             return f"try_cast(get(_cells, {position}) AS bigint)"
-        number = f"get(numbers, {position})"
+        number = f"get(_numbers, {position})"
         return sql.whole_or_null(number) if column == LABEL else number
 
-    known = (ID, BATCH, *COLUMNS)
-    wanted = [f"{typed_cell(position, name)} AS {name}" for position, name in enumerate(layout) if name in known]
-    # Filters are not pushed through a generator. Without one, each test of a column would parse the line again.
-    row = f"inline(transform(array({numbers}), numbers -> struct({', '.join(wanted)})))"
-    return lines.selectExpr("*", f"{cells} AS _cells").selectExpr(*lines.columns, row)
+    split = lines.withColumn("_cells", F.expr(cells))
+    parsed = split.withColumn("_numbers", F.expr("try_cast(_cells AS array<double>)"))
+    typed = [f"{typed_cell(position, column)} AS {sql.name(column)}" for position, column in enumerate(layout)]
+    return parsed.selectExpr(*lines.columns, *typed)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,9 @@ from txnsentry.errors import InputError
 # Every saved model has this document in its folder. It is written last, so it marks the save as complete.
 MODEL_FILE = "model.json"
 
+# The folders that this run has made and may remove again. Nothing else is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -29,6 +33,51 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that a path with wildcards names."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def hidden_files(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """The paths below ``folder`` of files with this ending that Spark never reads, as they start with '_' or '.'."""
+    levels = takewhile(lambda level: matches_anything(spark, f"{level}/*"), (folder + "/*" * n for n in count()))
+    found = [(depth, path) for depth, at in enumerate(levels) for path in matching(spark, f"{at}/[_.]*{ending}")]
+    return ["/".join(path.split("/")[-1 - depth :]) for depth, path in found]
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """The one spelling of a location, with its scheme and from the root."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def depth_of(spark: SparkSession, location: str) -> int:
+    """How many names lead from the root to a location."""
+    return _locate(spark, full_path(spark, location))[1].depth()
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at or below a location, which need not exist."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
+def claim_if_new(spark: SparkSession, folder: str) -> None:
+    """Note that this run is about to make ``folder``. One that is there already stays somebody else's."""
+    if not exists(spark, folder):
+        _made_in_this_run.add(full_path(spark, folder))
+
+
+def remove_if_claimed(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run made it, and say whether it did."""
+    if (claimed := full_path(spark, folder)) not in _made_in_this_run:
+        return False
+    _made_in_this_run.remove(claimed)
+    file_system, path = _locate(spark, claimed)
+    return file_system.delete(path, True)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     file_system, path = _locate(spark, location)
@@ -58,17 +107,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Store a small document. Wherever the application stops, no half-written one is left at ``location``."""
-    file_system, path = _locate(spark, location)
-    _, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    file_system, path = _locate(spark, draft)
+    stream = file_system.create(path)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
+    publish_file(spark, draft, location)
+
+
+def publish_file(spark: SparkSession, draft: str, location: str) -> None:
+    """Make a finished file the new edition of ``location`` in one step."""
+    file_system, path = _locate(spark, location)
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, draft, path, options)
+    hadoop.FileUtil.rename(file_system, _locate(spark, draft)[1], path, options)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

@@ -9,7 +9,7 @@ from txnsentry.errors import InputError, require_columns
 from txnsentry.functions import sql
 from txnsentry.functions.numbers import INFINITY, NOT_A_NUMBER, number_in
 from txnsentry.operators.groups import with_row_ids
-from txnsentry.schema import BATCH, COLUMNS, CSV_HEADERS, ID, LABEL, MEASURES
+from txnsentry.schema import BATCH, COLUMNS, CSV_HEADERS, ID, LABEL, TIME
 from txnsentry.sources import files
 from txnsentry.sources.csv_files import as_feed, read_csv
 from txnsentry.workspace import materialize
@@ -17,22 +17,33 @@ from txnsentry.workspace import materialize
 _COLUMN_BY_HEADER = {header.lower(): column for column, header in CSV_HEADERS.items()}
 
 
-def load_transactions(spark: SparkSession, source: str | DataFrame, labelled: bool = True) -> DataFrame:
-    """``txn_id`` and the 31 typed columns of headed CSV files, a Parquet table, a catalog table or a DataFrame.
+def load_transactions(spark: SparkSession, source: str | DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """``txn_id`` and the typed ``columns`` of headed CSV files, a Parquet table, a catalog table or a DataFrame.
 
-    Columns are found by name, spelled as in a table or as in a CSV header; the label may be absent if ``labelled``
-    is false. Text is parsed once and kept, since jobs scan their input many times. Rows get ids if they have none;
-    ids that they do have must be distinct.
+    Columns are found by name, spelled as in a table or as in a CSV header. Text is parsed once and kept, since jobs
+    scan their input many times. Rows get ids if they have none; ids that a history does have must be distinct.
     """
-    df, is_csv = _open(spark, source, COLUMNS if labelled else MEASURES)
+    df, is_csv = _open(spark, source, columns)
     if is_csv:
         df = read_csv(spark.read, source, df.columns)
     types = dict(df.dtypes)
-    columns = [f"{_typed(column, types.get(column))} AS {column}" for column in COLUMNS]
+    typed = [_typed(column, types[column]) for column in columns]
     if ID not in types:
-        return with_row_ids(df.selectExpr(*columns)).select(ID, *COLUMNS)
-    transactions = df.selectExpr(f"bigint({ID}) AS {ID}", *columns)
-    return materialize(transactions) if is_csv or "string" in map(types.get, COLUMNS) else transactions
+        return with_row_ids(df.selectExpr(*typed)).select(ID, *map(sql.name, columns))
+    transactions = df.selectExpr(_typed(ID, types[ID]), *typed)
+    return materialize(transactions) if is_csv or "string" in map(types.get, columns) else transactions
+
+
+def load_history(
+    spark: SparkSession, source: str | DataFrame, features: Sequence[str] | None, fenced: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """A history with a user's own columns, and its features: by default all columns but ids, time and label."""
+    layout = layout_of(spark, source)
+    features = list(features or [column for column in layout if column not in (ID, BATCH, TIME, LABEL)])
+    if not features or not fenced:
+        raise InputError("at least one column must be a feature, and at least one must be fenced")
+    wanted = dict.fromkeys([*{TIME}.intersection(layout), *features, *fenced, LABEL])
+    return load_transactions(spark, source, list(wanted)), features
 
 
 def load_feed(spark: SparkSession, source: str | DataFrame) -> DataFrame:
@@ -42,22 +53,22 @@ def load_feed(spark: SparkSession, source: str | DataFrame) -> DataFrame:
         return materialize(as_feed(read_csv(spark.read, source, df.columns)))
     require_columns(df.columns, (ID, BATCH))
     types = dict(df.dtypes)
-    keys = [f"bigint({key}) AS {key}" for key in (ID, BATCH)]
-    return df.selectExpr(*keys, *[f"{_typed(column, types[column])} AS {column}" for column in COLUMNS])
+    return df.selectExpr(*[_typed(column, types[column]) for column in (ID, BATCH, *COLUMNS)])
 
 
-def _typed(column: str, stored_as: str | None) -> str:
-    if stored_as is None:
-        return "int(NULL)"
-    number = number_in(column, INFINITY, NOT_A_NUMBER) if stored_as == "string" else f"double({column})"
+def _typed(column: str, stored_as: str) -> str:
+    name = sql.name(column)
+    if column in (ID, BATCH):
+        return f"bigint({name}) AS {name}"
+    number = number_in(column, INFINITY, NOT_A_NUMBER) if stored_as == "string" else f"double({name})"
     if column != LABEL:
-        return number
-    return LABEL if stored_as == "int" else sql.whole_or_null(number)
+        return f"{number} AS {name}"
+    return name if stored_as == "int" else f"{sql.whole_or_null(number)} AS {name}"
 
 
 def layout_of(spark: SparkSession, source: str | DataFrame) -> list[str]:
-    """The columns that the source itself has, in its order."""
-    return _open(spark, source, COLUMNS)[0].columns
+    """The columns that the source itself has, in its order and in lower case."""
+    return _open(spark, source, ())[0].columns
 
 
 def _open(spark: SparkSession, source: str | DataFrame, needed: Sequence[str]) -> tuple[DataFrame, bool]:
