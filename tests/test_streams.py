@@ -4,14 +4,19 @@ from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import HEADER, csv_text, frame, rows, transactions
+from tests.helpers import HEADER, NAN, csv_text, frame, rows, transactions
 from txnsentry.detectors.live import LiveDetectors
+from txnsentry.detectors.shift_monitor import Baseline
 from txnsentry.errors import InputError
 from txnsentry.schema import COLUMNS, FEED_SCHEMA
+from txnsentry.sources import files
 from txnsentry.sources.csv_files import watch_csv, watch_feed
+from txnsentry.sources.stream_tables import TableState, compact
 from txnsentry.streaming import monitoring, scoring, sinks
 from txnsentry.streaming.latency import latency_report, time_micro_batches
 from txnsentry.streaming.setup import StreamSetup
@@ -144,6 +149,64 @@ def test_a_stop_in_the_middle_of_a_merge_loses_no_point(site, monkeypatch):
     assert caught_up(site.job(STREAMS["latest points"]), "txn_id") == [(0,), (2,), (3,), (10,)]
 
 
+def test_the_rows_written_by_upserts_stay_in_proportion_to_the_feed(spark, site, monkeypatch):
+    n_written, remove = [], files.remove_if_claimed
+
+    def count_and_remove(session, folder):
+        n_written.append(pq.read_table(folder).num_rows)
+        return remove(session, folder)
+
+    monkeypatch.setattr(files, "remove_if_claimed", count_and_remove)
+    table = site.setup().table("points")
+    for batch in range(12):
+        columns = [f"{batch}L AS batch_id", "'IQR' AS approach", f"timestamp_seconds(12 * id + {batch}) AS point_time"]
+        fields = [f"sin(id + {batch} / 12) AS {name}" for name in ("amount", "class_label", "is_anomaly")]
+        sinks.upsert_once(spark.range(2000).selectExpr("id AS txn_id", *columns, *fields), table, batch)
+    assert pq.read_table(table).num_rows == 24_000 and 0 < sum(n_written) < 2 * 24_000
+
+
+def test_a_stream_resumes_into_a_compacted_table_whenever_compaction_stopped(spark, site, monkeypatch):
+    job, table = site.job(partial(scoring.fence_point_stream, anchor=ANCHOR)), site.folder / "output/points"
+    for batch in range(2):
+        site.deliver(transactions(5, batch_id=batch) * 2)
+        stored = caught_up(job)
+    for owner, step in ((files, "move"), (TableState, "save"), (files, "remove_if_claimed")):
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(owner, step, None)
+            compact(spark, str(table))
+        assert rows(job.result()) == stored
+    site.forget_last_commit()
+    assert caught_up(job) == stored
+    site.deliver(transactions(3, batch_id=2))
+    stored = caught_up(job)
+    assert compact(spark, str(table)).isEmpty() and rows(job.result()) == stored and len(stored) == 23
+    assert len(list(table.glob("micro_batch=*"))) == len(list(table.glob("micro_batch=*/*.parquet"))) == 1
+
+
+def test_compaction_removes_no_folder_that_another_run_wrote(spark, site):
+    table = site.folder / "output/rows"
+    spark.range(1000).write.parquet(str(table / "micro_batch=0"))
+    assert rows(compact(spark, str(table), target_file_bytes=3000)) == [(str(table / "micro_batch=0"),)]
+    assert (table / "micro_batch=0").exists() and len(list(table.glob("micro_batch=-1/*.parquet"))) > 1
+    assert site.setup().reader("rows", "id bigint")().count() == 1000
+    with pytest.raises(InputError, match="no table of micro-batches"):
+        compact(spark, str(site.folder))
+
+
+def test_the_drift_monitor_keeps_its_baseline_and_doubles_nothing(spark, site):
+    history = frame(spark, transactions(400, v28=None))
+    StreamSetup(spark, site.setup().output, site.setup().state, history).baseline()
+    shifted = [row | {"v1": row["v1"] + 2, "v2": NAN} for row in transactions(100, seed=1, batch_id=4)]
+    site.deliver(shifted)
+    job = site.job(monitoring.drift_stream)
+    once = caught_up(job)
+    site.forget_last_commit()
+    assert caught_up(job) == once and len(once) == 29 and site.setup().baseline() == Baseline.fit(history)
+    found = job.result().toPandas().set_index("column_name")
+    assert list(found.index[found.is_shifted.eq(True)]) == ["v1"]
+    assert sorted(found.index[np.isnan(found.distance)]) == ["v2", "v28"]
+
+
 def test_a_stream_cannot_take_over_the_output_of_another(spark, site):
     other = StreamSetup(spark, str(site.folder / "other-output"), str(site.folder / "other-state"))
     for state in (other.state, str(site.folder / "new-state")):
@@ -166,11 +229,12 @@ def test_csv_files_are_taken_one_at_a_time_and_only_once(spark, site):
 def test_every_file_is_a_batch_of_its_own(spark, site):
     landing = site.folder / "landing"
     (landing / "chunk_id=3").mkdir()
-    for time_s, name in enumerate(["feed_12.csv", "chunk_id=3/part-0.csv", "feed_12 (1).csv", "unnumbered.csv"]):
+    names = ["feed_12.csv", "chunk_id=3/part-0.csv", "feed_12 (1).csv", "unnumbered.csv", "eu_12.csv", "us_12.csv"]
+    for time_s, name in enumerate(names):
         (landing / name).write_text(csv_text(transactions(1, time_s=time_s)))
     job = site.setup().append(watch_feed(spark, str(landing), COLUMNS, files_per_trigger=None), "rows")
     _, batches, ids = zip(*caught_up(job, "time_s", "batch_id", "txn_id"))
-    assert batches[:2] == (12, 3) and len(set(batches)) == len(set(ids)) == 4
+    assert batches[:2] == (12, 3) and len(set(batches)) == len(set(ids)) == 6
 
 
 def test_the_cold_start_is_kept_out_of_the_percentiles(spark):

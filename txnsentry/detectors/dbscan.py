@@ -131,7 +131,8 @@ class Dbscan:
         cells = Cells.fit(points.where("NOT is_dense"), self.sizes, radius / 2)
         roles = points.selectExpr(POINT, VECTOR, "weight", "NOT is_dense AS is_query", "true AS is_candidate")
         schema = f"{POINT} bigint, weight bigint, neighbour bigint, neighbour_weight bigint"
-        return compare_in_rounds(cells.place(roles, radius / 2), neighbours_in_tile, schema, self.sizes, self._cores_among)
+        placed = cells.place(roles, radius / 2)
+        return compare_in_rounds(placed, neighbours_in_tile, schema, self.sizes, self._cores_among)
 
     def _link(self, cores: DataFrame) -> DataFrame:
         """``point`` and ``cluster_id`` of every core point."""

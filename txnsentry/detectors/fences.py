@@ -69,6 +69,11 @@ class Fences:
                 fences.append(Fence(feature, 0))
         return cls(tuple(fences))
 
+    @property
+    def features(self) -> list[str]:
+        """The guarded columns."""
+        return [fence.feature for fence in self.fences]
+
     def is_outlier(self) -> Column:
         """True if any column is outside; otherwise null if any is null, and false if all are inside."""
         return F.expr(" OR ".join(fence.outside() for fence in self.fences))

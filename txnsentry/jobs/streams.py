@@ -5,8 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnsentry.errors import require_columns
 from txnsentry.functions.clock import anchor_for_run
-from txnsentry.sources.csv_files import watch_feed
+from txnsentry.schema import COLUMNS
+from txnsentry.sources.csv_files import BATCH_PREFIX, watch_feed
 from txnsentry.streaming import monitoring, scoring
 from txnsentry.streaming.setup import StreamJob, StreamSetup
 
@@ -18,6 +20,7 @@ _PLAIN_STREAMS = {
     "cascade": scoring.cascade_stream,
     "value-counts": monitoring.value_count_stream,
     "comparison": monitoring.comparison_stream,
+    "drift": monitoring.drift_stream,
 }
 _DATED_STREAMS = {
     "fence-points": scoring.fence_point_stream,
@@ -37,11 +40,13 @@ def open_stream(
     *,
     feed_layout: Sequence[str] | None = None,
     files_per_trigger: int | None = 1,
+    batch_prefix: str = BATCH_PREFIX,
     anchor: datetime | None = None,
 ) -> StreamJob:
     """The stream of one of ``STREAM_KINDS``. The other arguments are those of ``score_live_feed``."""
     setup = StreamSetup(spark, output, state, history)
-    feed = watch_feed(spark, feed_folder, feed_layout or setup.history_layout(), files_per_trigger)
+    feed = watch_feed(spark, feed_folder, feed_layout or setup.history_layout(), files_per_trigger, batch_prefix)
+    require_columns(feed.columns, COLUMNS)
     if kind in _DATED_STREAMS:
         return _DATED_STREAMS[kind](feed, setup, anchor or anchor_for_run())
     return _PLAIN_STREAMS[kind](feed, setup)

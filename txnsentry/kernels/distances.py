@@ -29,7 +29,9 @@ def pairs_within(queries: np.ndarray, candidates: np.ndarray, radius: float) ->
         yield start + rows[near], columns[near]
 
 
-def some_within(queries: np.ndarray, candidates: np.ndarray, radius: float, enough: int) -> tuple[np.ndarray, np.ndarray]:
+def some_within(
+    queries: np.ndarray, candidates: np.ndarray, radius: float, enough: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Positions of pairs at most ``radius`` apart: per query ``enough`` of them, or all if it has fewer.
 
     Candidates are met in growing blocks, the most central first, since in many dimensions those are near the most

@@ -91,6 +91,11 @@ def stream_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, monitoring.comparison_stream)
 
 
+def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each arriving batch and feature, its distance from the history and whether that is more than chance."""
+    return _replay(spark, data_dir, monitoring.drift_stream)
+
+
 def stream_alarms_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the three live detectors flags and catches per batch, the forest keeping its trained scaling."""
     points = _replay(spark, data_dir, partial(scoring.live_stream, anchor=ANCHOR, forest_scaling=TRAINED_SCALING))

@@ -10,7 +10,8 @@ from txnsentry.operators.frames import small_frame
 from txnsentry.operators.points import POINT_SCHEMA, point_line
 from txnsentry.schema import APPROACH, BATCH
 from txnsentry.sources import files
-from txnsentry.sources.tables import read_stored, replace_partitions
+from txnsentry.sources.stream_tables import read_current
+from txnsentry.sources.tables import replace_partitions
 
 
 def write_points(points: DataFrame, table: str) -> None:
@@ -20,7 +21,7 @@ def write_points(points: DataFrame, table: str) -> None:
 
 def read_points(spark: SparkSession, table: str) -> DataFrame:
     """All stored points. Filters on batch or approach skip the other files."""
-    return read_stored(spark, table, POINT_SCHEMA)
+    return read_current(spark, table, POINT_SCHEMA)
 
 
 def write_line_protocol(points: DataFrame, folder: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.detectors.live import APPROACHES, LiveDetectors
+from txnsentry.detectors.shift_monitor import FINDINGS_SCHEMA
 from txnsentry.functions.clock import hour_start
 from txnsentry.operators.cleaning import drop_incomplete, is_complete, keep_datable, keep_finite, keep_labelled
 from txnsentry.operators.evaluation import CONFUSION, HITS, detector_hits, tallies, with_rates
@@ -15,7 +16,7 @@ from txnsentry.operators.groups import with_ordinal
 from txnsentry.operators.profiling import value_counts
 from txnsentry.schema import AMOUNT, APPROACH, BATCH, LABEL, VERDICT, typed
 from txnsentry.sources import files
-from txnsentry.streaming.scoring import BATCH_COUNTS, judge_by_fences
+from txnsentry.streaming.scoring import BATCH_COUNTS, judge_by_fences, reading_once
 from txnsentry.streaming.setup import StreamJob, StreamSetup
 from txnsentry.streaming.sinks import append_once, merge_once
 
@@ -23,6 +24,7 @@ TRANSACTIONS = "transactions"
 BATCH_LOG = "batch_log"
 HOURS = "hours"
 TOTALS = "totals"
+SHIFTS = "shifts"
 
 BATCH_COUNTS_SCHEMA = f"{BATCH} bigint, column_name string, column_value int, n_rows bigint, place int"
 _BATCH_LOG_SCHEMA = f"{BATCH} bigint, epoch_no bigint, n_rows bigint, n_kept bigint, n_dropped bigint, skipped boolean"
@@ -49,7 +51,7 @@ def intake_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
         append_once(entries, setup.table(BATCH_LOG), micro_batch)
         files.write_json(setup.spark, f"{first_numbers}/{micro_batch + 1}.json", first + entries.count())
 
-    return setup.for_each(feed, process, setup.reader(BATCH_LOG, _BATCH_LOG_SCHEMA))
+    return setup.for_each(feed, reading_once(process), setup.reader(BATCH_LOG, _BATCH_LOG_SCHEMA))
 
 
 def value_count_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
@@ -75,7 +77,12 @@ def timeline_stream(feed: DataFrame, setup: StreamSetup, anchor: datetime) -> St
     table = files.own_subfolder(setup.spark, setup.output, HOURS)
 
     def publish(all_hours: DataFrame, _micro_batch: int) -> None:
-        all_hours.hint("rebalance").write.mode("overwrite").parquet(table)
+        # The table is one small file that is swapped whole, so a dashboard never finds it empty or half written.
+        draft = files.own_subfolder(setup.spark, setup.state, "draft")
+        all_hours.repartition(1).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(draft)
+        [written] = files.matching(setup.spark, f"{draft}/part-*")
+        files.make_folder(setup.spark, table)
+        files.publish_file(setup.spark, written, f"{table}/{HOURS}.parquet")
 
     return setup.for_each(hours, publish, setup.reader(HOURS, hours.schema), mode="complete")
 
@@ -97,4 +104,14 @@ def comparison_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
     def result() -> DataFrame:
         return with_rates(with_every_key(read_totals(), product(APPROACHES), f"{APPROACH} string"))
 
-    return setup.for_each(keep_finite(feed), process, result)
+    return setup.for_each(keep_finite(feed), reading_once(process), result)
+
+
+def drift_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
+    """Per batch and feature, how far its values have moved from the history's, which shows when to fit anew."""
+    baseline = setup.baseline()
+
+    def process(placed: DataFrame, micro_batch: int) -> None:
+        append_once(baseline.compare(placed), setup.table(SHIFTS), micro_batch)
+
+    return setup.for_each(baseline.place(feed), process, setup.reader(SHIFTS, FINDINGS_SCHEMA))

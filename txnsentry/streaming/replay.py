@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.operators.quantiles import column_quantiles
-from txnsentry.schema import BATCH, COLUMNS, FEED_SCHEMA, ID
+from txnsentry.schema import BATCH
 from txnsentry.session import run_together
 from txnsentry.sources import files
 from txnsentry.sources.chunks import with_csv_headers
@@ -23,18 +23,19 @@ class FeedReplay:
     def __init__(self, feed: DataFrame, folder: str, as_csv: bool = False) -> None:
         self.spark, self.feed, self.as_csv = feed.sparkSession, feed, as_csv
         self.prepared, self.landing = f"{folder}/prepared", f"{folder}/landing"
+        self.layout = [column for column in feed.columns if column != BATCH]
         files.make_folder(self.spark, self.landing)
 
     def stream(self) -> DataFrame:
         """The stream of whatever has been delivered."""
         if self.as_csv:
-            return watch_feed(self.spark, self.landing, (ID, *COLUMNS), files_per_trigger=None)
-        return self.spark.readStream.schema(FEED_SCHEMA).parquet(self.landing, recursiveFileLookup=True)
+            return watch_feed(self.spark, self.landing, self.layout, files_per_trigger=None)
+        return self.spark.readStream.schema(self.feed.schema).parquet(self.landing, recursiveFileLookup=True)
 
     def prepare(self, last_batches: Sequence[int]) -> None:
         """Write out all deliveries in one pass. Each ends with one of ``last_batches``, and one more takes the rest."""
         delivery = F.expr(" + ".join(["0", *[f"int({BATCH} > {last})" for last in last_batches]]))
-        rows = self.feed.select(ID, BATCH, *COLUMNS, delivery.alias("delivery"))
+        rows = self.feed.withColumn("delivery", delivery)
         if self.as_csv:
             writer = with_csv_headers(rows.hint("rebalance", BATCH)).write.partitionBy("delivery", BATCH)
             writer.csv(self.prepared, header=True)

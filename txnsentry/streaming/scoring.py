@@ -4,7 +4,7 @@ Each takes a streaming ``feed`` with ``txn_id``, ``batch_id`` and the transactio
 batch need it to arrive whole; how many batches a micro-batch holds makes no difference to any result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,23 +14,16 @@ from txnsentry.detectors.adaptive import flag_per_batch, warm_up
 from txnsentry.detectors.classifiers import Cascade
 from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.live import BATCH_SCALING, LiveDetectors
-from txnsentry.functions.clock import SECONDS_PER_HOUR, unix_microseconds
-from txnsentry.operators.cleaning import drop_incomplete, keep_datable, keep_finite
-from txnsentry.operators.points import (
-    IQR,
-    ISOLATION_FOREST,
-    POINT_SCHEMA,
-    POINT_TIME,
-    RANDOM_FOREST,
-    latest_points,
-    to_points,
-)
+from txnsentry.errors import require_columns
+from txnsentry.operators.cleaning import drop_incomplete, keep_datable, keep_finite, required_columns
+from txnsentry.operators.frames import cached
+from txnsentry.operators.points import IQR, ISOLATION_FOREST, POINT_SCHEMA, RANDOM_FOREST, to_points
 from txnsentry.operators.profiling import value_counts
 from txnsentry.operators.scaling import ScaledBatches
-from txnsentry.schema import AMOUNT, APPROACH, BATCH, COLUMNS, ID, LABEL, SCORE, VECTOR, VERDICT
+from txnsentry.schema import AMOUNT, APPROACH, BATCH, ID, LABEL, SCORE, TIME, VECTOR, VERDICT
 from txnsentry.session import run_together
 from txnsentry.streaming.setup import StreamJob, StreamSetup
-from txnsentry.streaming.sinks import append_once, merge_once, read_appended
+from txnsentry.streaming.sinks import append_once, read_appended, upsert_once
 
 VERDICTS = "verdicts"
 POINTS = "points"
@@ -44,6 +37,16 @@ def judge_by_fences(rows: DataFrame, fences: Fences) -> DataFrame:
     return rows.withColumns({APPROACH: F.lit(IQR), VERDICT: fences.verdict()})
 
 
+def reading_once(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Cache each micro-batch for a ``process`` that passes over it more than once, so its files are parsed once."""
+
+    def process_cached(batches: DataFrame, micro_batch: int) -> None:
+        with cached(batches):
+            process(batches, micro_batch)
+
+    return process_cached
+
+
 def fence_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
     """Judge every complete row by fences frozen at start-up."""
     judged = judge_by_fences(drop_incomplete(feed), setup.fences())
@@ -64,7 +67,7 @@ def forest_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
         scaled = ScaledBatches.of(batches, forest.scaling.features, expect_few=True).rows
         append_once(_verdicts(forest.score(scaled, scaled[VECTOR]), RANDOM_FOREST), setup.table(VERDICTS), micro_batch)
 
-    return setup.for_each(keep_finite(feed), process, setup.reader(VERDICTS, _SCORED_SCHEMA))
+    return setup.for_each(keep_finite(feed), reading_once(process), setup.reader(VERDICTS, _SCORED_SCHEMA))
 
 
 def adaptive_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
@@ -76,7 +79,7 @@ def adaptive_stream(feed: DataFrame, setup: StreamSetup) -> StreamJob:
         stored = read_appended(batches.sparkSession, setup.table(VERDICTS), micro_batch, _SCORED_SCHEMA)
         append_once(value_counts(stored, [VERDICT, LABEL], [BATCH]), setup.table(BATCH_COUNTS), micro_batch)
 
-    return setup.for_each(keep_finite(feed), process, setup.reader(VERDICTS, _SCORED_SCHEMA))
+    return setup.for_each(keep_finite(feed), reading_once(process), setup.reader(VERDICTS, _SCORED_SCHEMA))
 
 
 def live_stream(
@@ -84,48 +87,43 @@ def live_stream(
     setup: StreamSetup,
     anchor: datetime,
     forest_scaling: str = BATCH_SCALING,
-    required: Sequence[str] = COLUMNS,
+    keep_unlabelled: bool = False,
 ) -> StreamJob:
     """Store three points per row: the verdicts of the fences, the random forest and the isolation forest.
 
-    Rows must be finite in the ``required`` columns. Leave the label out of them for a feed that has none yet.
+    Rows must be finite throughout, but for the label if ``keep_unlabelled`` is set.
     """
     start_up = [lambda: LiveDetectors(setup.fences(), setup.forest(), forest_scaling), lambda: warm_up(setup.spark)]
-    detectors, _ = run_together(setup.spark, start_up)
-    return _point_stream(keep_datable(feed, required), setup, anchor, detectors.judge)
+    (detectors, _), anchor = run_together(setup.spark, start_up), setup.anchor(anchor)
+    needed = [TIME, AMOUNT, LABEL, *detectors.forest.scaling.features, *detectors.fences.features]
+    require_columns(feed.columns, needed)
+    rows = feed.drop(*set(feed.columns).difference([ID, BATCH], needed))
 
+    def process(batches: DataFrame, micro_batch: int) -> None:
+        append_once(to_points(detectors.judge(batches), anchor), setup.table(POINTS), micro_batch)
 
-def fence_point_stream(feed: DataFrame, setup: StreamSetup, anchor: datetime) -> StreamJob:
-    """Store one point per row, with the verdict of the fences."""
-    fences = setup.fences()
-    return _point_stream(keep_datable(feed), setup, anchor, lambda rows: judge_by_fences(rows, fences))
-
+    clean = keep_datable(rows, required_columns(rows, keep_unlabelled))
+    return setup.for_each(clean, reading_once(process), setup.reader(POINTS, POINT_SCHEMA))
 
-def latest_point_stream(
-    feed: DataFrame, setup: StreamSetup, anchor: datetime, partition_seconds: int = SECONDS_PER_HOUR
-) -> StreamJob:
-    """Keep one fence verdict per point in time, a later write replacing an earlier one however late it comes.
 
-    The table is partitioned by time, and a micro-batch rewrites only the partitions that it has points for.
-    """
-    points = to_points(judge_by_fences(keep_datable(feed), setup.fences()), setup.anchor(anchor))
-    period = F.floor(unix_microseconds(POINT_TIME) / (partition_seconds * 1e6))
+def fence_point_stream(feed: DataFrame, setup: StreamSetup, anchor: datetime) -> StreamJob:
+    """Store one point per row, with the verdict of the fences."""
+    return _fence_points(feed, setup, anchor, append_once)
 
-    def process(updates: DataFrame, micro_batch: int) -> None:
-        merge_once(updates, setup.table(POINTS), "period", latest_points, f"{setup.state}/journal", micro_batch)
 
-    return setup.for_each(points.withColumn("period", period), process, setup.reader(POINTS, POINT_SCHEMA))
+def latest_point_stream(feed: DataFrame, setup: StreamSetup, anchor: datetime) -> StreamJob:
+    """Keep one fence verdict per point in time, a later write replacing an earlier one however late it comes."""
+    return _fence_points(feed, setup, anchor, upsert_once)
 
 
-def _point_stream(
-    rows: DataFrame, setup: StreamSetup, offered_anchor: datetime, judge: Callable[[DataFrame], DataFrame]
+def _fence_points(
+    feed: DataFrame, setup: StreamSetup, anchor: datetime, write: Callable[[DataFrame, str, int], None]
 ) -> StreamJob:
-    anchor = setup.anchor(offered_anchor)
-
-    def process(batches: DataFrame, micro_batch: int) -> None:
-        append_once(to_points(judge(batches), anchor), setup.table(POINTS), micro_batch)
+    def process(new_points: DataFrame, micro_batch: int) -> None:
+        write(new_points, setup.table(POINTS), micro_batch)
 
-    return setup.for_each(rows, process, setup.reader(POINTS, POINT_SCHEMA))
+    points = to_points(judge_by_fences(keep_datable(feed), setup.fences()), setup.anchor(anchor))
+    return setup.for_each(points, process, setup.reader(POINTS, POINT_SCHEMA))
 
 
 def _verdicts(scored: DataFrame, approach: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
@@ -14,12 +14,15 @@ from pyspark.sql.types import StructType
 
 from txnsentry.detectors.classifiers import HoldOut, RandomForest
 from txnsentry.detectors.fences import Fences
+from txnsentry.detectors.shift_monitor import Baseline
 from txnsentry.errors import InputError
 from txnsentry.functions.clock import naive_utc
+from txnsentry.operators.training import FitOptions
+from txnsentry.schema import FEATURES
 from txnsentry.session import run_together
 from txnsentry.sources import files
-from txnsentry.sources.tables import read_stored
-from txnsentry.sources.transactions import layout_of, load_transactions
+from txnsentry.sources.stream_tables import read_current
+from txnsentry.sources.transactions import layout_of, load_history
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +54,18 @@ class StreamSetup:
     there and does not open the history at all.
     """
 
-    def __init__(self, spark: SparkSession, output: str, state: str, history: str | DataFrame | None = None) -> None:
-        self.spark, self.output, self.state, self._history_source = spark, output, state, history
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        history: str | DataFrame | None = None,
+        options: FitOptions = FitOptions(FEATURES),
+    ) -> None:
+        self.spark, self.output, self.state = spark, output, state
+        self._history_source, self._options = history, options
         # Micro-batches are numbered from 0 for each new state, and would replace those of an earlier stream.
-        claim, identity = f"{output}/_stream.json", self._decide_once("identity", lambda: uuid.uuid4().hex)
+        claim, identity = f"{output}/_stream.json", self.decide_once("identity", lambda: uuid.uuid4().hex)
         if not files.exists(spark, claim):
             files.write_json(spark, claim, {"identity": identity, "state": state})
         elif (owner := files.read_json(spark, claim))["identity"] != identity:
@@ -65,16 +76,18 @@ class StreamSetup:
         return f"{self.state}/progress"
 
     @cached_property
-    def _history(self) -> DataFrame:
+    def _history(self) -> tuple[DataFrame, list[str]]:
+        """The past transactions, and which of their columns are features."""
         if self._history_source is None:
             raise InputError(f"no models are saved in {self.state}, so a history to fit them on is needed")
-        return load_transactions(self.spark, self._history_source)
+        return load_history(self.spark, self._history_source, self._options.features, self._options.fenced)
 
     def fences(self) -> Fences:
         """The fences of this stream, fitted on its first start."""
         folder = f"{self.state}/fences"
         if not self._is_saved(folder):
-            Fences.fit(self._history).save(self.spark, folder)
+            transactions, _ = self._history
+            Fences.fit(transactions, self._options.fenced).save(self.spark, folder)
         return Fences.load(self.spark, folder)
 
     def forest(self) -> RandomForest:
@@ -82,22 +95,27 @@ class StreamSetup:
         folder = f"{self.state}/random_forest"
         if self._is_saved(folder):
             return RandomForest.load(self.spark, folder)
-        hold_out = HoldOut.of(self._history)
-        forest = RandomForest.fit(hold_out.training())
+        hold_out = HoldOut.of(*self._history)
+        forest = RandomForest.fit(hold_out.training(), max_training_rows=self._options.max_training_rows)
         steps = [partial(hold_out.test, forest), partial(forest.save, self.spark, folder)]
         quality, _ = run_together(self.spark, steps)
         files.write_json(self.spark, f"{folder}/hold_out.json", quality)
         return forest
 
+    def baseline(self) -> Baseline:
+        """How the history's features are distributed, taken on the stream's first start."""
+        return Baseline(**self.decide_once("baseline", lambda: vars(Baseline.fit(*self._history))))
+
     def anchor(self, offered: datetime) -> datetime:
         """The moment of offset zero. The first one offered is kept, so a restart shifts no point."""
-        return datetime.fromisoformat(self._decide_once("anchor", naive_utc(offered).isoformat))
+        return datetime.fromisoformat(self.decide_once("anchor", naive_utc(offered).isoformat))
 
     def history_layout(self) -> list[str]:
         """The columns that the history itself has, in order, which by default the files of the feed have too."""
-        return self._decide_once("layout", partial(layout_of, self.spark, self._history_source))
+        return self.decide_once("layout", partial(layout_of, self.spark, self._history_source))
 
-    def _decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
+    def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """What ``decide`` gave on the stream's first start."""
         path = f"{self.state}/{name}.json"
         if not files.exists(self.spark, path):
             files.write_json(self.spark, path, decide())
@@ -114,7 +132,7 @@ class StreamSetup:
 
     def reader(self, name: str, schema: str | StructType) -> Callable[[], DataFrame]:
         """A function that reads one of the stream's tables as it is at that moment."""
-        return partial(read_stored, self.spark, self.table(name), schema)
+        return partial(read_current, self.spark, self.table(name), schema)
 
     def append(self, rows: DataFrame, name: str) -> StreamJob:
         """Append a stream of finished rows to a table. Spark's file sink makes each row visible exactly once."""
