@@ -2,13 +2,16 @@
 
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import HEADER, NAN, csv_text, frame, transactions
+from tests.helpers import HEADER, NAN, csv_text, frame, roc_area, transactions
 from txnsentry.cli import main
 from txnsentry.detectors.tuning import Grid
 from txnsentry.jobs.studies import classifier_study
+from txnsentry.jobs.train import oversample_history, search_forests
+from txnsentry.schema import COLUMNS, WATCHED
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +39,73 @@ def sizes(folder):
     return {table.name: len(pd.read_parquet(table)) for table in folder.glob("[!_.]*")}
 
 
+def assert_describes(card, verdicts):
+    """A report's row holds the confusion counts and ROC area of exactly these verdicts."""
+    cells = np.bincount(2 * verdicts.class_label + verdicts.is_anomaly, minlength=4)
+    assert [card.tn, card.fp, card.fn, card.tp] == list(cells)
+    assert card.auc == pytest.approx(roc_area(verdicts.class_label, verdicts.score), nan_ok=True)
+
+
+def own_columns(n_rows, n_fraud, seed):
+    """Transactions that lack most components, and in which only an extra column gives the frauds away."""
+    made = pd.DataFrame(transactions(n_rows, n_fraud, seed))
+    return made[["txn_id", "time_s", "v1", "amount", "class_label"]].assign(**{"Risk Score": made.v2 + made.v4})
+
+
+def test_jobs_take_features_and_fences_from_the_users_own_columns(spark, tmp_path, capsys):
+    history, inbox, models = tmp_path / "history.csv", tmp_path / "inbox", tmp_path / "models"
+    own_columns(300, 30, 0).to_csv(history, index=False)
+    inbox.mkdir()
+    own_columns(50, 5, 3).to_csv(inbox / "feed_1.csv", index=False)
+    assert run("fit", history, models, "--fenced", "risk score") == run("score", models, inbox, tmp_path) == 0
+    verdicts = pd.read_parquet(tmp_path / "verdicts").sort_values("txn_id")
+    assert list(verdicts.forest_flag) == [1] * 5 + [0] * 45 and verdicts.iqr_flag[:5].all()
+    assert json.loads((models / "random_forest/scaling.json").read_text())["features"] == ["v1", "amount", "risk score"]
+
+    watch = ("watch", history, inbox, tmp_path / "output", tmp_path / "state", "--once")
+    assert run(*watch, "--fenced", "risk score", "--forest-scaling", "trained") == 0
+    points = pd.read_parquet(tmp_path / "output/points").pivot(index="txn_id", columns="approach", values="is_anomaly")
+    assert list(points.IQR) == list(verdicts.iqr_flag) and list(points.RandomForest) == list(verdicts.forest_flag)
+
+    own_columns(5, 1, 0).drop(columns="v1").to_csv(tmp_path / "short.csv", index=False)
+    complaints = {
+        ("fit", history, models, "--fenced", ""): "must be fenced",
+        ("fit", history, models, "--fenced", "luck"): "missing column(s): luck",
+        ("score", models, tmp_path / "short.csv", tmp_path): "missing column(s): v1",
+        (*watch, "--no-feed-ids"): "missing column(s): risk score",
+    }
+    for arguments, complaint in complaints.items():
+        assert run(*arguments) == 2
+        assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["train-logistic", "train-forest", "tune-forest"])
+def test_training_stores_the_quality_of_its_verdicts(spark, history, tmp_path, command):
+    if command == "tune-forest":
+        search = search_forests(spark, str(history), str(tmp_path), Grid((1, 4), (1,), (16,))).toPandas()
+        assert pd.read_parquet(tmp_path / "tuned_forest").merge(search).is_best.item()
+    else:
+        assert run(command, history, tmp_path) == 0
+    verdicts, quality = pd.read_parquet(tmp_path / "verdicts"), pd.read_parquet(tmp_path / "quality").set_index("rows")
+    assert len(verdicts) == 300
+    assert_describes(quality.loc["all"], verdicts)
+    assert_describes(quality.loc["test"], verdicts[verdicts.side == "test"])
+
+
+def test_oversampling_stores_the_class_counts(spark, history, tmp_path):
+    n_drawn = oversample_history(spark, str(history), str(tmp_path)).where("class_label = 1").count()
+    counts = pd.read_parquet(tmp_path / "class_counts")
+    assert sorted(counts.itertuples(index=False)) == [("after", 270, n_drawn), ("before", 270, 31)]
+
+
 def test_saved_detectors_score_unlabelled_rows_in_a_later_job(history, tmp_path):
     new = [row | {"class_label": None} for row in transactions(50, 5, seed=3)]
     (tmp_path / "new.csv").write_text(csv_text(new, with_ids=True).replace(",Class", ""))
     assert run("fit", history, tmp_path / "models") == 0
     assert run("score", tmp_path / "models", tmp_path / "new.csv", tmp_path / "output") == 0
     verdicts = pd.read_parquet(tmp_path / "output/verdicts").set_index("txn_id").sort_index()
-    assert list(verdicts.random_forest_flag) == [1] * 5 + [0] * 45 and verdicts.iqr_flag[:5].all()
-    assert verdicts.isolation_forest_score.between(0, 1).all()
+    assert list(verdicts.forest_flag) == [1] * 5 + [0] * 45 and verdicts.iqr_flag[:5].all()
+    assert verdicts.iforest_score.between(0, 1).all()
 
 
 def test_unusable_history_gives_a_clear_error(spark, tmp_path, capsys):
@@ -76,7 +138,7 @@ def test_exported_chunks_can_be_watched(history, tmp_path):
     folders = [tmp_path / name for name in ("chunks", "output", "state")]
     watch = ("watch", history, *folders, "--once", "--keep-unlabelled")
     assert run(*watch, "--files-per-trigger", 3, "--anchor", "2030-05-01") == 0
-    (tmp_path / "chunks/late_7.csv").write_text(csv_text(transactions(5, class_label=None)))
+    (tmp_path / "chunks/feed_7.csv").write_text(csv_text(transactions(5, class_label=None)))
     assert run(*watch, "--shift", "7:0") == 0
     points = pd.read_parquet(tmp_path / "output/points").groupby("batch_id")
     assert points.size().to_dict() == {0: 600, 1: 600, 2: 420, 7: 15}
@@ -111,6 +173,15 @@ def test_outlier_study_writes_its_reports(history, tmp_path):
         "frauds": 31,
         "comparison": 2,
     }
+    source = pd.read_csv(history, header=0, names=COLUMNS)
+    summary = pd.read_parquet(tmp_path / "summary").set_index("column_name")
+    np.testing.assert_allclose(summary.loc[source.columns, ["mean", "stddev"]], source.agg(["mean", "std"]).T)
+    watched = source[list(WATCHED)]
+    fences = pd.read_parquet(tmp_path / "fences").set_index("feature").loc[watched.columns]
+    np.testing.assert_allclose(fences.q1, np.quantile(watched, 0.25, axis=0, method="inverted_cdf"))
+    is_outlier = ((watched < fences.lower_fence) | (watched > fences.upper_fence)).any(axis=1)
+    assert pd.read_parquet(tmp_path / "comparison").set_index("detector").n_flagged["iqr"] == is_outlier.sum()
+    assert pd.read_parquet(tmp_path / "frauds").caught.sum() == source.class_label[is_outlier].sum()
 
 
 def test_anomaly_study_writes_its_reports(history, tmp_path):
@@ -124,6 +195,10 @@ def test_anomaly_study_writes_its_reports(history, tmp_path):
         "comparison": 3,
     }
     assert set(pd.read_parquet(tmp_path / "summary_of_isolated").n_values) == {3}
+    verdicts = pd.read_parquet(tmp_path / "verdicts")
+    for row in pd.read_parquet(tmp_path / "comparison").itertuples():
+        flags = verdicts[row.detector]
+        assert (row.n_flagged, row.n_caught) == (flags.sum(), flags @ verdicts.class_label)
 
 
 def test_classifier_study_writes_its_reports(spark, tmp_path):
@@ -138,3 +213,7 @@ def test_classifier_study_writes_its_reports(spark, tmp_path):
         "hold_out": 4,
         "comparison": 4,
     }
+    verdicts = pd.read_parquet(tmp_path / "verdicts")
+    for report, judged in (("comparison", verdicts), ("hold_out", verdicts[verdicts.side == "test"])):
+        for card in pd.read_parquet(tmp_path / report).itertuples():
+            assert_describes(card, judged[judged.model == card.model])

@@ -51,32 +51,6 @@ def best_time_split_cost(history: pd.DataFrame) -> float:
     return np.square(points).sum() - gain.max()
 
 
-@checks(classification.classifier_study)
-def test_classifier_study_compares_four_models(found, folder):
-    history = with_outliers(folder, "txn_history", labelled=True)
-    assert sorted(found.model) == ["cascade", "forest", "logistic", "tuned_forest"]
-    for row in found.itertuples():
-        assert_confusion(row, history[history.outlier] if row.model == "cascade" else history)
-        assert row.auc >= 0.85
-
-
-@checks(classification.forest_grid_search)
-def test_grid_search_names_the_best_of_27_settings(found):
-    settings = ["num_trees", "max_depth", "max_bins"]
-    assert len(found.drop_duplicates(settings)) == len(found) == 27
-    np.testing.assert_allclose(found.mean_auc, found[["auc_1", "auc_2", "auc_3"]].mean(axis=1))
-    ranked = found.sort_values(["mean_auc", *settings], ascending=[False, True, True, True])
-    assert list(ranked.is_best) == [True] + [False] * 26
-    assert found.mean_auc.min() >= 0.8
-
-
-@checks(classification.best_hyperparameters)
-def test_best_setting_holds_up_on_unseen_rows(found):
-    [best] = found.itertuples()
-    assert best.num_trees in (20, 50, 100) and best.max_depth in (10, 15, 20) and best.max_bins in (32, 64, 128)
-    assert min(best.mean_auc, best.test_auc) >= 0.8
-
-
 @checks(classification.logistic_regression)
 def test_logistic_scores_are_linear_in_the_log_odds(found, folder):
     history = table(folder, "txn_history", labelled=True)
@@ -157,6 +131,16 @@ def test_start_up_job_describes_what_it_fitted(found, folder):
     assert row.auc >= 0.8 and 0 < row.iforest_threshold < 1
 
 
+@checks(classification.score_with_saved_detectors)
+def test_saved_detectors_judge_the_feed(found, folder):
+    feed = with_outliers(folder, "txn_feed")
+    assert_covers(found, feed.assign(iqr_flag=feed.outlier.astype(int)), [*FEED_KEY, "iqr_flag"])
+    assert (found.forest_flag == (found.forest_score > 0.5)).all()
+    assert (found.iforest_flag == (found.iforest_score > found.iforest_threshold)).all()
+    assert roc_area(found[LABEL], found.forest_score) >= 0.85 and roc_area(found[LABEL], found.iforest_score) >= 0.7
+    assert (found[found[LABEL] == 0][["forest_flag", "iforest_flag"]].mean() < 0.05).all()
+
+
 @checks(anomalies.kmeans_cluster)
 def test_clusters_add_up_to_the_table_and_split_it_well(found, folder):
     history = table(folder, "txn_history")[list(MEASURES)]
@@ -191,9 +175,11 @@ def test_distance_bins_adjoin_and_hold_every_row(found, folder):
 
 
 @checks(anomalies.kmeans_distance_cutoffs)
-def test_distance_cutoffs_rise_with_the_percentile(found, folder):
-    assert list(found.pct) == [90, 95, 99] and (np.diff(found.quantile_value) > 0).all()
-    assert (found.n_values == len(table(folder, "txn_history"))).all()
+def test_distance_cutoffs_are_within_the_rank_error(spark, found, folder):
+    distances = anomalies.kmeans_flag(spark, folder).toPandas().distance
+    assert list(found.pct) == [90, 95, 99] and (found.n_values == len(table(folder, "txn_history"))).all()
+    for row in found.itertuples():
+        assert abs((distances <= row.quantile_value).mean() - row.pct / 100) <= 0.01
 
 
 @checks(anomalies.iforest_fit, "given", "odd")
@@ -247,6 +233,10 @@ def test_anomaly_study_compares_three_detectors(found, folder):
     assert detectors.n_flagged["kmeans"] == pytest.approx(n_rows - math.ceil(0.99 * n_rows) + 1, abs=1)
     assert 0 <= math.ceil((n_rows - 1) / 100) - detectors.n_flagged["isolation_forest"] <= 1
     assert detectors.n_caught["isolation_forest"] >= n_fraud / 10
+    points = (history[list(FEATURES)] / history[list(FEATURES)].std()).to_numpy()
+    near = np.array([np.square(points - point).sum(axis=1) <= 0.25 for point in points])
+    is_noise = ~near[:, near.sum(axis=1) >= 10].any(axis=1)
+    assert list(detectors.loc["dbscan", ["n_flagged", "n_caught"]]) == [is_noise.sum(), history[LABEL][is_noise].sum()]
     false_alarm_rate = (found.n_flagged - found.n_caught) / (n_rows - n_fraud)
     np.testing.assert_allclose(found.auc, (found.n_caught / n_fraud + 1 - false_alarm_rate) / 2)
 
@@ -297,6 +287,26 @@ def test_main_job_stores_three_points_per_row(found, folder):
         flagged = points.groupby(LABEL).is_anomaly.mean()
         assert flagged[1] > flagged[0]
     assert_covers(found[found.approach == "IQR"], feed, [*FEED_KEY, AMOUNT, "is_anomaly"])
+    batches = found[found.approach == "IsolationForest"].groupby(BATCH).is_anomaly
+    n_short, n_repeats = np.ceil((batches.size() - 1) / 100) - batches.sum(), feed.duplicated([BATCH, *FEATURES])
+    assert n_short.between(0, n_repeats.groupby(feed[BATCH]).sum() + (batches.size() == 2)).all()
+
+
+@checks(replays.stream_drift_monitor, "given", "odd")
+def test_drift_distances_are_within_their_error(found, folder):
+    history, feed = (table(folder, name, finite=False) for name in ("txn_history", "txn_feed"))
+    assert len(found) == len(found.drop_duplicates([BATCH, "column_name"])) == 29 * feed[BATCH].nunique()
+    for row in found.itertuples():
+        columns = feed[row.column_name][feed[BATCH] == row.batch_id].to_numpy(), history[row.column_name].to_numpy()
+        new, old = (np.sort(values[np.isfinite(values)]) for values in columns)
+        assert (row.n_values, row.n_history) == (len(new), len(old))
+        if len(new) and len(old):
+            shares = [values.searchsorted(np.append(new, old), "right") / len(values) for values in (new, old)]
+            assert row.distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.001)
+            assert row.threshold == pytest.approx(0.001 + 1.95 * math.sqrt(1 / len(new) + 1 / len(old)))
+            assert row.is_shifted == (row.distance > row.threshold)
+        else:
+            assert np.isnan([row.distance, row.threshold]).all() and row.is_shifted is None
 
 
 @checks(replays.stream_latency_report)

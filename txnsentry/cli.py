@@ -8,6 +8,7 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import fields
 from datetime import datetime
 from functools import partial
 
@@ -20,13 +21,17 @@ from txnsentry.jobs.drift import drift_study
 from txnsentry.jobs.export import export_balanced_chunks, export_points
 from txnsentry.jobs.fit import fit_detectors
 from txnsentry.jobs.load_csv import load_csv
-from txnsentry.jobs.score import score_live_feed, score_table
+from txnsentry.jobs.score import hits_per_detector, score_live_feed, score_table
 from txnsentry.jobs.streams import STREAM_KINDS, open_stream
 from txnsentry.jobs.studies import anomaly_study, classifier_study, outlier_study
+from txnsentry.jobs.train import search_forests, train_forest, train_logistic
 from txnsentry.operators.shifts import MILD_SHIFT, Shift
-from txnsentry.schema import COLUMNS
+from txnsentry.operators.training import MAX_TRAINING_ROWS, FitOptions
+from txnsentry.schema import COLUMNS, WATCHED
 from txnsentry.session import open_session
 from txnsentry.sources.chunks import CHUNK_ROWS
+from txnsentry.sources.csv_files import BATCH_PREFIX
+from txnsentry.sources.stream_tables import TARGET_FILE_BYTES, compact
 from txnsentry.streaming.latency import latency_report, time_micro_batches
 from txnsentry.streaming.setup import StreamJob
 
@@ -39,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, show the summary it returns, and give the exit status."""
     options = vars(_parser().parse_args(arguments))
     command, job = options.pop("command"), options.pop("job")
+    if "fenced" in options:
+        options["options"] = FitOptions(*[options.pop(field.name) for field in fields(FitOptions)])
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txnsentry").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or open_session(f"txnsentry {command}")
@@ -61,18 +68,21 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, help=meaning)
         return subparser
 
-    command("fit", fit_detectors, "fit and save the detectors", history=_SOURCE_HELP, model_folder="where to save them")
-    command(
+    fit = command("fit", fit_detectors, "fit and save the detectors", history=_SOURCE_HELP, model_folder="their folder")
+    _add_fit_arguments(fit)
+    score = command(
         "score",
-        score_table,
+        lambda spark, **given: hits_per_detector(score_table(spark, **given)),
         "judge stored transactions with saved detectors",
         model_folder="folder written by 'fit'",
         transactions=_SOURCE_HELP,
         output="folder for the table of verdicts",
     )
+    score.add_argument("--keep-unlabelled", action="store_true", help="also judge rows whose label is empty")
 
     watch = command("watch", partial(_follow, score_live_feed), "judge every arriving CSV file with three detectors")
     _add_stream_arguments(watch)
+    _add_fit_arguments(watch)
     watch.add_argument("--forest-scaling", choices=SCALINGS, default=BATCH_SCALING, help="ranges of the forest's input")
     watch.add_argument("--keep-unlabelled", action="store_true", help="also judge rows whose label is empty")
     watch.add_argument("--shift", type=_shift, metavar="BATCH:FACTOR", help="multiply watched columns from BATCH on")
@@ -106,7 +116,12 @@ def _parser() -> argparse.ArgumentParser:
         folder="folder of headed CSV files",
         output="folder for both tables",
     )
+    upkeep = command("compact", compact, "merge a stream's small files", table="table with a folder per micro-batch")
+    upkeep.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES, help="(default: %(default)s)")
     for name, study, summary in (
+        ("train-logistic", train_logistic, "train a logistic model and report how it does"),
+        ("train-forest", train_forest, "train the random forest and report how it does"),
+        ("tune-forest", search_forests, "cross-validate 27 sizes of the random forest and refit the best"),
         ("outlier-study", outlier_study, "profile the history and try fences and a z-score"),
         ("classifier-study", classifier_study, "compare a logistic model, two forests and the cascade"),
         ("anomaly-study", anomaly_study, "compare k-means distance, isolation forest and DBSCAN"),
@@ -123,6 +138,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_fit_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--features", type=_columns, metavar="A,B", help="(default: all but ids, time and label)")
+    parser.add_argument("--fenced", type=_columns, default=WATCHED, metavar="A,B", help="(default: %(default)s)")
+    parser.add_argument(
+        "--max-training-rows", type=int, default=MAX_TRAINING_ROWS, help="for the random forest (default: %(default)s)"
+    )
+
+
 def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("history", help=_SOURCE_HELP)
     parser.add_argument("feed_folder", help="folder to watch; move each file in whole")
@@ -134,6 +157,12 @@ def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--no-feed-ids", dest="feed_layout", action="store_const", const=COLUMNS, help="files have just the 31 columns"
     )
+    parser.add_argument("--feed-columns", dest="feed_layout", type=_columns, metavar="A,B", help="a file's columns")
+    parser.add_argument("--batch-prefix", default=BATCH_PREFIX, help="PREFIX12.csv is batch 12 (default: %(default)s)")
+
+
+def _columns(text: str) -> list[str]:
+    return [name for part in text.split(",") if (name := part.strip().lower())]
 
 
 def _shift(text: str) -> Shift:

@@ -30,6 +30,7 @@ from txnsentry.sources.tables import write_reports
 from txnsentry.sources.transactions import load_transactions
 
 COMPARISON = "comparison"
+HOLD_OUT = "hold_out"
 
 
 def outlier_study(spark: SparkSession, history: str | DataFrame, report_folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def classifier_study(
         "fraud_by_period": fraud_by_period(transactions),
         "grid_search": search.to_frame(spark),
         "tuned_forest": small_frame(spark, [astuple(search.best)], SETTINGS_SCHEMA),
-        "hold_out": compare(keep_side(judged, TEST)),
+        HOLD_OUT: compare(keep_side(judged, TEST)),
         COMPARISON: compare(judged),
     }
     return write_reports(spark, report_folder, reports)[COMPARISON]

@@ -5,22 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.detectors.classifiers import (
-    Cascade,
-    HoldOut,
-    LogisticModel,
-    RandomForest,
-    fit_startup_forest,
-    report_quality,
-)
+from txnsentry.detectors.classifiers import Cascade, HoldOut, RandomForest, fit_startup_forest
 from txnsentry.detectors.fences import Fences
 from txnsentry.detectors.isolation import IsolationForest
-from txnsentry.detectors.tuning import tune_forest
-from txnsentry.jobs import drift, fit, studies
+from txnsentry.jobs import drift, fit, score, studies, train
 from txnsentry.operators.cleaning import keep_finite, keep_trainable
 from txnsentry.operators.frames import stack
-from txnsentry.operators.sampling import SIDE, TRAIN, keep_side
-from txnsentry.schema import BATCH, ID, LABEL, SCORE, VERDICT
+from txnsentry.operators.sampling import TEST
+from txnsentry.schema import BATCH, ID, LABEL, MEASURES, SCORE, VERDICT
 from txnsentry.session import run_together
 from txnsentry.sources.tables import read_feed, read_history
 from txnsentry.workspace import scratch_folder
@@ -28,18 +20,12 @@ from txnsentry.workspace import scratch_folder
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trainable past transaction scored by a logistic model that learned from the training side."""
-    hold_out = HoldOut.of(read_history(spark, data_dir))
-    judged = LogisticModel.fit(hold_out.training(scaled=False)).score(hold_out.rows)
-    report_quality("logistic model on all rows", judged)
-    return judged.select(ID, LABEL, SIDE, SCORE, VERDICT)
+    return train.train_logistic(spark, read_history(spark, data_dir), scratch_folder(spark, "reports"))
 
 
 def random_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trainable past transaction scored by the start-up forest, which never saw the test side."""
-    hold_out = HoldOut.of(read_history(spark, data_dir))
-    forest = RandomForest.fit(hold_out.training())
-    hold_out.test(forest)
-    return forest.score(hold_out.rows).select(ID, LABEL, SIDE, SCORE, VERDICT)
+    return train.train_forest(spark, read_history(spark, data_dir), scratch_folder(spark, "reports"))
 
 
 def random_forest_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +36,16 @@ def random_forest_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC areas of 27 forest sizes. The best is refitted and reported on."""
-    rows = HoldOut.of(read_history(spark, data_dir)).rows
-    search, forest = tune_forest(keep_side(rows, TRAIN))
-    report_quality("tuned forest on all rows", forest.score(rows))
-    return search.to_frame(spark)
+    return train.search_forests(spark, read_history(spark, data_dir), scratch_folder(spark, "reports"))
 
 
 def best_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning forest size, with its cross-validated ROC area beside ``test_auc``, that on rows it never saw."""
-    hold_out = HoldOut.of(read_history(spark, data_dir))
-    search, forest = tune_forest(keep_side(hold_out.rows, TRAIN))
-    test_auc = F.lit(hold_out.test(forest)["auc"]).cast("double").alias("test_auc")
-    return search.to_frame(spark).where("is_best").select("num_trees", "max_depth", "max_bins", "mean_auc", test_auc)
+    folder = scratch_folder(spark, "reports")
+    search = train.search_forests(spark, read_history(spark, data_dir), folder)
+    unseen = spark.read.parquet(f"{folder}/{train.QUALITY}").where(F.col("rows") == TEST).first()
+    test_auc = F.lit(unseen["auc"]).cast("double").alias("test_auc")
+    return search.where("is_best").select("num_trees", "max_depth", "max_bins", "mean_auc", test_auc)
 
 
 def iqr_forest_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +92,20 @@ def fit_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.fit_detectors(spark, read_history(spark, data_dir), scratch_folder(spark, "models"))
 
 
+def score_with_saved_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the start-up job on the history, then the scoring job on the feed with nothing but the saved folder."""
+    models = scratch_folder(spark, "models")
+    fit.fit_detectors(spark, read_history(spark, data_dir), models)
+    return score.score_table(spark, models, read_feed(spark, data_dir), scratch_folder(spark, "scored")).drop(*MEASURES)
+
+
 def classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the classification job on the history, and return how its four models compare."""
     return studies.classifier_study(spark, read_history(spark, data_dir), scratch_folder(spark, "reports"))
+
+
+def classifier_hold_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the classification job, and return how its four models compare on rows that none of them learned from."""
+    folder = scratch_folder(spark, "reports")
+    studies.classifier_study(spark, read_history(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/{studies.HOLD_OUT}")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnsentry.jobs.train import oversample_history
 from txnsentry.operators import cleaning, sampling
 from txnsentry.operators.cleaning import keep_class, keep_finite, keep_trainable, unpack_features
 from txnsentry.operators.neighbours import nearest_neighbours
@@ -22,9 +23,7 @@ def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history with its frauds repeated at random until the classes are about even."""
-    balanced = sampling.oversample_minority(read_history(spark, data_dir))
-    balanced.report()
-    return balanced.rows().select(ID, COPY, *COLUMNS)
+    return oversample_history(spark, read_history(spark, data_dir), scratch_folder(spark, "reports"))
 
 
 def fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
