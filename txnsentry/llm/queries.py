@@ -13,8 +13,7 @@ from txnsentry.llm.rows import settle, text_bytes
 from txnsentry.llm.simhash import group_near_duplicates
 from txnsentry.llm.style_tree import extract_main_text
 from txnsentry.llm.tokens import cut_into_pieces
-from txnsentry.llm.url_rules import RULE_SCHEMA, judge_urls
-from txnsentry.operators.frames import small_frame
+from txnsentry.llm.url_rules import judge_urls
 
 # Verdict, host and path.
 URL_RULES = (
@@ -24,6 +23,7 @@ URL_RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
+_RULES_TABLE = f"SELECT * FROM (VALUES {', '.join(map(repr, URL_RULES))}) AS listed(verdict, host, path)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,11 +50,11 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``URL_RULES`` say about every page's URL. One that no rule fits is allowed."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, small_frame(spark, URL_RULES, RULE_SCHEMA)).drop("url")
+    return judge_urls(pages, spark.sql(_RULES_TABLE)).drop("url")
 
 
 URL_VERDICTS_SQL = f"""
-WITH rules(verdict, host, path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+WITH rules AS ({_RULES_TABLE}),
 urls AS (
     SELECT row_number() OVER () AS number, page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

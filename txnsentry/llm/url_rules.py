@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.errors import InputError, require_columns
-from txnsentry.llm.rows import let, look_up, select_named, settle, spare_name
+from txnsentry.llm.rows import let, look_up, select_named, spare_name
+from txnsentry.workspace import materialize
 
 RULE_SCHEMA = "verdict string, host string, path string"
 ALLOW, BLOCK = "allow", "block"
@@ -39,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     require_columns(pages.columns, ["url"])
     if not 1 <= prefix_bytes <= 7:
         raise InputError("prefix_bytes must lie between 1 and 7")
-    index = settle(_index_rules(rules, prefix_bytes))
+    index = materialize(_index_rules(rules, prefix_bytes))
     depths, lengths, n_unknown = index.agg(
         F.collect_set("depth"), F.collect_set("path_length"), F.count_if(~F.col("verdict").isin(ALLOW, BLOCK))
     ).first()
@@ -58,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     winners = confirmed.groupBy(*visible).agg(F.max(precedence).alias("best"))
 
     found = spare_name(located, "winner")
-    judged = look_up(located, visible, settle(winners.select(*visible, "best.rule", "best.verdict")), found)
+    judged = look_up(located, visible, materialize(winners.select(*visible, "best.rule", "best.verdict")), found)
     outcome = {"rule": F.col(found)["rule"], "verdict": F.coalesce(F.col(found)["verdict"], F.lit(default))}
     return judged.withColumns(outcome).drop(found)
 
