@@ -3,6 +3,8 @@
 Everything goes to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -26,10 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fallback_folder(master: str) -> str:
-    """A folder for sessions that name none. Only a single machine can do without shared storage."""
+    """A folder for sessions that name none, gone at exit. Only a single machine can do without shared storage."""
     if master != "local" and not master.startswith("local["):
         raise InputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="txnsentry-")
+    folder = tempfile.mkdtemp(prefix="txnsentry-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
