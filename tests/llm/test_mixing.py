@@ -41,15 +41,23 @@ def test_query_meets_every_target_within_half_a_document(spark):
     assert_mixed(queries.source_mix(spark, data_dir("sf0.01")).collect(), made)
 
 
-def test_rounding_keeps_the_total_and_every_expectation():
-    draw = np.random.default_rng(0)
-    fractions, sizes = np.array([0.1, 0.5, 0, 0.9, 0.3, 0.7]), np.array([50, 1, 4, 7, 7, 20])
+@pytest.mark.parametrize(
+    ("fractions", "sizes"),
+    [([0.1, 0.5, 0, 0.9, 0.3, 0.7], [50, 1, 4, 7, 7, 20]), ([0.4, 0.4, 0.3, 0.5, 0.4, 0.4], [15, 9, 8, 8, 7, 6])],
+)
+def test_rounding_keeps_the_total_and_every_expectation(fractions, sizes):
+    draw, fractions, sizes = np.random.default_rng(0), np.array(fractions), np.array(sizes)
     results = np.array([pivotal_round(fractions, sizes, draw.random(6)) for _ in range(8000)])
     assert ((results % 1 > 0).sum(axis=1) <= 1).all()
     np.testing.assert_allclose(results @ sizes, fractions @ sizes)
     np.testing.assert_allclose(results.mean(axis=0), fractions, atol=0.02)
 
 
+def test_one_long_document_among_short_ones_is_never_the_fraction_left_over():
+    draw, sizes = np.random.default_rng(0), np.array([3000] + [100] * 60)
+    assert {pivotal_round(np.full(61, 0.5), sizes, draw.random(61))[0] for _ in range(50)} == {0, 1}
+
+
 def test_a_hot_source_goes_through_a_deep_tree_alike_under_any_partitioning(spark, many_partitions):
     made = [(n, "word " * (1 + n % 37), "hot" if n % 2 else "Zaé\U0001f600￮"[n % 5]) for n in range(1500)]
     one, other = (

@@ -28,6 +28,8 @@ MAX_REPEATS = 3
 FAN_IN = 1024
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# A document is outsized if the squared sizes of all later ones add up to less than this many times its own.
+_OUTSIZED = 16
 
 
 def plan_mix(
@@ -87,9 +89,13 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def pivotal_round(fractions: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Round all fractions but one to 0 or 1, keeping each one's expectation and the sum of fraction times size."""
-    rounded, holder, held = np.zeros(len(fractions)), None, 0.0
-    for place in np.flatnonzero(fractions).tolist():
+    """Round all fractions but one to 0 or 1, keeping each one's expectation and the sum of fraction times size.
+
+    With ``sizes`` in descending order, the fraction left over tends to belong to a short document.
+    """
+    fractions = _round_outsized(fractions, sizes, draws)
+    rounded, holder, held = np.floor(fractions), None, 0.0
+    for place in np.flatnonzero(fractions % 1).tolist():
         size, words = sizes[place], fractions[place] * sizes[place]
         if holder is None:
             holder, held = place, words
@@ -107,6 +113,23 @@ def pivotal_round(fractions: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -
     return rounded
 
 
+def _round_outsized(fractions: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Pair each document that is long beside all later ones with those together, until it is whole.
+
+    Meeting them one by one it would outlast them all, and rounding it last would miss the target by much.
+    """
+    fractions, squares = fractions.copy(), np.square(sizes, dtype=float)
+    is_outsized = _OUTSIZED * squares > squares.sum() - squares.cumsum()
+    for place in np.flatnonzero(is_outsized & (sizes > np.median(sizes))):
+        own, later = fractions[place], fractions[place + 1 :]
+        if 0 < own < 1 and (pooled := later @ sizes[place + 1 :]):
+            if_taken, if_left = 1 - (1 - own) * sizes[place] / pooled, 1 + own * sizes[place] / pooled
+            if if_taken > 0 and if_left * later.max() < 1:
+                fractions[place] = draws[place] < own
+                later *= if_taken if fractions[place] else if_left
+    return fractions
+
+
 def _with_weights(sources: DataFrame, weights: Sequence[float] | DataFrame) -> DataFrame:
     if isinstance(weights, DataFrame):
         listed = weights.groupBy(F.col("source").alias("name")).agg(F.max("weight").cast("double").alias("weight"))
@@ -151,7 +174,6 @@ def _round_in_tree(rows: DataFrame, n_nodes: int, fan_in: int, seed: int) -> Dat
 
 
 def _round_node(rows: pa.Table) -> pa.Table:
-    # Long documents meet first, so the fraction left over tends to belong to a short one.
     rows = rows.sort_by([("size", "descending"), ("key_digest", "ascending"), ("key_id", "ascending")])
     rounded = pivotal_round(*[rows[name].to_numpy() for name in ("fraction", "size", "draw")])
     changed = {"copies": rows["copies"].to_numpy() + (rounded == 1), "fraction": rounded % 1}
