@@ -1,47 +1,68 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables ``documents`` and
-``labels``. All but the last return the columns of ``docs``. The operators' docstrings say what becomes of null,
-empty and repeated rows; an empty table stays empty.
+``labels``. All but the last return the columns of ``docs``, extra ones included. Texts of any length are read whole,
+and an empty table stays empty.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.llm.line_chunks import remove_repeated_chunks
 from txnsentry.llm.mixing import apply_mix, plan_mix
-from txnsentry.llm.packing import pack
+from txnsentry.llm.packing import assemble_sequences, pack
 from txnsentry.llm.quality import QualityModel, measure
 from txnsentry.llm.queries import is_held_out, read_table, training_labels
 from txnsentry.llm.simhash import drop_near_duplicates
 from txnsentry.llm.tokens import cut_into_pieces
+from txnsentry.session import open_session
 from txnsentry.workspace import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    """Drop what a quality classifier rejects. It learns from the labelled documents in ``sf_dir``.
+
+    A null text is judged as an empty one, and repeated rows stay or go together.
+    """
     examples = read_table(spark, sf_dir, "documents").where(~is_held_out())
     return QualityModel.fit(measure(examples), training_labels(spark, sf_dir)).keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that came earlier in the corpus. Every row stays, and ``n_chars`` is counted anew."""
+    """Cut out runs of lines that came earlier in the corpus. Every row stays, and ``n_chars`` is counted anew.
+
+    A null text stays null, a later copy of a text of several lines becomes empty, and repeated rows fare alike.
+    """
     cleaned = remove_repeated_chunks(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents whose SimHashes link within two bits, keep the one with the least id."""
+    """Of each group of documents whose SimHashes link within two bits, keep the one with the least id.
+
+    Null and empty texts form one group, null ids come last, and of repeated rows a single one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of ample sources and repeat those of scarce ones, under the same id, up to three times."""
+    """Drop documents of ample sources and repeat those of scarce ones, under the same id, up to three times.
+
+    Sources weigh 1, 2, 3 in turn, a null one coming last. Texts without a word go, and no text is cut.
+    """
     return apply_mix(docs, plan_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row's tokens: its ids, their checksum, and its place in a sequence of 2048."""
+    """One row per piece of each row's tokens: its ids, their checksum, and its place in a sequence of 2048.
+
+    A null or empty text is the end id alone, and every repeat of a row is packed. Other columns are left behind.
+    """
     return pack(cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -62,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write one row of padded token ids per sequence."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents for training.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the table of sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or open_session("corpus pipeline")
+    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

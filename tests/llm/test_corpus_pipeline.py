@@ -8,6 +8,7 @@ from tests.helpers import data_dir, rows
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_stay, documents, given, with_clashing_columns
 from tests.test_lost_executors import assert_survives_lost_executors
 from txnsentry.llm import queries
+from txnsentry.llm.packing import assemble_sequences
 
 
 def staged(spark, docs, folder):
@@ -31,7 +32,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len(mixed.merge(distinct)) == len(mixed) and set(mixed.doc_id.value_counts()) <= {1, 2, 3}
     assert mixed.n_chars.sum() == pytest.approx(distinct.n_chars.sum(), rel=0.03)
     pd.testing.assert_series_equal(pieces.query("start == 0").groupby("doc_id").size(), mixed.groupby("doc_id").size())
-    assert rows(corpus_pipeline.run(spark, data_dir("sf0.01"))) == rows(results[-1])
+
+    corpus_pipeline.main([data_dir("sf0.01"), str(tmp_path / "sequences")])
+    assert rows(spark.read.parquet(str(tmp_path / "sequences"))) == rows(assemble_sequences(results[-1]))
 
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):

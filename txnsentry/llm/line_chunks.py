@@ -25,7 +25,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, max_line
 
     The first occurrence, by ``doc_id`` (null last) and then by place, stays. Single lines are never removed, blank
     lines go with the chunk before them, and the remaining lines are unchanged. A text may become empty; a null one
-    stays null. Rows that agree in id and text count as one document and get the same result. Other columns stay.
+    stays null. Rows that agree in id and text count as one document and get the same result. Other columns stay. A hash
+    of the text orders rows with one id. Texts of any length are read whole, and an empty table gives an empty result.
     """
     require_columns(docs.columns, ["doc_id", "text"])
     found = spare_name(docs, "repeats")

@@ -46,9 +46,10 @@ def plan_mix(
     excess is shared among the others. ``weights`` is a table (``source``, ``weight``), in which absent sources weigh
     nothing, or a sequence that is repeated over the sources in code-point order.
 
-    A null source is a source of its own and comes last. A null or blank text has size 0 and no copies. Rows that
-    agree in id, text and source are planned as one, with their ``n_rows``; null ids are like any other. Draws are
-    hashes of the row and ``seed``, so reruns agree under any partitioning. Other columns are ignored.
+    A null source is a source of its own and comes last. A null or blank text has size 0 and no copies. Rows that agree
+    in id, text and source are planned as one, with their ``n_rows``; null ids are like any other. Draws are hashes of
+    the row and ``seed``, so reruns agree under any partitioning. Other columns are ignored. Texts of any length are
+    read whole, and an empty table gives an empty result.
     """
     require_columns(docs.columns, ["doc_id", "text", "source"])
     if budget < 0 or max_repeats < 1 or fan_in < 2:

@@ -23,10 +23,10 @@ _MIN_GROUP_ROWS, _MAX_GROUPS = 128, 200_000
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every piece (see ``cut_into_pieces``) with its ``sequence_id`` and its ``offset`` there.
 
-    Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of equal length are
-    dealt out by a hash of id and start, so the result does not depend on partitioning. Repeated pieces each get a
-    place, and null ids do no harm. A ``length`` that is null or outside 1 to ``capacity`` is refused. Other columns
-    stay, except those named like the two new ones.
+    Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of equal length are dealt
+    out by a hash of id and start, so the result does not depend on partitioning. Repeated pieces each get a place, and
+    null ids do no harm. A ``length`` that is null or outside 1 to ``capacity`` is refused. Other columns stay, except
+    those named like the two new ones. An empty table gives an empty result.
     """
     require_columns(pieces.columns, ["doc_id", "start", "length"])
     pieces = settle(pieces)

@@ -106,10 +106,10 @@ def group_near_vectors(
 ) -> DataFrame:
     """Per row its ``vec_id``, ``n_links``, ``component_id`` (the least id reachable by links) and ``kept``.
 
-    Rows are linked if their ``label`` is equal and the cosine of their ``embedding``, in double precision, is at
-    least ``min_cosine``. Rows with a null label, or a vector that is null, empty, zero or has a null or non-finite
-    component, link with nothing; nor do vectors of different lengths. Equal vectors are indexed once and always
-    linked, whatever their ids. A row with a null id is never ``kept``. Other columns are ignored.
+    Rows are linked if their ``label`` is equal and the cosine of their ``embedding``, in double precision, is at least
+    ``min_cosine``. Rows with a null label, or a vector that is null, empty, zero or has a null or non-finite component,
+    link with nothing; nor do vectors of different lengths. Equal vectors are indexed once and always linked, whatever
+    their ids. A row with a null id is never ``kept``. Other columns are ignored. An empty table gives an empty result.
     """
     require_columns(embeddings.columns, ["vec_id", "embedding", "label"])
     if not 0 < min_cosine < 1:

@@ -105,7 +105,8 @@ class QualityModel:
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows whose text scores at least ``threshold``, unchanged. Nothing is shuffled.
 
-        A null text scores as an empty one, and no other column matters, so repeated rows share their fate.
+        A null text scores as an empty one, and no other column matters, so repeated rows share their fate. Texts of any
+        length are read whole, and an empty table gives an empty result.
         """
         require_columns(docs.columns, ["text"])
         return docs.where(self.score(text_statistics(text_bytes())) >= threshold)

@@ -47,8 +47,9 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Per row its ``doc_id``, ``fingerprint`` and ``component_id``, the least id that chains of close ones reach.
 
-    Null and empty texts have fingerprint zero and link like any other. Rows with a null or repeated id are grouped
-    by their text all the same; a group without any id has a null ``component_id``. Other columns are ignored.
+    Null and empty texts have fingerprint zero and link like any other. Rows with a null or repeated id are grouped by
+    their text all the same; a group without any id has a null ``component_id``. Other columns are ignored. Texts of any
+    length are read whole, and an empty table gives an empty result.
     """
     prints, classes, leaders = _classify(docs, shingle_words, max_distance)
     named = classes.join(leaders, "component").selectExpr("fingerprint", "doc_id AS component_id")
@@ -58,7 +59,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of ``group_near_duplicates``, with all its columns: the one with the least id."""
+    """Exactly one row of each group of ``group_near_duplicates``, with all its columns: the one with the least id.
+
+    Null ids come last, a hash of the text breaks ties, and of repeated rows a single one stays.
+    """
     _, _, leaders = _classify(docs, shingle_words, max_distance)
     found = spare_name(docs, "leader")
     return look_up(docs, document_key(), leaders, found, one_per_fact=True).drop(found)

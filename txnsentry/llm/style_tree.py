@@ -28,9 +28,9 @@ _FEATURE = pa.struct({"node": pa.int64(), "digest": pa.int64(), "n_chars": pa.in
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every row of ``pages`` with its ``html`` replaced by the main ``text``. A higher ``threshold`` removes more.
 
-    Null or empty HTML, and a page that is all template, give an empty text. Pages whose ``url`` has no host are
-    each a site of their own. Pages with the same text count once in the tree, and each gets its row. Other columns
-    stay, except one named ``text``.
+    Null or empty HTML, and a page that is all template, give an empty text. Pages whose ``url`` has no host are each a
+    site of their own. Pages with the same text count once in the tree, and each gets its row. Other columns stay,
+    except one named ``text``. Pages of any length are parsed whole, and an empty table gives an empty result.
     """
     require_columns(pages.columns, ["url", "html"])
     key = _page_key()

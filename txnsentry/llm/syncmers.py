@@ -20,7 +20,8 @@ def fingerprint(text: Column, k: int = K, s: int = S, split_at: str = WORDS) ->
     """The anchors of a whole text in order, as an array of (``position`` in units, ``hash``).
 
     A null or blank text has none. A text too short to have one gets a single anchor that stands for all of it. The
-    result depends on the text alone, so ids, repeated rows and other columns play no part.
+    result depends on the text alone, so ids, repeated rows and other columns play no part. An edge that ties for the
+    least s-mer counts as the least.
     """
     if not 0 < s < k - 1:
         raise InputError("s must be positive and at least two less than k")

@@ -28,10 +28,11 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Per piece its ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``token_ids`` (little-endian 32-bit).
 
-    A document is its ids followed by ``end_id``, and is cut only at multiples of ``capacity``. A null or empty text
-    is that id alone, and the spelling of a special token is ordinary text. Every row is tokenized, whether its id is
-    null or repeated or not; other columns are ignored. ``vocabulary`` is a file of the ``tokenizers`` library, by
-    default in the folder ``TOKENIZER_DIR``. It travels with the tasks, so executors need not see it.
+    A document is its ids followed by ``end_id``, and is cut only at multiples of ``capacity``. A null or empty text is
+    that id alone, and the spelling of a special token is ordinary text. Every row is tokenized, whether its id is null
+    or repeated or not; other columns are ignored. ``vocabulary`` is a file of the ``tokenizers`` library, by default in
+    the folder ``TOKENIZER_DIR``. It travels with the tasks, so executors need not see it. Texts of any length are read
+    whole, and an empty table gives an empty result.
     """
     require_columns(docs.columns, ["doc_id", "text"])
     definition = _read_vocabulary(vocabulary)

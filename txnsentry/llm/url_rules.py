@@ -32,10 +32,10 @@ def url_path(url: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4) -> DataFrame:
     """Every row of ``pages`` with the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and a ``verdict``.
 
-    A rule (see ``RULE_SCHEMA``) fits its host and all subdomains if the URL's path starts with the rule's. The
-    longest rule wins, then the one with the longer host, then a block. Where none fits, as for a null or malformed
-    URL, ``rule`` is null and the verdict is ``default``. Rules without host or verdict are ignored, and a null path
-    is empty. Repeated rows stay, and the four columns replace any of the same name.
+    A rule (see ``RULE_SCHEMA``) fits its host and all subdomains if the URL's path starts with the rule's. The longest
+    rule wins, then the one with the longer host, then a block. Where none fits, as for a null or malformed URL,
+    ``rule`` is null and the verdict is ``default``. Rules without host or verdict are ignored, and a null path is
+    empty. Repeated rows stay, and the four columns replace any of the same name. An empty table gives an empty result.
     """
     require_columns(pages.columns, ["url"])
     if not 1 <= prefix_bytes <= 7:
