@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnsentry.detectors.fences import Fences
 from txnsentry.functions import sql
-from txnsentry.operators.cleaning import feature_columns, keep_trainable
+from txnsentry.operators.cleaning import keep_trainable
 from txnsentry.operators.evaluation import CONFUSION, confusion_matrix, scorecard
 from txnsentry.operators.frames import cached, side_by_side, with_costly_columns
 from txnsentry.operators.sampling import COPIES, TEST, TRAIN, keep_side, train_test_split
@@ -150,7 +150,8 @@ class HoldOut:
     @classmethod
     def of(cls, history: DataFrame, features: Sequence[str] = FEATURES) -> "HoldOut":
         """Drop the rows that are unlabelled or not finite throughout, and set a random fifth of the others aside."""
-        return cls(train_test_split(keep_trainable(history, feature_columns(history, [LABEL]))), tuple(features))
+        measures = dict.fromkeys([*features, *(column for column, kind in history.dtypes if kind == "double")])
+        return cls(train_test_split(keep_trainable(history, list(measures))), tuple(features))
 
     def training(self, scaled: bool = True) -> TrainingSet:
         """The training side, rebalanced."""

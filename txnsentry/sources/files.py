@@ -1,6 +1,7 @@
 """Small files and folder checks on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from itertools import count, takewhile
 from typing import Any
@@ -53,8 +54,8 @@ def full_path(spark: SparkSession, location: str) -> str:
 
 
 def depth_of(spark: SparkSession, location: str) -> int:
-    """How many names lead from the root to a location."""
-    return _locate(spark, full_path(spark, location))[1].depth()
+    """How many names lead from the root to a location, or to the folder before its first wildcard."""
+    return _locate(spark, re.sub(r"[^/]*[*?\[{].*", "", full_path(spark, location)))[1].depth()
 
 
 def size_of(spark: SparkSession, location: str) -> int:

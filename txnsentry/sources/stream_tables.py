@@ -66,8 +66,8 @@ def read_current(spark: SparkSession, table: str, schema: str | StructType) -> D
 def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a stream's table into files of about the target size. Its stream may then go on as before.
 
-    Replaced folders are removed if this run wrote them. Those of earlier runs are never touched: ``read_current``
-    passes over them, and they are returned as ``replaced_folder`` for their owner to remove.
+    Replaced folders and stale drafts are removed if this run wrote them. Those of earlier runs are never touched:
+    ``read_current`` passes over them, and they are returned as ``replaced_folder`` for their owner to remove.
     """
     if target_file_bytes < 1:
         raise InputError(f"a file needs at least one byte, not {target_file_bytes}")
@@ -81,6 +81,7 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FIL
         # A compaction that was stopped just before it took effect has left this folder complete.
         if not files.exists(spark, target):
             draft = f"{table}/_compacting-{uuid.uuid4().hex}"
+            files.claim_if_new(spark, draft)
             n_files = math.ceil(sum(files.size_of(spark, source) for source in sources) / target_file_bytes)
             _merged(spark.read.parquet(*sources), state, max(1, n_files)).write.parquet(draft)
             files.claim_if_new(spark, target)
@@ -88,6 +89,7 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FIL
         state = replace(state, compacted_through=max(numbers), compacted_bytes=files.size_of(spark, target))
         replace(state, appended_bytes=0).save(spark, table)
     replaced = [folder_of(table, number) for number in numbers if not state.is_current(number)]
+    replaced += files.matching(spark, f"{table}/_compacting-*")
     left = [(folder,) for folder in replaced if not files.remove_if_claimed(spark, folder)]
     return small_frame(spark, left, "replaced_folder string")
 
