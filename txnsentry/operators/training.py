@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.errors import InputError
+from txnsentry.functions import sql
 from txnsentry.functions.draws import uniform
 from txnsentry.operators.frames import placed_for_fit
 from txnsentry.operators.groups import repeat_rows
@@ -67,7 +68,8 @@ class TrainingSet:
         return self._for_mllib(self.balanced.weighted, self.balanced.before.n_rows)
 
     def _for_mllib(self, weighted: DataFrame, n_rows: int) -> DataFrame:
-        narrow = weighted.select(self.balanced.key, LABEL, COPIES, self.scaling.vector().alias(VECTOR))
+        scaled = F.expr(sql.long_array(self.scaling.expressions()))
+        narrow = weighted.select(self.balanced.key, LABEL, COPIES, scaled.alias(VECTOR))
         placed = placed_for_fit(narrow, n_rows, self.balanced.key)
         features, label = array_to_vector(F.col(VECTOR)), F.col(LABEL).cast("double")
         return placed.select(features.alias("features"), label.alias("label"), COPIES)
