@@ -14,6 +14,7 @@ sorts far smaller than the text:
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsentry.errors import InputError, require_columns
-from txnsentry.kernels.blocks import as_lists
 from txnsentry.llm.repeat_candidates import MAX_STRETCH_BYTES, candidate_stretches, eight_byte_words, merge_spans
 from txnsentry.llm.rows import KEY, document_key, look_up, select_named, settle, spare_name, text_bytes, without_spans
 
@@ -32,10 +32,15 @@ BLOCK_BYTES = 1 << 20
 # A position is its block's number followed by this many bits of offset, and a block's number starts with its task's.
 _OFFSET_BITS, _BLOCKS_PER_TASK_BITS = 22, 18
 _FIRST_LENGTH = 16
+# The first doubling has by far the most pairs. They are sorted in this many parts, one after the other, to save disk.
+_FIRST_PARTS = 3
 _UNIQUE = -1
 _SPANS = "array<struct<start: int, end: int>>"
 _STRETCH = pa.struct({**dict.fromkeys(KEY, pa.int64()), "start": pa.int32(), "n_bytes": pa.int32()})
 
+# The one row that describes a block.
+_Block = pa.Table | pa.RecordBatch
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every row with ``removed_spans``, the maximal runs (start, end) cut from its UTF-8 text, and the ``kept`` bytes.
@@ -43,7 +48,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in any row or in the same
     one; all occurrences go, so repeated rows lose each other. Matches never cross documents. A cut may fall inside a
     character, which is why ``kept`` is binary. Null texts are empty, and ids may be null or repeated. Other columns
-    stay, except those named like the two new ones.
+    stay, except those named like the two new ones. Texts of any length are read whole; an empty table stays empty.
     """
     found = spare_name(docs, "repeats")
     marked = look_up(docs, document_key(), settle(repeated_spans(docs, min_bytes, block_bytes)), found)
@@ -91,27 +96,37 @@ def _in_blocks(stretches: DataFrame, block_bytes: int) -> DataFrame:
 def _double(blocks: DataFrame, length: int, shift: int) -> DataFrame:
     """From ranks of ``length`` bytes to ranks of ``length + shift``. Blocks with only unique suffixes drop out."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _one_by_one(batches):
-            step = _Step(block, length, shift)
-            yield pa.record_batch({"rank": step.pairs[:, 0], "next_rank": step.pairs[:, 1], "position": step.positions})
-
     def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
         ranks = _Step(block, length, shift).new_ranks(replies["position"].to_numpy(), replies["new_rank"].to_numpy())
         advanced = block.drop_columns("state").append_column("state", pa.array([_packed(ranks)], pa.binary()))
         return advanced[: int((ranks != _UNIQUE).any())]
 
+    if length < _FIRST_LENGTH:
+        parts = [settle(_shared_ranks(blocks, length, shift, part, _FIRST_PARTS)) for part in range(_FIRST_PARTS)]
+    else:
+        parts = [_shared_ranks(blocks, length, shift)]
+    replies = reduce(DataFrame.union, parts).select(_block_of("position"), "position", "new_rank")
+    return blocks.groupBy("block").cogroup(replies.groupBy("home")).applyInArrow(receive, blocks.schema)
+
+
+def _shared_ranks(blocks: DataFrame, length: int, shift: int, part: int = 0, n_parts: int = 1) -> DataFrame:
+    """Sort one part of the pairs. Those that several blocks have get the least of their positions as ``new_rank``."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _one_by_one(batches):
+            step = _Step(block, length, shift, part, n_parts)
+            yield pa.record_batch({"rank": step.pairs[:, 0], "next_rank": step.pairs[:, 1], "position": step.positions})
+
     same_pair = Window.partitionBy("rank", "next_rank")
     sent = blocks.mapInArrow(send, "rank bigint, next_rank bigint, position bigint")
     ranked = sent.withColumns({"new_rank": F.min("position").over(same_pair), "n": F.count("*").over(same_pair)})
-    replies = ranked.where("n > 1").select(_block_of("position"), "position", "new_rank")
-    return blocks.groupBy("block").cogroup(replies.groupBy("home")).applyInArrow(receive, blocks.schema)
+    return ranked.where("n > 1").select("position", "new_rank")
 
 
 class _Step:
     """One block's part in a doubling: the distinct ``pairs`` that need sorting, and their first ``positions``."""
 
-    def __init__(self, block: pa.Table | pa.RecordBatch, length: int, shift: int) -> None:
+    def __init__(self, block: _Block, length: int, shift: int, part: int = 0, n_parts: int = 1) -> None:
         bounds = _stretch_bounds(block)
         self.ranks = np.full(bounds[-1], _UNIQUE)
         if length < _FIRST_LENGTH:
@@ -125,10 +140,12 @@ class _Step:
             runs_on = is_shared & (old[shift:] - old[:-shift] == shift)
             np.copyto(self.ranks[:-shift], old[:-shift], where=runs_on)
             self.open = np.flatnonzero(is_shared & ~runs_on)
+        if n_parts > 1:
+            self.open = self.open[old[self.open] % n_parts == part]
 
         pairs = np.column_stack([old[self.open], old[shift:][self.open]])
-        coded = pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs.ravel())]).dictionary_encode()
-        self.numbers = coded.indices.to_numpy()
+        as_bytes = pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs.ravel())])
+        self.numbers = as_bytes.dictionary_encode().indices.to_numpy()
         firsts = np.flatnonzero(np.diff(np.maximum.accumulate(self.numbers), prepend=-1))
         self.pairs, self.positions = pairs[firsts], _first_position(block) + self.open[firsts]
 
@@ -181,11 +198,11 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
-def _first_position(block: pa.Table | pa.RecordBatch) -> int:
+def _first_position(block: _Block) -> int:
     return block["block"][0].as_py() << _OFFSET_BITS
 
 
-def _stretch_bounds(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _stretch_bounds(block: _Block) -> np.ndarray:
     return np.cumsum(np.append(0, block["stretches"][0].values.field("n_bytes").to_numpy() + 1))
 
 
@@ -194,6 +211,6 @@ def _packed(ranks: np.ndarray) -> bytes:
     return pa.compress(np.diff(ranks, prepend=0), "zstd", asbytes=True)
 
 
-def _unpacked(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _unpacked(block: _Block) -> np.ndarray:
     steps = pa.decompress(block["state"][0].as_buffer(), 8 * _stretch_bounds(block)[-1], "zstd")
     return np.frombuffer(steps, np.int64).cumsum()
