@@ -8,7 +8,8 @@ Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,24 @@ from txnsentry.llm.tokens import cut_into_pieces
 from txnsentry.session import open_session
 from txnsentry.workspace import scratch_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have texts go to Python a few megabytes at a time, unless the session sets a size. No result depends on it."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@_in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a quality classifier rejects. It learns from the labelled documents in ``sf_dir``.
 
@@ -33,6 +51,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return QualityModel.fit(measure(examples), training_labels(spark, sf_dir)).keep_good(docs)
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of lines that came earlier in the corpus. Every row stays, and ``n_chars`` is counted anew.
 
@@ -42,6 +61,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
+@_in_small_batches
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents whose SimHashes link within two bits, keep the one with the least id.
 
@@ -58,6 +78,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_mix(docs))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row's tokens: its ids, their checksum, and its place in a sequence of 2048.
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tests.helpers import data_dir, rows
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_stay, documents, given, with_clashing_columns
 from txnsentry.errors import InputError
-from txnsentry.llm import queries
+from txnsentry.llm import queries, tokens
 from txnsentry.llm.packing import assemble_sequences, fullest_multiset, minimum_slack_patterns, pack
 from txnsentry.llm.tokens import DEFAULT_VOCABULARY, WordwiseEncoder, cut_into_pieces
 
@@ -49,6 +49,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_texts(encoder, plain_i
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == [plain_ids(text) for text in texts]
 
 
+def test_a_full_memory_of_words_changes_no_id(definition, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
+    forgetful = WordwiseEncoder(definition)
+    for text in given("documents").text[:20]:
+        assert forgetful.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+    assert len(forgetful.known_words) == 300
+
+
 @repeatable
 @for_all(st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=4), st.integers(0, 60))
 def test_no_multiset_is_fuller_than_the_one_chosen(available, room):

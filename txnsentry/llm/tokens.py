@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_TYPE = np.dtype("<u4")
 
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "token_ids")
-_BYTES_AT_ONCE = 48 << 20
+_BYTES_AT_ONCE = 2 << 20
+_REMEMBERED_WORDS = 250_000
 _WORDS_PER_CALL = 200
 
 
@@ -46,6 +48,8 @@ def cut_into_pieces(
             for first, last in zip(bounds, bounds[1:]):
                 ids, ends = encoder.encode(batch["text"][first:last])
                 yield _pieces(batch["doc_id"][first:last], np.insert(ids, ends, end_id), ends, capacity)
+        # The worker lives on after the task, and should not hold on to its buffers meanwhile.
+        pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -53,7 +57,7 @@ def cut_into_pieces(
 
 
 class WordwiseEncoder:
-    """Gives the tokenizer's own ids, but asks it only once for each distinct word of a batch.
+    """Gives the tokenizer's own ids, but asks it only about words that it does not remember.
 
     A byte-level pre-tokenizer never joins a visible character with white space after it, so a text may be cut
     there, and such words may be strung together in any order, without changing their ids.
@@ -67,14 +71,25 @@ class WordwiseEncoder:
         spellings = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(spellings.values()) + 1, np.int32)
         self.token_bytes[list(spellings.values())] = list(map(len, spellings))
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
         words, word_ends = _split_words(texts)
         coded = words.dictionary_encode()
-        encoded = self._encode_words(coded.dictionary).take(coded.indices)
+        encoded = self._ids_of(coded.dictionary).take(coded.indices)
         return _contents(encoded).view(TOKEN_TYPE), _offsets(encoded)[word_ends] // TOKEN_TYPE.itemsize
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(distinct, self.known_words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, self._encode_words(new)])
+        # Frequent words are met early, so those that no longer fit are the ones to forget.
+        self.known_words = pa.concat_arrays([self.known_words, new])[:_REMEMBERED_WORDS]
+        self.known_ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         offsets, data = _offsets(words), _contents(words)
         stands_apart = ~_word_starts(data)[offsets]
