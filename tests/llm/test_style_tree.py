@@ -82,6 +82,45 @@ def test_an_undeclared_article_runs_on_in_its_twin_but_not_into_unmarked_comment
     assert alone(page) == f"Title {prose(1, 60)} Short end."
 
 
+def test_headings_and_tables_share_the_fate_of_their_content(spark):
+    def page(n: int) -> tuple[str, str]:
+        title, lead, body, value = prose(n, 5), prose(10 + n, 80), prose(20 + n, 40), prose(30 + n, 6)
+        source = f"""<article><h1>{title}</h1><p>{lead}</p><div><h4>Tell a friend</h4></div><h2>Results</h2>
+            <table><tr><th>Name<th>Value<tr><td>Size<td>{value}</table><h2>Outlook</h2><p>{body}</p>
+            <table class="hours"><tr><td>Open<td>all day</table><h3>More on {title}</h3>
+            <ul><li><a href="/">{prose(40 + n, 6)}</a></ul><h3>{n} replies</h3><form>Reply</form></article>"""
+        return source, f"{title} {lead} Results Name Value Size {value} Outlook {body}"
+
+    sources, articles = zip(*map(page, range(9)))
+    pages = spark.createDataFrame([(n, "http://a.test/", source) for n, source in enumerate(sources)], SCHEMA)
+    assert rows(extract_main_text(pages), "page_id", "text") == list(enumerate(articles))
+
+
+@pytest.mark.parametrize(
+    ("frame", "post"),
+    [
+        ("<div class='a'>{}</div>{}", "<div class='b'><b>{}</b><p>{}</p></div>"),
+        ("<main>{}<section>{}</section></main>", "<div><div>{}</div><p>{}</p></div>"),
+        ("<div class='a'>{}</div><div class='b'><ol>{}</ol></div>", "<li><p>{}</p><p>{}</p>"),
+    ],
+    ids=["beside the article", "within main", "in a list that outweighs the article"],
+)
+def test_comments_that_the_markup_does_not_name_go(frame, post):
+    thread = "".join(post.format(f"{name} wrote:", prose(n + 2, 200)) for n, name in enumerate(["Ada", "Bo", "Ada"]))
+    assert alone(frame.format(f"<h1>Title</h1><p>{prose(1, 60)}</p>", thread)) == f"Title {prose(1, 60)}"
+
+
+@pytest.mark.parametrize(
+    ("wrapper", "tag", "labels"),
+    [("main", "div", ["Step 1", "Step 2"]), ("main", "h2", ["Ada", "Bo"]), ("article", "div", ["Ada", "Bo"])],
+    ids=["numbered steps", "headed sections", "an interview"],
+)
+def test_labelled_parts_of_an_article_are_no_comments(wrapper, tag, labels):
+    parts = "".join(f"<div><{tag}>{label}</{tag}><p>{prose(2, 30)}</p></div>" for label in labels)
+    expected = " ".join(["Title", prose(1, 60), *[f"{label} {prose(2, 30)}" for label in labels]])
+    assert alone(f"<{wrapper}><h1>Title</h1><p>{prose(1, 60)}</p>{parts}</{wrapper}>") == expected
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
@@ -104,6 +143,7 @@ def test_broken_markup_has_a_defined_text(source, text):
 
 
 PIECES = "<p> </p> <div> </div> <li> <td> <tr> <article> </article> <nav> <svg> <h1> <a/href=x> < > <!-- &# x".split()
+PIECES += ["<h2>", "</h2>", "<table>", "</table>", "<main>", prose(0, 20)]
 
 
 @settings(deadline=None, derandomize=True, database=None)

@@ -4,6 +4,7 @@ Entropy cannot expose furniture that differs on every page, such as comments and
 site of one page. The tree's importance is therefore weighted by where the page's own markup puts an element.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from txnsentry.llm.html_outline import HEADINGS, PROSE, Element, Outline
@@ -17,6 +18,10 @@ _FULL_WEIGHT_CHARS, _TITLE_BONUS = 250, 4
 _PRESENTATION_SHARE = 0.2
 # What text that never varies still counts when the core is chosen, so that a page with no other text can have one.
 _TRACE = 0.001
+# What a reader's comment may be wrapped in, what may hold its byline, and the greatest length of one.
+_POST_TAGS = frozenset("blockquote div li section".split())
+_BYLINE_TAGS = _POST_TAGS | frozenset("address footer header p".split())
+_BYLINE_CHARS = 60
 
 
 class Importance(NamedTuple):
@@ -35,15 +40,15 @@ def main_text(page: Outline, nodes: list[Importance], threshold: float) -> str:
     """The blocks that remain, joined by spaces. ``nodes`` has an entry for each element.
 
     The *core* is the element with the most important text. A branch that does not hold it goes if its composite
-    importance is under ``threshold`` times the core's, and so does an element's own text.
+    importance is under ``threshold`` times the core's, and so does an element's own text. Within the article, a table
+    stays or goes as a whole, and a heading shares the fate of what it introduces.
     """
     elements = page.elements
-    in_furniture = _in_furniture(elements)
     content = [node.tempered(node.content) for node in nodes]
-    mass = [
-        0.0 if is_furniture else max(node.content, _TRACE) * (element.n_chars - element.n_link_chars)
-        for element, node, is_furniture in zip(elements, nodes, in_furniture)
-    ]
+    in_furniture = _in_furniture(elements)
+    if posts := _unnamed_comments(page, _mass(elements, nodes, in_furniture)):
+        in_furniture = _inherited(elements, [marked or place in posts for place, marked in enumerate(in_furniture)])
+    mass = _mass(elements, nodes, in_furniture)
     region, is_declared = _main_region(elements, mass)
     in_region = _inherited(elements, [_continues(elements, place, region) for place in range(len(elements))])
     core = max(range(len(elements)), key=lambda place: mass[place] * in_region[place])
@@ -67,7 +72,92 @@ def main_text(page: Outline, nodes: list[Importance], threshold: float) -> str:
         return _PRESENTATION_SHARE * layout + (1 - _PRESENTATION_SHARE) * worth[place] / n_chars[place] < cut
 
     pruned = _inherited(elements, [is_noise(place) for place in range(len(elements))])
-    return " ".join(text for place, text in page.blocks if place == core or (not pruned[place] and own[place] >= cut))
+    stays = [place == core or (not pruned[place] and own[place] >= cut) for place, _ in page.blocks]
+    is_open = [inside and not (marked or held) for inside, marked, held in zip(in_region, in_furniture, holds_core)]
+    stays = _with_tables_and_headings(page, stays, is_open)
+    return " ".join(text for (_, text), is_kept in zip(page.blocks, stays) if is_kept)
+
+
+def _mass(elements: list[Element], nodes: list[Importance], in_furniture: list[bool]) -> list[float]:
+    """Each element's own characters outside links and furniture, weighted by how much they vary across the site."""
+    return [
+        0.0 if is_furniture else max(node.content, _TRACE) * (element.n_chars - element.n_link_chars)
+        for element, node, is_furniture in zip(elements, nodes, in_furniture)
+    ]
+
+
+def _with_tables_and_headings(page: Outline, stays: list[bool], is_open: list[bool]) -> list[bool]:
+    """Revise which blocks stay, for the tables and headings that ``is_open`` marks.
+
+    Column names and section headings recur across a site without being template, and a heading such as '3 replies'
+    varies without being content, so entropy says little about either.
+    """
+    elements, stays = page.elements, list(stays)
+    revised = [
+        place
+        for place, element in enumerate(elements)
+        if is_open[place] and (element.tag == "table" or element.tag in HEADINGS) and element.tag != "h1"
+    ]
+    if not revised:
+        return stays
+    spans, settled = _block_spans(page), 0
+    for place in revised:
+        if elements[place].tag == "table" and (cells := spans[place]) and cells.start >= settled:
+            stays[cells.start : cells.stop] = [any(stays[cells.start : cells.stop])] * len(cells)
+            settled = cells.stop
+    last_kept = max((number for number, is_kept in enumerate(stays) if is_kept), default=-1)
+    for place in reversed(revised):
+        heading = spans[place]
+        if elements[place].tag in HEADINGS and heading and heading.stop in spans[elements[place].parent]:
+            if stays[heading.stop] or heading.stop > last_kept:
+                stays[heading.start : heading.stop] = [stays[heading.stop]] * len(heading)
+            while last_kept >= 0 and not stays[last_kept]:
+                last_kept -= 1
+    return stays
+
+
+def _unnamed_comments(page: Outline, mass: list[float]) -> set[int]:
+    """The posts of comment threads that the markup does not name as such.
+
+    Those are like siblings, outside any declared article and after the title and its first paragraph, that each open
+    with a byline. Labels that are all equal, or merely count the siblings, are no bylines.
+    """
+    elements, alike = page.elements, defaultdict(list)
+    in_article = _inherited(elements, [element.tag == "article" for element in elements])
+    for place, element in enumerate(elements):
+        if element.tag in _POST_TAGS and element.children and not in_article[place]:
+            alike[element.parent, element.signature].append(place)
+    groups = [places for places in alike.values() if len(places) > 1]
+    if not groups:
+        return set()
+
+    owners, spans = [place for place, _ in page.blocks], _block_spans(page)
+    title = next((n for n, place in enumerate(owners) if elements[place].tag == "h1" and mass[place] >= 1), len(owners))
+    lead = next((n for n in range(title + 1, len(owners)) if mass[owners[n]] > _BYLINE_CHARS), len(owners))
+
+    def opens_with_byline(place: int) -> bool:
+        if len(spans[place]) < 2 or spans[place].start <= lead:
+            return False
+        owner, text = page.blocks[spans[place].start]
+        return elements[owner].tag in _BYLINE_TAGS and len(text) <= _BYLINE_CHARS and not text.endswith(tuple(".!?"))
+
+    def has_own_names(places: list[int]) -> bool:
+        return len({page.blocks[spans[p].start][1].replace(str(n), "") for n, p in enumerate(places, 1)}) > 1
+
+    threads = [places for places in groups if all(map(opens_with_byline, places)) and has_own_names(places)]
+    return {place for places in threads for place in places}
+
+
+def _block_spans(page: Outline) -> list[range]:
+    """The numbers of the blocks within each element."""
+    elements = page.elements
+    starts, stops = [len(page.blocks)] * len(elements), [0] * len(elements)
+    for number, (place, _) in enumerate(page.blocks):
+        starts[place], stops[place] = min(starts[place], number), number + 1
+    for place in range(len(elements) - 1, 0, -1):
+        parent = elements[place].parent
+        starts[parent], stops[parent] = min(starts[parent], starts[place]), max(stops[parent], stops[place])
+    return list(map(range, starts, stops))
 
 
 def _weight(element: Element, is_inside: bool, is_beside: bool) -> float:
