@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.helpers import physical_plan
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.helpers import physical_plan, rows
+from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from txnsentry.errors import InputError
-from txnsentry.llm.syncmers import CHARACTERS, WORDS, fingerprint, likeness, shared_passages
+from txnsentry.llm.syncmers import CHARACTERS, WORDS, fingerprint, likeness, reused_passages, shared_passages
 
 
 def run_hash(units: list[bytes]) -> int:
@@ -55,7 +55,31 @@ def test_a_passage_is_located_whatever_surrounds_it(spark):
     assert unrelated == empty == []
 
 
+def test_every_reuse_of_a_passage_is_traced_to_its_first_document(spark, many_partitions):
+    made = [(n, f"{prose(1000 + n, n)} {prose(n % 3, 50)} {prose(2000 + n, 9)}") for n in range(60)]
+    made += [(100 + n, f"{prose(3000 + n, 30)} {prose(7, 40)}") for n in range(2)]
+    passages = reused_passages(documents(spark, made))
+    assert "Python" not in physical_plan(passages)
+    found, words = rows(passages), {doc_id: text.split() for doc_id, text in made}
+    assert [(row[0], row[3]) for row in found] == [(n, n % 3) for n in range(3, 60)]
+    for doc_id, start, length, origin_id, origin_start in found:
+        assert doc_id <= start <= doc_id + 2 and doc_id + 48 <= start + length <= doc_id + 50
+        assert words[doc_id][start : start + length] == words[origin_id][origin_start : origin_start + length]
+
+
+def test_reuse_is_followed_across_a_replaced_word_and_among_odd_rows(spark):
+    one, other = prose(10, 60), prose(11, 60)
+    made = [(20, f"{one} old {other}"), (21, f"{one} new {other}"), (22, f"{other} {one}"), (None, one), (23, "one")]
+    found = rows(reused_passages(with_clashing_columns(documents(spark, made + ODD_ROWS))))
+    expected = [(None, 20, 0, 60), (6, 5, 0, 120), (21, 20, 0, 121), (22, 20, 61, 60), (22, 20, -60, 60)]
+    described = [(doc_id, origin, there - here, length) for doc_id, here, length, origin, there in found]
+    assert described == [(*passage, pytest.approx(length - 2, abs=2)) for *passage, length in expected]
+
+
 def test_an_empty_table_stays_empty_and_senseless_sizes_are_refused(spark):
     assert documents(spark, []).select(fingerprint(F.col("text"))).isEmpty()
     with pytest.raises(InputError):
         fingerprint(F.col("text"), k=3, s=3)
+    assert reused_passages(documents(spark, [])).isEmpty()
+    with pytest.raises(InputError):
+        reused_passages(documents(spark, []), min_length=5)

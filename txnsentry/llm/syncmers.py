@@ -6,14 +6,16 @@ only the anchors it touches. Of any k - s consecutive k-mers at least one is an
 2k - s - 1 units in a row share an anchor.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnsentry.errors import InputError
-from txnsentry.llm.rows import let
+from txnsentry.errors import InputError, require_columns
+from txnsentry.llm.rows import KEY, document_key, let, select_named, settle
 
 K, S = 5, 2
 WORDS, CHARACTERS = r"\s+", ""
+# In units: the shortest passage whose reuse is sought, and how far apart two of its matching anchors may start.
+MIN_PASSAGE, MAX_GAP = 50, 20
 
 
 def fingerprint(text: Column, k: int = K, s: int = S, split_at: str = WORDS) -> Column:
@@ -82,6 +84,48 @@ def shared_passages(one: Column, other: Column, k: int = K) -> Column:
     return F.sort_array(let(F.sort_array(let(merged, match)), chain))
 
 
+def reused_passages(
+    docs: DataFrame,
+    min_length: int = MIN_PASSAGE,
+    max_gap: int = MAX_GAP,
+    k: int = K,
+    s: int = S,
+    split_at: str = WORDS,
+) -> DataFrame:
+    """Where documents repeat earlier ones: ``doc_id``, ``start``, ``length``, ``origin_id`` and ``origin_start``.
+
+    Every anchor is matched with its first occurrence in the corpus and with no other, so a passage costs one row per
+    document however many share it. Matches with one origin at one shift are chained across gaps of up to ``max_gap``,
+    which bridges replaced words and stock phrases that came first elsewhere. A passage runs from its first anchor to
+    its last, and so may lack up to k - s - 1 units at either end; ``min_length`` allows for that.
+
+    Documents are in order of id, null last, and then of a hash of the text. Rows that agree in both count as one, and
+    repeats within the origin itself are not reported. Null and blank texts share nothing, and other columns are
+    ignored. Texts of any length are read whole, and an empty table gives an empty result.
+    """
+    require_columns(docs.columns, ["doc_id", "text"])
+    if min_length < 3 * k - 2 * s - 1 or max_gap < k - s:
+        raise InputError("min_length must be at least 3k - 2s - 1, and max_gap at least k - s")
+    described = {"doc_id": F.col("doc_id"), "anchors": fingerprint(F.col("text"), k, s, split_at)}
+    anchors = settle(select_named(docs, document_key() | described)).select(*KEY, "doc_id", F.inline("anchors"))
+    placed = anchors.select("hash", F.struct(*KEY, "doc_id").alias("document"), "position")
+
+    first = F.min(F.struct(F.col("document").alias("origin"), F.col("position").alias("origin_position")))
+    counted = placed.groupBy("hash").agg(first.alias("first"), F.count("*").alias("n"))
+    matches = placed.join(settle(counted.where("n > 1").select("hash", "first.*")), "hash").where("document != origin")
+    shifted = matches.selectExpr("document", "origin", "origin_position - position AS shift", "position")
+
+    along = Window.partitionBy("document", "origin", "shift").orderBy("position")
+    stepped = shifted.withColumn("gap", F.col("position") - F.lag("position").over(along))
+    chained = stepped.withColumn("passage", F.count_if(F.col("gap") > max_gap).over(along))
+    passages = chained.groupBy("document", "origin", "shift", "passage").agg(
+        F.min("position").alias("start"), (F.max("position") - F.min("position") + k).alias("length")
+    )
+    return passages.where(F.col("length") >= min_length - 2 * (k - s - 1)).selectExpr(
+        "document.doc_id", "start", "length", "origin.doc_id AS origin_id", "start + shift AS origin_start"
+    )
+
+
 def _anchors(units: Column, k: int, s: int) -> Column:
     def run_hash(start: Column, length: int) -> Column:
         return F.xxhash64(units[start], *[units[start + step] for step in range(1, length)])
