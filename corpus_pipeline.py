@@ -4,16 +4,19 @@ Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 ``labels``. All but the last return the columns of ``docs``, extra ones included. Texts of any length are read whole,
 and an empty table stays empty.
 
-Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``, and add ``--work-folder`` to make the run resumable.
 """
 
 import argparse
+import uuid
 from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from txnsentry.errors import InputError
 from txnsentry.llm.line_chunks import remove_repeated_chunks
 from txnsentry.llm.mixing import apply_mix, plan_mix
 from txnsentry.llm.packing import assemble_sequences, pack
@@ -22,6 +25,7 @@ from txnsentry.llm.queries import is_held_out, read_table, training_labels
 from txnsentry.llm.simhash import drop_near_duplicates
 from txnsentry.llm.tokens import cut_into_pieces
 from txnsentry.session import open_session
+from txnsentry.sources import files
 from txnsentry.workspace import scratch_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -106,14 +110,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """``run``, with the stages' results kept in ``work_folder``. Stages that an earlier call finished are skipped.
+
+    A stage is finished once ``<stage>.json`` names its table and counts its rows. What a stopped attempt left behind
+    is neither read nor removed. A folder that was begun on tables of another path or size is refused.
+    """
+    paths = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    made_from = {files.full_path(spark, path): files.size_of(spark, path) for path in paths}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        record = f"{work_folder}/{name}.json"
+        if not files.exists(spark, record):
+            result, table = stage(spark, docs, sf_dir), f"{name}-{uuid.uuid4().hex[:12]}"
+            result.write.parquet(f"{work_folder}/{table}")
+            n_rows = spark.read.schema(result.schema).parquet(f"{work_folder}/{table}").count()
+            described = {"table": table, "n_rows": n_rows, "made_from": made_from, "schema": result.schema.jsonValue()}
+            files.write_json(spark, record, described)
+        saved = files.read_json(spark, record)
+        if saved["made_from"] != made_from:
+            raise InputError(f"{record} was made from other input; choose another work folder")
+        docs = spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{work_folder}/{saved['table']}")
+        made_from = saved["table"]
+    return docs
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline, and write one row of padded token ids per sequence."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents for training.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the table of sequences")
+    parser.add_argument("--work-folder", help="shared folder for the stages' results; name it again to resume a run")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or open_session("corpus pipeline")
-    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+    pieces = resume(spark, options.tables, options.work_folder) if options.work_folder else run(spark, options.tables)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """The pipeline from documents to sequences."""
 
+import json
+
 import pandas as pd
 import pytest
 
@@ -7,6 +9,7 @@ import corpus_pipeline
 from tests.helpers import data_dir, rows
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_stay, documents, given, with_clashing_columns
 from tests.test_lost_executors import assert_survives_lost_executors
+from txnsentry.errors import InputError
 from txnsentry.llm import queries
 from txnsentry.llm.packing import assemble_sequences
 
@@ -37,6 +40,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "sequences"))) == rows(assemble_sequences(results[-1]))
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls, work, tables = [], tmp_path / "work", data_dir("sf0.001")
+
+    def keep_short(spark, docs, sf_dir):
+        calls.append("short")
+        return docs.where("n_chars < 500")
+
+    def pack_at_second_attempt(spark, docs, sf_dir):
+        calls.append("packing")
+        if len(calls) == 2:
+            return docs.selectExpr("string(raise_error('stopped while writing')) AS text")
+        return corpus_pipeline.pack_sequences(spark, docs, sf_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("short", keep_short), ("packing", pack_at_second_attempt)])
+    arguments = [tables, str(tmp_path / "sequences"), "--work-folder", str(work)]
+    with pytest.raises(Exception, match="stopped while writing"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    short = given("documents", "sf0.001").query("n_chars < 500")
+    assert sorted(pd.read_parquet(tmp_path / "sequences").doc_ids.explode()) == sorted(short.doc_id)
+    assert json.loads((work / "short.json").read_text())["n_rows"] == len(short)
+    with pytest.raises(InputError, match="other input"):
+        corpus_pipeline.resume(spark, data_dir("sf0.01"), str(work))
+    assert calls == ["short", "packing", "packing"]
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     *_, mixed, pieces = staged(spark, with_clashing_columns(documents(spark, ODD_ROWS)), tmp_path)
     assert_clashing_columns_stay(mixed)
