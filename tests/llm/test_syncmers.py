@@ -62,7 +62,8 @@ def test_every_reuse_of_a_passage_is_traced_to_its_first_document(spark, many_pa
     assert "Python" not in physical_plan(passages)
     found, words = rows(passages), {doc_id: text.split() for doc_id, text in made}
     assert [(row[0], row[3]) for row in found] == [(n, n % 3) for n in range(3, 60)]
-    for doc_id, start, length, origin_id, origin_start in found:
+    for doc_id, start, length, origin_id, origin_start, n_matched in found:
+        assert n_matched == length
         assert doc_id <= start <= doc_id + 2 and doc_id + 48 <= start + length <= doc_id + 50
         assert words[doc_id][start : start + length] == words[origin_id][origin_start : origin_start + length]
 
@@ -72,10 +73,18 @@ def test_reuse_is_followed_across_a_replaced_word_and_among_odd_rows(spark):
     made = [(20, f"{one} old {other}"), (21, f"{one} new {other}"), (22, f"{other} {one}"), (None, one), (23, "one")]
     found = rows(reused_passages(with_clashing_columns(documents(spark, made + ODD_ROWS))))
     expected = [(None, 20, 0, 60), (6, 5, 0, 120), (21, 20, 0, 121), (22, 20, 61, 60), (22, 20, -60, 60)]
-    described = [(doc_id, origin, there - here, length) for doc_id, here, length, origin, there in found]
+    described = [(doc_id, origin, there - here, length) for doc_id, here, length, origin, there, _ in found]
     assert described == [(*passage, pytest.approx(length - 2, abs=2)) for *passage, length in expected]
 
 
+def test_a_copy_of_a_repetitive_text_is_one_passage_and_scattered_phrases_are_none(spark):
+    refrain = " ".join([prose(0, 12)] * 10)
+    scattered = [(n, " ".join(f"{prose(i, 7)} {prose(100 * n + i, 10)}" for i in range(1, 6))) for n in (3, 4)]
+    [found] = reused_passages(documents(spark, [(1, refrain), (2, refrain), (2, refrain), *scattered])).collect()
+    assert (found.doc_id, found.origin_id, found.origin_start) == (2, 1, found.start)
+    assert found.n_matched == found.length >= 116
+
+
 def test_an_empty_table_stays_empty_and_senseless_sizes_are_refused(spark):
     assert documents(spark, []).select(fingerprint(F.col("text"))).isEmpty()
     with pytest.raises(InputError):

@@ -95,9 +95,10 @@ def reused_passages(
     """Where documents repeat earlier ones: ``doc_id``, ``start``, ``length``, ``origin_id`` and ``origin_start``.
 
     Every anchor is matched with its first occurrence in the corpus and with no other, so a passage costs one row per
-    document however many share it. Matches with one origin at one shift are chained across gaps of up to ``max_gap``,
-    which bridges replaced words and stock phrases that came first elsewhere. A passage runs from its first anchor to
-    its last, and so may lack up to k - s - 1 units at either end; ``min_length`` allows for that.
+    document however many share it. The n-th use of an anchor in a text meets only an n-th use, which keeps repetitive
+    texts aligned. Matches with one origin at one shift are chained across gaps of up to ``max_gap``, which bridges
+    replaced words and stock phrases that came first elsewhere. ``n_matched`` counts the units that the anchors cover,
+    and must reach ``min_length`` less the k - s - 1 units that may lie outside the anchors at either end.
 
     Documents are in order of id, null last, and then of a hash of the text. Rows that agree in both count as one, and
     repeats within the origin itself are not reported. Null and blank texts share nothing, and other columns are
@@ -106,9 +107,11 @@ def reused_passages(
     require_columns(docs.columns, ["doc_id", "text"])
     if min_length < 3 * k - 2 * s - 1 or max_gap < k - s:
         raise InputError("min_length must be at least 3k - 2s - 1, and max_gap at least k - s")
-    described = {"doc_id": F.col("doc_id"), "anchors": fingerprint(F.col("text"), k, s, split_at)}
+    described = {"doc_id": F.col("doc_id"), "anchors": _by_hash(fingerprint(F.col("text"), k, s, split_at))}
     anchors = settle(select_named(docs, document_key() | described)).select(*KEY, "doc_id", F.inline("anchors"))
-    placed = anchors.select("hash", F.struct(*KEY, "doc_id").alias("document"), "position")
+    uses = anchors.select(*KEY, "doc_id", "hash", F.posexplode("positions").alias("use", "position"))
+    document = F.struct(*KEY, "doc_id").alias("document")
+    placed = uses.select(F.xxhash64("hash", "use").alias("hash"), document, "position")
 
     first = F.min(F.struct(F.col("document").alias("origin"), F.col("position").alias("origin_position")))
     counted = placed.groupBy("hash").agg(first.alias("first"), F.count("*").alias("n"))
@@ -119,13 +122,32 @@ def reused_passages(
     stepped = shifted.withColumn("gap", F.col("position") - F.lag("position").over(along))
     chained = stepped.withColumn("passage", F.count_if(F.col("gap") > max_gap).over(along))
     passages = chained.groupBy("document", "origin", "shift", "passage").agg(
-        F.min("position").alias("start"), (F.max("position") - F.min("position") + k).alias("length")
+        F.expr("min(position) AS start"),
+        F.expr(f"max(position) - min(position) + {k} AS length"),
+        F.expr(f"sum(if(gap < {k} AND gap <= {max_gap}, gap, {k})) AS n_matched"),
     )
-    return passages.where(F.col("length") >= min_length - 2 * (k - s - 1)).selectExpr(
-        "document.doc_id", "start", "length", "origin.doc_id AS origin_id", "start + shift AS origin_start"
+    return passages.where(F.col("n_matched") >= min_length - 2 * (k - s - 1)).selectExpr(
+        "document.doc_id", "start", "length", "origin.doc_id AS origin_id", "start + shift AS origin_start", "n_matched"
     )
 
 
+def _by_hash(anchors: Column) -> Column:
+    """Each distinct ``hash`` of a fingerprint with its ``positions`` in ascending order."""
+
+    def runs(ordered: Column) -> Column:
+        def bounds(step: int) -> Column:
+            places = _indices(F.size(ordered))
+            return F.filter(places, lambda i: ~F.get(ordered, i + step)["hash"].eqNullSafe(ordered[i]["hash"]))
+
+        def run(first: Column, last: Column) -> Column:
+            positions = F.transform(F.sequence(first, last), lambda i: ordered[i]["position"])
+            return _struct(hash=ordered[first]["hash"], positions=positions)
+
+        return F.zip_with(bounds(-1), bounds(1), run)
+
+    return let(F.sort_array(F.transform(anchors, lambda a: _struct(hash=a["hash"], position=a["position"]))), runs)
+
+
 def _anchors(units: Column, k: int, s: int) -> Column:
     def run_hash(start: Column, length: int) -> Column:
         return F.xxhash64(units[start], *[units[start + step] for step in range(1, length)])
