@@ -70,3 +70,32 @@ def test_colliding_prefixes_and_tied_rules_give_the_verdicts_of_a_plain_loop(spa
 def test_an_unknown_verdict_is_refused(spark):
     with pytest.raises(InputError, match="verdict"):
         judge_urls(spark.sql("SELECT '' AS url"), spark.createDataFrame([("deny", "org", "/")], RULE_SCHEMA))
+
+
+def test_no_other_spelling_of_a_blocked_address_gets_past_its_rule_in_canonical_form(spark):
+    # The user name and password are made up for the test.
+    spellings = [
+        "http://example.org:8080/es/a",
+        "http://someone:secret@Example.ORG./es/a",
+        "http://%45xample..org/es/a?x=/../..",
+        "http://example.org/%65s/a",
+        "http://example.org//es/./a",
+        "http://example.org/en/%zz/../%2E%2e/es/a",
+        "http://example.org/../../es/a",
+        " http://exam\tple.org\\es\\a ",
+        "http://example.org" + "/x" * 20_000 + "/.." * 20_000 + "/es/a",
+    ]
+    others = {
+        "http://example.org/es/../en/a+b%20%C3%A9%/.": ("example.org", "/en/a+b é%/"),
+        "http://example.org@example.net/es/": ("example.net", "/es/"),
+        "http://example.org/es/..": ("example.org", "/"),
+        "http://[::1]:80": ("[::1]", "/"),
+        "no address": ("", "/"),
+        None: ("", "/"),
+    }
+    pages = spark.createDataFrame(list(enumerate([*spellings, *others])), "page_id bigint, url string")
+    rules = spark.createDataFrame([("block", "example.org", "/es/")], RULE_SCHEMA)
+    assert judge_urls(pages, rules).where(f"verdict = 'block' AND page_id < {len(spellings)}").isEmpty()
+    expected = [("example.org", "/es/a", "block")] * len(spellings) + [(*parts, "allow") for parts in others.values()]
+    found = rows(judge_urls(pages, rules, canonical=True), "page_id", "host", "path", "verdict")
+    assert [row[1:] for row in found] == expected

@@ -29,13 +29,42 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4) -> DataFrame:
+def canonical_host(url: Column) -> Column:
+    """``url_host`` without user, port, percent escapes, and dots that are doubled or stand at either end."""
+    name = F.regexp_replace(F.substring_index(url_host(_as_browsers_read(url)), "@", -1), r":[0-9]*+\z", "")
+    single_dots = F.regexp_replace(_unescaped(name), r"\.++", ".")
+    return F.translate(F.btrim(single_dots, F.lit(".")), _UPPER, _UPPER.lower())
+
+
+def canonical_path(url: Column) -> Column:
+    """``url_path`` without percent escapes, doubled slashes and the segments '.' and '..'. It is '/' at the least."""
+
+    def prepend(state: Column, segment: Column) -> Column:
+        n_up, path = state["n_up"], state["path"]
+        longer = F.when((segment == "..") | (n_up > 0), path).otherwise(F.concat(F.lit("/"), segment, path))
+        still_up = F.when(segment == "..", n_up + 1).otherwise(F.greatest(n_up - 1, F.lit(0)))
+        return F.struct(still_up.alias("n_up"), longer.alias("path"))
+
+    def resolve(segments: Column) -> Column:
+        steps = F.reverse(F.filter(segments, lambda segment: ~segment.isin("", ".")))
+        path = F.aggregate(steps, F.struct(F.lit(0).alias("n_up"), F.lit("").alias("path")), prepend)["path"]
+        return F.concat(path, F.when(F.element_at(segments, -1).isin("", ".", ".."), "/").otherwise(""))
+
+    return let(F.split(_unescaped(url_path(_as_browsers_read(url))), "/"), resolve)
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4, canonical: bool = False
+) -> DataFrame:
     """Every row of ``pages`` with the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and a ``verdict``.
 
     A rule (see ``RULE_SCHEMA``) fits its host and all subdomains if the URL's path starts with the rule's. The longest
     rule wins, then the one with the longer host, then a block. Where none fits, as for a null or malformed URL,
     ``rule`` is null and the verdict is ``default``. Rules without host or verdict are ignored, and a null path is
     empty. Repeated rows stay, and the four columns replace any of the same name. An empty table gives an empty result.
+
+    URLs are taken as they are spelled. With ``canonical`` their ``canonical_host`` and ``canonical_path`` are judged,
+    so that a port or an escaped letter gets no page past a rule; write the rules in that form too.
     """
     require_columns(pages.columns, ["url"])
     if not 1 <= prefix_bytes <= 7:
@@ -47,8 +76,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     if n_unknown:
         raise InputError(f"a rule's verdict must be '{ALLOW}' or '{BLOCK}'")
 
+    host_of, path_of = (canonical_host, canonical_path) if canonical else (url_host, url_path)
+    located = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     # No rule looks beyond this much of a URL, so all URLs that agree in it are judged once, however hot their host.
-    located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     visible = {
         "host_end": F.substring_index("host", ".", -max(depths, default=1)),
         "path_start": F.substring("path", 1, max(lengths, default=0)),
@@ -90,6 +120,17 @@ def _expand(urls: DataFrame, depths: list[int], lengths: list[int], prefix_bytes
     return digested.withColumn("hash_prefix", _hash_prefix("digest", prefix_bytes))
 
 
+def _as_browsers_read(url: Column) -> Column:
+    """Browsers take a backslash for a slash, and pass over tabs, line breaks and spaces at either end."""
+    return F.trim(F.translate(url, "\\\t\n\r", "/"))
+
+
+def _unescaped(part: Column) -> Column:
+    """Percent escapes decoded once. A '+', and a '%' that starts no escape, stand for themselves."""
+    well_formed = F.regexp_replace(part, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(well_formed, F.lit("+"), F.lit("%2B")))
+
+
 def _depth(host: Column) -> Column:
     return F.size(F.split(host, r"\."))
 
