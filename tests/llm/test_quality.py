@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, data_dir, roc_area, rows
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_stay, documents, given, prose, with_clashing_columns
+from txnsentry.errors import InputError
 from txnsentry.llm import queries
 from txnsentry.llm.quality import QualityModel, measure
 
@@ -62,6 +63,19 @@ def test_odd_rows_and_odd_labels(spark):
     assert_clashing_columns_stay(kept)
 
 
+def test_a_saved_model_scores_as_the_fitted_one(spark, tmp_path):
+    measured = measure(queries.read_table(spark, data_dir("sf0.001"), "documents"))
+    fitted = QualityModel.fit(measured, queries.training_labels(spark, data_dir("sf0.001")))
+    fitted.save(spark, str(tmp_path / "quality"))
+    loaded = QualityModel.load(spark, str(tmp_path / "quality"))
+    statistics = np.array(measured.toArrow()["statistics"].to_pylist())
+    np.testing.assert_array_equal(loaded.probabilities(statistics), fitted.probabilities(statistics))
+
+    (tmp_path / "model.json").write_text('{"statistics": ["words"]}')
+    with pytest.raises(InputError, match="no quality model"):
+        QualityModel.load(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(4, 1)], 2 / 3)])
 def test_without_both_classes_every_text_scores_the_prior(spark, marks, score):
     model = QualityModel.fit(measure(documents(spark, ODD_ROWS[:4])), spark.createDataFrame(marks, LABEL_SCHEMA))

@@ -13,12 +13,13 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.errors import InputError, require_columns
 from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.llm.rows import text_bytes
+from txnsentry.sources import files
 
 THRESHOLD = 0.3
 
@@ -111,6 +112,19 @@ class QualityModel:
         require_columns(docs.columns, ["text"])
         return docs.where(self.score(text_statistics(text_bytes())) >= threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in ``folder``, in place of any saved there before, to judge later crawls without labels."""
+        parameters = {name: values.tolist() for name, values in vars(self).items()}
+        files.write_json(spark, f"{folder}/{files.MODEL_FILE}", {"statistics": SIZES + SHARES, **parameters})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model saved in ``folder``. One that was fitted on other statistics is refused."""
+        saved = files.read_json(spark, f"{folder}/{files.MODEL_FILE}")
+        if saved.pop("statistics", None) != [*SIZES, *SHARES]:
+            raise InputError(f"{folder} holds no quality model over the statistics {SIZES + SHARES}")
+        return cls(**{name: np.array(values) for name, values in saved.items()})
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """Per row its ``doc_id`` and the ``statistics`` of its text, null counting as empty. Other columns are ignored."""
