@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import INF, NAN, data_dir, rows
 from tests.llm.corpora import components, given, with_clashing_columns
 from txnsentry.llm import queries
-from txnsentry.llm.pivot_index import group_near_vectors
+from txnsentry.llm.pivot_index import MIN_COSINE, PivotIndex, group_near_vectors, tile_members
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -16,9 +16,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def true_links(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def true_links(vectors: np.ndarray, labels: np.ndarray, min_cosine: float = 0.98) -> np.ndarray:
     units = unit(vectors.astype(float))
-    return (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    return (units @ units.T >= min_cosine) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
 
 
 def grouped(spark, vectors, labels, **options) -> np.ndarray:
@@ -56,6 +56,33 @@ def test_a_crowd_of_look_alikes_and_copies_is_counted_once_across_tiles(spark, m
     assert list(found[:, 2]) == components(len(vectors), zip(*np.nonzero(links)))
 
 
+@pytest.mark.parametrize("min_cosine", [0.98, 0.8])
+def test_cores_and_their_fringes_have_the_links_of_brute_force(spark, many_partitions, min_cosine):
+    draw = np.random.default_rng(2)
+    spreads = np.tile([0.02, 0.09, 0.11], 80)[:, None]
+    crowds = np.vstack([draw.normal(size=64) + spreads * draw.normal(size=(240, 64)) for _ in range(2)])
+    vectors = draw.permutation(np.vstack([crowds, crowds[:3].repeat(20, axis=0), draw.normal(size=(600, 64))]))
+    labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
+    found = grouped(spark, vectors, labels, min_cosine=min_cosine, block_rows=40)
+    links = true_links(vectors, labels, min_cosine)
+    assert (found[:, 1] <= links.sum(axis=1)).all() and found[:, 1].sum() >= 0.99 * links.sum()
+    assert list(found[:, 2]) == components(len(vectors), zip(*np.nonzero(links)))
+
+
+def test_the_members_of_a_tight_crowd_are_not_tiled_with_each_other(spark):
+    draw, nodes = np.random.default_rng(3), np.arange(6000)
+    vectors = np.vstack([draw.normal(size=64) + 0.05 * draw.normal(size=(2000, 64)), draw.normal(size=(4000, 64))])
+    distinct = spark.createDataFrame(pa.table({"node": nodes, "label": 0 * nodes, "vector": vectors.tolist()}))
+
+    def tiles_per_posting(min_crowd: int) -> float:
+        index = PivotIndex.fit(distinct, MIN_COSINE, min_crowd=min_crowd)
+        indexed = distinct.withColumn("nearest", index.permutation(distinct.vector)).select("*", "nearest.*")
+        tiles, postings = tile_members(indexed, index, block_rows=20), index.postings(indexed)
+        return tiles.where("node < 2000").count() / postings.where("node < 2000").count()
+
+    assert tiles_per_posting(min_crowd=500) <= 1 < 10 < tiles_per_posting(min_crowd=6000)
+
+
 def test_odd_rows(spark):
     same = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 3.0], [1.0, NAN, 3.0], [1.0, INF, 3.0]]

@@ -6,6 +6,9 @@ cosine: no false link is made, and about 99% of the links at the threshold itsel
 
 One pivot's list grows with the table, so lists are kept per set of three pivots, which is the intersection of three
 plain lists. A pair is handled only by the list of its three lowest shared pivots, and so is counted once.
+
+A crowd of look-alikes shares its lists, and gets a pivot at its centre. Its *core*, the members within half a link's
+angle of that pivot, is linked throughout by the triangle inequality, and is compared only with the other vectors.
 """
 
 import math
@@ -24,6 +27,7 @@ from txnsentry.kernels.blocks import as_lists, as_matrix
 from txnsentry.kernels.linking import merge_labels
 from txnsentry.llm.rows import settle
 from txnsentry.operators.components import connected_components
+from txnsentry.operators.groups import GroupFacts
 
 MIN_COSINE = 0.98
 # Pivots are picked from a sample of at most four times this many vectors. Nothing else is collected or broadcast.
@@ -34,35 +38,57 @@ BLOCK_ROWS = 512
 _PIVOTS_PER_LIST = 3
 _ROWS_AT_ONCE = 512
 _LIST = ("label", "width", "pivot_set")
+# Keeps rounding errors from admitting a vector to a core.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Unit-length pivots, how many of them describe a vector, and how many a candidate pair must share."""
+    """Unit-length pivots, how many of them describe a vector, and how many a candidate pair must share.
+
+    The first ``n_crowds`` pivots are the centres of crowds, whose cores reach as far as ``core_cosine``.
+    """
 
     pivots: np.ndarray
     n_nearest: int
     min_shared: int
+    n_crowds: int = 0
+    core_cosine: float = 1.0
 
     @classmethod
-    def fit(cls, distinct: DataFrame, min_cosine: float, n_nearest: int = 8, min_shared: int = 4) -> "PivotIndex":
+    def fit(
+        cls,
+        distinct: DataFrame,
+        min_cosine: float,
+        n_nearest: int = 8,
+        min_shared: int = 4,
+        min_crowd: int = BLOCK_ROWS,
+    ) -> "PivotIndex":
         """Pick about 8 √n pivots from the distinct, usable values of ``vector``.
 
         Pivots keep three link angles apart. Within a crowd of look-alikes, close pivots would be ranked by chance.
+        A crowd is a vector's look-alikes if the sample suggests that there are ``min_crowd`` or more of them.
         """
-        wanted = min(MAX_PIVOTS, 8 * math.isqrt(distinct.count()))
+        n_vectors = distinct.count()
+        wanted = min(MAX_PIVOTS, 8 * math.isqrt(n_vectors))
         sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(4 * wanted).toArrow()["vector"]
         if not len(sample):
             return cls(np.ones((1, 1)), 1, 1)
         sample = sample.combine_chunks()
         candidates = _unit_rows(_padded(sample, int(sample.value_lengths().to_numpy().max())))
-        closest_allowed = math.cos(min(3 * math.acos(min_cosine), math.pi / 3))
-        pivots, n_pivots = np.empty((wanted, candidates.shape[1])), 0
-        for candidate in candidates:
-            if n_pivots < wanted and (pivots[:n_pivots] @ candidate < closest_allowed).all():
+        centres = _crowd_centres(candidates, min_cosine, min_crowd * len(candidates) / n_vectors)
+        link_angle = math.acos(min_cosine)
+        spacing = min(3 * link_angle, math.pi / 3)
+        pivots, n_pivots, n_crowds = np.empty((wanted, candidates.shape[1])), 0, 0
+        for place, candidate in enumerate([*centres, *candidates]):
+            if n_pivots < wanted and (pivots[:n_pivots] @ candidate < math.cos(spacing)).all():
                 pivots[n_pivots] = candidate
                 n_pivots += 1
-        return cls(pivots[:n_pivots], min(n_nearest, n_pivots), min(min_shared, n_pivots))
+                n_crowds += place < len(centres)
+        # With this radius all members of one core are linked, and no members of two different ones.
+        radius = max(0.0, min(link_angle, spacing - link_angle) / 2)
+        n_nearest, min_shared = min(n_nearest, n_pivots), min(min_shared, n_pivots)
+        return cls(pivots[:n_pivots], n_nearest, min_shared, n_crowds, math.cos(radius) + _CORE_MARGIN)
 
     @property
     def per_list(self) -> int:
@@ -70,18 +96,22 @@ class PivotIndex:
         return min(_PIVOTS_PER_LIST, self.min_shared)
 
     def permutation(self, vector: Column) -> Column:
-        """The numbers of a vector's ``n_nearest`` pivots, nearest first."""
+        """A vector's ``n_nearest`` ``pivots`` by number, nearest first, and whether it is ``in_core`` of the first."""
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("struct<pivots: array<int>, in_core: boolean>")
         def nearest(vectors: pa.Array) -> pa.Array:
-            orders = np.empty((len(vectors), self.n_nearest), np.int32)
+            orders, cosines = np.empty((len(vectors), self.n_nearest), np.int32), np.empty(len(vectors))
             for start in range(0, len(vectors), _ROWS_AT_ONCE):
                 rows = _unit_rows(_padded(vectors.slice(start, _ROWS_AT_ONCE), self.pivots.shape[1]))
                 distances = -(rows @ self.pivots.T)
                 chosen = np.argpartition(distances, self.n_nearest - 1, axis=1)[:, : self.n_nearest]
                 order = np.take_along_axis(distances, chosen, axis=1).argsort(axis=1)
                 orders[start : start + len(rows)] = np.take_along_axis(chosen, order, axis=1)
-            return as_lists(orders.ravel(), np.full(len(vectors), self.n_nearest))
+                cosines[start : start + len(rows)] = -distances.min(axis=1)
+            is_whole = vectors.value_lengths().to_numpy() <= self.pivots.shape[1]
+            in_core = is_whole & (orders[:, 0] < self.n_crowds) & (cosines >= self.core_cosine)
+            pivots = as_lists(orders.ravel(), np.full(len(vectors), self.n_nearest))
+            return pa.StructArray.from_arrays([pivots, pa.array(in_core)], ["pivots", "in_core"])
 
         return nearest(vector)
 
@@ -97,8 +127,8 @@ class PivotIndex:
             pivot_set = reduce(lambda code, pivot: code * MAX_PIVOTS + pivot, chosen)
             skipped = F.lit(-1) if gap is None else F.col("ascending")[gap]
             entries.append(F.struct(pivot_set.alias("pivot_set"), skipped.alias("skipped")))
-        described = indexed.selectExpr("node", "label", "size(vector) AS width", "sort_array(pivots) AS ascending")
-        return described.select("node", "label", "width", F.inline(F.array(*entries)))
+        described = indexed.selectExpr("*", "size(vector) AS width", "sort_array(pivots) AS ascending")
+        return described.select("node", "in_core", "label", "width", F.inline(F.array(*entries)))
 
 
 def group_near_vectors(
@@ -112,8 +142,8 @@ def group_near_vectors(
     their ids. A row with a null id is never ``kept``. Other columns are ignored. An empty table gives an empty result.
     """
     require_columns(embeddings.columns, ["vec_id", "embedding", "label"])
-    if not 0 < min_cosine < 1:
-        raise InputError("min_cosine must lie strictly between 0 and 1")
+    if not 0 < min_cosine < 1 or block_rows < 1:
+        raise InputError("min_cosine must lie strictly between 0 and 1, and block_rows must be positive")
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     vector = F.expr(f"if(label IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0), embedding, NULL)")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", vector.alias("vector"))
@@ -121,9 +151,11 @@ def group_near_vectors(
     counted = copies.agg(F.count("*").alias("n_copies"), F.min("vec_id").alias("least_id"))
     distinct = settle(counted.withColumn("node", F.monotonically_increasing_id()))
 
-    index = PivotIndex.fit(distinct, min_cosine)
-    indexed = settle(distinct.withColumn("pivots", index.permutation(F.col("vector"))))
-    found = settle(_search(indexed, index, min_cosine, block_rows))
+    index = PivotIndex.fit(distinct, min_cosine, min_crowd=block_rows)
+    described = distinct.withColumn("nearest", index.permutation(F.col("vector")))
+    indexed = settle(described.select(*distinct.columns, "nearest.*"))
+    searched = _search(indexed, index, min_cosine, block_rows)
+    found = settle(searched.union(_links_within_cores(indexed)) if index.n_crowds else searched)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.where("node != other").select("node", "other").distinct())
     linked = distinct.join(degrees.join(components, "node"), "node", "left")
@@ -139,21 +171,48 @@ def group_near_vectors(
     )
 
 
-def _search(indexed: DataFrame, index: PivotIndex, min_cosine: float, block_rows: int) -> DataFrame:
-    """Per tile and linked ``node`` its ``n_links`` there, and one ``other`` node that keeps its component together.
+def tile_members(indexed: DataFrame, index: PivotIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """A row for each ``tile`` of a list in which a vector is verified, with its own ``block``.
 
-    Pairs are never written out, so a crowd of look-alikes costs matrix products but few rows.
+    Where a list has many members of cores, they get blocks of their own, and no tile pairs two of those.
     """
     postings = index.postings(indexed)
     lists = postings.groupBy(*_LIST).agg(
-        F.count("*").alias("size"), F.expr("min(skipped) >= 0 AND min(skipped) = max(skipped) AS share_lower_pivot")
+        F.count("*").alias("size"),
+        F.count_if("in_core").alias("n_in_core"),
+        F.expr("min(skipped) >= 0 AND min(skipped) = max(skipped) AS share_lower_pivot"),
+    )
+    set_apart = f"if(n_in_core > {block_rows}, n_in_core, 0)"
+    blocks = lists.where("size > 1 AND size > n_in_core AND NOT share_lower_pivot").selectExpr(
+        *_LIST, f"ceil((size - {set_apart}) / {block_rows}) AS n", f"ceil({set_apart} / {block_rows}) AS n_apart"
+    )
+    placed = postings.join(settle(blocks), list(_LIST)).selectExpr(
+        "*",
+        "if(in_core AND n_apart > 0, n + pmod(xxhash64(node), n_apart), pmod(xxhash64(node), n)) AS block",
+        "explode(sequence(0, n - 1 + if(in_core, 0, n_apart))) AS partner",
+    )
+    return placed.selectExpr(*_LIST, "node", "block", "array_sort(array(block, partner)) AS tile")
+
+
+def _links_within_cores(indexed: DataFrame) -> DataFrame:
+    """Per ``node`` in a core its ``n_links`` there, and as ``other`` the core's least node."""
+    core = F.struct("label", F.size("vector").alias("width"), F.col("pivots")[0].alias("pivot")).alias("core")
+    members = indexed.where("in_core").select(core, "node", "n_copies")
+    cores = members.groupBy("core").agg(
+        F.count("*").alias("size"), F.sum("n_copies").alias("n_rows"), F.min("node").alias("other")
     )
-    useful = lists.where("size > 1 AND NOT share_lower_pivot")
-    members = postings.join(settle(useful.select(*_LIST, F.ceil(F.col("size") / block_rows).alias("n"))), list(_LIST))
-    placed = members.selectExpr("*", "pmod(xxhash64(node), n) AS block", "explode(sequence(0, n - 1)) AS partner")
-    tiled = placed.selectExpr(*_LIST, "node", "block", "array_sort(array(block, partner)) AS tile")
-    member = F.struct("node", "n_copies", "pivots", "vector", F.expr("block = tile[0] AS is_left"))
-    loaded = tiled.join(indexed.select("node", "n_copies", "pivots", "vector"), "node")
+    linked = GroupFacts.of(cores.where("size > 1"), "core", "size").attach(members)
+    return linked.selectExpr("node", "n_rows - n_copies AS n_links", "other")
+
+
+def _search(indexed: DataFrame, index: PivotIndex, min_cosine: float, block_rows: int) -> DataFrame:
+    """Per tile and linked ``node`` its ``n_links`` there, and one ``other`` node that keeps its component together.
+
+    Pairs are never written out, so look-alikes cost matrix products but few rows. Links within cores are left out.
+    """
+    fields = ("node", "n_copies", "pivots", "in_core", "vector")
+    member = F.struct(*fields, F.expr("block = tile[0] AS is_left"))
+    loaded = tile_members(indexed, index, block_rows).join(indexed.select(*fields), "node")
     tiles = loaded.repartition(*_LIST, "tile").groupBy(*_LIST, "tile").agg(F.collect_list(member).alias("members"))
     described = tiles.selectExpr("members", f"pivot_set % {MAX_PIVOTS} AS last", "tile[0] = tile[1] AS is_diagonal")
     min_shared, per_list = index.min_shared, index.per_list
@@ -165,7 +224,9 @@ def _search(indexed: DataFrame, index: PivotIndex, min_cosine: float, block_rows
                 is_left = tile.values.field("is_left").to_numpy(zero_copy_only=False)
                 left, right = np.flatnonzero(is_left), np.flatnonzero(is_left == is_diagonal)
                 n_shared, n_up_to_last = _shared_pivots(as_matrix(tile.values.field("pivots")), left, right, last)
-                is_candidate = (n_shared >= min_shared) & (n_up_to_last == per_list)
+                in_core = tile.values.field("in_core").to_numpy(zero_copy_only=False)
+                is_open = ~np.outer(in_core[left], in_core[right])
+                is_candidate = is_open & (n_shared >= min_shared) & (n_up_to_last == per_list)
                 is_candidate = np.triu(is_candidate, 1) if is_diagonal else is_candidate
                 if is_candidate.any():
                     vectors = _unit_rows(as_matrix(tile.values.field("vector")))
@@ -177,6 +238,17 @@ def _search(indexed: DataFrame, index: PivotIndex, min_cosine: float, block_rows
     return described.mapInArrow(verify, "node bigint, n_links bigint, other bigint")
 
 
+def _crowd_centres(sample: np.ndarray, min_cosine: float, min_others: float) -> np.ndarray:
+    """For each sampled vector that is linked with ``min_others`` or more, their mean direction. Large crowds first."""
+    centres, sizes = [], []
+    for start in range(0, len(sample), _ROWS_AT_ONCE):
+        is_near = sample[start : start + _ROWS_AT_ONCE] @ sample.T >= min_cosine
+        crowds = is_near[is_near.sum(axis=1) - 1 >= min_others]
+        centres.append(_unit_rows(crowds @ sample))
+        sizes.append(crowds.sum(axis=1))
+    return np.vstack(centres)[np.argsort(-np.concatenate(sizes), kind="stable")]
+
+
 def _shared_pivots(pivots: np.ndarray, left: np.ndarray, right: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
     """For each left and right member, how many pivots they share in all, and how many numbered up to ``last``."""
     present, columns = np.unique(pivots, return_inverse=True)
