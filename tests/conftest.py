@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.sql.shuffle.partitions": "8",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
