@@ -40,6 +40,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "sequences"))) == rows(assemble_sequences(results[-1]))
 
 
+def test_a_whole_run_places_every_token_of_its_documents_without_gaps(spark):
+    pieces = corpus_pipeline.run(spark, data_dir("sf0.001")).toPandas().sort_values(["sequence_id", "offset"])
+    source, ends = given("documents", "sf0.001"), pieces.groupby("sequence_id").length.cumsum()
+    assert set(pieces.doc_id) < set(source.doc_id) and pieces.doc_id.nunique() > len(source) / 3
+    assert (pieces.offset + pieces.length == ends).all() and ends.max() <= 2048
+    n_wanted = pieces.query("start == 0").groupby("doc_id").doc_tokens.sum()
+    assert pieces.groupby("doc_id").length.sum().to_dict() == n_wanted.to_dict()
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     calls, work, tables = [], tmp_path / "work", data_dir("sf0.001")
 
