@@ -1,4 +1,7 @@
-"""Removal of repeated line chunks against a plain loop."""
+"""Removal of repeated line chunks against a brute-force search. All texts here are made up."""
+
+import random
+from collections import defaultdict
 
 import pytest
 
@@ -13,15 +16,24 @@ def lines(first: int, count: int) -> list[str]:
     return [prose(seed, 6) for seed in range(first, first + count)]
 
 
-def plain_removal(made: list[tuple]) -> list[tuple]:
-    seen, cleaned = set(), []
+def plain_removal(made: list[tuple], min_lines: int = 2) -> list[tuple]:
+    """Follows every line from each of its earlier occurrences for as long as the texts agree, without any chunks."""
+    seen, cleaned = defaultdict(list), []
     for doc_id, text in sorted(made):
-        data, kept, position = f"{text}\n".encode(), b"", 0
-        for start, end, n_bytes, _ in line_chunks(data):
-            if data[start : start + n_bytes] in seen:
-                kept, position = kept + data[position:start], end
-            seen.add(data[start : start + n_bytes])
-        cleaned.append((doc_id, (kept + data[position:])[:-1].decode()))
+        own, gone = text.encode().split(b"\n"), set()
+        for here, line in enumerate(own):
+            if not line.strip():
+                if here - 1 in gone:
+                    gone.add(here)
+                continue
+            for other, there in seen[line]:
+                n, most = 0, min(len(own) - here, (here if other is own else len(other)) - there)
+                while n < most and own[here + n] == other[there + n]:
+                    n += 1
+                if sum(bool(part.strip()) for part in own[here : here + n]) >= min_lines:
+                    gone.update(range(here, here + n))
+            seen[line].append((own, here))
+        cleaned.append((doc_id, b"\n".join(line for i, line in enumerate(own) if i not in gone).decode()))
     return cleaned
 
 
@@ -33,18 +45,38 @@ def test_query_equals_a_plain_loop(spark):
     assert 0 < sum(row[3] > 0 for row in found) < len(found) / 4
 
 
-@pytest.mark.parametrize(("min_lines", "max_lines"), [(2, 8), (4, 6)])
-def test_chunks_tile_the_text_and_survive_a_shift(min_lines, max_lines):
+@pytest.mark.parametrize("min_lines", [2, 4])
+def test_chunks_start_at_every_line_and_all_survive_a_shift(min_lines):
     def cut(parts: list[str]) -> list[bytes]:
         data = "".join(f"{line}\n" for line in parts).encode()
-        chunks = [data[start:end] for start, end, _, _ in line_chunks(data, min_lines, max_lines)]
-        assert b"".join(chunks) == data
-        assert all(min_lines <= chunk.count(b"\n") < max_lines + min_lines for chunk in chunks)
+        chunks = [data[start:end] for start, end, *_ in line_chunks(data, min_lines)]
+        windows = [parts[first : first + min_lines] for first in range(len(parts) - min_lines + 1)]
+        assert chunks == ["".join(f"{line}\n" for line in window).encode() for window in windows]
         return chunks
 
     plain = cut(lines(0, 300))
     for n_inserted in range(1, 6):
-        assert len(set(plain) & set(cut(lines(1000, n_inserted) + lines(0, 300)))) >= 0.85 * len(plain)
+        assert cut(lines(1000, n_inserted) + lines(0, 300))[n_inserted:] == plain
+
+
+def test_a_short_passage_goes_whole_whatever_surrounds_it(spark):
+    firsts, repeats, rests = [], [], []
+    for n in range(40):
+        passage, before, after = lines(100 * n, 2 + n % 5), lines(100 * n + 10, n % 4), lines(100 * n + 20, n % 3)
+        firsts.append((n, "\n".join(lines(100 * n + 30, 2) + passage + lines(100 * n + 40, 1))))
+        repeats.append((100 + n, "\n".join(before + passage + after)))
+        rests.append((100 + n, "\n".join(before + after)))
+    assert rows(remove_repeated_chunks(documents(spark, firsts + repeats)), "doc_id", "text") == firsts + rests
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_runs_that_overlap_or_hold_blank_lines_equal_the_search(spark, monkeypatch, min_lines):
+    draw = random.Random(0)
+    made = [(n, "\n".join(draw.choices(["", " ", *lines(n // 3 * 3, 3)], k=draw.randint(1, 16)))) for n in range(300)]
+    made += [(300, "echo\necho\necho"), (301, "echo\necho\necho")]
+    monkeypatch.setattr(chunking, "_digest", len)
+    found = rows(remove_repeated_chunks(documents(spark, made), min_lines), "doc_id", "text")
+    assert found == plain_removal(made, min_lines) and found[-2:] == [made[-2], (301, "")]
 
 
 def test_a_shared_passage_stays_only_in_the_first_document_even_if_digests_collide(spark, monkeypatch):
@@ -54,7 +86,7 @@ def test_a_shared_passage_stays_only_in_the_first_document_even_if_digests_colli
     monkeypatch.setattr(chunking, "_digest", len)
     found = rows(remove_repeated_chunks(documents(spark, made)), "doc_id", "text")
     assert found == plain_removal(made) and found[0] == made[0] and found[-2:] == made[-2:]
-    assert sum(passage[15] in text for _, text in found) == 1 and found[-3][1] == "\n".join(["again"] * 8)
+    assert sum(passage[15] in text for _, text in found) == 1 and found[-3][1] == "\n".join(["again"] * 2)
 
 
 def test_odd_rows_and_empty_tables(spark, many_partitions):

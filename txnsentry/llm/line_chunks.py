@@ -1,8 +1,8 @@
-"""Remove runs of lines that recur anywhere in the corpus, found by content-defined chunking.
+"""Remove runs of lines that recur anywhere in the corpus, found by overlapping chunks.
 
-A rolling hash runs over the hashes of a document's lines, and a chunk ends where it has a local minimum. Boundaries
-thus depend on nearby lines only: a passage is cut alike wherever it stands, apart from its edges. Chunks with a
-repeated digest are then compared byte for byte, so a hash collision cannot remove anything.
+A window slides over a document's non-blank lines, and each of its places is a chunk. A chunk thus depends on its own
+lines alone, and a repeated passage is covered by repeated chunks from its first line to its last, wherever it stands.
+Chunks with a repeated digest are then compared byte for byte, so a hash collision cannot remove anything.
 """
 
 import pyarrow as pa
@@ -13,15 +13,13 @@ from xxhash import xxh3_64_intdigest
 from txnsentry.errors import InputError, require_columns
 from txnsentry.llm.rows import KEY, document_key, let, look_up, select_named, settle, spare_name, without_spans
 
-MIN_LINES, MAX_LINES = 2, 8
-WINDOW_LINES = 2
+MIN_LINES = 2
 
-_BASE, _MODULUS = 1_000_003, 2**61 - 1
-_CHUNK = pa.struct({"start": pa.int32(), "end": pa.int32(), "n_bytes": pa.int32(), "digest": pa.int64()})
+_CHUNK = pa.struct(dict.fromkeys(["start", "end", "n_bytes", "place"], pa.int32()) | {"digest": pa.int64()})
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES) -> DataFrame:
-    """Every row, with the chunks that occur earlier in the corpus cut out of its ``text``.
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """Every row, with all runs of ``min_lines`` or more lines that occur earlier in the corpus cut out of its ``text``.
 
     The first occurrence, by ``doc_id`` (null last) and then by place, stays. Single lines are never removed, blank
     lines go with the chunk before them, and the remaining lines are unchanged. A text may become empty; a null one
@@ -30,20 +28,20 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, max_line
     """
     require_columns(docs.columns, ["doc_id", "text"])
     found = spare_name(docs, "repeats")
-    marked = look_up(docs, document_key(), settle(repeated_chunks(docs, min_lines, max_lines)), found)
+    marked = look_up(docs, document_key(), settle(repeated_chunks(docs, min_lines)), found)
     kept = without_spans(_terminated_lines(), F.col(found)["spans"])
     shortened = let(kept, lambda data: F.substring(data, 1, F.length(data) - 1)).cast("string")
     return marked.withColumn("text", F.when(F.col(found).isNull(), F.col("text")).otherwise(shortened)).drop(found)
 
 
-def repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES) -> DataFrame:
-    """Per document that has later occurrences of chunks, its key and their ``spans`` (start, end) in bytes."""
-    if not 2 <= min_lines <= max_lines:
-        raise InputError("chunks need at least two lines, and max_lines must not be under min_lines")
+def repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """Per document that has later occurrences of chunks, its key and the ``spans`` (start, end) of bytes they cover."""
+    if min_lines < 2:
+        raise InputError("chunks need at least two lines")
 
-    @F.arrow_udf("array<struct<start: int, end: int, n_bytes: int, digest: bigint>>")
+    @F.arrow_udf("array<struct<start: int, end: int, n_bytes: int, place: int, digest: bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([line_chunks(text.as_py(), min_lines, max_lines) for text in texts], pa.list_(_CHUNK))
+        return pa.array([line_chunks(text.as_py(), min_lines) for text in texts], pa.list_(_CHUNK))
 
     texts = select_named(docs, document_key() | {"data": _terminated_lines()})
     chunks = settle(texts.select(*KEY, cut("data").alias("chunks"))).select(*KEY, F.inline("chunks"))
@@ -54,43 +52,41 @@ def repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, max_lines: int
     contents = "transform(chunks, c -> struct(c.digest, c.start, substring(data, c.start + 1, c.n_bytes)))"
     spelled = texts.join(per_document, list(KEY)).selectExpr(*KEY, f"inline({contents}) AS (digest, start, content)")
     firsts = spelled.groupBy("digest", "content").agg(F.min(F.struct(*KEY, "start")).alias("first")).select("first.*")
-    later = suspects.join(firsts, [*KEY, "start"], "left_anti")
-    return later.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    later = suspects.join(firsts.withColumnRenamed("start", "place"), [*KEY, "place"], "left_anti")
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return later.groupBy(*KEY).agg(let(spans, _merged).alias("spans"))
 
 
-def line_chunks(data: bytes, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES) -> list[tuple[int, int, int, int]]:
-    """The chunks of a text as (start, end, bytes up to the end of its last non-blank line, digest of those).
+def line_chunks(data: bytes, min_lines: int = MIN_LINES) -> list[tuple[int, int, int, int, int]]:
+    """Every ``min_lines`` non-blank lines in a row as (start, end, bytes up to the end of the last, place, digest).
 
-    A chunk ends at a line whose rolling hash is less than those of the ``min_lines - 1`` lines on either side, or
-    after ``max_lines``. Fewer than ``min_lines`` left at the end of the text join the last chunk.
+    The place tells occurrences apart. It is the chunk's start, unless the chunk overlaps the text's first one with the
+    same bytes. It then shares that one's place, so that a passage is never cut for being a repeat of itself.
     """
-    starts, ends, hashes, position = [], [], [], 0
+    starts, ends, position = [], [], 0
     for line in data.split(b"\n"):
         if line.strip():
             starts.append(position)
             ends.append(position + len(line))
-            hashes.append(xxh3_64_intdigest(line))
         position += len(line) + 1
     starts.append(len(data))
 
-    rolling, value = [], 0
-    for entering, leaving in zip(hashes, [0] * WINDOW_LINES + hashes):
-        value = (value * _BASE + entering - leaving * _BASE**WINDOW_LINES) % _MODULUS
-        rolling.append(value)
-
-    chunks, first = [], 0
-    for last, value in enumerate(rolling):
-        n_lines, n_after = last + 1 - first, len(rolling) - last - 1
-        if n_lines < min_lines or 0 < n_after < min_lines:
-            continue
-        neighbours = rolling[last + 1 - min_lines : last] + rolling[last + 1 : last + min_lines]
-        if not n_after or n_lines >= max_lines or value < min(neighbours):
-            content = data[starts[first] : ends[last]]
-            chunks.append((starts[first], starts[last + 1], len(content), _digest(content)))
-            first = last + 1
+    chunks, firsts = [], {}
+    for start, content_end, end in zip(starts, ends[min_lines - 1 :], starts[min_lines:]):
+        content = data[start:content_end]
+        first = firsts.setdefault(content, start)
+        place = first if start < first + len(content) else start
+        chunks.append((start, end, len(content), place, _digest(content)))
     return chunks
 
 
+def _merged(spans: Column) -> Column:
+    """Spans with rising starts and ends, those that overlap or touch joined into one."""
+    opening = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["end"] < span["start"]))
+    closing = F.filter(spans, lambda span, i: (i == F.size(spans) - 1) | (span["end"] < F.get(spans, i + 1)["start"]))
+    return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+
+
 def _digest(content: bytes) -> int:
     return xxh3_64_intdigest(content) >> 1
 
