@@ -1,5 +1,7 @@
 """Closed syncmers against their definition."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -47,6 +49,25 @@ def test_likeness_falls_with_the_share_of_text_that_differs(spark):
     assert compared(spark, pairs, likeness) == [1, 1, moved, half_replaced, 0, 0]
 
 
+def test_a_text_without_a_word_anchor_gets_those_of_its_characters(spark):
+    texts = [prose(0, 100).replace(" ", ""), prose(1, 4), prose(1, 4).replace(" ", " \n") + "\t"]
+    for text, anchors in documents(spark, list(enumerate(texts))).select("text", fingerprint(F.col("text"))).collect():
+        characters = [character.encode() for character in " ".join(text.split())]
+        assert len(anchors) > 1 and list(map(tuple, anchors)) == plain_anchors(characters, 5, 2)
+
+
+def test_a_text_without_spaces_is_like_its_edited_copies(spark):
+    # Made up for the test: random Chinese and Japanese characters, some of them beyond 16 bits.
+    signs = [chr(first + n) for first in (0x4E00, 0x3041, 0x30A1, 0x20000) for n in range(80)]
+    a, b = ("".join(random.Random(seed).choices(signs, k=600)) for seed in range(2))
+    in_lines = "\n".join(a[start : start + 50] for start in range(0, 600, 50))
+    others = [in_lines, f"{a[:300]}x{a[301:]}", a[:300] + b[:300], a[:300] + prose(0, 300), b]
+    touched, half_replaced = pytest.approx(0.98, abs=0.019), pytest.approx(1 / 3, abs=0.04)
+    assert compared(spark, [(a, other) for other in others], likeness) == [1, touched, half_replaced, half_replaced, 0]
+    mixed = [unit for sign in a for unit in (sign, "ab")]
+    assert compared(spark, [("".join(mixed), " ".join(mixed))], likeness) == [1]
+
+
 def test_a_passage_is_located_whatever_surrounds_it(spark):
     passage = prose(0, 60)
     pairs = [(f"{prose(1, 10)} {passage} {prose(2, 30)}", f"{prose(3, 25)} {passage}"), (prose(1, 50), passage)]

@@ -14,21 +14,35 @@ from txnsentry.llm.rows import KEY, document_key, let, select_named, settle
 
 K, S = 5, 2
 WORDS, CHARACTERS = r"\s+", ""
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+# The range spares most characters the look-up of their script. Its literal end makes Java look behind by code points.
+_SIGN = f"[[\u0e00-\U0010ffff]&&[{_UNSPACED}]]"
+# As WORDS, but every character of a script that is written without spaces is a unit of its own.
+WORDS_AND_SIGNS = rf"\s+|(?={_SIGN})|(?<={_SIGN})"
 # In units: the shortest passage whose reuse is sought, and how far apart two of its matching anchors may start.
 MIN_PASSAGE, MAX_GAP = 50, 20
 
 
-def fingerprint(text: Column, k: int = K, s: int = S, split_at: str = WORDS) -> Column:
+def fingerprint(text: Column, k: int = K, s: int = S, split_at: str | None = None) -> Column:
     """The anchors of a whole text in order, as an array of (``position`` in units, ``hash``).
 
+    Unless ``split_at`` fixes the units, they are ``WORDS_AND_SIGNS``, and where those yield no anchor, the text's
+    characters with one space between words.
+
     A null or blank text has none. A text too short to have one gets a single anchor that stands for all of it. The
     result depends on the text alone, so ids, repeated rows and other columns play no part. An edge that ties for the
     least s-mer counts as the least.
     """
     if not 0 < s < k - 1:
         raise InputError("s must be positive and at least two less than k")
-    units = F.array_remove(F.split(F.coalesce(text, F.lit("")), split_at), "")
-    return let(F.transform(units, lambda unit: F.xxhash64(unit)), lambda hashes: _anchors(hashes, k, s))
+
+    def anchored(units: Column, fallback: Column | None = None) -> Column:
+        return let(F.transform(units, lambda unit: F.xxhash64(unit)), lambda hashes: _anchors(hashes, k, s, fallback))
+
+    if split_at is not None:
+        return anchored(_units(text, split_at))
+    characters = _units(F.array_join(_units(text, WORDS), " "), CHARACTERS)
+    return anchored(_units(text, WORDS_AND_SIGNS), anchored(characters))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -148,7 +162,11 @@ def _by_hash(anchors: Column) -> Column:
     return let(F.sort_array(F.transform(anchors, lambda a: _struct(hash=a["hash"], position=a["position"]))), runs)
 
 
-def _anchors(units: Column, k: int, s: int) -> Column:
+def _units(text: Column, split_at: str) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), split_at), "")
+
+
+def _anchors(units: Column, k: int, s: int, fallback: Column | None) -> Column:
     def run_hash(start: Column, length: int) -> Column:
         return F.xxhash64(units[start], *[units[start + step] for step in range(1, length)])
 
@@ -162,7 +180,8 @@ def _anchors(units: Column, k: int, s: int) -> Column:
     def describe(starts: Column) -> Column:
         whole = F.array(_struct(position=F.lit(0), hash=F.xxhash64(units)))
         chosen = F.transform(starts, lambda start: _struct(position=start, hash=run_hash(start, k)))
-        return F.when((F.size(starts) == 0) & (F.size(units) > 0), whole).otherwise(chosen)
+        has_none = (F.size(starts) == 0) & (F.size(units) > 0)
+        return F.when(has_none, whole if fallback is None else fallback).otherwise(chosen)
 
     inner_hashes = F.transform(_indices(F.size(units) - (s - 1)), lambda start: run_hash(start, s))
     return let(let(inner_hashes, closed), describe)
