@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_same_rows, rows
 from txnsentry.detectors.dbscan import Dbscan
 from txnsentry.errors import InputError
-from txnsentry.operators.cells import CellSizes, compare_in_tiles
+from txnsentry.operators.cells import CellSizes, compare_in_rounds, compare_in_tiles
 from txnsentry.operators.frames import small_frame
 from txnsentry.operators.neighbours import nearest_neighbours
 from txnsentry.operators.scaling import Scaling
@@ -124,3 +124,28 @@ def test_senseless_settings_are_refused(spark):
         Dbscan(Scaling.identity(AXES), radius=0)
     with pytest.raises(InputError):
         nearest_neighbours(as_table(spark, np.eye(3)), AXES, k=0)
+
+
+def test_a_sparse_cloud_is_shuffled_in_fewer_bytes_than_its_coordinates_take(spark, monkeypatch):
+    cloud, axes = np.random.default_rng(0).normal(size=(20_000, 29)), [f"x{axis}" for axis in range(29)]
+    df, shuffled = spark.createDataFrame(pa.table({"txn_id": np.arange(len(cloud)), **dict(zip(axes, cloud.T))})), []
+
+    def weigh_and_compare(placed, *arguments):
+        shuffled.append(placed.toArrow().nbytes)
+        return compare_in_rounds(placed, *arguments)
+
+    monkeypatch.setattr("txnsentry.detectors.dbscan.compare_in_rounds", weigh_and_compare)
+    assert Dbscan(Scaling.identity(axes)).flag(df).where("point_kind = 'noise'").count() == len(cloud)
+    assert 0 < sum(shuffled) < cloud.nbytes
+
+
+def test_pairs_within_a_hair_of_the_radius_are_judged_by_their_exact_coordinates(spark):
+    random = np.random.default_rng(0)
+    starts = random.normal(size=(300, 3)) * np.repeat([4, 1e3, 1e7], 100)[:, None]
+    steps = random.normal(size=starts.shape)
+    steps *= (0.5 + random.choice([-1e-7, 0, 1e-7], (300, 1))) / np.linalg.norm(steps, axis=1, keepdims=True)
+    ends = np.concatenate([starts, starts + steps])
+    expected = true_clusters(np.sqrt(np.square(ends[:, None] - ends[None]).sum(axis=2)), 0.5, 2)
+    flags = Dbscan(Scaling.identity(AXES), min_points=2, sizes=CellSizes(2, 400, 400)).flag(as_table(spark, ends))
+    assert {kind for _, kind, _ in expected} == {"core", "noise"}
+    assert rows(flags, "txn_id", "point_kind") == [(point, kind) for point, kind, _ in expected]

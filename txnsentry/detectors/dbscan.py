@@ -6,7 +6,8 @@ Listing all near pairs would be quadratic wherever rows crowd, so crowds are set
 1. Identical rows become one weighted point.
 2. Points are sorted so that close ones adjoin. Any with enough neighbours in its own short block is core.
 3. The undecided points, which lie in sparse regions, go through an exact distance join. Each stops looking once it
-   has enough neighbours to be core; one that has fewer gets them all, which also tells border from noise.
+   has enough neighbours to be core; one that has fewer gets them all, which also tells border from noise. The join
+   shuffles rounded points to large regions, and measures again any pair that the rounding leaves in doubt.
 4. For clusters, core points are linked within cells, and connected components join the cells up.
 """
 
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.errors import InputError
+from txnsentry.functions import sql
 from txnsentry.kernels.blocks import as_matrix
-from txnsentry.kernels.distances import pairs_within, some_within
+from txnsentry.kernels.distances import pairs_within, some_around
 from txnsentry.kernels.linking import merge_labels
+from txnsentry.kernels.rounding import pack, unpack
 from txnsentry.operators.cells import CELL, POINT, Cells, CellSizes, compare_in_rounds, compare_in_tiles
 from txnsentry.operators.components import connected_components
 from txnsentry.operators.groups import GroupFacts, group_apart
@@ -34,6 +37,12 @@ from txnsentry.workspace import materialize
 RADIUS = 0.5
 MIN_POINTS = 10
 
+# A task of the join holds up to this many points a side, some 120 MB of coordinates.
+REGION_POINTS = 2**19
+
+# The share of the radius by which rounding may move a point.
+_ROUNDING = 1 / 256
+
 _LINK_SCHEMA = "node bigint, other bigint"
 
 
@@ -44,7 +53,7 @@ class Dbscan:
     scaling: Scaling
     radius: float = RADIUS
     min_points: int = MIN_POINTS
-    sizes: CellSizes = CellSizes()
+    sizes: CellSizes = CellSizes(region_points=REGION_POINTS)
 
     def __post_init__(self) -> None:
         if self.radius <= 0 or self.min_points < 1:
@@ -111,11 +120,20 @@ class Dbscan:
 
     def _neighbours_of_undecided(self, points: DataFrame) -> DataFrame:
         """For each undecided point either all other near points, or enough of them to make it core."""
-        radius, enough = self.radius, self.min_points
+        enough, cell_points = self.min_points, self.sizes.cell_points
+        regions = self.sizes.for_regions(points.count() // points.sparkSession.sparkContext.defaultParallelism)
+        origin, tolerance = self._middle_of(points), _ROUNDING * self.radius
+        # Both ends of a pair may have moved. The rest of the margin is for the error of the arithmetic.
+        inner, outer = self.radius - 2.001 * tolerance, self.radius + 2.001 * tolerance
+
+        @F.arrow_udf("binary")
+        def rounded(vectors: pa.Array) -> pa.Array:
+            return pack(as_matrix(vectors), origin, tolerance)
 
         def neighbours_in_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             query_ids, candidate_ids = queries[POINT].to_numpy(), candidates[POINT].to_numpy()
-            one, other = some_within(as_matrix(queries[VECTOR]), as_matrix(candidates[VECTOR]), radius, enough)
+            blocks = unpack(queries["rounded"], origin), unpack(candidates["rounded"], origin)
+            one, other, is_sure = some_around(*blocks, inner, outer, enough, cell_points)
             is_another = query_ids[one] != candidate_ids[other]
             one, other = one[is_another], other[is_another]
             return pa.table(
@@ -124,15 +142,36 @@ class Dbscan:
                     "weight": queries["weight"].take(one),
                     "neighbour": candidate_ids[other],
                     "neighbour_weight": candidates["weight"].take(other),
+                    "is_sure": is_sure[is_another],
                 }
             )
 
         # Two near points are both within half the radius of their midpoint, so they meet in the midpoint's cell.
-        cells = Cells.fit(points.where("NOT is_dense"), self.sizes, radius / 2)
+        cells = Cells.fit(points.where("NOT is_dense"), regions, self.radius / 2)
         roles = points.selectExpr(POINT, VECTOR, "weight", "NOT is_dense AS is_query", "true AS is_candidate")
-        schema = f"{POINT} bigint, weight bigint, neighbour bigint, neighbour_weight bigint"
-        placed = cells.place(roles, radius / 2)
-        return compare_in_rounds(placed, neighbours_in_tile, schema, self.sizes, self._cores_among)
+        schema = f"{POINT} bigint, weight bigint, neighbour bigint, neighbour_weight bigint, is_sure boolean"
+        placed = cells.place(roles.withColumn("rounded", rounded(VECTOR)), self.radius / 2).drop(VECTOR)
+        pairs = compare_in_rounds(
+            placed, neighbours_in_tile, schema, regions, lambda found: self._cores_among(found.where("is_sure"))
+        )
+        return self._truly_near(pairs, points)
+
+    def _middle_of(self, points: DataFrame) -> np.ndarray:
+        """The median of a thousand points. Offsets from it are small, so they round well."""
+        sample = points.orderBy(F.xxhash64(POINT)).limit(1000).select(VECTOR).toArrow()
+        return np.median(as_matrix(sample[VECTOR]), axis=0) if len(sample) else np.zeros(len(self.scaling.features))
+
+    def _truly_near(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
+        """The pairs that are near for sure, and those of the others whose exact coordinates say so."""
+        sure, doubtful = (pairs.where(condition).drop("is_sure") for condition in ("is_sure", "NOT is_sure"))
+        if doubtful.isEmpty():
+            return sure
+        named = doubtful.selectExpr(f"explode(array({POINT}, neighbour)) AS {POINT}").groupBy(POINT).count()
+        ends = materialize(GroupFacts.of(named, POINT, "count").attach(points).select(POINT, VECTOR))
+        both = doubtful.join(ends.toDF(POINT, "one"), POINT).join(ends.toDF("neighbour", "other"), "neighbour")
+        squared = "aggregate(zip_with(one, other, (x, y) -> (x - y) * (x - y)), 0D, (total, term) -> total + term)"
+        near = both.where(f"sqrt({squared}) <= {sql.double(self.radius)}").select(*sure.columns)
+        return materialize(sure.union(near).distinct())
 
     def _link(self, cores: DataFrame) -> DataFrame:
         """``point`` and ``cluster_id`` of every core point."""

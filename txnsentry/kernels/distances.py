@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from txnsentry.kernels.blocks import places_within_runs
+from txnsentry.kernels.split_tree import shared_cells
 
 # Far more than the relative error of a matrix product in double precision.
 _TOLERANCE = 1e-12
@@ -22,9 +23,9 @@ _FIRST_CANDIDATES = 512
 
 def pairs_within(queries: np.ndarray, candidates: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the pairs at most ``radius`` apart, a slab of queries at a time and in query order."""
-    for start, at_least, error in _lower_bounds(queries, candidates):
+    for start, at_least, error in _lower_bounds(queries, candidates, radius):
         rows, columns = np.divmod(np.flatnonzero(~(at_least > radius**2)), len(candidates))
-        near = at_least[rows, columns] + error < radius**2
+        near = at_least[rows, columns].astype(float) + error < radius**2
         near[~near] = distances(queries[start + rows[~near]], candidates[columns[~near]]) <= radius
         yield start + rows[near], columns[near]
 
@@ -50,6 +51,36 @@ def some_within(
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+def some_around(
+    queries: np.ndarray, candidates: np.ndarray, inner: float, outer: float, enough: int, cell_points: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of pairs, and whether each lies within ``inner``, for a radius known only to be between two bounds.
+
+    A query gets ``enough`` candidates within ``inner``, or else all within ``outer``. Large blocks are cut into cells.
+    """
+    n_sure, found = np.zeros(len(queries), int), [np.zeros((0, 3), int)]
+    for asking, offered in shared_cells(queries, candidates, outer / 2, cell_points):
+        if not len(asking := asking[n_sure[asking] < enough]):
+            continue
+        block = candidates[offered]
+        # Most queries have few candidates within the outer bound, and get them all from this one search.
+        rows, columns = some_within(queries[asking], block, outer, enough)
+        is_sure = distances(queries[asking[rows]], block[columns]) <= inner
+        found.append(np.column_stack([asking[rows], offered[columns], is_sure]))
+        n_sure[asking] = np.bincount(rows[is_sure], minlength=len(asking))
+        asking = asking[(np.bincount(rows, minlength=len(asking)) == enough) & (n_sure[asking] < enough)]
+        if len(asking):
+            rows, columns = some_within(queries[asking], block, inner, enough)
+            found.append(np.column_stack([asking[rows], offered[columns], np.ones_like(rows)]))
+            n_sure[asking] = np.bincount(rows, minlength=len(asking))
+        if len(asking := asking[n_sure[asking] < enough]):
+            for rows, columns in pairs_within(queries[asking], block, outer):
+                found.append(np.column_stack([asking[rows], offered[columns], np.zeros_like(rows)]))
+    rows, columns, is_sure = np.concatenate(found).T
+    is_needed = (is_sure == 1) | (n_sure[rows] < enough)
+    return rows[is_needed], columns[is_needed], is_sure[is_needed] == 1
+
+
 def nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and distances of each query's ``k`` nearest candidates, and of any that tie with the last."""
     k = min(k, len(candidates))
@@ -67,14 +98,20 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(left - right).cumsum(axis=-1)[..., -1])
 
 
-def _lower_bounds(queries: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[int, np.ndarray, float]]:
+def _lower_bounds(
+    queries: np.ndarray, candidates: np.ndarray, radius: float = 0.0
+) -> Iterator[tuple[int, np.ndarray, float]]:
     """Per slab: its first query, values that no squared distance falls below, and by how much any may exceed them."""
     origin = np.median(candidates[:: len(candidates) // 16 + 1], axis=0)
     queries, candidates = queries - origin, candidates - origin
     query_norms, candidate_norms = (np.einsum("ij,ij->i", points, points) for points in (queries, candidates))
-    left = np.column_stack([-2 * queries, (1 - _TOLERANCE) * query_norms, np.ones(len(queries))])
-    right = np.vstack([candidates.T, np.ones(len(candidates)), (1 - _TOLERANCE) * candidate_norms])
-    error = 2 * _TOLERANCE * (query_norms.max() + candidate_norms.max())
+    extent, precision, tolerance = query_norms.max() + candidate_norms.max(), np.float64, _TOLERANCE
+    # Single precision is twice as fast, and leaves little in doubt for blocks within some hundred radii.
+    if 1e-20 < extent < min(1e5 * radius**2, 1e20):
+        precision, tolerance = np.float32, 4 * (len(origin) + 4) * float(np.finfo(np.float32).eps)
+    left = np.column_stack([-2 * queries, (1 - tolerance) * query_norms, np.ones(len(queries))]).astype(precision)
+    right = np.vstack([candidates.T, np.ones(len(candidates)), (1 - tolerance) * candidate_norms], dtype=precision)
+    error = 2 * tolerance * extent
     step = max(16, _SLAB // len(candidates))
     for start in range(0, len(queries), step):
         yield start, left[start : start + step] @ right, error

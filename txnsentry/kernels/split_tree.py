@@ -1,5 +1,6 @@
 """Axis-parallel cuts, learned from a sample, that turn points into shuffle keys."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,9 @@ _MANY_POINTS = 1024
 _MAX_HALVINGS = 6
 _GRID_SHARES = np.linspace(0, 1, 17)
 
+# Points that a task sorts into its own cells at a time.
+_SLAB = 8192
+
 
 @dataclass(frozen=True)
 class SplitTree:
@@ -102,6 +106,27 @@ class SplitTree:
         return cells[np.argsort(rows, kind="stable")], np.bincount(rows)
 
 
+def shared_cells(
+    queries: np.ndarray, candidates: np.ndarray, reach: float, cell_points: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut two blocks into cells. Per cell that both reach, the positions of those queries and candidates."""
+    sample = np.random.default_rng(0).permutation(queries[:: max(1, cell_points // _FEW_POINTS)])
+    tree = SplitTree.grow(sample, len(queries), cell_points, reach)
+    if tree is None:
+        yield np.arange(len(queries)), np.arange(len(candidates))
+        return
+    asking, offered = (_members(tree, points, reach) for points in (queries, candidates))
+    yield from ((rows, offered[cell]) for cell, rows in asking.items() if cell in offered)
+
+
+def _members(tree: SplitTree, points: np.ndarray, reach: float) -> dict[int, np.ndarray]:
+    slabs = np.array_split(points, len(points) // _SLAB + 1)
+    cells, counts = map(np.concatenate, zip(*[tree.cells(slab, np.full(len(slab), reach)) for slab in slabs]))
+    numbers, sizes = np.unique(cells, return_counts=True)
+    rows = np.repeat(np.arange(len(points)), counts)[cells.argsort()]
+    return dict(zip(numbers.tolist(), np.split(rows, sizes.cumsum()[:-1])))
+
+
 def _grid(
     points: np.ndarray, excess: float, n_halvings: int, reach: float | None, cuts: np.ndarray, shares: np.ndarray
 ) -> dict[int, np.ndarray]:

@@ -5,7 +5,7 @@ only there. A cell that cannot be cut small enough is shared out over tiles, so
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,18 +23,29 @@ CELL = "cell"
 
 _SAMPLE_PER_CELL = 128
 
+# Where cells are large, 128 points of each are too few to choose good cuts.
+_LEAST_SAMPLE_SHARE = 1 / 128
+
 
 @dataclass(frozen=True)
 class CellSizes:
     """How work is shared out. No result depends on these.
 
     ``cell_points`` is the size that cuts aim for, ``tile_points`` bounds each side of a task's comparison, and
-    ``sample_points`` bounds the sample that the cuts are learned from.
+    ``sample_points`` bounds the sample that the cuts are learned from. A task that cuts its points into cells
+    itself, instead of comparing them all, may take ``region_points`` a side, if that is given.
     """
 
     cell_points: int = 1024
     tile_points: int = 16384
     sample_points: int = 131072
+    region_points: int | None = None
+
+    def for_regions(self, points_per_core: int) -> "CellSizes":
+        """The sizes of a join whose tasks make the finer cuts. Few cuts before the shuffle mean few copies in it."""
+        most = self.region_points or self.tile_points
+        wanted = min(most // 2, max(self.tile_points, points_per_core))
+        return replace(self, cell_points=max(1, wanted), tile_points=most)
 
 
 @dataclass(frozen=True)
@@ -53,7 +64,7 @@ class Cells:
         n_points = points.count()
         if n_points <= sizes.cell_points:
             return cls(None)
-        share = min(1.0, _SAMPLE_PER_CELL / sizes.cell_points, sizes.sample_points / n_points)
+        share = min(1.0, max(_SAMPLE_PER_CELL / sizes.cell_points, _LEAST_SAMPLE_SHARE), sizes.sample_points / n_points)
         drawn = points.withColumn("draw", uniform(POINT, seed=MODEL_SEED, purpose="cells")).where(F.col("draw") < share)
         if crowd:
             place = F.row_number().over(Window.partitionBy(crowd).orderBy(F.xxhash64(POINT)))
