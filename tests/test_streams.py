@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import HEADER, NAN, csv_text, frame, rows, transactions
+from tests.helpers import HEADER, NAN, csv_text, frame, physical_plan, rows, transactions
 from txnsentry.detectors.live import LiveDetectors
 from txnsentry.detectors.shift_monitor import Baseline
 from txnsentry.errors import InputError
@@ -193,6 +193,18 @@ def test_compaction_removes_no_folder_that_another_run_wrote(spark, site):
         compact(spark, str(site.folder))
 
 
+def test_drift_is_measured_without_a_table_of_every_batch_and_bucket(spark):
+    past = transactions(300)
+    made = [row | {"batch_id": number % 2} for number, row in enumerate(transactions(200, seed=1))]
+    baseline = Baseline.fit(frame(spark, past), ["v1"])
+    findings = baseline.compare(baseline.place(frame(spark, made).repartition(5)))
+    assert "Aggregate" not in physical_plan(findings) and findings.count() == 2
+    for batch, n_values, distance in rows(findings, "batch_id", "n_values", "distance"):
+        sides = [np.sort([row["v1"] for row in side]) for side in (past, made[batch::2])]
+        before, now = (side.searchsorted(np.concatenate(sides), "right") / len(side) for side in sides)
+        assert (n_values, distance) == (100, pytest.approx(np.abs(before - now).max()))
+
+
 def test_the_drift_monitor_keeps_its_baseline_and_doubles_nothing(spark, site):
     history = frame(spark, transactions(400, v28=None))
     StreamSetup(spark, site.setup().output, site.setup().state, history).baseline()
