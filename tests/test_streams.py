@@ -19,6 +19,7 @@ from txnsentry.sources.csv_files import watch_csv, watch_feed
 from txnsentry.sources.stream_tables import TableState, compact
 from txnsentry.streaming import monitoring, scoring, sinks
 from txnsentry.streaming.latency import latency_report, time_micro_batches
+from txnsentry.streaming.replay import FeedReplay
 from txnsentry.streaming.setup import StreamSetup
 
 ANCHOR = datetime(2024, 1, 1)
@@ -193,6 +194,33 @@ def test_compaction_removes_no_folder_that_another_run_wrote(spark, site):
         compact(spark, str(site.folder))
 
 
+def test_a_large_file_of_points_is_sorted_in_many_small_tasks(spark, tmp_path, monkeypatch):
+    table, sorted_together = str(tmp_path / "points"), []
+    points = spark.range(4000).selectExpr("id", "timestamp_seconds(id * 7919 % 4000) AS point_time")
+    points.write.parquet(f"{table}/micro_batch=0")
+    sort = type(points).sortWithinPartitions
+
+    def count_and_sort(df, *columns):
+        sorted_together.extend(df.rdd.glom().map(len).collect())
+        return sort(df, *columns)
+
+    monkeypatch.setattr("txnsentry.sources.stream_tables.POINTS_PER_SORT", 500, raising=False)
+    monkeypatch.setattr(type(points), "sortWithinPartitions", count_and_sort)
+    compact(spark, table)
+    [written] = tmp_path.glob("points/micro_batch=-1/*.parquet")
+    assert pq.read_table(written)["id"].to_pylist() == sorted(range(4000), key=lambda number: number * 7919 % 4000)
+    assert sum(sorted_together) == 4000 and max(sorted_together) < 1000
+
+
+def test_a_replay_sorts_nothing_to_deliver_ranges_of_batches(spark, tmp_path, monkeypatch):
+    feed = spark.range(12).selectExpr("id AS txn_id", "id % 4 AS batch_id")
+    monkeypatch.setattr(type(feed.write), "partitionBy", None)
+    replay = FeedReplay(feed, str(tmp_path))
+    replay.prepare([-1, 0, 2])
+    delivered = rows(spark.read.parquet(replay.prepared), "batch_id", "delivery")
+    assert delivered == sorted([(0, 1), (1, 2), (2, 2), (3, 3)] * 3)
+
+
 def test_drift_is_measured_without_a_table_of_every_batch_and_bucket(spark):
     past = transactions(300)
     made = [row | {"batch_id": number % 2} for number, row in enumerate(transactions(200, seed=1))]
