@@ -254,6 +254,18 @@ def test_a_stream_cannot_take_over_the_output_of_another(spark, site):
             StreamSetup(spark, site.setup().output, state)
 
 
+def test_a_watched_folder_is_not_listed_with_a_task_per_file(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"feed_{number}.csv").write_text(csv_text(transactions(1)))
+    arriving = watch_csv(spark, str(tmp_path), files_per_trigger=None)
+    writer = arriving.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}-state")
+    query, tracker = writer.trigger(availableNow=True).start(), spark.sparkContext.statusTracker()
+    query.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < 100
+    assert query.lastProgress.numInputRows == 200
+
+
 def test_csv_files_are_taken_one_at_a_time_and_only_once(spark, site):
     landing = site.folder / "landing"
     texts = {"a (1).csv": csv_text(transactions(2)), "b.csv": HEADER, "c.csv": csv_text(transactions(2, v5=None))}
