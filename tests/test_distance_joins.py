@@ -149,3 +149,20 @@ def test_pairs_within_a_hair_of_the_radius_are_judged_by_their_exact_coordinates
     flags = Dbscan(Scaling.identity(AXES), min_points=2, sizes=CellSizes(2, 400, 400)).flag(as_table(spark, ends))
     assert {kind for _, kind, _ in expected} == {"core", "noise"}
     assert rows(flags, "txn_id", "point_kind") == [(point, kind) for point, kind, _ in expected]
+
+
+@pytest.mark.parametrize(("max_crowds", "n_sorted"), [(1000, 2), (10, 1)], ids=["all crowds", "the largest crowd"])
+def test_only_crowds_are_sorted_and_other_repeats_still_count(spark, monkeypatch, max_crowds, n_sorted):
+    repeats = np.repeat([[50, 0, 0], [60, 0, 0], [70.5, 0, 0], [70.7, 0, 0], [80, 0, 0]], [100, 12, 5, 5, 9], axis=0)
+    cloud = np.concatenate([np.random.default_rng(0).normal(scale=8, size=(400, 3)), repeats])
+    settle, sizes = Dbscan._settle_crowds, []
+
+    def count_and_settle(self, points):
+        sizes.append(points.count())
+        return settle(self, points)
+
+    monkeypatch.setattr(Dbscan, "_settle_crowds", count_and_settle)
+    monkeypatch.setattr("txnsentry.detectors.dbscan._MAX_CROWDS", max_crowds)
+    expected = true_clusters(np.sqrt(np.square(cloud[:, None] - cloud[None]).sum(axis=2)), 0.5, 10)
+    assert rows(Dbscan(Scaling.identity(AXES)).cluster(as_table(spark, cloud))) == expected
+    assert sizes == [n_sorted]

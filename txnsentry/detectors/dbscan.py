@@ -3,8 +3,8 @@
 A row is *core* if enough rows lie near it, *border* if it is merely near a core row, and *noise* otherwise.
 Listing all near pairs would be quadratic wherever rows crowd, so crowds are settled first:
 
-1. Identical rows become one weighted point.
-2. Points are sorted so that close ones adjoin. Any with enough neighbours in its own short block is core.
+1. Rows are counted per box of a coarse grid. In the crowded boxes, identical rows become one weighted point.
+2. Only those points are sorted, so that close ones adjoin. Any with enough neighbours in its own short block is core.
 3. The undecided points, which lie in sparse regions, go through an exact distance join. Each stops looking once it
    has enough neighbours to be core; one that has fewer gets them all, which also tells border from noise. The join
    shuffles rounded points to large regions, and measures again any pair that the rounding leaves in doubt.
@@ -40,6 +40,9 @@ MIN_POINTS = 10
 # A task of the join holds up to this many points a side, some 120 MB of coordinates.
 REGION_POINTS = 2**19
 
+# The most boxes that count as crowded, as their numbers are broadcast. Smaller crowds are left to the exact join.
+_MAX_CROWDS = 1_000_000
+
 # The share of the radius by which rounding may move a point.
 _ROUNDING = 1 / 256
 
@@ -72,8 +75,10 @@ class Dbscan:
         return self._judge(df, with_clusters=True)
 
     def _judge(self, df: DataFrame, with_clusters: bool) -> DataFrame:
-        rows = df.select(ID, self.scaling.vector().alias(VECTOR))
-        points = self._settle_crowds(rows.groupBy(VECTOR).agg(F.min(ID).alias(POINT), F.count("*").alias("weight")))
+        crowded, scattered = self._split_by_crowding(df)
+        merged = crowded.groupBy("crowd", VECTOR).agg(F.min(ID).alias(POINT), F.count("*").alias("weight"))
+        single = scattered.selectExpr(f"{ID} AS {POINT}", VECTOR, "1L AS weight", "crowd", "false AS is_dense")
+        points = single.unionByName(self._settle_crowds(merged))
         pairs = self._neighbours_of_undecided(points)
         cores = points.where("is_dense").select(POINT).union(self._cores_among(pairs))
         if with_clusters:
@@ -92,14 +97,24 @@ class Dbscan:
         outcome = ["point_kind", "cluster_id"]
         unique = judged.where("weight = 1").select(F.col(POINT).alias(ID), *outcome)
         repeated = GroupFacts.of(judged.where("weight > 1").select(VECTOR, "weight", *outcome), VECTOR, "weight")
-        return unique.union(repeated.attach(rows).select(ID, *outcome))
+        return unique.union(repeated.attach(crowded).select(ID, *outcome))
+
+    def _split_by_crowding(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The scaled rows of crowded boxes and all others, with their box as ``crowd``. No coordinate is shuffled."""
+        # The grid is set off from zero and other plain numbers, around which values like to gather.
+        box = (f"floor({VECTOR}[{axis}] / {2 * self.radius} + 0.37)" for axis in range(len(self.scaling.features)))
+        scaled = df.select(ID, self.scaling.vector().alias(VECTOR))
+        rows = materialize(scaled.withColumn("crowd", F.xxhash64(F.expr(sql.long_array(box)))))
+        least = max(self.min_points, rows.count() / _MAX_CROWDS)
+        crowds = F.broadcast(materialize(rows.groupBy("crowd").count().where(F.col("count") >= least).select("crowd")))
+        return rows.join(crowds, "crowd", "left_semi"), rows.join(crowds, "crowd", "left_anti")
 
     def _cores_among(self, pairs: DataFrame) -> DataFrame:
         counted = pairs.groupBy(POINT, "weight").agg(F.sum("neighbour_weight").alias("n_others"))
         return counted.where(f"weight + n_others >= {self.min_points}").select(POINT)
 
     def _settle_crowds(self, points: DataFrame) -> DataFrame:
-        """Add ``crowd``, a box of a coarse grid, and ``is_dense``, true for points already known to be core."""
+        """Add ``is_dense``, true for points already known to be core."""
         radius, min_points, block_points = self.radius, self.min_points, max(1, self.sizes.cell_points // 2)
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +127,8 @@ class Dbscan:
                         n_near[start : start + len(block)] += np.bincount(one, weights[start + other], len(block))
                 yield batch.append_column("is_dense", pa.array(n_near >= min_points))
 
-        # The grid is set off from zero and other plain numbers, around which values like to gather.
-        box = [f"floor({VECTOR}[{axis}] / {2 * radius} + 0.37)" for axis in range(len(self.scaling.features))]
-        boxed = points.selectExpr(POINT, VECTOR, "weight", f"xxhash64({', '.join(box)}) AS crowd")
-        in_order = boxed.repartitionByRange("crowd", POINT).sortWithinPartitions("crowd", POINT)
-        return materialize(in_order.mapInArrow(mark, boxed.withColumn("is_dense", F.lit(True)).schema))
+        in_order = points.repartitionByRange("crowd", POINT).sortWithinPartitions("crowd", POINT)
+        return materialize(in_order.mapInArrow(mark, points.withColumn("is_dense", F.lit(True)).schema))
 
     def _neighbours_of_undecided(self, points: DataFrame) -> DataFrame:
         """For each undecided point either all other near points, or enough of them to make it core."""
