@@ -11,6 +11,7 @@ from txnsentry.operators.cells import CellSizes, compare_in_rounds, compare_in_t
 from txnsentry.operators.frames import small_frame
 from txnsentry.operators.neighbours import nearest_neighbours
 from txnsentry.operators.scaling import Scaling
+from txnsentry.workspace import materialize
 
 TINY = CellSizes(cell_points=16, tile_points=60, sample_points=400)
 AXES = ("x", "y", "z")
@@ -166,3 +167,17 @@ def test_only_crowds_are_sorted_and_other_repeats_still_count(spark, monkeypatch
     expected = true_clusters(np.sqrt(np.square(cloud[:, None] - cloud[None]).sum(axis=2)), 0.5, 10)
     assert rows(Dbscan(Scaling.identity(AXES)).cluster(as_table(spark, cloud))) == expected
     assert sizes == [n_sorted]
+
+
+def test_placed_points_are_stored_in_fewer_bytes_than_their_coordinates_take(spark, monkeypatch):
+    cloud, axes = np.random.default_rng(0).normal(size=(2000, 29)), [f"x{axis}" for axis in range(29)]
+    df, stored = spark.createDataFrame(pa.table({"txn_id": np.arange(len(cloud)), **dict(zip(axes, cloud.T))})), []
+
+    def weigh_and_materialize(placed):
+        stored.append(placed.toArrow().nbytes)
+        return materialize(placed)
+
+    monkeypatch.setattr("txnsentry.operators.cells.materialize", weigh_and_materialize)
+    flags = Dbscan(Scaling.identity(axes), sizes=CellSizes(200, 1000, 2000)).flag(df)
+    assert flags.where("point_kind = 'noise'").count() == len(cloud)
+    assert 0 < sum(stored) < cloud.nbytes

@@ -74,19 +74,22 @@ class Cells:
             return cls(None)
         return cls(SplitTree.grow(as_matrix(sample[VECTOR]), len(sample) / share, sizes.cell_points, reach))
 
-    def place(self, points: DataFrame, reach: Column | float | None = None) -> DataFrame:
-        """Each row once per ``cell`` within its reach, or without a reach just for the cell it lies in."""
-        tree = self.tree
+    def place(self, points: DataFrame, reach: Column | float | None = None, keep_features: bool = True) -> DataFrame:
+        """Each row once per ``cell`` within its reach, or without a reach just for the cell it lies in.
+
+        The placed rows are stored, so leave out their ``features`` unless they are needed again.
+        """
+        tree, unneeded = self.tree, [] if keep_features else [VECTOR]
         if tree is None:
             # A plain literal would be folded into the joins on the cell, and leave them without a key.
-            return points.withColumn(CELL, F.expr("explode(array(1L))"))
+            return points.withColumn(CELL, F.expr("explode(array(1L))")).drop(*unneeded)
 
         @F.arrow_udf("array<bigint>")
         def cells_within(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
             return as_lists(*tree.cells(as_matrix(vectors), reaches.to_numpy()))
 
         cells = cells_within(VECTOR, F.lit(-1 if reach is None else reach).cast("double"))
-        placed = materialize(points.withColumn(CELL, cells))
+        placed = materialize(points.withColumn(CELL, cells).drop(*unneeded))
         return placed.withColumn(CELL, F.explode(CELL))
 
 
