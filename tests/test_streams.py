@@ -292,3 +292,12 @@ def test_every_file_is_a_batch_of_its_own(spark, site):
 def test_the_cold_start_is_kept_out_of_the_percentiles(spark):
     assert rows(latency_report(spark, [9.0, *[1.0] * 18, 2.0, 6.0])) == [(21, 9.0, 1.0, 2.0, 6.0, 5.0, 19, True)]
     assert rows(latency_report(spark, []), "n_batches", "meets_goal") == [(0, None)]
+
+
+def test_a_delivery_from_one_split_comes_in_files_that_cores_can_share(spark, tmp_path):
+    replay = FeedReplay(spark.range(0, 200_000, 1, 1).selectExpr("id", "id DIV 1000 AS batch_id"), str(tmp_path))
+    replay.prepare([179])
+    replay.deliver(0)
+    delivered = [pq.read_table(path)["id"].to_numpy() for path in (tmp_path / "landing").rglob("*.parquet")]
+    assert len(delivered) == 4
+    np.testing.assert_array_equal(np.sort(np.concatenate(delivered)), np.arange(180_000))
