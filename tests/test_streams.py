@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
+from threading import Barrier
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -301,3 +302,19 @@ def test_a_delivery_from_one_split_comes_in_files_that_cores_can_share(spark, tm
     delivered = [pq.read_table(path)["id"].to_numpy() for path in (tmp_path / "landing").rglob("*.parquet")]
     assert len(delivered) == 4
     np.testing.assert_array_equal(np.sort(np.concatenate(delivered)), np.arange(180_000))
+
+
+@pytest.mark.parametrize("kind", ["comparison", "live"])
+def test_fences_and_forest_are_fitted_together_from_one_reading(spark, fitted, tmp_path, monkeypatch, kind):
+    history, both_started, readings = frame(spark, transactions(5, batch_id=1)), Barrier(2, timeout=60), []
+    setup = StreamSetup(spark, str(tmp_path / "output"), str(tmp_path / "state"), history)
+
+    def fit(model):
+        both_started.wait()
+        readings.append(setup._history)
+        return getattr(fitted[1], model)
+
+    for model in ("fences", "forest"):
+        monkeypatch.setattr(setup, model, partial(fit, model))
+    STREAMS[kind](FeedReplay(history, str(tmp_path)).stream(), setup)
+    assert len(readings) == 2 and readings[0] is readings[1]
