@@ -304,7 +304,7 @@ def test_a_delivery_from_one_split_comes_in_files_that_cores_can_share(spark, tm
     np.testing.assert_array_equal(np.sort(np.concatenate(delivered)), np.arange(180_000))
 
 
-@pytest.mark.parametrize("kind", ["comparison", "live"])
+@pytest.mark.parametrize("kind", ["comparison", "live", "cascade"])
 def test_fences_and_forest_are_fitted_together_from_one_reading(spark, fitted, tmp_path, monkeypatch, kind):
     history, both_started, readings = frame(spark, transactions(5, batch_id=1)), Barrier(2, timeout=60), []
     setup = StreamSetup(spark, str(tmp_path / "output"), str(tmp_path / "state"), history)
