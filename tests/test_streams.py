@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import HEADER, NAN, csv_text, frame, physical_plan, rows, transactions
 from txnsentry.detectors.live import LiveDetectors
@@ -318,3 +319,17 @@ def test_fences_and_forest_are_fitted_together_from_one_reading(spark, fitted, t
         monkeypatch.setattr(setup, model, partial(fit, model))
     STREAMS[kind](FeedReplay(history, str(tmp_path)).stream(), setup)
     assert len(readings) == 2 and readings[0] is readings[1]
+
+
+def test_deliveries_are_written_together_and_each_holds_its_own_batches(spark, tmp_path, monkeypatch):
+    write, all_started = DataFrameWriter.parquet, Barrier(3, timeout=30)
+
+    def wait_and_write(writer, path):
+        all_started.wait()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", wait_and_write)
+    FeedReplay(spark.range(90).selectExpr("id", "id DIV 10 AS batch_id"), str(tmp_path)).prepare([2, 5])
+    for number in range(3):
+        written = pq.read_table(tmp_path / "prepared" / f"delivery={number}")["id"].to_pylist()
+        assert sorted(written) == list(range(30 * number, 30 * number + 30))
